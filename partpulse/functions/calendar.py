@@ -96,3 +96,7 @@ def whole_months(first: date, last: date) -> Span:
     """The dates from the month of ``first`` through the month of ``last``."""
     following = date(last.year + last.month // 12, last.month % 12 + 1, 1)
     return Span(first.replace(day=1), following)
+
+
+def week_start(day: date) -> date:
+    return day - day.weekday() * DAY

@@ -1,7 +1,8 @@
 """Sums, percentages and averages.
 
 Every ratio is rounded once, in decimal arithmetic, to two places with halves away from zero.
-Percentages are then handed on as doubles, so comparing one with 5 or 4.99 is exact.
+Percentages are then handed on as doubles, so comparing one with 5 or 4.99 is exact. The operands
+of a ratio are column names or SQL expressions.
 """
 
 from pyspark.sql import Column
@@ -23,53 +24,49 @@ def money_sum(amount: Column | str) -> Column:
     return F.sum(amount).cast(MONEY_TOTAL)
 
 
-def rounded_ratio(numerator: Column, denominator: Column, times: int = 1) -> Column:
-    """``times * numerator / denominator`` as a decimal with two places, null if undefined.
-
-    Spark rounds a wide decimal quotient to six places, and rounding that again could turn
-    0.0049999 into 0.01. Taking off the remainder first leaves an exact quotient of three places.
-    """
-    dividend = numerator.cast(_EXACT) * (1_000 * times)
-    divisor = denominator.cast(_EXACT)
-    return F.try_divide(dividend - F.try_mod(dividend, divisor), divisor * 1_000).cast(MONEY_TOTAL)
+def rounded_ratio(numerator: str, denominator: str) -> Column:
+    """The quotient as a decimal with two places, null if undefined."""
+    return F.expr(_ratio(numerator, denominator))
 
 
-def share(part: Column, whole: Column) -> Column:
+def share(part: str, whole: str) -> Column:
     """``part`` in percent of ``whole``, null if that is null or 0."""
-    return rounded_ratio(part, whole, times=100).cast("double")
+    return F.expr(_percent(part, whole))
 
 
-def pct_change(current: Column, previous: Column) -> Column:
+def pct_change(current: str, previous: str) -> Column:
     """The change in percent. It is 0 if a value is missing or ``previous`` is 0."""
-    change = share(current.cast(_EXACT) - previous.cast(_EXACT), previous)
-    return zero_if_null(F.when(current != previous, change))
+    change = _percent(f"{_exact(current)} - {_exact(previous)}", previous)
+    return F.expr(f"if(({current}) != ({previous}), coalesce({change}, 0), 0)")
 
 
-def margin(price: Column, cost: Column) -> Column:
+def margin(price: str, cost: str) -> Column:
     """What is left of the price after the cost, in percent of the price."""
-    return share(price - cost, price)
+    return share(f"{_exact(price)} - {_exact(cost)}", price)
 
 
-def conversion(orders: Column, interactions: Column) -> Column:
+def conversion(orders: str, interactions: str) -> Column:
     """Orders per hundred interactions, 0 if undefined."""
-    return zero_if_null(share(orders, interactions))
+    return F.expr(f"coalesce({_percent(orders, interactions)}, 0)")
 
 
-def average_order_value(revenue: Column, orders: Column) -> Column:
+def average_order_value(revenue: str, orders: str) -> Column:
     """Revenue per order, 0 if undefined."""
-    return zero_if_null(rounded_ratio(revenue, orders))
+    return F.expr(f"coalesce({_ratio(revenue, orders)}, 0)")
 
 
-def mark(condition: Column) -> Column:
-    """1 where the condition holds, 0 where it is false or unknown."""
-    return F.when(condition, 1).otherwise(0)
+def _exact(value: str) -> str:
+    return f"CAST({value} AS {_EXACT})"
 
 
-def ran_out(current: Column, previous: Column) -> Column:
-    """Stock went from non-zero to 0. Negative stock is non-zero."""
-    return (previous != 0) & (current == 0)
+def _percent(part: str, whole: str) -> str:
+    return f"CAST({_ratio(part, whole, times=100)} AS double)"
 
 
-def came_back(current: Column, previous: Column) -> Column:
-    """Stock went from 0 to non-zero."""
-    return (previous == 0) & (current != 0)
+def _ratio(numerator: str, denominator: str, times: int = 1) -> str:
+    """Spark rounds a wide decimal quotient to six places, and rounding that again could turn
+    0.0049999 into 0.01. Taking off the remainder first leaves an exact quotient of three places.
+    """
+    dividend, divisor = f"{_exact(numerator)} * {1_000 * times}", _exact(denominator)
+    quotient = f"try_divide({dividend} - try_mod({dividend}, {divisor}), {divisor} * 1000)"
+    return f"CAST({quotient} AS {MONEY_TOTAL})"

@@ -13,34 +13,34 @@ _NO_END_MICROS = 2_000_000
 _HTML_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;"}
 
 
-def plain_text(value: Column) -> Column:
+def plain_text(column: str) -> Column:
     """The value as text, empty if null."""
-    return F.coalesce(value.cast("string"), F.lit(""))
+    return F.expr(f"coalesce(string({column}), '')")
 
 
-def pct_text(pct: Column, fixed: bool = True) -> Column:
+def pct_text(column: str, fixed: bool = True) -> Column:
     """``12.50%``, or ``12.5%`` when not ``fixed``. Null gives empty text."""
-    digits = pct.cast(MONEY_TOTAL).cast("string")
+    digits = f"string(CAST({column} AS {MONEY_TOTAL}))"
     if not fixed:
-        digits = F.regexp_replace(digits, "0$", "")
-    return plain_text(F.concat(digits, F.lit("%")))
+        digits = f"regexp_replace({digits}, '0$', '')"
+    return plain_text(f"{digits} || '%'")
 
 
-def promo_text(end: Column) -> Column:
+def promo_text(end: str) -> Column:
     """The UTC date on which a promotion ends, or ``-`` if there is no real end."""
     dated = F.unix_micros(end) != _NO_END_MICROS
     return F.when(dated, local_date(end, "UTC").cast("string")).otherwise("-")
 
 
-def share_colour(value: Column, threshold: float) -> Column:
+def share_colour(column: str, threshold: float) -> Column:
     """``red`` for a number or percent text that reaches the threshold, otherwise null."""
-    number = F.btrim(value.cast("string"), F.lit("%")).try_cast("double")
-    return F.when(number >= threshold, "red")
+    number = f"try_cast(btrim(string({column}), '%') AS double)"
+    return F.expr(f"if({number} >= {threshold}, 'red', NULL)")
 
 
-def flag_colour(flag: Column) -> Column:
+def flag_colour(flag: str) -> Column:
     """``green`` for ``Yes``, otherwise null."""
-    return F.when(flag == "Yes", "green")
+    return F.expr(f"if({flag} = 'Yes', 'green', NULL)")
 
 
 def escape_html(text: Column) -> Column:

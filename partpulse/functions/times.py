@@ -7,18 +7,18 @@ SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 
 
-def seconds_between(earlier: Column | str, later: Column | str) -> Column:
-    """The gap between two instants, each cut to whole seconds first."""
-    return F.unix_seconds(later) - F.unix_seconds(earlier)
+def seconds_between(earlier: str, later: str) -> Column:
+    """The gap between two timestamp columns, each cut to whole seconds first."""
+    return F.expr(f"unix_seconds({later}) - unix_seconds({earlier})")
 
 
-def hour_floor(instant: Column | str) -> Column:
+def hour_floor(column: str) -> Column:
     """The start of the UTC hour."""
-    seconds = F.unix_seconds(instant)
-    return F.timestamp_seconds(seconds - F.pmod(seconds, SECONDS_PER_HOUR))
+    seconds = f"unix_seconds({column})"
+    return F.expr(f"timestamp_seconds({seconds} - pmod({seconds}, {SECONDS_PER_HOUR}))")
 
 
-def local_date(instant: Column | str, zone: str) -> Column:
+def local_date(column: str, zone: str) -> Column:
     """The date that a clock in ``zone`` shows at the instant."""
-    seconds = F.unix_seconds(F.from_utc_timestamp(instant, zone))
+    seconds = F.unix_seconds(F.from_utc_timestamp(column, zone))
     return F.date_from_unix_date(F.floor(seconds / SECONDS_PER_DAY).cast("int"))

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partpulse.operators.baselines import commits_of, with_commit_times
-from partpulse.operators.history import states, validity_periods
-from partpulse.sources.schemas import SCHEMAS
+from partpulse.operators.history import each_version, join_runs, runs
+from partpulse.sources.schemas import columns_of
 from partpulse.sources.store import Dataset, Store
 from partpulse.sources.tables import Tables
 
@@ -25,7 +25,7 @@ HISTORY = Dataset(
         "to_version": "bigint",
         "valid_from": "timestamp",
         "valid_to": "timestamp",
-        **{name: SCHEMAS["product_versions"][name] for name in _TRACKED},
+        **columns_of("product_versions", *_TRACKED),
     },
     partition_by="to_version",
 )
@@ -51,41 +51,35 @@ def merge_versions(
 ) -> None:
     """Merge those of ``versions`` that the history lacks, closing and opening periods.
 
-    The periods are recomputed from the anchor, which is the last merged version before the new
-    ones. That is normally the newest, but a version that arrives late can still be fitted in.
+    The periods that reach the first new version are cut off there and joined with what follows.
+    Normally these are the open ones, but a version that arrives late can still be fitted in.
     """
     merged = store.notes.get("versions", [])
     new = sorted(set(versions) - set(merged))
     if not new:
         return
-    anchor = [version for version in merged if version < new[0]][-1:]
     later = [version for version in merged if version > new[0]]
     affected = [None, *later]
     reopened = store.read(HISTORY, affected)
 
-    arrivals = states(products.where(F.col("version_no").isin(new)), *_TRACKED)
-    rows = arrivals.withColumn("from_version", F.col("version_no"))
+    rows = products.where(F.col("version_no").isin(new)).select("id", "version_no", *_TRACKED)
+    if later:
+        rows = rows.union(each_version(reopened, later).select(*rows.columns))
+    periods = runs(rows, sorted([*new, *later]), _TRACKED)
     if merged:
-        rows = rows.unionByName(_unfold(reopened, anchor, later).select(*rows.columns))
-    periods = validity_periods(rows, sorted([*anchor, *later, *new]), _TRACKED)
-    times = _commit_times(commits, reopened)
+        begun = reopened.where(F.col("from_version") < new[0])
+        beginnings = begun.withColumn("to_version", F.lit(new[0])).select(*periods.columns)
+        periods = join_runs(periods.union(beginnings), _TRACKED)
+
+    times = _commit_times(commits, reopened, [*merged, *new])
     timed = with_commit_times(periods, times, valid_from="from_version", valid_to="to_version")
     with store.revise(versions=sorted([*merged, *new])) as revision:
         revision.replace(HISTORY, timed, affected)
 
 
-def _unfold(periods: DataFrame, anchor: list[int], later: list[int]) -> DataFrame:
-    """One row per period and version in it. The row at the anchor keeps the period's start."""
-    version = F.col("version_no")
-    return (
-        periods.withColumn("version_no", F.explode(F.lit([*anchor, *later])))
-        .where("version_no >= from_version AND (to_version IS NULL OR version_no < to_version)")
-        .withColumn("from_version", F.coalesce(F.when(version.isin(later), version), "from_version"))
-    )
-
-
-def _commit_times(commits: DataFrame, periods: DataFrame) -> DataFrame:
-    """Times from the log, and from the stored periods for commits that the log has since dropped."""
+def _commit_times(commits: DataFrame, periods: DataFrame, versions: list[int]) -> DataFrame:
+    """At most one row per version: its time from the log, or as stored if the log has dropped it."""
     remembered = periods.selectExpr("from_version", "valid_from")
     both = commits.select("version_no", "commit_ts").union(remembered)
-    return both.groupBy("version_no").agg(F.max("commit_ts").alias("commit_ts"))
+    wanted = both.where(F.col("version_no").isin(versions))
+    return F.broadcast(wanted.groupBy("version_no").agg(F.max("commit_ts").alias("commit_ts")))

@@ -1,11 +1,15 @@
 """How much of a cost change each brand passes on to its prices."""
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import combinations_with_replacement
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partpulse.operators.history import cost_and_price_steps
 from partpulse.sources.tables import Tables
 
+_CHANGES = ("cost_pct", "price_pct")
+
 
 def cost_pass_through_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per brand, the least-squares line through the origin of price change on cost change.
@@ -16,8 +20,7 @@ def cost_pass_through_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     priced = tables["product_versions"].where("today_cost > 0 AND today_price > 0")
     steps = cost_and_price_steps(priced, tables.product_version_numbers, "manufacturer_id")
-    x, y = F.col("cost_pct"), F.col("price_pct")
-    xx, xy, yy = F.sum(x * x), F.sum(x * y), F.sum(y * y)
+    xx, xy, yy = (_product_sum(*pair) for pair in combinations_with_replacement(_CHANGES, 2))
     return (
         steps.where("cost_pct != 0 AND manufacturer_id IS NOT NULL")
         .groupBy("manufacturer_id")
@@ -27,3 +30,9 @@ def cost_pass_through_fit(spark: SparkSession, data_dir: str) -> DataFrame:
             F.try_divide(xy * xy, xx * yy).alias("r_squared"),
         )
     )
+
+
+def _product_sum(first: str, second: str) -> Column:
+    """Summed in decimals, so that row order cannot move the result; in doubles if too large."""
+    exact = f"try_cast({first} AS decimal(14,2)) * try_cast({second} AS decimal(14,2))"
+    return F.expr(f"if(count({exact}) = count(*), double(sum({exact})), sum({first} * {second}))")

@@ -7,7 +7,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partpulse.operators.history import states, with_neighbours
+from partpulse.operators.history import each_version, runs, with_neighbours
 from partpulse.operators.snapshots import stored_versions
 from partpulse.plans.commits import loads_of
 from partpulse.sources.scratch import materialize, materialize_with
@@ -18,7 +18,7 @@ from partpulse.sources.tables import Tables
 _FEATURES = {
     "scarcity": "pow(2, -round(4 * log2(total_quantity)) / 4)",
     "root_scarcity": "pow(2, -round(4 * log2(total_quantity)) / 8)",
-    "is_selling": "double(coalesce(total_quantity < before.total_quantity, false))",
+    "is_selling": "if(version_no = from_version AND total_quantity < before.total_quantity, 1, 0)",
 }
 
 # With fewer examples of either outcome than this, a fit would be mostly noise.
@@ -34,25 +34,11 @@ def stockout_risk_model(spark: SparkSession, data_dir: str, scored_loads: int =
     tables = Tables(spark, data_dir)
     merges = loads_of(tables["table_commits"], "product")
     loads = stored_versions(merges.where(F.col("version_no").isin(tables.product_version_numbers)))
-    examples = materialize(stockout_examples(tables["product_versions"], loads))
-    scored = F.col("version_no").isin(loads[-scored_loads:])
-    risk = fit_risk(examples.where(~scored))
-    return examples.where(scored).select("id", "version_no", "ran_out", risk.alias("risk"))
-
-
-def stockout_examples(products: DataFrame, loads: Sequence[int]) -> DataFrame:
-    """Each product that is in stock at a load and counted at the next: features and ``ran_out``."""
-    levels = states(products.where(F.col("version_no").isin(list(loads))), "total_quantity")
-    return (
-        with_neighbours(levels, loads, ["total_quantity"])
-        .where("total_quantity > 0 AND after.total_quantity IS NOT NULL")
-        .selectExpr(
-            "id",
-            "version_no",
-            "after.total_quantity = 0 AS ran_out",
-            *(f"{expression} AS {name}" for name, expression in _FEATURES.items()),
-        )
-    )
+    stock = ["total_quantity"]
+    levels = materialize(with_neighbours(runs(tables["product_versions"], loads, stock), stock))
+    first_scored = max(len(loads) - scored_loads, 0)
+    risk = fit_risk(_examples(levels, loads[: first_scored + 1])).alias("risk")
+    return _examples(levels, loads[first_scored:]).select("id", "version_no", "ran_out", risk)
 
 
 def fit_risk(examples: DataFrame) -> Column:
@@ -71,3 +57,16 @@ def fit_risk(examples: DataFrame) -> Column:
     model = learner.setTol(1e-3).fit(vectors)
     terms = (F.col(name) * float(weight) for name, weight in zip(_FEATURES, model.coefficients))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+
+
+def _examples(levels: DataFrame, loads: Sequence[int]) -> DataFrame:
+    """Each product that is in stock at one of the ``loads`` and counted at the next of them."""
+    following = F.lit(list(loads)).cast("array<bigint>")
+    next_load = F.get(following, F.array_position(following, F.col("version_no")).cast("int"))
+    ran_out = F.when(next_load == F.col("to_version"), F.col("after.total_quantity") == 0)
+    return (
+        each_version(levels.where("total_quantity > 0"), loads[:-1])
+        .withColumn("ran_out", ran_out.otherwise(False))
+        .where("ran_out IS NOT NULL")
+        .withColumns({name: F.expr(feature) for name, feature in _FEATURES.items()})
+    )

@@ -10,7 +10,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from partpulse.functions.ratios import MONEY_TOTAL, rounded_ratio, share, zero_if_null
+from partpulse.functions.ratios import MONEY_TOTAL, rounded_ratio, share
 from partpulse.functions.text import pct_text
 from partpulse.operators.entities import ENTITY_KEY, VENDOR, Entity, by_entity
 from partpulse.operators.pairing import ALL_MEASURES, COST_AND_PRICE
@@ -30,7 +30,7 @@ def increase_totals(
     pairs: DataFrame, entities: Sequence[Entity], rise_pct: float, by: Sequence[str] = ()
 ) -> DataFrame:
     """Per entity, the storefront pairs whose cost or price rose by more than ``rise_pct``."""
-    counts = {f"{m}_up_count": F.col(f"{m}_pct") > rise_pct for m in COST_AND_PRICE}
+    counts = {f"{m}_up_count": f"{m}_pct > {rise_pct}" for m in COST_AND_PRICE}
     return _entity_totals(pairs, entities, counts, COST_AND_PRICE, by)
 
 
@@ -43,50 +43,47 @@ def widespread_increases(
     catalogue as given in ``vendor_sizes``. Rows are counted per part number, so a share can
     exceed 100.
     """
-    total = F.col("matched_mpn")
+    total = "matched_mpn"
     if vendor_sizes is not None:
         totals = totals.join(vendor_sizes, [*by, *ENTITY_KEY], "left")
-        total = F.when(F.col("entity_kind") == VENDOR.kind, F.col("total_mpn")).otherwise(total)
-    shares = {f"{m}_up_share": share(F.col(f"{m}_up_count"), total) for m in COST_AND_PRICE}
-    measured = totals.where("on_storefront").withColumns({**shares, "total_mpn": total})
-    return measured.where(F.least(*shares) >= share_pct)
+        total = f"if(entity_kind = '{VENDOR.kind}', total_mpn, matched_mpn)"
+    measured = totals.where("on_storefront").withColumn("total_mpn", F.expr(total))
+    smaller = share("least(cost_up_count, price_up_count)", "total_mpn")
+    shares = {f"{m}_up_share": share(f"{m}_up_count", "total_mpn") for m in COST_AND_PRICE}
+    return measured.where(smaller >= share_pct).withColumns(shares)
 
 
 def change_totals(
     pairs: DataFrame, entities: Sequence[Entity], by: Sequence[str] = ()
 ) -> DataFrame:
     """Per entity, the storefront pairs that carry each of the six kinds of change mark."""
-    counts = {f"{kind}_count": F.col(f"{kind}_mark") == 1 for kind in CHANGE_KINDS}
+    counts = {f"{kind}_count": f"{kind}_mark = 1" for kind in CHANGE_KINDS}
     return _entity_totals(pairs, entities, counts, ALL_MEASURES, by)
 
 
 def widespread_changes(totals: DataFrame, share_pct: float) -> DataFrame:
     """The entities where any kind of change reaches ``share_pct`` of the matched parts."""
-    matched = F.col("matched_mpn")
-    shares = {f"{kind}_share": share(F.col(f"{kind}_count"), matched) for kind in CHANGE_KINDS}
-    largest = share(F.greatest(*(f"{kind}_count" for kind in CHANGE_KINDS)), matched)
+    counts = [f"{kind}_count" for kind in CHANGE_KINDS]
+    largest = share(f"greatest({', '.join(counts)})", "matched_mpn")
+    shares = {name: share(count, "matched_mpn") for name, count in zip(CHANGE_SHARES, counts)}
     return totals.where(largest >= share_pct).withColumns(shares)
 
 
 def mean_rose(rise_pct: float) -> Column:
-    """On totals: the unrounded mean cost or price change is within 0.01 of ``rise_pct`` or above."""
+    """On totals: the unrounded mean cost or price change exceeds ``rise_pct`` less 0.01."""
     bound = Decimal(str(rise_pct)) - Decimal("0.01")
-    return F.greatest("cost_pct_sum", "price_pct_sum") > F.col("pair_count") * F.lit(bound)
+    return F.expr(f"greatest(cost_pct_sum, price_pct_sum) > pair_count * {bound}")
 
 
-def mean_change_texts(measures: Sequence[str]) -> list[Column]:
-    """On totals: each measure's mean change over all pairs, as percent text."""
-    pairs = F.col("pair_count")
-    return [
-        pct_text(rounded_ratio(F.col(f"{m}_pct_sum"), pairs)).alias(f"mean_{m}_change")
-        for m in measures
-    ]
+def with_mean_changes(totals: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Add ``mean_<measure>_change``: the mean over all of an entity's pairs, as percent text."""
+    means = {f"mean_{m}_change": rounded_ratio(f"{m}_pct_sum", "pair_count") for m in measures}
+    return totals.withColumns(means).withColumns({name: pct_text(name) for name in means})
 
 
 def rose_in_stock(rise_pct: float) -> Column:
     """On pairs: cost or price rose by at least ``rise_pct``, and there is stock to reprice."""
-    rose = (F.col("cost_pct") >= rise_pct) | (F.col("price_pct") >= rise_pct)
-    return rose & (F.col("current_quantity") != 0)
+    return F.expr(f"(cost_pct >= {rise_pct} OR price_pct >= {rise_pct}) AND current_quantity != 0")
 
 
 def any_changed(measures: Sequence[str]) -> Column:
@@ -97,24 +94,17 @@ def any_changed(measures: Sequence[str]) -> Column:
 def _entity_totals(
     pairs: DataFrame,
     entities: Sequence[Entity],
-    counts: Mapping[str, Column],
+    counts: Mapping[str, str],
     measures: Sequence[str],
     by: Sequence[str],
 ) -> DataFrame:
     """Counts take distinct storefront pairs; the sums for means take every copy of every pair."""
-    shown = F.col("on_storefront")
-    return (
-        by_entity(pairs, entities)
-        .groupBy(*by, *ENTITY_KEY)
-        .agg(
-            F.bool_or(shown).alias("on_storefront"),
-            F.count_distinct(F.when(shown, F.col("mpn"))).alias("matched_mpn"),
-            *(F.count_if(shown & condition).alias(name) for name, condition in counts.items()),
-            F.sum("copies").alias("pair_count"),
-            *(_exact_sum(F.col(f"{m}_pct")).alias(f"{m}_pct_sum") for m in measures),
-        )
-    )
-
-
-def _exact_sum(pct: Column) -> Column:
-    return zero_if_null(F.sum(F.when(pct != 0, pct.cast(MONEY_TOTAL) * F.col("copies"))))
+    weighted = {m: f"if({m}_pct = 0, NULL, CAST({m}_pct AS {MONEY_TOTAL}) * copies)" for m in measures}
+    figures = [
+        "bool_or(on_storefront) AS on_storefront",
+        "count(DISTINCT if(on_storefront, mpn, NULL)) AS matched_mpn",
+        *(f"count_if(on_storefront AND {wanted}) AS {name}" for name, wanted in counts.items()),
+        "sum(copies) AS pair_count",
+        *(f"coalesce(sum({change}), 0) AS {m}_pct_sum" for m, change in weighted.items()),
+    ]
+    return by_entity(pairs, entities).groupBy(*by, *ENTITY_KEY).agg(*map(F.expr, figures))

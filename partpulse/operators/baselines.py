@@ -44,13 +44,12 @@ def newest(commits: DataFrame, n: int = HISTORY_DEPTH) -> DataFrame:
 
 def with_gaps(commits: DataFrame) -> DataFrame:
     """Add the version of the next older commit and the seconds since it."""
-    backwards = _backwards()
-    return commits.withColumns(
-        {
-            "older_version": F.lead("version_no").over(backwards),
-            "gap_seconds": seconds_between(F.lead("commit_ts").over(backwards), "commit_ts"),
-        }
-    )
+    older = commits.withColumn("_older", F.lead(_commit()).over(_backwards()))
+    gaps = {
+        "older_version": F.col("_older.version_no"),
+        "gap_seconds": seconds_between("_older.commit_ts", "commit_ts"),
+    }
+    return older.withColumns(gaps).drop("_older")
 
 
 def lookback_choices(
@@ -67,36 +66,41 @@ def lookback_choices(
     commit itself, unless ``allow_self`` is off.
     """
     in_view = F.collect_list(_commit()).over(_backwards().rowsBetween(0, depth - 1))
-    ages = F.transform("_in_view", lambda older: seconds_between(older["commit_ts"], "commit_ts"))
-    target = F.col("lookback_hours") * SECONDS_PER_HOUR
-    misses = F.transform(F.slice("_ages", 2, depth), lambda age: F.abs(age - target))
-    nearest, follower = F.col("_nearest"), F.col("_nearest") - 1
-    unfinished = F.get("_ages", nearest) - F.get("_ages", follower) < settle_seconds
-    if not allow_self:
-        unfinished &= follower > 0
+    ages = "transform(_in_view, c -> unix_seconds(commit_ts) - unix_seconds(c.commit_ts))"
+    misses = f"transform(_ages, age -> abs(age - lookback_hours * {SECONDS_PER_HOUR}L))"
     candidates = (
         commits.withColumn("_in_view", in_view)
-        .withColumn("_ages", ages)
         .withColumn("lookback_hours", F.explode(F.lit(list(lookback_hours))))
-        .withColumn("_nearest", F.array_position(misses, F.array_min(misses)).cast("int"))
+        .selectExpr(
+            "*",
+            f"{ages} AS _ages",
+            f"slice({misses}, 2, {depth}) AS _misses",
+            "int(array_position(_misses, array_min(_misses))) AS _nearest",
+        )
     )
-    baseline = F.get("_in_view", F.when(unfinished, follower).otherwise(nearest))
-    return _with_baseline(candidates, baseline).drop("_in_view", "_ages", "_nearest")
+    unfinished = f"get(_ages, _nearest) - get(_ages, _nearest - 1) < {settle_seconds}"
+    if not allow_self:
+        unfinished += " AND _nearest > 1"
+    baseline = F.expr(f"get(_in_view, if({unfinished}, _nearest - 1, _nearest))")
+    return _with_baseline(candidates, baseline).drop("_in_view", "_ages", "_misses", "_nearest")
 
 
 def debounced_choices(commits: DataFrame, min_gap_seconds: int = SECONDS_PER_HOUR) -> DataFrame:
     """For each commit, the one before it, or the one before that if the load was a quick repeat."""
-    second, third = (F.lead(_commit(), step).over(_backwards()) for step in (1, 2))
-    repeated = seconds_between(second["commit_ts"], "commit_ts") < min_gap_seconds
-    return _with_baseline(commits, F.when(repeated, third).otherwise(second))
-
-
-def current_pair(choices: DataFrame, history: str) -> VersionPair:
-    """The choice made for the newest commit, as numbers by which scans can skip other versions."""
-    found = choices.where("recency = 1").select("version_no", "baseline_version").first()
-    if found is None or found.baseline_version is None:
-        raise ShortHistoryError(f"the commit log has too few {history} to choose a baseline")
-    return VersionPair(found.version_no, found.baseline_version)
+    older = F.collect_list(_commit()).over(_backwards().rowsBetween(1, 2))
+    repeated = seconds_between("get(_older, 0).commit_ts", "commit_ts") < min_gap_seconds
+    baseline = F.get("_older", F.when(repeated, 1).otherwise(0))
+    return _with_baseline(commits.withColumn("_older", older), baseline).drop("_older")
+
+
+def current_pairs(choices: DataFrame, *tables: str) -> list[VersionPair]:
+    """Each table's choice for its newest commit, as numbers by which scans skip other versions."""
+    newest_choices = choices.where("recency = 1 AND enough_history")
+    rows = newest_choices.select("source_table", "version_no", "baseline_version").collect()
+    pairs = {table: VersionPair(current, baseline) for table, current, baseline in rows}
+    if short := [table for table in tables if table not in pairs]:
+        raise ShortHistoryError(f"too few loads of {' and '.join(short)} to choose a baseline")
+    return [pairs[table] for table in tables]
 
 
 def versions_as_of(commits: DataFrame, moment: datetime, *tables: str) -> list[int | None]:

@@ -6,12 +6,13 @@ A node's neighbours are never gathered: each step is an aggregate and a join tha
 """
 
 from collections.abc import Sequence
+from itertools import cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partpulse.operators.joins import per_key
-from partpulse.sources.scratch import materialize_with
+from partpulse.sources.scratch import materialize, materialize_with
 
 
 def shared_key_edges(members: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -37,11 +38,10 @@ def connected_groups(ids: DataFrame, edges: DataFrame) -> DataFrame:
 
 def _contract(edges: DataFrame) -> DataFrame:
     """Rewire the edges until each leads from an id straight to the lowest id of its group."""
-    edges, moving = materialize_with(edges, F.count("*"))
-    while moving:
-        lifted, moved_up = materialize_with(_large_star(edges), F.count_if("moved"))
-        edges, moved_over = materialize_with(_small_star(lifted), F.count_if("moved"))
-        moving = moved_up + moved_over
+    edges, steps, quiet_steps = materialize(edges), cycle((_small_star, _large_star)), 0
+    while quiet_steps < 2:
+        edges, moved = materialize_with(next(steps)(edges), F.count_if("moved"))
+        quiet_steps = 0 if moved else quiet_steps + 1
     return edges.select("high", "low")
 
 

@@ -27,17 +27,21 @@ class Cell:
 
 @dataclass(frozen=True)
 class Section:
-    """A titled table of a mail, made of the report lines for which ``holds`` is true."""
+    """The title and column headings of one table in a mail."""
 
     title: str
-    holds: Column
-    cells: Sequence[Cell]
+    headings: Sequence[str]
 
 
-def as_cells(lines: DataFrame, keys: Sequence[str], sections: Sequence[Section]) -> DataFrame:
+def as_cells(lines: DataFrame, keys: Sequence[str], cells: Sequence[Cell]) -> DataFrame:
     """One row per cell: the keys, ``column_no``, ``heading``, ``cell_text`` and ``colour``."""
-    records = (F.when(section.holds, _cell_records(section.cells)) for section in sections)
-    return lines.select(*keys, F.inline(F.coalesce(*records)))
+    values = (
+        value
+        for number, cell in enumerate(cells, start=1)
+        for value in (F.lit(number), F.lit(cell.heading), cell.text, F.lit(cell.colour))
+    )
+    stacked = F.stack(F.lit(len(cells)), *values)
+    return lines.select(*keys, stacked.alias("column_no", "heading", "cell_text", "colour"))
 
 
 def html_row(cells: Sequence[Cell]) -> Column:
@@ -49,12 +53,10 @@ def fold_rows(lines: DataFrame, keys: Sequence[str], max_rows: int | None = None
 
     Lines beyond ``max_rows`` are counted but not joined.
     """
-    line = F.struct("row_no", "html")
-    if max_rows is not None:
-        line = F.when(F.col("row_no") <= max_rows, line)
-    ordered = F.sort_array(F.collect_list(line))["html"]
+    shown = "true" if max_rows is None else f"row_no <= {max_rows}"
+    ordered = f"sort_array(collect_list(struct(row_no, html)) FILTER (WHERE {shown}))"
     return lines.groupBy(*keys).agg(
-        F.count("*").alias("row_count"), F.array_join(ordered, "").alias("html_rows")
+        F.expr("count(*) AS row_count"), F.expr(f"array_join({ordered}.html, '') AS html_rows")
     )
 
 
@@ -63,45 +65,25 @@ def mail_bodies(
 ) -> DataFrame:
     """Per ``audience`` that has lines, ``report_rows`` and an HTML ``body`` with every section.
 
-    A table shows its first ``max_rows`` lines by ``row_no`` and says how many more there are. That
-    keeps a mail deliverable, and bounds what the task that assembles it has to hold.
+    A line has a ``section_no`` from 1, a ``row_no`` and its ``html``. A table shows its first
+    ``max_rows`` lines and says how many more there are. That keeps a mail deliverable, and bounds
+    what the task that assembles it has to hold.
     """
-    placed = (
-        F.when(s.holds, F.struct(F.lit(i).alias("section"), html_row(s.cells).alias("html")))
-        for i, s in enumerate(sections)
-    )
-    rendered = lines.select("audience", "row_no", F.inline(F.array(F.coalesce(*placed))))
-    content = F.struct("section", F.struct("row_count", "html_rows"))
+    content = "struct(section_no, struct(row_count, html_rows))"
     mails = (
-        fold_rows(rendered, ["audience", "section"], max_rows)
+        fold_rows(lines, ["audience", "section_no"], max_rows)
         .groupBy("audience")
         .agg(
-            F.sum("row_count").alias("report_rows"),
-            F.map_from_entries(F.collect_list(content)).alias("tables"),
+            F.expr("sum(row_count) AS report_rows"),
+            F.expr(f"map_from_entries(collect_list({content})) AS tables"),
         )
     )
-    tables = (
-        _html_table(section, F.try_element_at("tables", F.lit(i)), max_rows)
-        for i, section in enumerate(sections)
-    )
+    tables = (_html_table(section, number, max_rows) for number, section in enumerate(sections, 1))
     opening = F.lit(f"{_PAGE_START}<p>{html.escape(intro)}</p>")
     body = F.concat(opening, *tables, F.lit(_PAGE_END))
     return mails.select("audience", "report_rows", body.alias("body"))
 
 
-def _cell_records(cells: Sequence[Cell]) -> Column:
-    records = (
-        F.struct(
-            F.lit(number).alias("column_no"),
-            F.lit(cell.heading).alias("heading"),
-            cell.text.alias("cell_text"),
-            F.lit(cell.colour).cast("string").alias("colour"),
-        )
-        for number, cell in enumerate(cells, start=1)
-    )
-    return F.array(*records)
-
-
 def _html_content(cell: Cell) -> Column:
     text = escape_html(cell.text)
     if cell.colour is None:
@@ -110,14 +92,14 @@ def _html_content(cell: Cell) -> Column:
     return F.nvl2(cell.colour, coloured, text)
 
 
-def _html_table(section: Section, content: Column, max_rows: int) -> Column:
-    headings = "".join(f"<th>{html.escape(cell.heading)}</th>" for cell in section.cells)
-    left_out = content["row_count"] - max_rows
-    note = F.format_string("<p>%d more rows are not shown here.</p>", left_out)
+def _html_table(section: Section, number: int, max_rows: int) -> Column:
+    headings = "".join(f"<th>{html.escape(heading)}</th>" for heading in section.headings)
+    content = f"try_element_at(tables, {number})"
+    left_out = f"({content}.row_count - {max_rows})"
     return F.concat_ws(
         "",
         F.lit(f"<h3>{html.escape(section.title)}</h3><table><tr>{headings}</tr>"),
-        content["html_rows"],
+        F.expr(f"{content}.html_rows"),
         F.lit("</table>"),
-        F.when(left_out > 0, note),
+        F.expr(f"if({left_out} > 0, '<p>' || {left_out} || ' more rows are not shown.</p>', NULL)"),
     )

@@ -32,11 +32,11 @@ BRAND_AND_VENDOR = (BRAND, VENDOR)
 
 def by_entity(products: DataFrame, entities: Sequence[Entity]) -> DataFrame:
     """Each row once per kind of entity, with the entity key added."""
-    keys = [(F.lit(entity.kind), F.col(entity.id_column)) for entity in entities]
+    keys = [(f"'{e.kind}' AS entity_kind", f"{e.id_column} AS entity_id") for e in entities]
     if len(keys) == 1:
-        return products.withColumns(dict(zip(ENTITY_KEY, keys[0])))
-    records = (F.struct(kind.alias("entity_kind"), id_.alias("entity_id")) for kind, id_ in keys)
-    return products.select("*", F.inline(F.array(*records)))
+        return products.selectExpr("*", *keys[0])
+    records = ", ".join(f"struct({kind}, {id_})" for kind, id_ in keys)
+    return products.selectExpr("*", f"inline(array({records}))")
 
 
 def of_entity(rows: DataFrame, entity: Entity) -> DataFrame:

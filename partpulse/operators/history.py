@@ -1,130 +1,154 @@
 """Following each product through the stored versions.
 
-Copies of a row are merged before the window over a product, so that window holds at most one row
-per version. ``versions`` is always the ascending list of stored version numbers.
+Most products do not change from one version to the next, so the versions are first compressed
+into runs. Windows over a product then see a few runs instead of every version and every copy.
+``versions`` is always the ascending list of stored version numbers.
 """
 
-from collections.abc import Mapping, Sequence
-from itertools import pairwise
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from partpulse.functions.ratios import came_back, pct_change, ran_out
+from partpulse.functions.ratios import pct_change
 from partpulse.operators.pairing import (
     COST_AND_PRICE,
     MEASURE_COLUMNS,
     PRODUCT_MEASURES,
+    STOCK_FLIPS,
     with_changes,
 )
 from partpulse.operators.snapshots import is_for_sale
 
+_OWNERS = ("manufacturer_id", "today_vendor_id")
+_AMOUNTS = {measure: MEASURE_COLUMNS[measure] for measure in COST_AND_PRICE}
 
-def timeline() -> WindowSpec:
-    """One product's rows, oldest version first."""
-    return Window.partitionBy("id").orderBy("version_no")
+# How many versions one bit mask covers. It leaves room to add 1 to a full mask.
+_MASK_BITS = 62
 
 
-def states(products: DataFrame, *columns: Column | str) -> DataFrame:
-    """One row per product and version, with only the given columns."""
-    return products.select("id", "version_no", *columns).distinct()
+def runs(products: DataFrame, versions: Sequence[int], columns: Sequence[str]) -> DataFrame:
+    """The longest stretches of consecutive versions in which a product has the same ``columns``.
 
+    A run lasts from ``from_version`` up to but excluding ``to_version``, which is null if it
+    reaches the last version. One aggregation gives each distinct state of a product a bit mask of
+    its versions, and every block of set bits is a run.
+    """
+    masks = (
+        products.withColumn("_position", _position(versions))
+        .where("_position >= 0")
+        .groupBy("id", *columns, F.expr(f"_position - _position % {_MASK_BITS} AS _offset"))
+        .agg(F.expr(f"bit_or(shiftleft(1L, _position % {_MASK_BITS})) AS _mask"))
+    )
+    bits = F.expr(f"explode(sequence(0, {min(len(versions), _MASK_BITS - 1)}))")
+    starts = masks.withColumn("_bit", bits).where("bit_get(_mask & ~(_mask << 1), _bit) = 1")
+    # Adding a block's lowest bit carries through the block and flips the bit above it as well.
+    length = "bit_count(_mask ^ (_mask + shiftleft(1L, _bit))) - 1"
+    found = starts.selectExpr(
+        "id",
+        f"get({_array(versions)}, _offset + _bit) AS from_version",
+        f"get({_array(versions)}, _offset + _bit + {length}) AS to_version",
+        *columns,
+    )
+    return found if len(versions) <= _MASK_BITS else join_runs(found, columns)
 
-def next_version(versions: Sequence[int], version: str = "version_no") -> Column:
-    return _translate(version, dict(pairwise(versions)))
 
+def join_runs(pieces: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Unite a product's runs that follow each other and have the same ``columns``."""
+    state = F.struct(*columns)
+    edges = with_neighbours(pieces, columns).withColumns(
+        {"opens": ~state.eqNullSafe(F.col("before")), "closes": ~state.eqNullSafe(F.col("after"))}
+    )
+    began = F.max(F.when(F.col("opens"), F.col("from_version"))).over(_timeline("from_version"))
+    united = edges.withColumn("from_version", began).where("closes")
+    return united.select("id", "from_version", "to_version", *columns)
 
-def previous_version(versions: Sequence[int], version: str = "version_no") -> Column:
-    return _translate(version, {later: earlier for earlier, later in pairwise(versions)})
+
+def each_version(product_runs: DataFrame, versions: Sequence[int]) -> DataFrame:
+    """Each run once per ``version_no`` among ``versions`` that lies in it."""
+    return product_runs.selectExpr("*", f"explode({_array(versions)}) AS version_no").where(
+        "version_no >= from_version AND (to_version IS NULL OR version_no < to_version)"
+    )
 
 
-def with_neighbours(rows: DataFrame, versions: Sequence[int], columns: Sequence[str]) -> DataFrame:
-    """Add the structs ``before`` and ``after`` with the columns in the adjacent stored versions.
+def with_neighbours(product_runs: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add the structs ``before`` and ``after``: the columns in the versions that border each run.
 
-    A struct is null where the product is absent from that version. ``rows`` are ``states``.
+    A struct is null where there is no such version or the product is absent from it.
     """
-    values, window = F.struct(*columns), timeline()
-    was_there = F.lag("version_no").over(window) == previous_version(versions)
-    stays = F.lead("version_no").over(window) == next_version(versions)
-    return rows.withColumns(
+    state, window = F.struct(*columns), _timeline("from_version")
+    was_there = F.lag("to_version").over(window) == F.col("from_version")
+    stays = F.lead("from_version").over(window) == F.col("to_version")
+    return product_runs.withColumns(
         {
-            "before": F.when(was_there, F.lag(values).over(window)),
-            "after": F.when(stays, F.lead(values).over(window)),
+            "before": F.when(was_there, F.lag(state).over(window)),
+            "after": F.when(stays, F.lead(state).over(window)),
         }
     )
 
 
 def cost_and_price_steps(products: DataFrame, versions: Sequence[int], *keep: str) -> DataFrame:
-    """Cost and price, before and after, of each product that is in two consecutive versions."""
-    amounts = {measure: MEASURE_COLUMNS[measure] for measure in COST_AND_PRICE}
-    columns = list(amounts.values())
-    rows = with_neighbours(states(products, *keep, *columns), versions, columns)
-    steps = rows.where("before IS NOT NULL").selectExpr(
+    """Cost and price before and after each change between two consecutive versions."""
+    amounts = list(_AMOUNTS.values())
+    steps = with_neighbours(runs(products, versions, [*keep, *amounts]), amounts)
+    changes = steps.where("before IS NOT NULL").selectExpr(
         *keep,
-        *(f"{column} AS current_{measure}" for measure, column in amounts.items()),
-        *(f"before.{column} AS previous_{measure}" for measure, column in amounts.items()),
+        *(f"{column} AS current_{measure}" for measure, column in _AMOUNTS.items()),
+        *(f"before.{column} AS previous_{measure}" for measure, column in _AMOUNTS.items()),
     )
-    return with_changes(steps, COST_AND_PRICE)
+    return with_changes(changes, COST_AND_PRICE)
 
 
 def change_feed(products: DataFrame, versions: Sequence[int], columns: Sequence[str]) -> DataFrame:
     """The inserts, updates and deletes between consecutive versions, judged by ``columns``.
 
-    A row yields its own insert or update, and the delete in the next version if it is missing
-    there. So the table is scanned once, with no join to itself.
+    A run starts with an insert or an update, and ends with a delete if no other run follows it.
     """
-    window = timeline()
-    rows = with_neighbours(states(products, *columns), versions, columns).withColumn(
-        "vanishes", ~F.lead("version_no").over(window).eqNullSafe(next_version(versions))
-    )
-    rows = rows.withColumns(
-        {
-            "earlier": previous_version(versions),
-            "later": next_version(versions),
-            "differs": ~F.struct(*columns).eqNullSafe(F.col("before")),
-        }
+    events = with_neighbours(runs(products, versions, columns), columns).selectExpr(
+        "id",
+        f"""stack(2,
+            from_version, struct({", ".join(columns)}), before,
+            if(after IS NULL, to_version, NULL), NULL, struct({", ".join(columns)})
+        ) AS (version_no, now, before)""",
     )
-    arrival = F.when(F.isnull("before"), "insert").otherwise("update")
-    kinds = F.array(
-        F.when(F.expr("differs AND earlier IS NOT NULL"), arrival),
-        F.when(F.col("vanishes"), "delete"),
+    changed = ", ".join(f"if(now.{c} <=> before.{c}, NULL, '{c}')" for c in columns)
+    return (
+        events.withColumn("previous_version", _version_at(versions, _position(versions) - 1))
+        .where("previous_version IS NOT NULL")
+        .selectExpr(
+            "version_no",
+            "previous_version",
+            "id",
+            "CASE WHEN now IS NULL THEN 'delete' WHEN before IS NULL THEN 'insert'"
+            " ELSE 'update' END AS change_type",
+            f"if(change_type = 'update', array_compact(array({changed})), array())"
+            " AS changed_columns",
+            *(
+                f"{state}.{MEASURE_COLUMNS[measure]} AS {side}_{measure}"
+                for measure in PRODUCT_MEASURES
+                for state, side in (("now", "current"), ("before", "previous"))
+            ),
+        )
     )
-    events = rows.withColumn("change_type", F.explode(kinds)).where("change_type IS NOT NULL")
 
-    def unless_deleted(name: str, usual: str, deleted: str | None) -> Column:
-        return F.expr(f"if(change_type = 'delete', {deleted or 'NULL'}, {usual}) AS {name}")
 
-    changed = (
-        F.when(F.expr(f"change_type = 'update' AND NOT ({c} <=> before.{c})"), c) for c in columns
-    )
-    amounts = []
-    for measure in PRODUCT_MEASURES:
-        column = MEASURE_COLUMNS[measure]
-        amounts.append(unless_deleted(f"current_{measure}", column, None))
-        amounts.append(unless_deleted(f"previous_{measure}", f"before.{column}", column))
-    return events.select(
-        unless_deleted("version_no", "version_no", "later"),
-        unless_deleted("previous_version", "earlier", "version_no"),
-        "id",
-        "change_type",
-        F.array_compact(F.array(*changed)).alias("changed_columns"),
-        *amounts,
+def reversals(products: DataFrame, versions: Sequence[int], jump_pct: float) -> DataFrame:
+    """Cost and price jumps beyond ``jump_pct`` either way that the next version takes back."""
+    amounts = list(_AMOUNTS.values())
+    bordered = with_neighbours(runs(products, versions, [*_OWNERS, *amounts]), amounts)
+    length = _position(versions, "to_version") - _position(versions, "from_version")
+    undone = ", ".join(
+        f"'{metric}', if(before.{column} = after.{column}, after.{column}, NULL), {column}"
+        for metric, column in _AMOUNTS.items()
     )
-
-
-def validity_periods(rows: DataFrame, versions: Sequence[int], columns: Sequence[str]) -> DataFrame:
-    """Runs of consecutive versions in which a product's ``columns`` stay the same.
-
-    ``rows`` are ``states`` with a ``from_version``: their own version, or an earlier one for a run
-    that began before ``versions`` do. ``to_version`` is the version after the run, null if none.
-    """
-    values = F.struct(*columns)
-    edges = with_neighbours(rows, versions, columns).withColumns(
-        {"opens": ~values.eqNullSafe(F.col("before")), "closes": ~values.eqNullSafe(F.col("after"))}
+    jump = pct_change("odd_value", "usual_value").alias("jump_pct")
+    return (
+        bordered.where(length == 1)
+        .selectExpr("*", f"stack({len(_AMOUNTS)}, {undone}) AS (metric, usual_value, odd_value)")
+        .withColumnRenamed("from_version", "version_no")
+        .select("id", "version_no", "metric", *_OWNERS, "usual_value", "odd_value", jump)
+        .where(F.abs("jump_pct") > jump_pct)
     )
-    began = F.max(F.when(F.col("opens"), F.col("from_version"))).over(timeline())
-    ends = edges.where("opens OR closes").withColumn("from_version", began).where("closes")
-    return ends.select("id", "from_version", next_version(versions).alias("to_version"), *columns)
 
 
 def stockout_spells(products: DataFrame, versions: Sequence[int]) -> DataFrame:
@@ -134,71 +158,56 @@ def stockout_spells(products: DataFrame, versions: Sequence[int]) -> DataFrame:
     position among the versions and their number among the product's such rows rise in step.
     """
     on_sale = products.where(is_for_sale())
-    owners = ("manufacturer_id", "today_vendor_id")
-    position = _translate("version_no", {version: i for i, version in enumerate(versions)})
     spells = (
-        states(on_sale.where("total_quantity = 0"), *owners)
-        .withColumn("spell", position - F.row_number().over(timeline()))
+        on_sale.where("total_quantity = 0")
+        .select("id", "version_no", *_OWNERS)
+        .distinct()
+        .withColumn("position", _position(versions))
+        .withColumn("spell", F.col("position") - F.row_number().over(_timeline("version_no")))
         .groupBy("id", "spell")
         .agg(
             F.min("version_no").alias("from_version"),
-            F.max("version_no").alias("last_version"),
-            *(F.min_by(owner, "version_no").alias(owner) for owner in owners),
+            _version_at(versions, F.max("position") + 1).alias("to_version"),
+            *(F.min_by(owner, "version_no").alias(owner) for owner in _OWNERS),
             F.count("*").alias("version_count"),
         )
-        .withColumn("to_version", next_version(versions, "last_version"))
     )
-    stocked = states(on_sale.where("total_quantity > 0"))
+    stocked = on_sale.where("total_quantity > 0").select("id", "version_no").distinct()
     endings = stocked.selectExpr("id", "version_no AS to_version", "'restocked' AS ending")
     ending = F.expr("if(to_version IS NULL, 'open', coalesce(ending, 'other')) AS ending")
     ended = spells.join(endings, ["id", "to_version"], "left")
-    return ended.select("id", "from_version", "to_version", *owners, "version_count", ending)
-
-
-def reversals(products: DataFrame, versions: Sequence[int], jump_pct: float) -> DataFrame:
-    """Cost and price jumps beyond ``jump_pct`` either way that the next version takes back."""
-    amounts = {measure: MEASURE_COLUMNS[measure] for measure in COST_AND_PRICE}
-    owners, columns = ("manufacturer_id", "today_vendor_id"), list(amounts.values())
-    rows = with_neighbours(states(products, *owners, *columns), versions, columns)
-    undone = (
-        F.struct(
-            F.lit(metric).alias("metric"),
-            F.expr(f"if(before.{column} = after.{column}, after.{column}, NULL) AS usual_value"),
-            F.col(column).alias("odd_value"),
-        )
-        for metric, column in amounts.items()
-    )
-    jump = pct_change(F.col("odd_value"), F.col("usual_value")).alias("jump_pct")
-    return (
-        rows.select("id", "version_no", *owners, F.inline(F.array(*undone)))
-        .select("id", "version_no", "metric", *owners, "usual_value", "odd_value", jump)
-        .where(F.abs("jump_pct") > jump_pct)
-    )
+    return ended.select("id", "from_version", "to_version", *_OWNERS, "version_count", ending)
 
 
 def stock_steps(levels: DataFrame) -> DataFrame:
-    """Each of a product's rows after its first, with ``flip`` set if stock ran out or came back.
+    """Each distinct stock level beside the product's previous one, whichever version that is in.
 
-    ``levels`` are ``states`` with a ``current_quantity``. Versions without the product are skipped.
+    ``flip`` is set if stock ran out or came back, and ``is_latest`` marks the product's last level.
     """
-    steps = levels.withColumns(
+    window = _timeline("version_no")
+    steps = levels.distinct().withColumns(
         {
-            "previous_version": F.lag("version_no").over(timeline()),
-            "previous_quantity": F.lag("current_quantity").over(timeline()),
+            "previous_version": F.lag("version_no").over(window),
+            "previous_quantity": F.lag("current_quantity").over(window),
+            "is_latest": F.lead("version_no").over(window).isNull(),
         }
     )
-    quantities = F.col("current_quantity"), F.col("previous_quantity")
-    flip = F.when(ran_out(*quantities), "out_of_stock").when(came_back(*quantities), "in_stock")
-    return steps.where("previous_version IS NOT NULL").withColumn("flip", flip)
+    flips = " ".join(f"WHEN {condition} THEN '{flip}'" for flip, condition in STOCK_FLIPS.items())
+    return steps.withColumn("flip", F.expr(f"CASE {flips} END"))
+
+
+def _timeline(version: str) -> WindowSpec:
+    return Window.partitionBy("id").orderBy(version)
+
+
+def _array(versions: Sequence[int]) -> str:
+    return f"CAST(array({', '.join(map(str, versions))}) AS array<bigint>)"
 
 
-def latest_states(rows: DataFrame, version: str, *aggregates: Column) -> DataFrame:
-    """Per id, the struct ``latest`` with its row of the highest version, and the aggregates."""
-    return rows.groupBy("id").agg(F.max_by(F.struct("*"), version).alias("latest"), *aggregates)
+def _position(versions: Sequence[int], column: str = "version_no") -> Column:
+    """Where the column's version stands among the versions, from 0; -1 if it is not among them."""
+    return F.expr(f"int(array_position({_array(versions)}, {column})) - 1")
 
 
-def _translate(column: str, numbers: Mapping[int, int]) -> Column:
-    if not numbers:
-        return F.lit(None).cast("bigint")
-    entries = ", ".join(f"{key}L, {value}L" for key, value in numbers.items())
-    return F.expr(f"try_element_at(map({entries}), {column})")
+def _version_at(versions: Sequence[int], position: Column) -> Column:
+    return F.get(F.expr(_array(versions)), position)

@@ -32,7 +32,7 @@ def distinct_activity(activity: DataFrame, *columns: str) -> DataFrame:
 
 def sums() -> list[Column]:
     """The additive figures as aggregates. They take records or earlier sums alike."""
-    return [F.sum(name).cast(data_type).alias(name) for name, data_type in SUMS.items()]
+    return [F.expr(f"CAST(sum({name}) AS {kind}) AS {name}") for name, kind in SUMS.items()]
 
 
 def sum_by(rows: DataFrame, *keys: str) -> DataFrame:
@@ -51,12 +51,11 @@ def zero_filled(rows: DataFrame) -> DataFrame:
 
 def with_ratios(rows: DataFrame) -> DataFrame:
     """Add ``conversion`` and ``aov``. Missing revenue becomes 0, while missing counts stay null."""
-    orders, revenue = F.col("order_count"), F.col("gross_revenue")
     return rows.withColumns(
         {
-            "gross_revenue": zero_if_null(revenue),
-            "conversion": conversion(orders, F.col("interactions")),
-            "aov": average_order_value(revenue, orders),
+            "gross_revenue": zero_if_null("gross_revenue"),
+            "conversion": conversion("order_count", "interactions"),
+            "aov": average_order_value("gross_revenue", "order_count"),
         }
     )
 

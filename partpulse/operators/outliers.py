@@ -1,67 +1,113 @@
-"""Means that survive outliers: repeated clipping at a number of standard deviations."""
+"""Means that survive outliers: repeated clipping at a number of standard deviations.
 
+Clipping only ever removes the lowest and highest values. So Spark reduces each key to its moments
+and a bounded number of values from either end, and the repetition runs on those. Should it use up
+an end, Spark applies the bounds reached so far to all values and goes on from there.
+"""
+
+from collections.abc import Callable, Iterator
 from functools import reduce
+from math import isqrt
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from partpulse.functions.ratios import rounded_ratio
-from partpulse.operators.joins import per_key
+from partpulse.functions.ratios import MONEY_TOTAL, rounded_ratio
+from partpulse.operators.ordering import top_n
 from partpulse.sources.scratch import materialize, materialize_with
 
 _WHOLE = "decimal(38,0)"
+_PASS = f"""
+    key bigint, first_count bigint, first_total {_WHOLE}, last_count bigint, last_total {_WHOLE},
+    removals int, low {_WHOLE}, high {_WHOLE}, settled boolean"""
 
 
-def clipped_means(values: DataFrame, key: str, deviations: int = 3) -> DataFrame:
-    """Per non-null key, drop values too far from the mean until none is left to drop.
+def clipped_means(
+    values: DataFrame, key: str, deviations: int = 3, values_per_end: int = 10_000
+) -> DataFrame:
+    """Per non-null integer key, drop values too far from the mean until none is left to drop.
 
     ``values`` has a two-place ``value`` and the number of its ``copies``. The result has
     ``change_count`` and ``plain_mean`` for the start, ``kept_count`` and ``clipped_mean`` for the
-    end, and ``removal_rounds``.
-
-    Each pass reads a histogram of the keys that are still changing. Their moments come from an
-    aggregate, so no task ever holds all the values of one key.
+    end, and ``removal_rounds``. It does not depend on ``values_per_end``.
     """
-    hundredths = (F.col("value").cast("decimal(28,2)") * 100).cast(_WHOLE).alias("x")
-    histogram = materialize(values.groupBy(key, hundredths).agg(F.sum("copies").alias("copies")))
-    moments, unsettled = materialize_with(per_key(histogram, [key], *_moments()), F.count("*"))
-    passes = [moments]
+    hundredths = F.expr(f"CAST(CAST(value AS {MONEY_TOTAL}) * 100 AS {_WHOLE}) AS x")
+    histogram = values.groupBy(F.col(key).alias("key"), hundredths).agg(F.sum("copies").alias("n"))
+    passes, unsettled = [], True
     while unsettled:
-        kept = histogram.join(moments, key).where(_is_kept(deviations))
-        shrunk = kept.groupBy(F.struct(key, "n").alias("earlier")).agg(*_moments())
-        shrunk = shrunk.where("n < earlier.n").withColumn(key, F.col(f"earlier.{key}"))
-        moments, unsettled = materialize_with(shrunk.drop("earlier"), F.count("*"))
-        passes.append(moments)
-
-    def mean(total: Column, count: Column) -> Column:
-        return rounded_ratio(total / 100, count).cast("double")
+        histogram = materialize(histogram)
+        clipped = _moments_and_ends(histogram, values_per_end).mapInArrow(
+            _clipper(deviations, values_per_end), _PASS
+        )
+        clipped, unsettled = materialize_with(clipped, F.expr("count_if(NOT settled)"))
+        passes.append(clipped)
+        kept = histogram.join(clipped.where("NOT settled"), "key").where("x BETWEEN low AND high")
+        histogram = kept.select(*histogram.columns)
 
+    plain = rounded_ratio("max_by(first_total, first_count)", "100 * max(first_count)")
+    final = rounded_ratio("min_by(last_total, last_count)", "100 * min(last_count)")
     return (
         reduce(DataFrame.unionByName, passes)
-        .groupBy(key)
+        .groupBy(F.col("key").alias(key))
         .agg(
-            F.max("n").alias("change_count"),
-            F.min("n").alias("kept_count"),
-            (F.count("*") - 1).cast("int").alias("removal_rounds"),
-            mean(F.max_by("total", "n"), F.max("n")).alias("plain_mean"),
-            mean(F.min_by("total", "n"), F.min("n")).alias("clipped_mean"),
+            F.max("first_count").alias("change_count"),
+            F.min("last_count").alias("kept_count"),
+            F.sum("removals").cast("int").alias("removal_rounds"),
+            plain.cast("double").alias("plain_mean"),
+            final.cast("double").alias("clipped_mean"),
         )
     )
 
 
-def _moments() -> list[Column]:
-    return [
-        F.expr("sum(copies) AS n"),
-        F.expr("sum(x * copies) AS total"),
-        F.expr("sum(x * x * copies) AS squares"),
-        F.expr("min(x) AS lowest"),
-        F.expr("max(x) AS highest"),
-    ]
+def _moments_and_ends(histogram: DataFrame, values_per_end: int) -> DataFrame:
+    moments = histogram.groupBy("key").agg(
+        F.expr("count(*) AS distinct_values"),
+        F.expr("sum(n) AS count"),
+        F.expr("sum(x * n) AS total"),
+        F.expr("sum(x * x * n) AS squares"),
+    )
+    lowest, highest = (
+        top_n(histogram, values_per_end, [order], ["key"], "place") for order in ("x", F.desc("x"))
+    )
+    ends = lowest.union(highest).groupBy("key").agg(F.expr("collect_set(struct(x, n)) AS ends"))
+    return moments.join(ends, "key")
+
+
+def _clipper(
+    deviations: int, values_per_end: int
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The repetition for one key at a time, in Python integers, which stay exact at any size.
+
+    The functions are nested so that they travel with the task, and executors need not have this
+    package installed.
+    """
 
+    def clip(row: dict) -> tuple:
+        count, total, squares = row["count"], int(row["total"]), int(row["squares"])
+        ends = sorted((int(value["x"]), value["n"]) for value in row["ends"])
+        gap = ends[values_per_end - 1 :][:2] if len(ends) < row["distinct_values"] else None
+        low, high, removals, settled = ends[0][0], ends[-1][0], 0, True
+        while count > 1 and settled:
+            # A value x stays if |count * x - total| is at most this.
+            reach = isqrt(deviations**2 * count * (count * squares - total**2) // (count - 1))
+            low, high = max(low, -((reach - total) // count)), min(high, (total + reach) // count)
+            outside = [(x, n) for x, n in ends if not low <= x <= high]
+            if not outside:
+                break
+            ends = [(x, n) for x, n in ends if low <= x <= high]
+            for x, n in outside:
+                count, total, squares = count - n, total - n * x, squares - n * x * x
+            removals += 1
+            settled = gap is None or all(low <= x <= high for x, _ in gap)
+        return row["key"], row["count"], row["total"], count, total, removals, low, high, settled
 
-def _is_kept(deviations: int) -> Column:
-    """(x - mean)^2 <= deviations^2 * variance, multiplied out so that it needs no division."""
-    return F.expr(
-        f"x BETWEEN lowest AND highest AND (n * x - total) * (n * x - total) * (n - 1)"
-        f" <= {deviations**2} * n * (n * squares - total * total)"
-    )
+    def clip_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            results = [dict(zip(schema.names, clip(row))) for row in batch.to_pylist()]
+            yield pa.RecordBatch.from_pylist(results, schema)
+
+    schema = to_arrow_schema(StructType.fromDDL(_PASS))
+    return clip_batches

@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from partpulse.functions.ratios import came_back, mark, pct_change, ran_out
+from partpulse.functions.ratios import pct_change
 from partpulse.operators.joins import per_key
 from partpulse.operators.snapshots import is_for_sale
 
-# An offer is the same if part and vendors are, whatever its product id.
-PAIRING_KEY = ("manufacturer_id", "mpn", "today_vendor_id", "original_vendor_id")
+# An offer is the same if part and vendors are, whatever its product id. The most selective column
+# stands first, because Spark's sorts compare a prefix of that one before they touch whole rows.
+PAIRING_KEY = ("mpn", "manufacturer_id", "today_vendor_id", "original_vendor_id")
 
 # What a comparison calls each measured column of a snapshot.
 MEASURE_COLUMNS = {
@@ -24,6 +25,12 @@ PRODUCT_MEASURES = ("quantity", "cost", "price")
 ALL_MEASURES = tuple(MEASURE_COLUMNS)
 COST_AND_PRICE = ("cost", "price")
 
+# When stock counts as having run out or come back. Negative stock is non-zero.
+STOCK_FLIPS = {
+    "out_of_stock": "previous_quantity != 0 AND current_quantity = 0",
+    "in_stock": "previous_quantity = 0 AND current_quantity != 0",
+}
+
 _DESCRIPTION = ("id", "manufacturer_id", "mpn", "ptype_id", "ptype_group_id", "today_vendor_id")
 
 
@@ -67,20 +74,15 @@ def distinct_pairs(
 def with_changes(pairs: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Add ``<measure>_pct`` from ``current_<measure>`` and ``previous_<measure>``."""
     return pairs.withColumns(
-        {f"{m}_pct": pct_change(F.col(f"current_{m}"), F.col(f"previous_{m}")) for m in measures}
+        {f"{m}_pct": pct_change(f"current_{m}", f"previous_{m}") for m in measures}
     )
 
 
 def with_marks(pairs: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Add 0/1 marks for each measure whose rounded change is not 0, and for stock flips."""
-    quantities = F.col("current_quantity"), F.col("previous_quantity")
-    return pairs.withColumns(
-        {
-            **{f"{m}_mark": mark(F.col(f"{m}_pct") != 0) for m in measures},
-            "out_of_stock_mark": mark(ran_out(*quantities)),
-            "in_stock_mark": mark(came_back(*quantities)),
-        }
-    )
+    conditions = {**{m: f"{m}_pct != 0" for m in measures}, **STOCK_FLIPS}
+    marks = (f"if({condition}, 1, 0) AS {name}_mark" for name, condition in conditions.items())
+    return pairs.selectExpr("*", *marks)
 
 
 def unpaired(current: DataFrame, previous: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from partpulse.operators.joins import per_key
 
-PART = ["manufacturer_id", "mpn"]
+PART = ["mpn", "manufacturer_id"]
 
 
 @dataclass(frozen=True)
@@ -22,22 +22,33 @@ class StorefrontLinks:
     product_vehicle: DataFrame
     catalog_domain: DataFrame
 
-    def parts(self, storefront: str | None = None) -> DataFrame:
-        """The distinct parts of one storefront, or of each."""
-        shown = self._shown_fitments(storefront).select("listing_id", "storefront").distinct()
+    def parts(self, storefront: str) -> DataFrame:
+        """The distinct parts of one storefront."""
+        shown = self._fitments().join(self._vehicles(storefront), "vehicle_id", "left_semi")
+        listed = self._listings().join(shown.select("listing_id").distinct(), "listing_id")
+        evidence = listed.selectExpr(*PART, "true AS listed").union(
+            self.product_source.selectExpr(*PART, "false")
+        )
+        both = F.expr("bool_or(listed) AND NOT bool_and(listed) AS whole")
+        return per_key(evidence.dropna(), PART, both).where("whole").select(*PART)
+
+    def parts_by_storefront(self) -> DataFrame:
+        """The distinct parts of every storefront."""
+        fitments = self._fitments().join(self._storefront_vehicles(), "vehicle_id")
+        shown = fitments.select("listing_id", "storefront").distinct()
         chains = self._sourced_listings().join(shown, "listing_id")
-        return chains.select("storefront", *PART).distinct()
+        return chains.select("storefront", "manufacturer_id", "mpn").distinct()
 
     def chains(self) -> DataFrame:
         """Every whole chain, with its part, ``vehicle_id`` and storefront."""
-        return self._shown_fitments(None).join(self._sourced_listings(), "listing_id")
+        fitted = self._fitments().join(self._sourced_listings(), "listing_id")
+        return fitted.join(self._storefront_vehicles(), "vehicle_id")
 
     def gaps(self, products: DataFrame, storefront: str) -> DataFrame:
         """The products that miss the storefront, with their first broken link as ``gap``."""
-        fitments = self._fitments().join(self._vehicles(storefront), "vehicle_id", "left")
-        reach = fitments.groupBy("listing_id").agg(
-            F.bool_or(F.isnotnull("storefront")).alias("shown")
-        )
+        vehicles = self._vehicles(storefront).withColumn("shown", F.lit(True))
+        fitments = self._fitments().join(vehicles, "vehicle_id", "left")
+        reach = fitments.groupBy("listing_id").agg(F.expr("count(shown) > 0 AS shown"))
         listings = self._listings().join(reach, "listing_id", "left")
         evidence = listings.selectExpr(*PART, "true AS listed", "shown").unionByName(
             self.product_source.selectExpr(*PART, "true AS sourced"), allowMissingColumns=True
@@ -64,17 +75,16 @@ class StorefrontLinks:
         fitments = self.product_vehicle.where("product_id IS NOT NULL AND vehicle_id IS NOT NULL")
         return fitments.selectExpr("product_id AS listing_id", "vehicle_id")
 
-    def _vehicles(self, storefront: str | None) -> DataFrame:
-        domain = F.col("storefront")
-        wanted = domain.isNotNull() if storefront is None else domain == storefront
-        shown = self.catalog_domain.where(wanted)
-        return shown.selectExpr("catalog_vehicle_id AS vehicle_id", "storefront").distinct()
+    def _vehicles(self, storefront: str) -> DataFrame:
+        shown = self.catalog_domain.where(F.col("storefront") == storefront)
+        return per_key(shown.selectExpr("catalog_vehicle_id AS vehicle_id"), ["vehicle_id"])
 
-    def _shown_fitments(self, storefront: str | None) -> DataFrame:
-        return self._fitments().join(self._vehicles(storefront), "vehicle_id")
+    def _storefront_vehicles(self) -> DataFrame:
+        shown = self.catalog_domain.where("storefront IS NOT NULL")
+        return shown.selectExpr("catalog_vehicle_id AS vehicle_id", "storefront").distinct()
 
 
 def mark_storefront(rows: DataFrame, parts: DataFrame) -> DataFrame:
     """Add ``on_storefront``: whether the row's part is among one storefront's ``parts``."""
-    marked = rows.join(parts, PART, "left").withColumn("on_storefront", F.isnotnull("storefront"))
-    return marked.drop("storefront")
+    marked = rows.join(parts.withColumn("on_storefront", F.lit(True)), PART, "left")
+    return marked.withColumn("on_storefront", F.isnotnull("on_storefront"))

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from partpulse.functions.text import flag_colour, plain_text
 from partpulse.operators import sales
-from partpulse.operators.alerts import mean_change_texts
-from partpulse.operators.digest import Cell, Section, as_cells
+from partpulse.operators.alerts import with_mean_changes
+from partpulse.operators.digest import Cell, Section, as_cells, html_row
 from partpulse.operators.entities import (
     BRAND,
     BRAND_AND_VENDOR,
@@ -26,10 +26,13 @@ from partpulse.operators.entities import (
 from partpulse.operators.ordering import number_rows
 from partpulse.operators.storefront import mark_storefront
 from partpulse.plans.revenue import recent_sales
+from partpulse.session import run_together
 from partpulse.settings import Settings
 from partpulse.sources.scratch import materialize
 from partpulse.sources.tables import Tables
 
+KIND = "{kind}"
+
 PART_COLUMNS = (
     "manufacturer_id",
     "brand",
@@ -109,6 +112,10 @@ class Alert(ABC):
         lines, names = recent_sales(self.tables, self.settings), self.tables["catalog_names"]
         return self._shared(sales.best_sellers(lines, names, self.entities, self.top_size))
 
+    def prepare(self) -> None:
+        """Compute what the reports share, before they are asked for from several threads."""
+        run_together(self.tables.spark, lambda: self.totals, lambda: self.best_sellers)
+
     def labels(self, entity: Entity) -> list[str]:
         """The columns that open a summary row."""
         return ["storefront", self.top_flag, entity.id_column, entity.name_column]
@@ -123,25 +130,32 @@ class Alert(ABC):
         """Add ``row_no`` within each kind: best sellers first, then by id."""
         return number_rows(entities, [F.desc(self.top_flag), "entity_id"], ["entity_kind"])
 
-    def sections(self) -> list[Section]:
-        """The summary as one table per kind of entity."""
-        figures, flag = self.figure_cells(), F.col(self.top_flag)
-        sections = []
-        for entity in self.entities:
-            kind = entity.kind.capitalize()
-            labels = [
-                Cell("Domain", F.col("storefront")),
-                Cell(f"Top {self.top_size} {kind}", flag, flag_colour(flag)),
-                Cell(f"{kind} ID", plain_text(F.col("entity_id"))),
-                Cell(f"{kind} Name", plain_text(F.col("entity_name"))),
-                Cell("Total MPNs", plain_text(F.col("total_mpn"))),
-            ]
-            own = F.col("entity_kind") == entity.kind
-            sections.append(Section(f"Alerted {entity.kind}s", own, labels + figures))
-        return sections
+    def layout(self) -> list[Cell]:
+        """How a summary row is shown. ``KIND`` in a heading stands for Brand or Vendor."""
+        return [
+            Cell("Domain", plain_text("storefront")),
+            Cell(f"Top {self.top_size} {KIND}", plain_text(self.top_flag), flag_colour(self.top_flag)),
+            Cell(f"{KIND} ID", plain_text("entity_id")),
+            Cell(f"{KIND} Name", plain_text("entity_name")),
+            Cell("Total MPNs", plain_text("total_mpn")),
+            *self.figure_cells(),
+        ]
 
     def cells(self) -> DataFrame:
-        return as_cells(self.summary(), ENTITY_KEY, self.sections())
+        """The summary with one row per cell."""
+        kinds = (F.when(F.col("entity_kind") == e.kind, e.kind.title()) for e in self.entities)
+        heading = F.replace("heading", F.lit(KIND), F.coalesce(*kinds))
+        return as_cells(self.summary(), ENTITY_KEY, self.layout()).withColumn("heading", heading)
+
+    def mail_lines(self, summary: DataFrame) -> tuple[DataFrame, list[Section]]:
+        """A numbered summary as HTML lines, and the section of each kind of entity."""
+        layout, kinds = self.layout(), [entity.kind for entity in self.entities]
+        sections = [
+            Section(f"Alerted {kind}s", [c.heading.replace(KIND, kind.title()) for c in layout])
+            for kind in kinds
+        ]
+        section_no = F.array_position(F.lit(kinds), F.col("entity_kind")).cast("int")
+        return summary.withColumns({"section_no": section_no, "html": html_row(layout)}), sections
 
     def list_parts(
         self, entity: Entity, cohort: DataFrame, wanted: Column, figures: Sequence[str]
@@ -159,9 +173,9 @@ class Alert(ABC):
 
     def list_means(self, entity: Entity, cohort: DataFrame, measures: Sequence[str]) -> DataFrame:
         """The cohort's mean changes as numbered report rows."""
-        means = cohort.select(*ENTITY_KEY, *mean_change_texts(measures))
+        texts = [f"mean_{measure}_change" for measure in measures]
+        means = with_mean_changes(cohort, measures).select(*ENTITY_KEY, *texts)
         rows = of_entity(self.numbered(self.described(means)), entity)
-        texts = (f"mean_{measure}_change" for measure in measures)
         listed = rows.select("row_no", entity.id_column, self.top_flag, entity.name_column, *texts)
         return listed.orderBy("row_no")
 

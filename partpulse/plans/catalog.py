@@ -49,8 +49,9 @@ def approx_catalog_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     products = by_entity(Tables(spark, data_dir)["product_versions"], BRAND_AND_VENDOR)
     return (
         products.where("entity_id IS NOT NULL")
-        .groupBy("version_no", *ENTITY_KEY)
+        .groupBy("entity_id", "entity_kind", "version_no")
         .agg(F.count("*").alias("stored_rows"), approx_distinct("mpn").alias("approx_mpn"))
+        .select("version_no", *ENTITY_KEY, "stored_rows", "approx_mpn")
     )
 
 
@@ -58,12 +59,12 @@ def last_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
     """When the latest promotion of each brand and vendor ends, in the past or the future."""
     tables = Tables(spark, data_dir)
     ends = entities.last_promotions(tables.live_catalog, tables["promotions"], BRAND_AND_VENDOR)
-    return ends.withColumn("last_promo_end", promo_text(F.col("last_end_ts")))
+    return ends.withColumn("last_promo_end", promo_text("last_end_ts"))
 
 
 def storefront_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parts that each storefront shows."""
-    return Tables(spark, data_dir).storefront_links.parts()
+    return Tables(spark, data_dir).storefront_links.parts_by_storefront()
 
 
 def storefront_gaps(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -41,18 +41,19 @@ def debounced_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return baselines.debounced_choices(loads).where("recency = 1").selectExpr(*HISTORY, *_CHOICE)
 
 
-def loads_of(commits: DataFrame, table: str) -> DataFrame:
-    return commits_of(commits, LOADS[table], table=table)
+def loads_of(commits: DataFrame, *tables: str) -> DataFrame:
+    loads = (f"(source_table = '{table}' AND commit_op = '{LOADS[table]}')" for table in tables)
+    return commits.where(" OR ".join(loads))
 
 
 def lookback_versions(tables: Tables, settings: Settings) -> VersionPair:
     """The product versions that the price alert compares."""
     loads = newest(loads_of(tables["table_commits"], "product"))
     choices = baselines.lookback_choices(loads, [settings.lookback_hours])
-    return baselines.current_pair(choices, "product merges")
+    return baselines.current_pairs(choices, "product")[0]
 
 
-def debounced_versions(tables: Tables, table: str) -> VersionPair:
-    """The versions of the product or shipping table that the catalogue alert compares."""
-    loads = newest(loads_of(tables["table_commits"], table))
-    return baselines.current_pair(baselines.debounced_choices(loads), f"{table} loads")
+def debounced_versions(tables: Tables, *names: str) -> list[VersionPair]:
+    """The versions of the product or shipping table, or both, that the catalogue alert compares."""
+    loads = newest(loads_of(tables["table_commits"], *names))
+    return baselines.current_pairs(baselines.debounced_choices(loads), *names)

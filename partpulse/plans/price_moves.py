@@ -94,7 +94,7 @@ def absorbed_cost_increases(
     figures = ["current_quantity", *change_columns(*COST_AND_PRICE)]
     parts = absorbed.select("id", "manufacturer_id", "mpn", "today_vendor_id", *figures).distinct()
     margins = (
-        margin(F.col(f"{side}_price"), F.col(f"{side}_cost")).alias(f"{side}_margin")
+        margin(f"{side}_price", f"{side}_cost").alias(f"{side}_margin")
         for side in ("current", "previous")
     )
     return with_names(parts, tables["catalog_names"], BRAND, VENDOR).select(
@@ -136,7 +136,7 @@ def increases_after_promotion(
         "brand",
         "price_up_count",
         "after_promo_count",
-        share(F.col("after_promo_count"), F.col("price_up_count")).alias("after_promo_share"),
+        share("after_promo_count", "price_up_count").alias("after_promo_share"),
     )
 
 

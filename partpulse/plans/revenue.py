@@ -91,7 +91,7 @@ def revenue_by_date_range(
             F.count_distinct("order_id").alias("order_count"),
             zero_if_null(money_sum("gross_revenue")).alias("gross_revenue"),
         )
-        .withColumn("aov", average_order_value(F.col("gross_revenue"), F.col("order_count")))
+        .withColumn("aov", average_order_value("gross_revenue", "order_count"))
     )
 
 
@@ -160,7 +160,7 @@ def brand_revenue_vs_stock(
     stock = offered.select("id", "manufacturer_id", "total_quantity", "today_price").distinct()
     in_stock, revenue = F.col("total_quantity") > 0, F.col("gross_revenue")
     value = F.when(in_stock, F.col("total_quantity") * F.col("today_price"))
-    cover = F.when(revenue > 0, rounded_ratio(F.col("stock_value"), revenue))
+    cover = F.when(revenue > 0, rounded_ratio("stock_value", "gross_revenue"))
     return (
         sold.unionByName(stock, allowMissingColumns=True)
         .where("manufacturer_id IS NOT NULL")

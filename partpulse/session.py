@@ -1,9 +1,14 @@
-"""A Spark session configured for these jobs."""
+"""Starting a Spark session, and keeping it busy."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 _CONFIG = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -11,6 +16,8 @@ _CONFIG = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One alert generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column takes longer than building the column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -25,3 +32,13 @@ def build_session(
     """
     builder = SparkSession.builder.appName("partpulse").config(map={**_CONFIG, **(config or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+    """Submit independent Spark work at once, so that one step's small stages leave no cores idle.
+
+    Waits for all steps, even if one fails, and returns their results in order.
+    """
+    with ThreadPoolExecutor(len(steps) or 1) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [future.result() for future in futures]

@@ -87,6 +87,11 @@ SCHEMAS: dict[str, dict[str, str]] = {
 PRODUCT_ATTRIBUTES = tuple(c for c in SCHEMAS["product_versions"] if c not in ("version_no", "id"))
 
 
+def columns_of(table: str, *names: str) -> dict[str, str]:
+    """Some columns of an input table with their types, to declare an output that carries them."""
+    return {name: SCHEMAS[table][name] for name in names}
+
+
 def ddl(columns: dict[str, str]) -> str:
     """Column names and types as the text that Spark's readers take."""
     return ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())

@@ -12,15 +12,17 @@ takes one writer at a time.
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import asdict, dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from partpulse.session import run_together
 from partpulse.sources.files import Files
 from partpulse.sources.formats import read_options, write_options
 from partpulse.sources.schemas import ddl
@@ -51,10 +53,6 @@ class Dataset:
     regroup: bool = True
     file_format: str = "parquet"
 
-    @classmethod
-    def like(cls, name: str, rows: DataFrame, **options: Any) -> "Dataset":
-        return cls(name, dict(rows.dtypes), **options)
-
     def partition_folder(self, value: object) -> str:
         return f"{self.partition_by}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
 
@@ -116,6 +114,16 @@ class Store:
             self.files.publish(f"{draft}/{name}", f"{self.root}/_index/{name}")
         self._index = index
 
+    def publish(self, datasets: Mapping[str, Callable[[], DataFrame]], **options: Any) -> None:
+        """Compute and write whole datasets side by side, and publish them together."""
+
+        def write(name: str) -> None:
+            rows = datasets[name]()
+            revision.replace(Dataset(name, dict(rows.dtypes), **options), rows)
+
+        with self.revise() as revision:
+            run_together(self.spark, *(partial(write, name) for name in datasets))
+
     def unused_paths(self) -> list[str]:
         """Folders that were replaced or never finished. Ask only while no job is writing."""
         current = {p for name in self._index["datasets"] for p in self.paths(self.dataset(name))}

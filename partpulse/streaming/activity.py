@@ -1,14 +1,22 @@
-"""Contact-centre figures that follow the activity feed."""
+"""Contact-centre figures that follow the activity feed.
+
+The tables have a folder per week. Late records reach back several days, so a batch would touch
+most days of a week anyway, and daily folders would only add small files.
+"""
+
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partpulse.functions.times import hour_floor, local_date
-from partpulse.jobs.activity_ledger import activity_columns, claim_new_activity
+from partpulse.functions.times import hour_floor
+from partpulse.jobs.activity_ledger import count_once, with_business_day
 from partpulse.operators import kpis
 from partpulse.operators.joins import join_null_safe
 from partpulse.operators.kpis import AGENT, FIGURES, SUMS, TEAM
 from partpulse.settings import DEFAULTS, Settings
+from partpulse.sources.schemas import columns_of
 from partpulse.sources.store import Dataset, Revision, Store
 from partpulse.sources.tables import Tables
 from partpulse.streaming.runner import CATCH_UP, Pace, run_into
@@ -16,27 +24,29 @@ from partpulse.streaming.runner import CATCH_UP, Pace, run_into
 AGENT_HOURS = Dataset(
     "agent_hours",
     {
+        "week": "date",
         "business_day": "date",
         "hour_start": "timestamp",
-        **activity_columns(*AGENT),
+        **columns_of("agent_activity", *AGENT),
         "activity_count": "bigint",
         **SUMS,
     },
-    partition_by="business_day",
+    partition_by="week",
 )
 LEADERBOARDS = Dataset(
     "leaderboards",
     {
+        "week": "date",
         "business_day": "date",
         "sales_region": "string",
         "row_no": "bigint",
-        **activity_columns(*TEAM),
+        **columns_of("agent_activity", *TEAM),
         **FIGURES,
     },
-    partition_by="business_day",
+    partition_by="week",
 )
 
-_AGENT_HOUR = ("business_day", "hour_start", *AGENT)
+_AGENT_HOUR = ("week", "business_day", "hour_start", *AGENT)
 
 
 def hourly_agent_kpis_stream(
@@ -48,20 +58,12 @@ def hourly_agent_kpis_stream(
 ) -> DataFrame:
     """Keep each agent's hourly sums current, correcting past hours when late records arrive."""
 
-    def add(stored: DataFrame, new: DataFrame) -> DataFrame:
-        hours = stored.unionByName(new).groupBy(*_AGENT_HOUR)
-        count = F.sum("activity_count").alias("activity_count")
-        return kpis.zero_filled(hours.agg(count, *kpis.sums()))
-
     def apply(revision: Revision, batch: DataFrame) -> None:
-        new = claim_new_activity(revision, batch, settings.zone, *AGENT)
-        hours = new.withColumn("hour_start", hour_floor("ts")).groupBy(*_AGENT_HOUR)
-        count = F.count("*").alias("activity_count")
-        revision.upsert(AGENT_HOURS, hours.agg(count, *kpis.sums()), add)
+        count_once(revision, batch, settings.zone, AGENT, partial(_add_to_hours, revision))
 
     store = Store(spark, output_dir, "hourly_agent_kpis")
     run_into(store, _feed(spark, data_dir, pace), apply, pace)
-    return store.read(AGENT_HOURS).drop("business_day")
+    return store.read(AGENT_HOURS).drop("week", "business_day")
 
 
 def on_time_agent_kpis_stream(
@@ -86,7 +88,6 @@ def on_time_agent_kpis_stream(
         .groupBy(F.window("ts", "1 hour"), *AGENT)
         .agg(F.count("*").alias("activity_count"), *kpis.sums())
         .withColumn("hour_start", F.col("window.start"))
-        .withColumn("business_day", local_date("hour_start", settings.zone))
         .drop("window")
     )
 
@@ -94,11 +95,12 @@ def on_time_agent_kpis_stream(
         return join_null_safe(stored, updated, _AGENT_HOUR, "left_anti").unionByName(updated)
 
     def apply(revision: Revision, batch: DataFrame) -> None:
-        revision.upsert(AGENT_HOURS, kpis.zero_filled(batch), overwrite)
+        updated = with_business_day(kpis.zero_filled(batch), "hour_start", settings.zone)
+        revision.upsert(AGENT_HOURS, updated, overwrite)
 
     store = Store(spark, output_dir, "on_time_agent_kpis")
     run_into(store, hours, apply, pace)
-    return store.read(AGENT_HOURS).drop("business_day")
+    return store.read(AGENT_HOURS).drop("week", "business_day")
 
 
 def daily_leaderboard_stream(
@@ -110,18 +112,27 @@ def daily_leaderboard_stream(
 ) -> DataFrame:
     """Keep a team leaderboard per business day and region, reranking the days that get records."""
 
-    def rerank(stored: DataFrame, new: DataFrame) -> DataFrame:
-        teams = kpis.sum_by(stored.select(*new.columns).union(new), "business_day", *TEAM)
-        return kpis.rank_teams(teams, within=["business_day", "sales_region"])
-
     def apply(revision: Revision, batch: DataFrame) -> None:
-        new = claim_new_activity(revision, batch, settings.zone, *TEAM)
-        revision.upsert(LEADERBOARDS, kpis.sum_by(new, "business_day", *TEAM), rerank)
+        count_once(revision, batch, settings.zone, TEAM, partial(_add_to_leaderboards, revision))
 
     store = Store(spark, output_dir, "daily_leaderboards")
     run_into(store, _feed(spark, data_dir, pace), apply, pace)
-    return store.read(LEADERBOARDS)
+    return store.read(LEADERBOARDS).drop("week")
 
 
 def _feed(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
     return Tables(spark, data_dir).stream("agent_activity", pace.files_per_batch)
+
+
+def _add_to_hours(revision: Revision, records: DataFrame, weeks: set[date]) -> None:
+    new = records.withColumns({"hour_start": hour_floor("ts"), "activity_count": F.lit(1)})
+    both = revision.store.read(AGENT_HOURS, weeks).unionByName(new, allowMissingColumns=True)
+    count = F.sum("activity_count").alias("activity_count")
+    hours = both.groupBy(*_AGENT_HOUR).agg(count, *kpis.sums())
+    revision.replace(AGENT_HOURS, kpis.zero_filled(hours), weeks)
+
+
+def _add_to_leaderboards(revision: Revision, records: DataFrame, weeks: set[date]) -> None:
+    both = revision.store.read(LEADERBOARDS, weeks).unionByName(records, allowMissingColumns=True)
+    teams = kpis.sum_by(both, "week", "business_day", *TEAM)
+    revision.replace(LEADERBOARDS, kpis.rank_teams(teams, ["business_day", "sales_region"]), weeks)

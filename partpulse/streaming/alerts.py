@@ -153,7 +153,8 @@ def _pairs(
     settings: Settings,
 ) -> DataFrame:
     pairs = distinct_pairs(current, previous, measures, key=[*_BY_MERGE, *PAIRING_KEY])
-    return mark_storefront(pairs, tables.storefront_links.parts(settings.storefront))
+    parts = tables.storefront_links.parts(settings.storefront)
+    return mark_storefront(pairs, parts).where("on_storefront")
 
 
 def _follow_commits(

@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partpulse.operators.history import latest_states, states, stock_steps
-from partpulse.operators.snapshots import is_for_sale
-from partpulse.sources.schemas import PRODUCT_ATTRIBUTES, SCHEMAS
-from partpulse.sources.scratch import materialize_with
+from partpulse.operators.history import stock_steps
+from partpulse.operators.snapshots import is_for_sale, stored_versions
+from partpulse.session import run_together
+from partpulse.sources.schemas import PRODUCT_ATTRIBUTES, columns_of
+from partpulse.sources.scratch import materialize
 from partpulse.sources.store import Dataset, Revision, Store
 from partpulse.sources.tables import Tables
 from partpulse.streaming.runner import CATCH_UP, Pace, run_into
 
-_OWNERS = {"manufacturer_id": "bigint", "mpn": "string", "today_vendor_id": "bigint"}
+_OWNERS = columns_of("product_versions", "manufacturer_id", "mpn", "today_vendor_id")
 _LEVEL = {"id": "bigint", "version_no": "bigint", **_OWNERS, "current_quantity": "bigint"}
 
 CATALOG = Dataset(
@@ -20,12 +21,12 @@ CATALOG = Dataset(
         "id": "bigint",
         "first_version": "bigint",
         "last_version": "bigint",
-        **{name: SCHEMAS["product_versions"][name] for name in PRODUCT_ATTRIBUTES},
+        **columns_of("product_versions", *PRODUCT_ATTRIBUTES),
         "bucket": "int",
     },
     partition_by="bucket",
 )
-LEVELS = Dataset("stock_levels", _LEVEL, partition_by="version_no")
+LEVELS = Dataset("stock_levels", _LEVEL, partition_by="version_no", regroup=False)
 LATEST_LEVELS = Dataset("latest_stock_levels", _LEVEL)
 FLIPS = Dataset(
     "flips",
@@ -93,32 +94,33 @@ def _versions(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
 
 
 def _newest(products: DataFrame) -> DataFrame:
-    merged = latest_states(products, "last_version", F.min("first_version").alias("first_version"))
-    own = (f"latest.{name}" for name in products.columns if name != "first_version")
-    return merged.select("first_version", *own)
+    state = F.struct("last_version", *PRODUCT_ATTRIBUTES, "bucket")
+    merged = products.groupBy("id").agg(
+        F.min("first_version").alias("first_version"), F.max_by(state, "last_version").alias("state")
+    )
+    return merged.select("id", "first_version", "state.*")
 
 
 def _record_flips(revision: Revision, batch: DataFrame) -> None:
-    store = revision.store
-    quantity = F.when(is_for_sale(), F.col("total_quantity")).alias("current_quantity")
-    arrivals, versions = materialize_with(
-        states(batch, *_OWNERS, quantity), F.collect_set("version_no")
-    )
+    store, versions = revision.store, stored_versions(batch)
     if not versions:
         return
     known = store.notes.get("versions", [])
     revision.notes["versions"] = sorted({*known, *versions})
-    affected = [version for version in revision.notes["versions"] if version >= min(versions)]
-
-    latest = store.read(LATEST_LEVELS)
-    in_order = all(version <= min(versions) for version in known)
-    levels = (latest if in_order else store.read(LEVELS)).unionByName(arrivals).distinct()
-    flips = stock_steps(levels).where(F.isnotnull("flip") & F.col("version_no").isin(affected))
+    affected = [version for version in revision.notes["versions"] if version >= versions[0]]
+    in_order = all(version <= versions[0] for version in known)
+
+    quantity = F.when(is_for_sale(), F.col("total_quantity"))
+    arrivals = batch.withColumn("current_quantity", quantity).select(*LEVELS.columns)
+    levels = store.read(LATEST_LEVELS if in_order else LEVELS).union(arrivals)
+    steps = materialize(stock_steps(levels).where("flip IS NOT NULL OR is_latest"))
+    flips = steps.where(F.isnotnull("flip") & F.col("version_no").isin(affected))
     if in_order:
         # A version may arrive in pieces, and the flips of its earlier pieces still hold.
         flips = flips.select(*FLIPS.columns).union(store.read(FLIPS, affected)).distinct()
-
-    revision.replace(FLIPS, flips, affected)
-    revision.append(LEVELS, arrivals, versions)
-    merged = latest_states(latest.unionByName(arrivals), "version_no")
-    revision.replace(LATEST_LEVELS, merged.select("latest.*"))
+    run_together(
+        store.spark,
+        lambda: revision.replace(FLIPS, flips, affected),
+        lambda: revision.replace(LATEST_LEVELS, steps.where("is_latest")),
+        lambda: revision.append(LEVELS, arrivals, versions),
+    )

@@ -12,13 +12,14 @@ from partpulse.streaming.runner import CATCH_UP, Pace, run_into
 DAILY_REVENUE = Dataset(
     "daily_revenue",
     {
+        "week": "date",
         "order_date": "date",
         "entity_kind": "string",
         "source_name": "string",
         "line_count": "bigint",
         "gross_revenue": MONEY_TOTAL,
     },
-    partition_by="order_date",
+    partition_by="week",
 )
 
 
@@ -27,21 +28,22 @@ def daily_revenue_stream(
 ) -> DataFrame:
     """Keep sales per day and brand or vendor name current, so rankings need not reread the lines.
 
-    A batch is summed and added to the days it touches. The table is the only state, so a line may
+    A batch is summed and added to the weeks it touches. The table is the only state, so a line may
     be any amount late.
     """
     store = Store(spark, output_dir, "daily_revenue")
     lines = sales(Tables(spark, data_dir).stream("revenue_lines", pace.files_per_batch))
     run_into(store, lines.where("order_date IS NOT NULL"), _apply, pace)
-    return store.read(DAILY_REVENUE)
+    return store.read(DAILY_REVENUE).drop("week")
 
 
 def _apply(revision: Revision, lines: DataFrame) -> None:
-    revision.upsert(DAILY_REVENUE, revenue_by_name(lines, by=["order_date"]), _add)
+    days = revenue_by_name(lines, by=["order_date"])
+    revision.upsert(DAILY_REVENUE, days.withColumn("week", F.trunc("order_date", "week")), _add)
 
 
 def _add(stored: DataFrame, new: DataFrame) -> DataFrame:
-    days = stored.unionByName(new).groupBy("order_date", *NAME_KEY)
+    days = stored.unionByName(new).groupBy("week", "order_date", *NAME_KEY)
     return days.agg(
         F.sum("line_count").alias("line_count"), money_sum("gross_revenue").alias("gross_revenue")
     )
