@@ -2,8 +2,8 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +22,7 @@ _FEATURES = {
 }
 
 # With fewer examples of either outcome than this, a fit would be mostly noise.
-_MIN_EXAMPLES = 20
+_MIN_EXAMPLES = 10
 
 
 def stockout_risk_model(spark: SparkSession, data_dir: str, scored_loads: int = 5) -> DataFrame:
@@ -53,8 +53,7 @@ def fit_risk(examples: DataFrame) -> Column:
     if min(ran_out, total - ran_out) < _MIN_EXAMPLES:
         return F.lit((ran_out + 1) / (total + 2))
     vectors = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(counts)
-    learner = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=1e-4)
-    model = learner.setTol(1e-3).fit(vectors)
+    model = LogisticRegression(weightCol="count", regParam=1e-4).fit(vectors)
     terms = (F.col(name) * float(weight) for name, weight in zip(_FEATURES, model.coefficients))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 

@@ -1,8 +1,10 @@
 """Writing small input tables, and comparing Spark results with DuckDB's."""
 
+import itertools
 import uuid
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from decimal import Decimal
 from fractions import Fraction
@@ -11,7 +13,8 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from partpulse.sources.schemas import SCHEMAS
 from partpulse.statements import statement
@@ -86,3 +89,25 @@ def half_away(value: Fraction) -> Decimal:
     """The value to two places, halves away from zero."""
     hundredths = int(abs(value) * 100 + Fraction(1, 2))
     return Decimal(f"{hundredths if value >= 0 else -hundredths}e-2")
+
+
+def frame(spark: SparkSession, rows: Iterable[Sequence], **columns: str) -> DataFrame:
+    """A DataFrame of tuples, with a keyword for each column's type."""
+    schema = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in columns.items()])
+    records = [dict(zip(columns, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, schema))
+
+
+@contextmanager
+def stopped_at(owner: type, method: str, call: int = 1) -> Iterator[None]:
+    """Expect the block to be cut short when it reaches the given call of a method."""
+    original, calls = getattr(owner, method), itertools.count(1)
+
+    def stop(*args: object, **kwargs: object) -> object:
+        if next(calls) == call:
+            raise Stop("stopped by the test")
+        return original(*args, **kwargs)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by"):
+        patch.setattr(owner, method, stop)
+        yield
