@@ -23,6 +23,7 @@ _UNUSED_PATHS = "unused-paths"
 # Options that only some queries take, by the name of their parameter.
 _INSTANTS = {
     "moment": "the time to travel back to",
+    "since": "skip what arrived before this and is known to be merged",
     "first_run": "the first missed hour (default: 23 hours before the last)",
     "last_run": "the last missed hour (default: the run time's)",
 }
@@ -53,7 +54,8 @@ def _run(spark: SparkSession, query: Query, options: dict[str, Any]) -> None:
     elif options["output_dir"]:
         name = f"{query.__name__}/run_id={settings.calendar.run_id}"
         store = Store(spark, options["output_dir"], name)
-        store.publish({"result": lambda: result}, file_format=options["format"])
+        with store.revise() as revision:
+            revision.replace_all({"result": lambda: result}, file_format=options["format"])
         print(*store.paths(store.dataset("result")))
     else:
         result.show()
@@ -90,10 +92,14 @@ def _add_options(command: argparse.ArgumentParser, query: Query) -> None:
         command.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet")
     for name, purpose in _INSTANTS.items():
         if name in parameters:
-            command.add_argument(_flag(name), type=_instant, required=name == "moment", help=purpose)
+            required = name == "moment"
+            command.add_argument(_flag(name), type=_instant, required=required, help=purpose)
     if "cutoffs" in parameters:
         purpose = "arrival times at which to split the merge into steps"
         command.add_argument("--cutoffs", type=_instant, nargs="+", default=(), help=purpose)
+    if "from_hourly_sums" in parameters:
+        purpose = "keep hourly sums in the output folder and read only new activity files"
+        command.add_argument("--from-hourly-sums", action="store_true", help=purpose)
     if "reports" in parameters:
         known = parameters["reports"].default
         command.add_argument("--reports", nargs="+", choices=known, default=known)

@@ -90,7 +90,8 @@ def totals_on_time(
     }
     counted = in_periods(cells.where("seen_from <= hour_no"), "day", periods)
     lines = regional_reports(activity.sparkSession, settings).select("*", each_run)
-    return kpis.with_ratios(kpis.totals(counted, lines)).withColumnRenamed("sales_region", "audience")
+    totals = kpis.with_ratios(kpis.totals(counted, lines))
+    return totals.withColumnRenamed("sales_region", "audience")
 
 
 def _describe(run: BusinessCalendar, first: BusinessCalendar) -> Column:

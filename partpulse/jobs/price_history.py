@@ -78,7 +78,7 @@ def merge_versions(
 
 
 def _commit_times(commits: DataFrame, periods: DataFrame, versions: list[int]) -> DataFrame:
-    """At most one row per version: its time from the log, or as stored if the log has dropped it."""
+    """At most one row per version: its time from the log, or as stored if the log lost it."""
     remembered = periods.selectExpr("from_version", "valid_from")
     both = commits.select("version_no", "commit_ts").union(remembered)
     wanted = both.where(F.col("version_no").isin(versions))

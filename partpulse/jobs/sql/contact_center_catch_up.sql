@@ -2,8 +2,8 @@
 WITH runs AS (
     SELECT audience, period_name, run_ts,
         date_trunc(period_name, run_ts - INTERVAL 4 HOUR) + INTERVAL 4 HOUR AS since,
-        if(period_name = 'day', run_ts, date_trunc('day', run_ts - INTERVAL 4 HOUR) + INTERVAL 4 HOUR)
-            AS until
+        date_trunc('day', run_ts - INTERVAL 4 HOUR) + INTERVAL 4 HOUR AS midnight,
+        if(period_name = 'day', run_ts, midnight) AS until
     FROM (
         SELECT *, TIMESTAMP '2026-03-16 19:00:00' + to_hours(unnest(range(24))) AS run_ts
         FROM regional_reports

@@ -1,6 +1,7 @@
 -- uses: product_states
 WITH runs AS (
-    SELECT id, today_vendor_id, today_cost, today_price, min(place) AS opening, max(place) AS closing
+    SELECT id, today_vendor_id, today_cost, today_price,
+        min(place) AS opening, max(place) AS closing
     FROM (
         SELECT *, place - row_number() OVER (
             PARTITION BY id, today_vendor_id, today_cost, today_price ORDER BY place

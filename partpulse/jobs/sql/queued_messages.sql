@@ -5,8 +5,12 @@ WITH lines AS (
         'Price_Cost_Changes_' AS workbook, ['Brands by MPN', 'Vendors by MPN'] AS sheets
     FROM price_alert_job
     UNION ALL
-    SELECT 'catalog_alert_job', 'CATALOG', subject, 'Update_Top_brands_and_vendors_by_product_table_',
-        ['Top brands by MPN', 'Top Vendors by MPN', 'Top brands AVG change', 'Top Vendors AVG change']
+    SELECT 'catalog_alert_job', 'CATALOG', subject,
+        'Update_Top_brands_and_vendors_by_product_table_',
+        [
+            'Top brands by MPN', 'Top Vendors by MPN',
+            'Top brands AVG change', 'Top Vendors AVG change'
+        ]
     FROM catalog_alert_job
     UNION ALL
     SELECT 'contact_center_job', audience, subject, NULL, [] FROM contact_center_job

@@ -17,7 +17,7 @@ _PRIOR_CONTACTS = {"team_no": 300, "agent_no": 15}
 def expected_conversion_model(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """This month's contacts, with whether they sold and the chance that earlier months gave them."""
+    """This month's contacts, with whether they sold and their chance by earlier months."""
     month_start = settings.calendar.report_periods()["month"].start
     converted = F.expr("coalesce(order_count > 0, false) AS converted")
     activity = Tables(spark, data_dir)["agent_activity"].select("*", converted)
@@ -31,7 +31,7 @@ def expected_conversion_model(
 def with_chance(contacts: DataFrame, training: DataFrame) -> DataFrame:
     """Add ``chance``: the agent's past rate, shrunk to the team's, and that to the overall rate.
 
-    An agent with few contacts is judged mostly by the team, and a new one entirely.
+    An agent with few contacts gets mostly the team's rate, and a new one entirely.
     """
     counts = training.groupBy(*_PRIOR_CONTACTS).agg(
         F.count("*").alias("contacts"), F.count_if("converted").alias("orders")

@@ -99,7 +99,7 @@ def _entity_totals(
     by: Sequence[str],
 ) -> DataFrame:
     """Counts take distinct storefront pairs; the sums for means take every copy of every pair."""
-    weighted = {m: f"if({m}_pct = 0, NULL, CAST({m}_pct AS {MONEY_TOTAL}) * copies)" for m in measures}
+    weighted = {m: f"CAST(nullif({m}_pct, 0) AS {MONEY_TOTAL}) * copies" for m in measures}
     figures = [
         "bool_or(on_storefront) AS on_storefront",
         "count(DISTINCT if(on_storefront, mpn, NULL)) AS matched_mpn",

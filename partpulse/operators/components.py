@@ -26,7 +26,7 @@ def shared_key_edges(members: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def connected_groups(ids: DataFrame, edges: DataFrame) -> DataFrame:
-    """For each of the distinct ``ids``: its group's lowest id as ``group_id``, and ``group_size``."""
+    """Each of the distinct ``ids`` with ``group_id``, its group's lowest, and ``group_size``."""
     stars = _contract(edges)
     followers = per_key(stars, ["low"], F.count("*").alias("followers"))
     members = stars.selectExpr("high AS id", "low").join(followers, "low")

@@ -100,7 +100,7 @@ def cost_and_price_steps(products: DataFrame, versions: Sequence[int], *keep: st
 
 
 def change_feed(products: DataFrame, versions: Sequence[int], columns: Sequence[str]) -> DataFrame:
-    """The inserts, updates and deletes between consecutive versions, judged by ``columns``.
+    """The inserts, updates and deletes between consecutive versions, as seen in ``columns``.
 
     A run starts with an insert or an update, and ends with a delete if no other run follows it.
     """

@@ -20,6 +20,13 @@ def per_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFr
     return hashed.select(*keys, "_key_hash").distinct().drop("_key_hash")
 
 
+def common_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The null-free keys that both tables have, as a ``per_key`` lookup. It takes one shuffle."""
+    both = left.selectExpr(*keys, "true AS is_left").union(right.selectExpr(*keys, "false"))
+    common = F.expr("bool_or(is_left) AND NOT bool_and(is_left) AS is_common")
+    return per_key(both.dropna(), keys, common).where("is_common").select(*keys)
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -35,7 +35,8 @@ def clipped_means(
     end, and ``removal_rounds``. It does not depend on ``values_per_end``.
     """
     hundredths = F.expr(f"CAST(CAST(value AS {MONEY_TOTAL}) * 100 AS {_WHOLE}) AS x")
-    histogram = values.groupBy(F.col(key).alias("key"), hundredths).agg(F.sum("copies").alias("n"))
+    copies = F.expr("bigint(sum(copies)) AS n")
+    histogram = values.groupBy(F.col(key).alias("key"), hundredths).agg(copies)
     passes, unsettled = [], True
     while unsettled:
         histogram = materialize(histogram)

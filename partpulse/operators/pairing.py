@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partpulse.functions.ratios import pct_change
-from partpulse.operators.joins import per_key
-from partpulse.operators.snapshots import is_for_sale
+from partpulse.operators.joins import common_keys
+from partpulse.operators.snapshots import for_sale, is_for_sale
 
 # An offer is the same if part and vendors are, whatever its product id. The most selective column
 # stands first, because Spark's sorts compare a prefix of that one before they touch whole rows.
@@ -67,7 +67,7 @@ def distinct_pairs(
     left = _current_side(current, measures, key, _copies(current))
     right = _side(previous, "previous", measures, [*key, *carry, _copies(previous)])
     pairs = _merge_copies(left, "_current").join(_merge_copies(right, "_previous"), list(key))
-    counted = pairs.withColumn("copies", F.expr("_current * _previous"))
+    counted = pairs.withColumn("copies", F.expr("CAST(_current AS decimal(19,0)) * _previous"))
     return with_changes(counted.drop("_current", "_previous"), measures)
 
 
@@ -91,20 +91,20 @@ def unpaired(current: DataFrame, previous: DataFrame) -> DataFrame:
     rows = current.select(F.lit(True).alias("is_current"), *kept).union(
         previous.select(F.lit(False), *kept)
     )
-    on_both_sides = F.expr("bool_or(is_current) AND NOT bool_and(is_current) AS paired")
-    keys = per_key(rows.where("on_sale"), PAIRING_KEY, on_both_sides).where("paired")
     state = f"struct({', '.join(PAIRING_KEY)}, today_price, on_sale)"
-    products = (
-        rows.join(keys, list(PAIRING_KEY), "left")
-        .groupBy("id")
-        .agg(
-            F.expr(f"max({state}) FILTER (WHERE is_current) AS now"),
-            F.expr(f"max({state}) FILTER (WHERE NOT is_current) AS before"),
-            F.expr("bool_or(on_sale) AND count_if(on_sale AND paired) = 0 AS left_out"),
-        )
+    products = rows.groupBy("id").agg(
+        F.expr(f"max({state}) FILTER (WHERE is_current) AS now"),
+        F.expr(f"max({state}) FILTER (WHERE NOT is_current) AS before"),
     )
+    # Nearly all products pair with themselves. Only the others have to look for a partner.
+    same_offer = " AND ".join(f"now.{c} = before.{c}" for c in (*PAIRING_KEY, "on_sale"))
+    products = products.where(f"(now.on_sale OR before.on_sale) AND ({same_offer}) IS NOT TRUE")
+    paired = common_keys(for_sale(current), for_sale(previous), PAIRING_KEY)
+    for side in ("now", "before"):
+        in_pair = " AND ".join([f"{side}.on_sale", *(f"{side}.{c} = {c}" for c in PAIRING_KEY)])
+        products = products.join(paired, F.expr(in_pair), "left_anti")
     null_key = " OR ".join(f"{s}.{c} IS NULL" for s in ("now", "before") for c in PAIRING_KEY)
-    return products.where("left_out").selectExpr(
+    return products.selectExpr(
         "id",
         f"""CASE
             WHEN before IS NULL THEN 'new'

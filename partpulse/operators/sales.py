@@ -54,10 +54,8 @@ def resolve_ids(revenue: DataFrame, names: DataFrame) -> DataFrame:
     return revenue.join(spellings(names), NAME_KEY, "left")
 
 
-def best_sellers(
-    lines: DataFrame, names: DataFrame, entities: Sequence[Entity], n: int
-) -> DataFrame:
-    """The ``n`` names of each kind with the most revenue, with ids and ``revenue_rank``.
+def best_sellers(revenue: DataFrame, names: DataFrame, n: int) -> DataFrame:
+    """The first ``n`` of each kind in ``revenue_by_name``, with ids and ``revenue_rank``.
 
     Names compete, not ids: two spellings of a vendor rank separately, a name that two ids share
     takes two places, and an unknown name takes one too.
@@ -67,8 +65,7 @@ def best_sellers(
         F.asc_nulls_last("source_name"),
         F.asc_nulls_last("entity_id"),
     ]
-    candidates = resolve_ids(revenue_by_name(lines, entities), names)
-    return top_n(candidates, n, order, ["entity_kind"], "revenue_rank")
+    return top_n(resolve_ids(revenue, names), n, order, ["entity_kind"], "revenue_rank")
 
 
 def flag_best_sellers(rows: DataFrame, best: DataFrame, on: Sequence[str], flag: str) -> DataFrame:

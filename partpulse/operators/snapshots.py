@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partpulse.functions.ratios import zero_if_null
+from partpulse.operators.joins import join_null_safe
 
 # Every stored version is a full copy of its table, so real retention is far below this.
 MAX_STORED_VERSIONS = 10_000
@@ -43,10 +44,19 @@ def zone_rates(shipping: DataFrame, zone: int) -> DataFrame:
     return rates.withColumnsRenamed({"product_id": "id", "vendor_id": "today_vendor_id"})
 
 
-def with_shipping(products: DataFrame, rates: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row per product row and rate of today's vendor. A missing rate or amount is 0."""
-    joined = products.join(rates, [*by, *_RATE_KEY], "left")
-    return joined.withColumns({amount: zero_if_null(amount) for amount in _RATE_AMOUNTS})
+def with_shipping(products: DataFrame, rates: DataFrame) -> DataFrame:
+    """One row per product row and rate of today's vendor. A missing rate or amount is 0.
+
+    Spark can split a hot key on only one side of an outer join. So offers without a rate are given
+    an empty one, and the join is an inner one that can be split on both sides.
+    """
+    rates = rates.dropna(subset=_RATE_KEY)
+    keys = products.selectExpr(*_RATE_KEY, "false AS rated").union(
+        rates.selectExpr(*_RATE_KEY, "true")
+    )
+    unrated = keys.groupBy(*_RATE_KEY).agg(F.bool_or("rated").alias("rated")).where("NOT rated")
+    padded = rates.unionByName(unrated.drop("rated"), allowMissingColumns=True)
+    return _with_zero_rates(join_null_safe(products, padded, _RATE_KEY))
 
 
 def with_distinct_shipping(
@@ -62,4 +72,9 @@ def with_distinct_shipping(
     products = products.groupBy(*key).agg(F.count("*").alias("copies"), *attributes)
     rates = rates.groupBy(*key, *_RATE_AMOUNTS).agg(F.count("*").alias("_rate_copies"))
     copies = F.expr("copies * coalesce(_rate_copies, 1)")
-    return with_shipping(products, rates, by).withColumn("copies", copies).drop("_rate_copies")
+    joined = products.join(rates, key, "left").withColumn("copies", copies).drop("_rate_copies")
+    return _with_zero_rates(joined)
+
+
+def _with_zero_rates(offers: DataFrame) -> DataFrame:
+    return offers.withColumns({amount: zero_if_null(amount) for amount in _RATE_AMOUNTS})

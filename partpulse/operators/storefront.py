@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from partpulse.operators.joins import per_key
+from partpulse.operators.joins import common_keys, per_key
 
 PART = ["mpn", "manufacturer_id"]
 
@@ -26,11 +26,7 @@ class StorefrontLinks:
         """The distinct parts of one storefront."""
         shown = self._fitments().join(self._vehicles(storefront), "vehicle_id", "left_semi")
         listed = self._listings().join(shown.select("listing_id").distinct(), "listing_id")
-        evidence = listed.selectExpr(*PART, "true AS listed").union(
-            self.product_source.selectExpr(*PART, "false")
-        )
-        both = F.expr("bool_or(listed) AND NOT bool_and(listed) AS whole")
-        return per_key(evidence.dropna(), PART, both).where("whole").select(*PART)
+        return common_keys(listed, self.product_source, PART)
 
     def parts_by_storefront(self) -> DataFrame:
         """The distinct parts of every storefront."""

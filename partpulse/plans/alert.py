@@ -25,7 +25,7 @@ from partpulse.operators.entities import (
 )
 from partpulse.operators.ordering import number_rows
 from partpulse.operators.storefront import mark_storefront
-from partpulse.plans.revenue import recent_sales
+from partpulse.plans.revenue import recent_revenue
 from partpulse.session import run_together
 from partpulse.settings import Settings
 from partpulse.sources.scratch import materialize
@@ -109,8 +109,9 @@ class Alert(ABC):
 
     @cached_property
     def best_sellers(self) -> DataFrame:
-        lines, names = recent_sales(self.tables, self.settings), self.tables["catalog_names"]
-        return self._shared(sales.best_sellers(lines, names, self.entities, self.top_size))
+        revenue = recent_revenue(self.tables, self.settings, self.entities)
+        best = sales.best_sellers(revenue, self.tables["catalog_names"], self.top_size)
+        return self._shared(best)
 
     def prepare(self) -> None:
         """Compute what the reports share, before they are asked for from several threads."""
@@ -132,9 +133,10 @@ class Alert(ABC):
 
     def layout(self) -> list[Cell]:
         """How a summary row is shown. ``KIND`` in a heading stands for Brand or Vendor."""
+        flag = self.top_flag
         return [
             Cell("Domain", plain_text("storefront")),
-            Cell(f"Top {self.top_size} {KIND}", plain_text(self.top_flag), flag_colour(self.top_flag)),
+            Cell(f"Top {self.top_size} {KIND}", plain_text(flag), flag_colour(flag)),
             Cell(f"{KIND} ID", plain_text("entity_id")),
             Cell(f"{KIND} Name", plain_text("entity_name")),
             Cell("Total MPNs", plain_text("total_mpn")),
@@ -162,7 +164,8 @@ class Alert(ABC):
     ) -> DataFrame:
         """The distinct wanted pairs of the cohort, on the storefront or not, in report order."""
         ids = ("manufacturer_id", "mpn", "ptype_id", "ptype_group_id", "today_vendor_id")
-        parts = in_cohort(self.pairs.where(wanted).select(*ids, *figures).distinct(), cohort, entity)
+        moved = self.pairs.where(wanted).select(*ids, *figures).distinct()
+        parts = in_cohort(moved, cohort, entity)
         named = with_names(parts, self.tables["catalog_names"], BRAND, CATEGORY, VENDOR)
         best = of_entity(self.best_sellers, entity)
         flagged = sales.flag_best_sellers(named, best, [entity.id_column], self.top_flag)

@@ -68,10 +68,11 @@ def storefront_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def storefront_gaps(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Products on sale that miss the storefront, and so the alert summaries, and the link at fault."""
+    """Products on sale that miss the storefront, and so the alerts, with the link at fault."""
     tables = Tables(spark, data_dir)
-    products = for_sale(tables.live_catalog).select("id", "manufacturer_id", "mpn", "total_quantity")
-    return tables.storefront_links.gaps(products.distinct(), settings.storefront)
+    offered = for_sale(tables.live_catalog)
+    products = offered.select("id", "manufacturer_id", "mpn", "total_quantity").distinct()
+    return tables.storefront_links.gaps(products, settings.storefront)
 
 
 def approx_storefront_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

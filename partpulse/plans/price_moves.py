@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from partpulse.functions.calendar import Span
 from partpulse.functions.ratios import margin, share
 from partpulse.operators.baselines import VersionPair, commits_of
 from partpulse.operators.entities import (
@@ -121,15 +122,15 @@ def increases_after_promotion(
         commits.where(F.col("version_no") == version).select("commit_ts").scalar()
         for version in (versions.baseline, versions.current)
     )
-    ran_out = (F.col("start_date") <= then) & (F.col("end_date") >= then) & (F.col("end_date") < now)
+    ran_out = (F.col("start_date") <= then) & Span(then, now).contains("end_date")
     ended = tables["promotions"].where(ran_out).selectExpr("product_id AS id")
-    promoted = per_key(ended, ["id"]).withColumn("after_promo", F.lit(True))
+    promoted = per_key(ended, ["id"]).withColumn("promoted", F.lit(True))
 
     rises = price_pairs(tables, versions).where(F.col("price_pct") > settings.rise_pct)
     brands = (
         rises.join(promoted, "id", "left")
         .groupBy("manufacturer_id")
-        .agg(F.count("*").alias("price_up_count"), F.count("after_promo").alias("after_promo_count"))
+        .agg(F.count("*").alias("price_up_count"), F.count("promoted").alias("after_promo_count"))
     )
     return with_names(brands, tables["catalog_names"], BRAND).select(
         "manufacturer_id",

@@ -1,9 +1,10 @@
 """Sales by brand and vendor: rankings, periods, and checks against other tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from partpulse.functions.calendar import DAY
 from partpulse.functions.ratios import (
     MONEY_TOTAL,
     average_order_value,
@@ -33,9 +34,9 @@ from partpulse.sources.scratch import materialize
 from partpulse.sources.tables import Tables
 
 
-def recent_sales(tables: Tables, settings: Settings) -> DataFrame:
-    """The sales that best-seller lists rank by. Lines dated after the run count too."""
-    return sales(tables["revenue_lines"], since=settings.calendar.today - settings.sales_days * DAY)
+def recent_revenue(tables: Tables, settings: Settings, entities: Sequence[Entity]) -> DataFrame:
+    """The revenue per name that best-seller lists rank by. Lines dated after the run count too."""
+    return revenue_by_name(sales(tables["revenue_lines"], since=settings.sales_since), entities)
 
 
 def top_brands(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -52,7 +53,9 @@ def top_vendors(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     )
 
 
-def daily_top_brands(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def daily_top_brands(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The top-20 brands as they stood on every day with sales, and when each entered the list.
 
     The lines are read once into daily sums, and each sum is sent to the report dates it counts for.
@@ -152,7 +155,7 @@ def brand_revenue_vs_stock(
 ) -> DataFrame:
     """Each brand's sales of the last 30 days beside the value of its stock on hand."""
     tables = Tables(spark, data_dir)
-    by_name = revenue_by_name(recent_sales(tables, settings), [BRAND])
+    by_name = recent_revenue(tables, settings, [BRAND])
     sold = resolve_ids(by_name, tables["catalog_names"]).selectExpr(
         "entity_id AS manufacturer_id", "gross_revenue"
     )
@@ -205,9 +208,7 @@ def vendor_family_revenue(
         vendors.selectExpr("entity_id AS id"), shared_key_edges(spelled, ["source_name"])
     )
     family_names = spelled.join(members, "id").select("group_id", "source_name").distinct()
-    earned = family_names.join(
-        revenue_by_name(recent_sales(tables, settings), [VENDOR]), "source_name"
-    )
+    earned = family_names.join(recent_revenue(tables, settings, [VENDOR]), "source_name")
     families = (
         earned.unionByName(members.select("group_id"), allowMissingColumns=True)
         .groupBy("group_id")
@@ -224,5 +225,5 @@ def vendor_family_revenue(
 
 
 def _best_sellers(tables: Tables, settings: Settings, entity: Entity) -> DataFrame:
-    lines, names = recent_sales(tables, settings), tables["catalog_names"]
-    return best_sellers(lines, names, [entity], settings.catalog_alert_top)
+    revenue = recent_revenue(tables, settings, [entity])
+    return best_sellers(revenue, tables["catalog_names"], settings.catalog_alert_top)

@@ -1,9 +1,11 @@
 -- uses: sale_lines, activity_records
 WITH books AS (
-    SELECT order_id, count(*) AS n, coalesce(sum(gross_revenue), 0)::DECIMAL(28,2) AS booked_revenue
+    SELECT order_id, count(*) AS n,
+        coalesce(sum(gross_revenue), 0)::DECIMAL(28,2) AS booked_revenue
     FROM sale_lines WHERE order_id IS NOT NULL GROUP BY ALL
 ), claims AS (
-    SELECT order_id, count(*) AS n, coalesce(sum(gross_revenue), 0)::DECIMAL(28,2) AS claimed_revenue
+    SELECT order_id, count(*) AS n,
+        coalesce(sum(gross_revenue), 0)::DECIMAL(28,2) AS claimed_revenue
     FROM activity_records WHERE order_id IS NOT NULL GROUP BY ALL
 )
 SELECT order_id, coalesce(b.n, 0) AS line_count, coalesce(c.n, 0) AS claim_count,

@@ -1,7 +1,8 @@
 -- uses: lookback_baseline
 WITH versions AS (FROM lookback_baseline WHERE source_table = 'product'),
-newer AS (SELECT DISTINCT p.* FROM product_versions p JOIN versions ON version_no = current_version),
-older AS (
+newer AS (
+    SELECT DISTINCT p.* FROM product_versions p JOIN versions ON version_no = current_version
+), older AS (
     SELECT DISTINCT p.* FROM product_versions p JOIN versions ON version_no = baseline_version
 ), paired AS (
     SELECT unnest([c.id, p.id]) AS id

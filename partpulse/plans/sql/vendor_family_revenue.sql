@@ -1,7 +1,8 @@
 -- uses: known_names, sale_lines
 WITH RECURSIVE spelled AS (FROM known_names WHERE entity_kind = 'vendor'),
 reach AS (
-    SELECT entity_id AS vendor_id, entity_id AS other FROM catalog_names WHERE entity_kind = 'vendor'
+    SELECT entity_id AS vendor_id, entity_id AS other
+    FROM catalog_names WHERE entity_kind = 'vendor'
     UNION
     SELECT vendor_id, b.entity_id
     FROM reach JOIN spelled a ON a.entity_id = other JOIN spelled b USING (source_name)

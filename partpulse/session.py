@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -40,5 +41,6 @@ def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     Waits for all steps, even if one fails, and returns their results in order.
     """
     with ThreadPoolExecutor(len(steps) or 1) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        targets = (inheritable_thread_target(spark)(step) for step in steps)
+        futures = [pool.submit(copy_context().run, target) for target in targets]
     return [future.result() for future in futures]

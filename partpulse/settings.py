@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 
-from partpulse.functions.calendar import BusinessCalendar
+from partpulse.functions.calendar import DAY, BusinessCalendar
 
 
 @dataclass(frozen=True)
@@ -28,6 +28,7 @@ class Settings:
         regions: The sales regions that get a contact-centre report.
         mail_rows: The most rows of one table that a mail shows. The mail counts the others, and
             all rows are stored with the run.
+        sheet_format: How the mailed reports store their sheets, ``parquet`` or ``csv``.
     """
 
     run_time: datetime = datetime(2026, 3, 17, 18, 30, tzinfo=UTC)
@@ -43,6 +44,7 @@ class Settings:
     custom_months: tuple[date, date] = (date(2025, 11, 1), date(2026, 1, 1))
     regions: tuple[str, ...] = ("US", "EU", "UA")
     mail_rows: int = 5_000
+    sheet_format: str = "parquet"
 
     def __post_init__(self) -> None:
         if self.run_time.tzinfo is None:
@@ -52,5 +54,10 @@ class Settings:
     def calendar(self) -> BusinessCalendar:
         return BusinessCalendar(self.run_time, self.zone)
 
+    @property
+    def sales_since(self) -> date:
+        """The first order date that counts for the best-seller lists."""
+        return self.calendar.today - self.sales_days * DAY
+
 
 DEFAULTS = Settings()

@@ -55,6 +55,13 @@ class Files:
         finally:
             self._system.delete(self._path(folder), True)
 
+    def folder_until_exit(self, parent: str) -> str:
+        """A new folder that is removed when the application ends."""
+        folder = f"{parent}/partpulse-scratch-{uuid.uuid4().hex}"
+        self._system.mkdirs(self._path(folder))
+        self._system.deleteOnExit(self._path(folder))
+        return folder
+
     def publish(self, draft: str, path: str) -> None:
         """Give a finished file its final name, which must be free."""
         if self.exists(path) or not self._system.rename(self._path(draft), self._path(path)):

@@ -1,21 +1,28 @@
-"""Intermediate results, kept in the cluster's shared folder so that they outlive an executor."""
+"""Intermediate results, kept in the cluster's shared folder so that they outlive an executor.
+
+Each gets a new folder of its own. That is removed when the enclosing ``scratch_scope`` ends, or
+else when the application does.
+"""
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from partpulse.sources.files import Files
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path under ``spark.checkpoint.dir``."""
-    return f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names. Only a local session may go without one."""
     if configured := spark.conf.get("spark.checkpoint.dir", None):
-        return f"{configured.rstrip('/')}/partpulse-{context.applicationId}"
+        return configured.rstrip("/")
+    context = spark.sparkContext
     if context.getCheckpointDir() is None:
         if context.master.split("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
@@ -23,14 +30,29 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """A block whose intermediate results are not needed after it, such as one micro-batch."""
+    parent = shared_folder(spark)
+    with Files(spark, parent).draft_folder(parent) as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a Parquet table without lineage.
 
     Unlike a cache or a row checkpoint, the table lets each reader prune columns and push filters,
     and it tells the planner its true size.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
+    spark, folder = rows.sparkSession, _scope_folder.get()
+    if folder is None:
+        parent = shared_folder(spark)
+        folder = Files(spark, parent).folder_until_exit(parent)
+    path = f"{folder}/rows-{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

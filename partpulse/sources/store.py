@@ -26,7 +26,7 @@ from partpulse.session import run_together
 from partpulse.sources.files import Files
 from partpulse.sources.formats import read_options, write_options
 from partpulse.sources.schemas import ddl
-from partpulse.sources.scratch import materialize_with, scratch_path
+from partpulse.sources.scratch import materialize_with, scratch_scope, shared_folder
 
 # A partition that has been appended to this often is rewritten as one folder.
 MAX_APPENDS = 32
@@ -34,7 +34,9 @@ MAX_APPENDS = 32
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """The given folder, or for a trial run a new one in the session's shared scratch folder."""
-    return str(output_dir).rstrip("/") if output_dir else scratch_path(spark, "output")
+    if output_dir:
+        return str(output_dir).rstrip("/")
+    return f"{shared_folder(spark)}/partpulse-output-{uuid.uuid4().hex}"
 
 
 @dataclass(frozen=True)
@@ -103,29 +105,23 @@ class Store:
 
     @contextmanager
     def revise(self, **notes: Any) -> Iterator["Revision"]:
-        """Publish all writes of the block and the ``notes`` together, if the block completes."""
+        """Publish all writes of the block and the ``notes`` together, if the block completes.
+
+        Intermediate results that are made in the block do not outlast it.
+        """
         index = deepcopy(self._index)
         index["number"] += 1
         index["notes"].update(notes)
-        yield Revision(self, index)
+        with scratch_scope(self.spark):
+            yield Revision(self, index)
         with self.files.draft_folder(f"{self.root}/_index") as draft:
             name = f"{index['number']:012d}.json"
             self.files.write_text(f"{draft}/{name}", json.dumps(index, indent=1))
             self.files.publish(f"{draft}/{name}", f"{self.root}/_index/{name}")
         self._index = index
 
-    def publish(self, datasets: Mapping[str, Callable[[], DataFrame]], **options: Any) -> None:
-        """Compute and write whole datasets side by side, and publish them together."""
-
-        def write(name: str) -> None:
-            rows = datasets[name]()
-            revision.replace(Dataset(name, dict(rows.dtypes), **options), rows)
-
-        with self.revise() as revision:
-            run_together(self.spark, *(partial(write, name) for name in datasets))
-
     def unused_paths(self) -> list[str]:
-        """Folders that were replaced or never finished. Ask only while no job is writing."""
+        """Replaced or unfinished folders, then old indexes. Ask only while no job is writing."""
         current = {p for name in self._index["datasets"] for p in self.paths(self.dataset(name))}
         partly_current = {path.rpartition("/")[0] for path in current}
         unused = []
@@ -136,7 +132,8 @@ class Store:
                     unused += [f"{folder}/{partition}" for partition in self.files.names(folder)]
                 elif name.startswith("revision="):
                     unused.append(folder)
-        return [path for path in unused if path not in current]
+        indexes = [f"{self.root}/_index/{name}" for name in self.files.names(f"{self.root}/_index")]
+        return [path for path in unused if path not in current] + indexes[:-1]
 
 
 class Revision:
@@ -165,6 +162,15 @@ class Revision:
         self._index["folders"][dataset.name] = folders
         self._index["datasets"][dataset.name] = asdict(dataset)
 
+    def replace_all(self, datasets: Mapping[str, Callable[[], DataFrame]], **options: Any) -> None:
+        """Compute and write whole datasets side by side. They are declared by their own columns."""
+
+        def write(name: str) -> None:
+            rows = datasets[name]()
+            self.replace(Dataset(name, dict(rows.dtypes), **options), rows)
+
+        run_together(self.store.spark, *(partial(write, name) for name in datasets))
+
     def append(self, dataset: Dataset, rows: DataFrame, partitions: Collection) -> None:
         """Add ``rows``, which fall into the given partitions."""
         crowded = [p for p in partitions if len(self.store.paths(dataset, [p])) >= MAX_APPENDS]

@@ -9,6 +9,8 @@ from partpulse.operators.storefront import StorefrontLinks
 from partpulse.sources.files import Files
 from partpulse.sources.schemas import SCHEMAS, ddl
 
+LINKS = ("product_source", "mpn_product", "product_vehicle", "catalog_domain")
+
 
 class MissingColumnError(ValueError):
     """An input table lacks a declared column, which Spark would silently read as null."""
@@ -32,6 +34,10 @@ class Tables:
             self._read[name] = reader.parquet(self._checked_path(name))
         return self._read[name]
 
+    def require(self, *names: str) -> list[DataFrame]:
+        """Open several tables, so that a fault in any of them shows before work begins."""
+        return [self[name] for name in names]
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that appear in it."""
         path = self._checked_path(name)
@@ -59,12 +65,7 @@ class Tables:
 
     @property
     def storefront_links(self) -> StorefrontLinks:
-        return StorefrontLinks(
-            self["product_source"],
-            self["mpn_product"],
-            self["product_vehicle"],
-            self["catalog_domain"],
-        )
+        return StorefrontLinks(*self.require(*LINKS))
 
     def _checked_path(self, name: str) -> str:
         path = f"{self._folder}/{name}.parquet"

@@ -4,20 +4,23 @@ The tables have a folder per week. Late records reach back several days, so a ba
 most days of a week anyway, and daily folders would only add small files.
 """
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from partpulse.functions.calendar import HOUR
 from partpulse.functions.times import hour_floor
 from partpulse.jobs.activity_ledger import count_once, with_business_day
 from partpulse.operators import kpis
 from partpulse.operators.joins import join_null_safe
-from partpulse.operators.kpis import AGENT, FIGURES, SUMS, TEAM
+from partpulse.operators.kpis import AGENT, FIGURES, REPORT, SUMS, TEAM
+from partpulse.operators.periods import in_periods
 from partpulse.settings import DEFAULTS, Settings
 from partpulse.sources.schemas import columns_of
-from partpulse.sources.store import Dataset, Revision, Store
+from partpulse.sources.store import Dataset, Revision, Store, output_folder
 from partpulse.sources.tables import Tables
 from partpulse.streaming.runner import CATCH_UP, Pace, run_into
 
@@ -46,6 +49,7 @@ LEADERBOARDS = Dataset(
     partition_by="week",
 )
 
+_HOURLY_SUMS = "hourly_agent_kpis"
 _AGENT_HOUR = ("week", "business_day", "hour_start", *AGENT)
 
 
@@ -61,9 +65,34 @@ def hourly_agent_kpis_stream(
     def apply(revision: Revision, batch: DataFrame) -> None:
         count_once(revision, batch, settings.zone, AGENT, partial(_add_to_hours, revision))
 
-    store = Store(spark, output_dir, "hourly_agent_kpis")
+    store = Store(spark, output_dir, _HOURLY_SUMS)
     run_into(store, _feed(spark, data_dir, pace), apply, pace)
-    return store.read(AGENT_HOURS).drop("week", "business_day")
+    return _read_hours(store)
+
+
+def team_leaderboards_from_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The day, month and year leaderboards, from the stored hourly sums instead of the records."""
+    teams = kpis.rank_teams(stored_period_sums(TEAM, spark, data_dir, output_dir, settings))
+    return teams.select(*dict.fromkeys([*REPORT, "row_no", *TEAM, *FIGURES]))
+
+
+def stored_period_sums(
+    keys: Sequence[str],
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    settings: Settings,
+) -> DataFrame:
+    """Let the hourly sums catch up with the feed, and add them up per report period and key."""
+    if settings.calendar.local_time.utcoffset() % HOUR:
+        raise ValueError(f"UTC hours do not add up to the periods of {settings.zone}")
+    output_dir = output_folder(spark, output_dir)
+    hourly_agent_kpis_stream(spark, data_dir, output_dir, settings)
+    hours = Store(spark, output_dir, _HOURLY_SUMS).read(AGENT_HOURS)
+    periods = in_periods(hours, "hour_start", settings.calendar.report_periods())
+    return kpis.sum_by(periods, "period_name", *keys)
 
 
 def on_time_agent_kpis_stream(
@@ -95,12 +124,12 @@ def on_time_agent_kpis_stream(
         return join_null_safe(stored, updated, _AGENT_HOUR, "left_anti").unionByName(updated)
 
     def apply(revision: Revision, batch: DataFrame) -> None:
-        updated = with_business_day(kpis.zero_filled(batch), "hour_start", settings.zone)
+        updated = with_business_day(batch, "hour_start", settings.zone)
         revision.upsert(AGENT_HOURS, updated, overwrite)
 
     store = Store(spark, output_dir, "on_time_agent_kpis")
     run_into(store, hours, apply, pace)
-    return store.read(AGENT_HOURS).drop("week", "business_day")
+    return _read_hours(store)
 
 
 def daily_leaderboard_stream(
@@ -124,12 +153,17 @@ def _feed(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
     return Tables(spark, data_dir).stream("agent_activity", pace.files_per_batch)
 
 
+def _read_hours(store: Store) -> DataFrame:
+    """Sums of only nulls are stored as null, because the period reports show them as missing."""
+    return kpis.zero_filled(store.read(AGENT_HOURS)).drop("week", "business_day")
+
+
 def _add_to_hours(revision: Revision, records: DataFrame, weeks: set[date]) -> None:
     new = records.withColumns({"hour_start": hour_floor("ts"), "activity_count": F.lit(1)})
     both = revision.store.read(AGENT_HOURS, weeks).unionByName(new, allowMissingColumns=True)
     count = F.sum("activity_count").alias("activity_count")
     hours = both.groupBy(*_AGENT_HOUR).agg(count, *kpis.sums())
-    revision.replace(AGENT_HOURS, kpis.zero_filled(hours), weeks)
+    revision.replace(AGENT_HOURS, hours, weeks)
 
 
 def _add_to_leaderboards(revision: Revision, records: DataFrame, weeks: set[date]) -> None:

@@ -31,6 +31,7 @@ from partpulse.sources.tables import Tables
 from partpulse.streaming.runner import CATCH_UP, Pace, run_into
 
 _PRODUCT_VERSIONS = {"version_no": "bigint", "baseline_version": "bigint"}
+_SHIPPING_VERSIONS = {"shipping_version": "bigint", "shipping_baseline": "bigint"}
 _ENTITY = {"entity_kind": "string", "entity_id": "bigint"}
 _BY_MERGE = ["version_no"]
 
@@ -52,8 +53,7 @@ CATALOG_ALERTS = Dataset(
     "alerts",
     {
         **_PRODUCT_VERSIONS,
-        "shipping_version": "bigint",
-        "shipping_baseline": "bigint",
+        **_SHIPPING_VERSIONS,
         **_ENTITY,
         "matched_mpn": "bigint",
         **dict.fromkeys(alerts.CHANGE_SHARES, "double"),
@@ -122,7 +122,7 @@ def catalog_alert_on_commit(
             with_distinct_shipping(
                 due.snapshots(products, product), due.snapshots(rates, shipping), _BY_MERGE
             )
-            for product, shipping in zip(_PRODUCT_VERSIONS, ("shipping_version", "shipping_baseline"))
+            for product, shipping in zip(_PRODUCT_VERSIONS, _SHIPPING_VERSIONS)
         )
         pairs = with_marks(_pairs(tables, current, previous, ALL_MEASURES, settings), ALL_MEASURES)
         totals = alerts.change_totals(pairs, BRAND_AND_VENDOR, _BY_MERGE)

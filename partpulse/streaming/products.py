@@ -96,7 +96,8 @@ def _versions(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
 def _newest(products: DataFrame) -> DataFrame:
     state = F.struct("last_version", *PRODUCT_ATTRIBUTES, "bucket")
     merged = products.groupBy("id").agg(
-        F.min("first_version").alias("first_version"), F.max_by(state, "last_version").alias("state")
+        F.min("first_version").alias("first_version"),
+        F.max_by(state, "last_version").alias("state"),
     )
     return merged.select("id", "first_version", "state.*")
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partpulse.functions.ratios import MONEY_TOTAL, money_sum
-from partpulse.operators.sales import NAME_KEY, revenue_by_name, sales
+from partpulse.operators.sales import NAME_KEY, best_sellers, revenue_by_name, sales
+from partpulse.settings import DEFAULTS, Settings
 from partpulse.sources.store import Dataset, Revision, Store
 from partpulse.sources.tables import Tables
 from partpulse.streaming.runner import CATCH_UP, Pace, run_into
@@ -37,6 +38,18 @@ def daily_revenue_stream(
     return store.read(DAILY_REVENUE).drop("week")
 
 
+def best_sellers_from_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The top brands and top vendors, from the stored daily sales instead of the order lines."""
+    days = daily_revenue_stream(spark, data_dir, output_dir)
+    recent = days.where(F.col("order_date") >= settings.sales_since)
+    revenue = recent.groupBy(*NAME_KEY).agg(money_sum("gross_revenue").alias("gross_revenue"))
+    names = Tables(spark, data_dir)["catalog_names"]
+    best = best_sellers(revenue, names, settings.catalog_alert_top)
+    return best.select("entity_kind", "revenue_rank", "entity_id", "source_name", "gross_revenue")
+
+
 def _apply(revision: Revision, lines: DataFrame) -> None:
     days = revenue_by_name(lines, by=["order_date"])
     revision.upsert(DAILY_REVENUE, days.withColumn("week", F.trunc("order_date", "week")), _add)

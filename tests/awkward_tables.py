@@ -13,7 +13,8 @@ NOW = datetime(2026, 3, 17, 18, tzinfo=UTC)
 
 _BRANDS = range(1, 8)
 _VENDORS = range(1, 7)
-_PART_NUMBERS = ["A1", "a1", " A1 ", "", 'B "2", LH', "C\\3", "D\n4", "E\r\n5", "<F&6>", "Ø7", "G" * 3000]
+_PART_NUMBERS = ["A1", "a1", " A1 ", "", 'B "2", LH', "C\\3", "D\n4", "E\r\n5", "<F&6>", "Ø7"]
+_PART_NUMBERS.append("G" * 3000)
 _AMOUNTS = [Decimal(a) for a in ("0", "94", "95", "100", "104.99", "105", "105.01", "110", "1000")]
 _REVENUES = [Decimal(a) for a in ("0", "-10", "0.01", "10", "10", "33.33", "99999999.99")]
 _BRAND_NAMES = {1: "Axle", 2: "Axle", 3: "Bolt & <Nut>", 4: None, 5: "Ось 🔧", 6: "Cam"}
@@ -169,7 +170,8 @@ def _revenue(dice: _Dice) -> list[dict]:
     edges = [date(2025, 9, 1), date(2025, 11, 1), date(2026, 1, 1), date(2026, 2, 1)]
     edges += [date(2026, 2, 15), date(2026, 3, 1), date(2026, 3, 18), date(2026, 4, 1)]
     days = [edge - timedelta(days=back) for edge in edges for back in (0, 1)]
-    brands = [*_BRAND_NAMES.values(), " AXLE", "Axel", "ось", "", *(f"Other {n}" for n in range(30))]
+    brands = [*_BRAND_NAMES.values(), " AXLE", "Axel", "ось", ""]
+    brands += [f"Other {n}" for n in range(30)]
     return [
         {
             "order_id": dice.pick(range(400)),

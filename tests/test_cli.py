@@ -27,8 +27,9 @@ def test_a_report_is_written_with_the_given_settings(capsys, sample_dir, output_
 
     main(["top_brands", "--input", sample_dir, "--output", output_dir, *settings])
     capsys.readouterr()
-    main(["unused-paths", f"{output_dir}/top_brands/run_id=20260317T183000Z"])
-    assert capsys.readouterr().out == first
+    run = f"{output_dir}/top_brands/run_id=20260317T183000Z"
+    main(["unused-paths", run])
+    assert capsys.readouterr().out == f"{first}{run}/_index/000000000001.json\n"
 
 
 def test_a_job_takes_its_first_and_last_hour(sample_dir, output_dir):

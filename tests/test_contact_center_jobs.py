@@ -81,6 +81,12 @@ def test_a_rerun_in_the_same_hour_leaves_one_message_per_region(spark, hourly_ru
     ]
 
 
+def test_the_report_is_the_same_from_hourly_sums_and_through_csv(spark, awkward_dir):
+    settings = Settings(sheet_format="csv")
+    lines = contact_center_job(spark, awkward_dir, settings=settings, from_hourly_sums=True)
+    assert_matches_statement(lines, "contact_center_job", awkward_dir)
+
+
 def test_extracts_keep_teams_apart_and_a_rerun_replaces_them(spark, tmp_path, output_dir):
     before = write_activity(tmp_path / "a", contact(1, 7, 1, 1), contact(2, 8, 1, 1))
     team_extracts(spark, before, output_dir)
@@ -110,7 +116,8 @@ def test_catch_up_keeps_finished_runs_and_completes_the_rest(spark, awkward_dir,
 
     totals = contact_center_catch_up(spark, awkward_dir, output_dir)
     assert_matches_statement(totals, "contact_center_catch_up", awkward_dir)
-    assert set(finished) < set(Store(spark, output_dir, "contact_center_catch_up").paths(RUN_TOTALS))
+    stored = Store(spark, output_dir, "contact_center_catch_up").paths(RUN_TOTALS)
+    assert set(finished) < set(stored)
 
 
 def test_period_tables_follow_the_hours_and_count_nothing_twice(spark, awkward_dir, output_dir):

@@ -48,7 +48,7 @@ HOURLY_VOLUMES = """
 
 @pytest.fixture(params=["sf0.01", "sf0.1", "awkward"])
 def data(request, data_root, awkward_dir):
-    """An input folder, and whether it is large enough to judge accuracy on."""
+    """An input folder, and whether it is large enough to measure accuracy on."""
     if request.param == "awkward":
         return awkward_dir, False
     return str(data_root / request.param), True
@@ -121,7 +121,7 @@ def flood_the_week(row):
         (hourly_interactions_forecast, "agent_activity", flood_the_week),
     ],
 )
-def test_other_outcomes_do_not_change_predictions(spark, awkward_dir, tmp_path, model, table, alter):
+def test_outcomes_do_not_change_predictions(spark, awkward_dir, tmp_path, model, table, alter):
     tables = awkward_tables()
     altered_dir = write_tables(tmp_path, tables | {table: [alter(row) for row in tables[table]]})
     original, altered = (

@@ -107,18 +107,20 @@ def test_near_matches_find_every_name_within_reach(spark, max_edits):
     )
     found = set(collect(candidates.select("text", "known_text", "edit_distance")))
     assert {row[0] for row in found} == texts
-    assert {row for row in found if row[2] is not None} == {d for d in distances if d[2] <= max_edits}
+    within_reach = {row for row in distances if row[2] <= max_edits}
+    assert {row for row in found if row[2] is not None} == within_reach
 
 
 def clip_by_hand(values):
-    kept, rounds = values, 0
+    kept, removals = values, 0
     while len(kept) > 1:
         centre, limit = mean(kept), 9 * variance(kept)
         remaining = [value for value in kept if (value - centre) ** 2 <= limit]
         if remaining == kept:
             break
-        kept, rounds = remaining, rounds + 1
-    return len(values), len(kept), rounds, float(half_away(mean(values))), float(half_away(mean(kept)))
+        kept, removals = remaining, removals + 1
+    plain, clipped = (float(half_away(mean(group))) for group in (values, kept))
+    return len(values), len(kept), removals, plain, clipped
 
 
 @pytest.mark.parametrize("values_per_end", [3, 10_000])

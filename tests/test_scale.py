@@ -107,10 +107,11 @@ def test_a_vehicle_that_everything_fits_is_split(spark, plan_of):
 def test_a_million_copies_of_a_product_make_one_pair(spark):
     ids = ("manufacturer_id", "ptype_id", "ptype_group_id", "today_vendor_id", "original_vendor_id")
     values = dict.fromkeys([*ids, "id", "mpn", "total_quantity"], F.least("id", F.lit(1)))
-    copies = spark.range(1, 1_000_001).withColumns(values)
+    with_a_million_rates = {**values, "copies": F.lit(1_000_000)}
+    copies = spark.range(1, 1_000_001).withColumns(with_a_million_rates)
     current, previous = (
         copies.withColumns(dict.fromkeys(["today_cost", "today_price"], F.lit(Decimal(amount))))
         for amount in (110, 100)
     )
     pairs = distinct_pairs(current, previous, PRODUCT_MEASURES)
-    assert collect(pairs.select("price_pct", "copies")) == [(10.0, 10**12)]
+    assert collect(pairs.select("price_pct", "copies")) == [(10.0, 10**24)]

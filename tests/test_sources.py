@@ -7,8 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from partpulse.jobs.contact_center import contact_center_job
+from partpulse.session import run_together
 from partpulse.sources import store as store_module
-from partpulse.sources.scratch import materialize, scratch_path
+from partpulse.sources.scratch import materialize, scratch_scope, shared_folder
 from partpulse.sources.store import Dataset, Store
 from partpulse.sources.tables import MissingColumnError, Tables
 from tests.support import Stop, bag, collect, data_files, frame, write_tables
@@ -25,7 +26,7 @@ def test_a_missing_column_stops_a_job_before_it_writes(spark, tmp_path, output_d
     data = write_tables(tmp_path / "input", {})
     (file,) = Path(data, "agent_activity.parquet").iterdir()
     pq.write_table(pq.read_table(file).drop_columns(["team_no"]), file)
-    with pytest.raises(MissingColumnError, match="agent_activity.parquet lacks the columns team_no"):
+    with pytest.raises(MissingColumnError, match="agent_activity.parquet lacks .* team_no"):
         contact_center_job(spark, data, output_dir)
     assert not data_files(output_dir)
 
@@ -48,11 +49,17 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, con
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(str(tmp_path) in file for file in files)
 
+    kept = data_files(tmp_path)
+    with scratch_scope(spark):
+        run_together(spark, lambda: materialize(spark.range(3)))
+        assert data_files(tmp_path) > kept
+    assert data_files(tmp_path) == kept
+
 
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_path(SimpleNamespace(conf={}, sparkContext=context), "rows")
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
 def test_replacing_partitions_keeps_the_others_and_may_empty_some(spark, output_dir):
@@ -65,7 +72,8 @@ def test_replacing_partitions_keeps_the_others_and_may_empty_some(spark, output_
     reopened = Store(spark, output_dir, "table")
     assert bag(reopened.read(NUMBERS).collect()) == bag([(1, 10), (2, 21), (None, 0)])
     assert collect(reopened.read(NUMBERS, [None])) == [(None, 0)]
-    assert (reopened.notes, reopened.unused_paths()) == ({"step": "second"}, replaced)
+    assert reopened.notes == {"step": "second"}
+    assert reopened.unused_paths() == [*replaced, f"{store.root}/_index/000000000001.json"]
 
 
 def test_an_unfinished_revision_is_invisible_and_deletes_nothing(spark, output_dir):
@@ -105,6 +113,8 @@ def test_csv_keeps_every_value(spark, output_dir):
     rows = [(text, Decimal("1234567890123456.70") if text else None, text) for text in texts]
     sheet = frame(spark, rows, first="string", amount="decimal(18,2)", last="string")
     store = Store(spark, output_dir, "workbook")
-    store.publish({"A sheet": lambda: sheet, "Empty": lambda: sheet.limit(0)}, file_format="csv")
+    sheets = {"A sheet": lambda: sheet, "Empty": lambda: sheet.limit(0)}
+    with store.revise() as revision:
+        revision.replace_all(sheets, file_format="csv")
     assert bag(store.read(store.dataset("A sheet")).collect()) == bag(rows)
     assert store.read(store.dataset("Empty")).isEmpty()

@@ -96,7 +96,7 @@ def test_a_batch_rewrites_only_the_weeks_it_touches(spark, tmp_path, output_dir)
     assert daily_revenue_stream(spark, data, output_dir).count() == 6
     store = Store(spark, output_dir, "daily_revenue")
     assert untouched in store.paths(DAILY_REVENUE)
-    assert store.unused_paths() == [touched]
+    assert store.unused_paths() == [touched, f"{store.root}/_index/000000000001.json"]
 
 
 def test_a_stream_refuses_to_go_on_without_its_checkpoint(spark, awkward_dir, output_dir):
