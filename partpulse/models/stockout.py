@@ -52,7 +52,9 @@ def fit_risk(examples: DataFrame) -> Column:
     counts, (ran_out, total) = materialize_with(counts, outcomes)
     if min(ran_out, total - ran_out) < _MIN_EXAMPLES:
         return F.lit((ran_out + 1) / (total + 2))
-    vectors = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(counts)
+    # In one fixed order, the few hundred counts give the same coefficients on every run.
+    ordered = counts.coalesce(1).sortWithinPartitions(*counts.columns)
+    vectors = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(ordered)
     model = LogisticRegression(weightCol="count", regParam=1e-4).fit(vectors)
     terms = (F.col(name) * float(weight) for name, weight in zip(_FEATURES, model.coefficients))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -5,8 +5,8 @@ every commit, as if it were the newest, so scheduled reports and streams share t
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -24,8 +24,7 @@ class ShortHistoryError(ValueError):
     """A table has too few loads for a comparison."""
 
 
-@dataclass(frozen=True)
-class VersionPair:
+class VersionPair(NamedTuple):
     current: int
     baseline: int
 

@@ -5,6 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+PAIRS_PER_TASK = 1_000_000
+
+# Bounds on what is broadcast and on how often a row is repeated. Keys beyond them are still
+# joined in full, only in fewer pieces.
+_MAX_SALTED_KEYS = 10_000
+_MAX_SALTS = 1_024
+
 
 def per_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """One row per key, to be looked up by a table that may have hot keys.
@@ -27,6 +34,34 @@ def common_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     return per_key(both.dropna(), keys, common).where("is_common").select(*keys)
 
 
+def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys whose rows would make too many pairs for one task, and into how many to split each.
+
+    Spark finds skew by input size. It misses a key with a hundred thousand rows on both sides,
+    which is a few megabytes that turn into ten billion pairs.
+    """
+    sizes = rows.dropna(subset=keys).groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
+    salts = f"int(least(ceil(pow(count, 2) / {PAIRS_PER_TASK}), {_MAX_SALTS})) AS _salts"
+    crowded = sizes.selectExpr("_key_hash", salts).where("_salts > 1")
+    return F.broadcast(crowded.orderBy(F.desc("_salts"), "_key_hash").limit(_MAX_SALTED_KEYS))
+
+
+def salted_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], crowded: DataFrame, spread_by: str
+) -> DataFrame:
+    """An inner join that deals out the left rows of ``crowded`` keys and repeats the right ones."""
+    is_crowded = F.xxhash64(*keys) == F.col("_key_hash")
+
+    def salted(rows: DataFrame, salt: str) -> DataFrame:
+        marked = rows.join(crowded, is_crowded, "left")
+        return marked.selectExpr("* EXCEPT (_key_hash, _salts)", f"{salt} AS _salt")
+
+    dealt = salted(left, f"pmod(hash({spread_by}), coalesce(_salts, 1))")
+    repeated = salted(right, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+    # Spark's size estimate ignores the repeats, so it must not choose a broadcast by it.
+    return dealt.join(repeated.hint("merge"), [*keys, "_salt"]).drop("_salt")
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -1,13 +1,19 @@
 """Matching the products of two snapshots and measuring what changed."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partpulse.functions.ratios import pct_change
-from partpulse.operators.joins import common_keys
-from partpulse.operators.snapshots import for_sale, is_for_sale
+from partpulse.operators.joins import common_keys, crowded_keys, salted_join
+from partpulse.operators.snapshots import (
+    for_sale,
+    is_for_sale,
+    with_distinct_shipping,
+    with_shipping,
+)
 
 # An offer is the same if part and vendors are, whatever its product id. The most selective column
 # stands first, because Spark's sorts compare a prefix of that one before they touch whole rows.
@@ -34,6 +40,13 @@ STOCK_FLIPS = {
 _DESCRIPTION = ("id", "manufacturer_id", "mpn", "ptype_id", "ptype_group_id", "today_vendor_id")
 
 
+class Rates(NamedTuple):
+    """The shipping rates of one zone that go with each of two product snapshots."""
+
+    current: DataFrame
+    previous: DataFrame
+
+
 def change_columns(*measures: str) -> list[str]:
     """The names of each measure's current value, previous value and change."""
     return [name for m in measures for name in (f"current_{m}", f"previous_{m}", f"{m}_pct")]
@@ -44,12 +57,14 @@ def pair_rows(
     previous: DataFrame,
     measures: Sequence[str],
     key: Sequence[str] = PAIRING_KEY,
+    rates: Rates | None = None,
 ) -> DataFrame:
     """One row per current and previous row with the same key, so repeats multiply."""
-    pairs = _current_side(current, measures, key).join(
-        _side(previous, "previous", measures, key), list(key)
-    )
-    return with_changes(pairs, measures)
+    crowded = crowded_keys(current, key)
+    if rates:
+        current, previous = map(with_shipping, (current, previous), rates)
+    left, right = _current_side(current, measures, key), _side(previous, "previous", measures, key)
+    return with_changes(salted_join(left, right, key, crowded, spread_by="id"), measures)
 
 
 def distinct_pairs(
@@ -57,18 +72,27 @@ def distinct_pairs(
     previous: DataFrame,
     measures: Sequence[str],
     key: Sequence[str] = PAIRING_KEY,
+    rates: Rates | None = None,
+    by: Sequence[str] = (),
     carry: Sequence[str] = (),
 ) -> DataFrame:
     """The distinct rows of ``pair_rows``, with ``copies`` saying how often each occurs there.
 
     Equal rows are merged on each side before the join. A million copies of a product make one
-    pair, and the result needs no de-duplication. ``carry`` names further columns of ``previous``.
+    pair, and the result needs no de-duplication. To make several comparisons at once, tell them
+    apart with columns ``by`` that all inputs have, or ``carry`` that only ``previous`` has.
     """
+    key = [*key, *by]
+    crowded = crowded_keys(current, key)
+    if rates:
+        current = with_distinct_shipping(current, rates.current, by)
+        previous = with_distinct_shipping(previous, rates.previous, by)
     left = _current_side(current, measures, key, _copies(current))
     right = _side(previous, "previous", measures, [*key, *carry, _copies(previous)])
-    pairs = _merge_copies(left, "_current").join(_merge_copies(right, "_previous"), list(key))
-    counted = pairs.withColumn("copies", F.expr("CAST(_current AS decimal(19,0)) * _previous"))
-    return with_changes(counted.drop("_current", "_previous"), measures)
+    sides = _merge_copies(left, "_current"), _merge_copies(right, "_previous")
+    copies = F.expr("CAST(_current AS decimal(19,0)) * _previous")
+    pairs = salted_join(*sides, key, crowded, spread_by="id").withColumn("copies", copies)
+    return with_changes(pairs.drop("_current", "_previous"), measures)
 
 
 def with_changes(pairs: DataFrame, measures: Sequence[str]) -> DataFrame:

@@ -17,6 +17,8 @@ _CONFIG = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lets a task keep a sketch for every brand and vendor instead of sorting its rows.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # One alert generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column takes longer than building the column.

@@ -185,7 +185,8 @@ class Revision:
         merge: Callable[[DataFrame, DataFrame], DataFrame],
     ) -> None:
         """Rewrite only the partitions that ``changes`` touch, as ``merge(stored, changes)``."""
-        changes, touched = materialize_with(changes, F.collect_set(F.struct(dataset.partition_by)))
+        values = F.expr(f"collect_set(struct(string({dataset.partition_by})))")
+        changes, touched = materialize_with(changes, values)
         if partitions := [value for (value,) in touched]:
             self.replace(dataset, merge(self.store.read(dataset, partitions), changes), partitions)
 

@@ -15,12 +15,12 @@ from partpulse.operators import alerts, baselines
 from partpulse.operators.entities import BRAND_AND_VENDOR, VENDOR, catalog_sizes
 from partpulse.operators.pairing import (
     ALL_MEASURES,
-    PAIRING_KEY,
     PRODUCT_MEASURES,
+    Rates,
     distinct_pairs,
     with_marks,
 )
-from partpulse.operators.snapshots import for_sale, with_distinct_shipping, zone_rates
+from partpulse.operators.snapshots import for_sale, zone_rates
 from partpulse.operators.storefront import mark_storefront
 from partpulse.plans.commits import LOADS, loads_of
 from partpulse.settings import DEFAULTS, Settings
@@ -97,8 +97,9 @@ def price_alert_on_commit(
     def evaluate(tables: Tables, due: Comparisons) -> DataFrame:
         products = tables["product_versions"]
         current, previous = (due.snapshots(products, role) for role in _PRODUCT_VERSIONS)
-        pairs = _pairs(tables, for_sale(current), for_sale(previous), PRODUCT_MEASURES, settings)
-        totals = alerts.increase_totals(pairs, BRAND_AND_VENDOR, settings.rise_pct, _BY_MERGE)
+        pairs = distinct_pairs(*map(for_sale, (current, previous)), PRODUCT_MEASURES, by=_BY_MERGE)
+        shown = _on_storefront(pairs, tables, settings)
+        totals = alerts.increase_totals(shown, BRAND_AND_VENDOR, settings.rise_pct, _BY_MERGE)
         sizes = catalog_sizes(current, [VENDOR], _BY_MERGE)
         return alerts.widespread_increases(totals, sizes, settings.share_pct, _BY_MERGE)
 
@@ -117,15 +118,12 @@ def catalog_alert_on_commit(
 
     def evaluate(tables: Tables, due: Comparisons) -> DataFrame:
         products = for_sale(tables["product_versions"])
-        rates = zone_rates(tables["shipping_versions"], settings.shipping_zone)
-        current, previous = (
-            with_distinct_shipping(
-                due.snapshots(products, product), due.snapshots(rates, shipping), _BY_MERGE
-            )
-            for product, shipping in zip(_PRODUCT_VERSIONS, _SHIPPING_VERSIONS)
-        )
-        pairs = with_marks(_pairs(tables, current, previous, ALL_MEASURES, settings), ALL_MEASURES)
-        totals = alerts.change_totals(pairs, BRAND_AND_VENDOR, _BY_MERGE)
+        shipping = zone_rates(tables["shipping_versions"], settings.shipping_zone)
+        snapshots = (due.snapshots(products, role) for role in _PRODUCT_VERSIONS)
+        rates = Rates(*(due.snapshots(shipping, role) for role in _SHIPPING_VERSIONS))
+        pairs = distinct_pairs(*snapshots, ALL_MEASURES, rates=rates, by=_BY_MERGE)
+        shown = _on_storefront(with_marks(pairs, ALL_MEASURES), tables, settings)
+        totals = alerts.change_totals(shown, BRAND_AND_VENDOR, _BY_MERGE)
         return alerts.widespread_changes(totals, settings.share_pct)
 
     store = Store(spark, output_dir, "catalog_alert_on_commit")
@@ -145,14 +143,7 @@ def _catalog_choices(commits: DataFrame) -> DataFrame:
     return known.where("source_table = 'product'").select(*_PRODUCT_VERSIONS, "rates.*").dropna()
 
 
-def _pairs(
-    tables: Tables,
-    current: DataFrame,
-    previous: DataFrame,
-    measures: Sequence[str],
-    settings: Settings,
-) -> DataFrame:
-    pairs = distinct_pairs(current, previous, measures, key=[*_BY_MERGE, *PAIRING_KEY])
+def _on_storefront(pairs: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
     parts = tables.storefront_links.parts(settings.storefront)
     return mark_storefront(pairs, parts).where("on_storefront")
 

@@ -10,28 +10,27 @@ from statistics import mean, variance
 import pytest
 from pyspark.sql import functions as F
 
+from partpulse.operators import joins
 from partpulse.operators.components import connected_groups, shared_key_edges
 from partpulse.operators.history import runs
 from partpulse.operators.matching import near_matches
 from partpulse.operators.ordering import number_rows
 from partpulse.operators.outliers import clipped_means
-from partpulse.operators.pairing import ALL_MEASURES, distinct_pairs, pair_rows
-from partpulse.operators.snapshots import (
-    at_version,
-    with_distinct_shipping,
-    with_shipping,
-    zone_rates,
-)
+from partpulse.operators.pairing import ALL_MEASURES, Rates, distinct_pairs, pair_rows
+from partpulse.operators.snapshots import at_version, zone_rates
 from partpulse.sources.tables import Tables
 from tests.support import bag, collect, frame, half_away
 
 
-def test_distinct_pairs_count_exactly_the_rows_of_the_plain_join(spark, awkward_dir):
+def test_merged_and_salted_pairs_are_exactly_the_plain_ones(spark, awkward_dir, monkeypatch):
     tables = Tables(spark, awkward_dir)
     products, rates = tables["product_versions"], zone_rates(tables["shipping_versions"], 1)
-    sides = [(at_version(products, p), at_version(rates, s)) for p, s in ((18, 5), (12, 3))]
-    plain = pair_rows(*(with_shipping(*side) for side in sides), ALL_MEASURES)
-    counted = distinct_pairs(*(with_distinct_shipping(*side) for side in sides), ALL_MEASURES)
+    sides = at_version(products, 18), at_version(products, 12)
+    side_rates = Rates(at_version(rates, 5), at_version(rates, 3))
+    plain = pair_rows(*sides, ALL_MEASURES, rates=side_rates)
+    monkeypatch.setattr(joins, "PAIRS_PER_TASK", 1)
+    assert bag(pair_rows(*sides, ALL_MEASURES, rates=side_rates).collect()) == bag(plain.collect())
+    counted = distinct_pairs(*sides, ALL_MEASURES, rates=side_rates)
     expected = [(*row, copies) for row, copies in bag(plain.collect()).items()]
     assert bag(counted.select(*plain.columns, "copies").collect()) == bag(expected)
     assert max(row[-1] for row in expected) > 4

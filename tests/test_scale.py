@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from partpulse.operators.joins import per_key
+from partpulse.operators.joins import crowded_keys, per_key, salted_join
 from partpulse.operators.pairing import PRODUCT_MEASURES, distinct_pairs
 from partpulse.operators.storefront import StorefrontLinks
 from partpulse.plans.contact_center import team_day_vs_last_week
@@ -53,10 +53,10 @@ def test_a_comparison_opens_only_its_two_versions(spark, sample_dir, tmp_path, p
     for table in ("table_commits.parquet", "catalog_names.parquet"):
         (tmp_path / table).symlink_to(Path(sample_dir, table))
     found = scans(plan_of(price_changes(spark, str(tmp_path))), "product_versions")
-    assert len(found) == 2
-    for scan in found:
-        assert re.search(r"PartitionFilters: \[[^\]]*version_no#\d+L = \d+", scan)
-        assert "original_price" not in scan
+    opened = {re.search(r"PartitionFilters: [^\]]*version_no#\d+L = (\d+)", s)[1] for s in found}
+    assert len(opened) == 2
+    assert sum("today_price" in scan for scan in found) == 2
+    assert not any("original_price" in scan for scan in found)
 
 
 def test_a_summary_is_one_plan_of_equi_joins_without_python(spark, sample_dir, plan_of):
@@ -104,6 +104,16 @@ def test_a_vehicle_that_everything_fits_is_split(spark, plan_of):
     assert "skew=true" in plan_of(parts)
 
 
+def test_a_small_key_with_very_many_pairs_is_spread_over_the_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    left = spark.range(24_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    right = left.withColumnRenamed("id", "other")
+    pairs = salted_join(left, right, ["key"], crowded_keys(left, ["key"]), spread_by="id")
+    per_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 8_000**2 + 16_000
+    assert max(per_task) < sum(per_task) / 4
+
+
 def test_a_million_copies_of_a_product_make_one_pair(spark):
     ids = ("manufacturer_id", "ptype_id", "ptype_group_id", "today_vendor_id", "original_vendor_id")
     values = dict.fromkeys([*ids, "id", "mpn", "total_quantity"], F.least("id", F.lit(1)))
