@@ -83,7 +83,9 @@ def _parser() -> argparse.ArgumentParser:
 def _add_options(command: argparse.ArgumentParser, query: Query) -> None:
     parameters = inspect.signature(query).parameters
     writes = "output_dir" in parameters
-    command.add_argument("--input", dest="data_dir", required=True, help="the tables' folder")
+    command.add_argument(
+        "--input", dest="data_dir", required=True, help="a folder, or catalog:<database>"
+    )
     command.add_argument("--output", dest="output_dir", required=writes, help="where to write")
     command.add_argument(
         "--run-time", type=_instant, default=datetime.now(UTC), help="ISO 8601 (default: now)"

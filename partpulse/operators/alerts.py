@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from partpulse.functions.ratios import MONEY_TOTAL, rounded_ratio, share
 from partpulse.functions.text import pct_text
-from partpulse.operators.entities import ENTITY_KEY, VENDOR, Entity, by_entity
+from partpulse.operators.entities import ENTITY_KEY, VENDOR, Entity, by_entity, catalog_sizes
 from partpulse.operators.pairing import ALL_MEASURES, COST_AND_PRICE
 
 INCREASE_FIGURES = (
@@ -29,28 +29,33 @@ CHANGE_SHARES = tuple(f"{kind}_share" for kind in CHANGE_KINDS)
 def increase_totals(
     pairs: DataFrame, entities: Sequence[Entity], rise_pct: float, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Per entity, the storefront pairs whose cost or price rose by more than ``rise_pct``."""
+    """Per entity, the storefront pairs whose cost or price rose by more than ``rise_pct``.
+
+    ``total_mpn``, which the rises are measured against, is the number of matched storefront parts.
+    """
     counts = {f"{m}_up_count": f"{m}_pct > {rise_pct}" for m in COST_AND_PRICE}
-    return _entity_totals(pairs, entities, counts, COST_AND_PRICE, by)
+    totals = _entity_totals(pairs, entities, counts, COST_AND_PRICE, by)
+    return totals.withColumnRenamed("matched_mpn", "total_mpn")
 
 
-def widespread_increases(
-    totals: DataFrame, vendor_sizes: DataFrame | None, share_pct: float, by: Sequence[str] = ()
+def against_vendor_catalogs(
+    totals: DataFrame, catalog: DataFrame, by: Sequence[str] = ()
 ) -> DataFrame:
+    """Make each vendor's ``total_mpn`` its size in the whole ``catalog``, null if it is absent."""
+    sizes = catalog_sizes(catalog, [VENDOR], by).withColumnRenamed("total_mpn", "carried")
+    total = F.expr(f"if(entity_kind = '{VENDOR.kind}', carried, total_mpn)")
+    sized = totals.join(sizes, [*by, *ENTITY_KEY], "left")
+    return sized.withColumn("total_mpn", total).drop("carried")
+
+
+def widespread_increases(totals: DataFrame, share_pct: float) -> DataFrame:
     """The entities whose cost rises and price rises both reach ``share_pct`` of ``total_mpn``.
 
-    A brand is measured against its matched storefront parts, and a vendor against its whole
-    catalogue as given in ``vendor_sizes``. Rows are counted per part number, so a share can
-    exceed 100.
+    Pairs are set against part numbers, so a share can exceed 100.
     """
-    total = "matched_mpn"
-    if vendor_sizes is not None:
-        totals = totals.join(vendor_sizes, [*by, *ENTITY_KEY], "left")
-        total = f"if(entity_kind = '{VENDOR.kind}', total_mpn, matched_mpn)"
-    measured = totals.where("on_storefront").withColumn("total_mpn", F.expr(total))
     smaller = share("least(cost_up_count, price_up_count)", "total_mpn")
     shares = {f"{m}_up_share": share(f"{m}_up_count", "total_mpn") for m in COST_AND_PRICE}
-    return measured.where(smaller >= share_pct).withColumns(shares)
+    return totals.where(F.col("on_storefront") & (smaller >= share_pct)).withColumns(shares)
 
 
 def change_totals(

@@ -1,5 +1,7 @@
 """The declared columns of the input tables."""
 
+from pyspark.sql import DataFrame
+
 from partpulse.functions.ratios import MONEY
 
 SCHEMAS: dict[str, dict[str, str]] = {
@@ -95,3 +97,8 @@ def columns_of(table: str, *names: str) -> dict[str, str]:
 def ddl(columns: dict[str, str]) -> str:
     """Column names and types as the text that Spark's readers take."""
     return ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
+
+
+def conform(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Only the declared columns, in their order and with their types."""
+    return rows.selectExpr(*(f"CAST(`{c}` AS {kind}) AS `{c}`" for c, kind in columns.items()))

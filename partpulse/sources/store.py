@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from partpulse.session import run_together
 from partpulse.sources.files import Files
 from partpulse.sources.formats import read_options, write_options
-from partpulse.sources.schemas import ddl
+from partpulse.sources.schemas import conform, ddl
 from partpulse.sources.scratch import materialize_with, scratch_scope, shared_folder
 
 # A partition that has been appended to this often is rewritten as one folder.
@@ -193,9 +193,7 @@ class Revision:
     def _write(self, dataset: Dataset, rows: DataFrame) -> dict[str, str]:
         folder = f"{dataset.name}/{self._name}"
         path = f"{self.store.root}/{folder}"
-        rows = rows.selectExpr(
-            *(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in dataset.columns.items())
-        )
+        rows = conform(rows, dataset.columns)
         if dataset.partition_by and dataset.regroup:
             rows = rows.hint("rebalance", dataset.partition_by)
         rows.write.save(

@@ -1,16 +1,24 @@
-"""The input folder: one Parquet file or folder ``<table>.parquet`` per table."""
+"""The input tables.
 
+``data_dir`` is a folder with one Parquet file or folder ``<table>.parquet`` per table. It can also
+be ``catalog:<database>``, for tables in the session's catalog in whatever format they have.
+"""
+
+from collections.abc import Iterable
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from partpulse.operators.snapshots import at_version, stored_versions
 from partpulse.operators.storefront import StorefrontLinks
 from partpulse.sources.files import Files
-from partpulse.sources.schemas import SCHEMAS, ddl
+from partpulse.sources.schemas import SCHEMAS, conform, ddl
 
 LINKS = ("product_source", "mpn_product", "product_vehicle", "catalog_domain")
 
+_CATALOG = "catalog:"
+
 
 class MissingColumnError(ValueError):
     """An input table lacks a declared column, which Spark would silently read as null."""
@@ -19,20 +27,18 @@ class MissingColumnError(ValueError):
 class Tables:
     """Reads the input tables with their declared schemas.
 
-    A table's files are listed once, so everything built from one instance sees the same input.
+    A table is opened once, so everything built from one instance sees the same input.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark = spark
-        self._folder = str(data_dir).rstrip("/")
-        self._files = Files(spark, self._folder)
-        self._read: dict[str, DataFrame] = {}
+        self._location = str(data_dir).rstrip("/")
+        self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._read:
-            reader = self.spark.read.schema(ddl(SCHEMAS[name]))
-            self._read[name] = reader.parquet(self._checked_path(name))
-        return self._read[name]
+        if name not in self._opened:
+            self._opened[name] = self._open(name, self.spark.read)
+        return self._opened[name]
 
     def require(self, *names: str) -> list[DataFrame]:
         """Open several tables, so that a fault in any of them shows before work begins."""
@@ -40,14 +46,10 @@ class Tables:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that appear in it."""
-        path = self._checked_path(name)
-        if not self._files.is_folder(path):
-            # The file source takes a folder or a pattern, but not the plain name of one file.
-            path = f"{self._folder}/{{{name}}}.parquet"
-        reader = self.spark.readStream.schema(ddl(SCHEMAS[name]))
+        reader = self.spark.readStream
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(path)
+        return self._open(name, reader)
 
     def register_views(self, *names: str) -> None:
         """Make the named tables, or all of them, available to ``spark.sql``."""
@@ -67,11 +69,24 @@ class Tables:
     def storefront_links(self) -> StorefrontLinks:
         return StorefrontLinks(*self.require(*LINKS))
 
-    def _checked_path(self, name: str) -> str:
-        path = f"{self._folder}/{name}.parquet"
-        if not self._files.exists(path):
+    def _open(self, name: str, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        if self._location.startswith(_CATALOG):
+            table = f"{self._location.removeprefix(_CATALOG)}.{name}"
+            rows = reader.table(table)
+            _check_columns(name, table, rows.columns)
+            return conform(rows, SCHEMAS[name])
+
+        path, files = f"{self._location}/{name}.parquet", Files(self.spark, self._location)
+        if not files.exists(path):
             raise FileNotFoundError(f"input table {name} is not at {path}")
-        found = self._files.parquet_columns(path)
-        if found is not None and (missing := SCHEMAS[name].keys() - {c.lower() for c in found}):
-            raise MissingColumnError(f"{path} lacks the columns {', '.join(sorted(missing))}")
-        return path
+        if found := files.parquet_columns(path):
+            _check_columns(name, path, found)
+        if isinstance(reader, DataStreamReader) and not files.is_folder(path):
+            # The file source takes a folder or a pattern, but not the plain name of one file.
+            path = f"{self._location}/{{{name}}}.parquet"
+        return reader.schema(ddl(SCHEMAS[name])).parquet(path)
+
+
+def _check_columns(name: str, source: str, found: Iterable[str]) -> None:
+    if missing := SCHEMAS[name].keys() - {column.lower() for column in found}:
+        raise MissingColumnError(f"{source} lacks the columns {', '.join(sorted(missing))}")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from partpulse.operators import alerts, baselines
-from partpulse.operators.entities import BRAND_AND_VENDOR, VENDOR, catalog_sizes
+from partpulse.operators.entities import BRAND_AND_VENDOR
 from partpulse.operators.pairing import (
     ALL_MEASURES,
     PRODUCT_MEASURES,
@@ -100,8 +100,8 @@ def price_alert_on_commit(
         pairs = distinct_pairs(*map(for_sale, (current, previous)), PRODUCT_MEASURES, by=_BY_MERGE)
         shown = _on_storefront(pairs, tables, settings)
         totals = alerts.increase_totals(shown, BRAND_AND_VENDOR, settings.rise_pct, _BY_MERGE)
-        sizes = catalog_sizes(current, [VENDOR], _BY_MERGE)
-        return alerts.widespread_increases(totals, sizes, settings.share_pct, _BY_MERGE)
+        measured = alerts.against_vendor_catalogs(totals, current, _BY_MERGE)
+        return alerts.widespread_increases(measured, settings.share_pct)
 
     store = Store(spark, output_dir, "price_alert_on_commit")
     return _follow_commits(store, data_dir, PRICE_ALERTS, choose, evaluate, pace)

@@ -12,7 +12,16 @@ from partpulse.sources import store as store_module
 from partpulse.sources.scratch import materialize, scratch_scope, shared_folder
 from partpulse.sources.store import Dataset, Store
 from partpulse.sources.tables import MissingColumnError, Tables
-from tests.support import Stop, bag, collect, data_files, frame, write_tables
+from partpulse.streaming.revenue import daily_revenue_stream
+from tests.support import (
+    Stop,
+    assert_matches_statement,
+    bag,
+    collect,
+    data_files,
+    frame,
+    write_tables,
+)
 
 NUMBERS = Dataset("numbers", {"part": "bigint", "value": "bigint"}, partition_by="part")
 
@@ -43,6 +52,19 @@ def test_tables_may_be_partitioned_and_have_extra_or_capitalised_columns(spark,
     assert collect(spark.sql("SELECT * FROM product_source")) == [("A", 3)]
 
 
+def test_tables_may_come_from_the_catalog_with_amounts_as_doubles(spark, awkward_dir):
+    lines = Tables(spark, awkward_dir)["revenue_lines"]
+    spark.sql("CREATE DATABASE retail")
+    as_doubles = lines.withColumn("gross_revenue", lines.gross_revenue.cast("double"))
+    as_doubles.write.format("orc").saveAsTable("retail.revenue_lines")
+    days = daily_revenue_stream(spark, "catalog:retail")
+    assert_matches_statement(days, "daily_revenue_stream", awkward_dir)
+
+    lines.write.saveAsTable("retail.recipients")
+    with pytest.raises(MissingColumnError, match="retail.recipients lacks"):
+        Tables(spark, "catalog:retail")["recipients"]
+
+
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, configure, tmp_path):
     configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
     configure({"spark.checkpoint.dir": str(tmp_path)})
