@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Sequence
 from dataclasses import fields
@@ -31,6 +32,8 @@ _INSTANTS = {
 
 def main(argv: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("partpulse").setLevel(logging.INFO)
     spark = build_session(options.master)
     if options.command == _UNUSED_PATHS:
         parent, _, name = options.folder.rstrip("/").rpartition("/")

@@ -1,6 +1,6 @@
 """Sums, percentages and averages.
 
-Every ratio is rounded once, in decimal arithmetic, to two places with halves away from zero.
+Every ratio is rounded exactly, to two places with halves away from zero.
 Percentages are then handed on as doubles, so comparing one with 5 or 4.99 is exact. The operands
 of a ratio are column names or SQL expressions.
 """
@@ -35,9 +35,21 @@ def share(part: str, whole: str) -> Column:
 
 
 def pct_change(current: str, previous: str) -> Column:
-    """The change in percent. It is 0 if a value is missing or ``previous`` is 0."""
-    change = _percent(f"{_exact(current)} - {_exact(previous)}", previous)
-    return F.expr(f"if(({current}) != ({previous}), coalesce({change}, 0), 0)")
+    """The change in percent. It is 0 if a value is missing or ``previous`` is 0.
+
+    This runs for every pair of products, and decimal division is slow. So doubles decide wherever
+    a hundred times their own error would not move the result, and decimals decide the rest.
+    """
+    hundredths = f"(double({current}) / double({previous}) - 1) * 10000"
+    lower, upper = (f"rint({hundredths} * (1 {sign} 1e-9))" for sign in "-+")
+    exact = _percent(f"{_exact(current)} - {_exact(previous)}", previous)
+    return F.expr(
+        f"""CASE
+            WHEN (({current}) != ({previous}) AND ({previous}) != 0) IS NOT TRUE THEN 0
+            WHEN {lower} = {upper} THEN bigint({lower}) / 100
+            ELSE coalesce({exact}, 0)
+        END"""
+    )
 
 
 def margin(price: str, cost: str) -> Column:

@@ -4,6 +4,7 @@ A history is the commits of one table and operation. The two baseline rules give
 every commit, as if it were the newest, so scheduled reports and streams share them.
 """
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from partpulse.functions.times import SECONDS_PER_HOUR, seconds_between
 from partpulse.operators.ordering import top_n
 
+_log = logging.getLogger(__name__)
+
 MERGE = "MERGE"
 REPLACE = "CREATE OR REPLACE TABLE AS SELECT"
 HISTORY = ("source_table", "commit_op")
@@ -99,6 +102,8 @@ def current_pairs(choices: DataFrame, *tables: str) -> list[VersionPair]:
     pairs = {table: VersionPair(current, baseline) for table, current, baseline in rows}
     if short := [table for table in tables if table not in pairs]:
         raise ShortHistoryError(f"too few loads of {' and '.join(short)} to choose a baseline")
+    for table, pair in pairs.items():
+        _log.info("comparing %s version %d with version %d", table, *pair)
     return [pairs[table] for table in tables]
 
 

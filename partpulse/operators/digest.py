@@ -63,16 +63,16 @@ def fold_rows(lines: DataFrame, keys: Sequence[str], max_rows: int | None = None
 def mail_bodies(
     lines: DataFrame, intro: str, sections: Sequence[Section], max_rows: int
 ) -> DataFrame:
-    """Per ``audience`` that has lines, ``report_rows`` and an HTML ``body`` with every section.
+    """Per ``audience`` and ``subject`` with lines, ``report_rows`` and an HTML ``body``.
 
-    A line has a ``section_no`` from 1, a ``row_no`` and its ``html``. A table shows its first
-    ``max_rows`` lines and says how many more there are. That keeps a mail deliverable, and bounds
-    what the task that assembles it has to hold.
+    A line has a ``section_no`` from 1, a ``row_no`` and its ``html``. Every section gets a table,
+    which shows its first ``max_rows`` lines and says how many more there are. That keeps a mail
+    deliverable, and bounds what the task that assembles it has to hold.
     """
     content = "struct(section_no, struct(row_count, html_rows))"
     mails = (
-        fold_rows(lines, ["audience", "section_no"], max_rows)
-        .groupBy("audience")
+        fold_rows(lines, ["audience", "subject", "section_no"], max_rows)
+        .groupBy("audience", "subject")
         .agg(
             F.expr("sum(row_count) AS report_rows"),
             F.expr(f"map_from_entries(collect_list({content})) AS tables"),
@@ -81,7 +81,7 @@ def mail_bodies(
     tables = (_html_table(section, number, max_rows) for number, section in enumerate(sections, 1))
     opening = F.lit(f"{_PAGE_START}<p>{html.escape(intro)}</p>")
     body = F.concat(opening, *tables, F.lit(_PAGE_END))
-    return mails.select("audience", "report_rows", body.alias("body"))
+    return mails.select("audience", "subject", "report_rows", body.alias("body"))
 
 
 def _html_content(cell: Cell) -> Column:

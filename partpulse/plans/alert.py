@@ -31,7 +31,8 @@ from partpulse.settings import Settings
 from partpulse.sources.scratch import materialize
 from partpulse.sources.tables import Tables
 
-KIND = "{kind}"
+# Stands for Brand or Vendor in a heading.
+_KIND = "{kind}"
 
 PART_COLUMNS = (
     "manufacturer_id",
@@ -132,13 +133,13 @@ class Alert(ABC):
         return number_rows(entities, [F.desc(self.top_flag), "entity_id"], ["entity_kind"])
 
     def layout(self) -> list[Cell]:
-        """How a summary row is shown. ``KIND`` in a heading stands for Brand or Vendor."""
+        """How a summary row is shown."""
         flag = self.top_flag
         return [
             Cell("Domain", plain_text("storefront")),
-            Cell(f"Top {self.top_size} {KIND}", plain_text(flag), flag_colour(flag)),
-            Cell(f"{KIND} ID", plain_text("entity_id")),
-            Cell(f"{KIND} Name", plain_text("entity_name")),
+            Cell(f"Top {self.top_size} {_KIND}", plain_text(flag), flag_colour(flag)),
+            Cell(f"{_KIND} ID", plain_text("entity_id")),
+            Cell(f"{_KIND} Name", plain_text("entity_name")),
             Cell("Total MPNs", plain_text("total_mpn")),
             *self.figure_cells(),
         ]
@@ -146,14 +147,14 @@ class Alert(ABC):
     def cells(self) -> DataFrame:
         """The summary with one row per cell."""
         kinds = (F.when(F.col("entity_kind") == e.kind, e.kind.title()) for e in self.entities)
-        heading = F.replace("heading", F.lit(KIND), F.coalesce(*kinds))
+        heading = F.replace("heading", F.lit(_KIND), F.coalesce(*kinds))
         return as_cells(self.summary(), ENTITY_KEY, self.layout()).withColumn("heading", heading)
 
     def mail_lines(self, summary: DataFrame) -> tuple[DataFrame, list[Section]]:
         """A numbered summary as HTML lines, and the section of each kind of entity."""
         layout, kinds = self.layout(), [entity.kind for entity in self.entities]
         sections = [
-            Section(f"Alerted {kind}s", [c.heading.replace(KIND, kind.title()) for c in layout])
+            Section(f"Alerted {kind}s", [c.heading.replace(_KIND, kind.title()) for c in layout])
             for kind in kinds
         ]
         section_no = F.array_position(F.lit(kinds), F.col("entity_kind")).cast("int")

@@ -1,6 +1,9 @@
-"""The few file operations the jobs need, on any file system that Spark can reach."""
+"""The few file operations the jobs need, on any file system that Spark can reach.
 
-import uuid
+Nothing can be removed through this module except the folders that it has just made itself.
+"""
+
+import secrets
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -19,6 +22,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def uri(self, path: str) -> str:
+        """The path in a form that means the same to another process."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def is_folder(self, path: str) -> bool:
         return self._system.getFileStatus(self._path(path)).isDirectory()
 
@@ -48,17 +55,25 @@ class Files:
     @contextmanager
     def draft_folder(self, parent: str) -> Iterator[str]:
         """A new hidden folder for unfinished files, which is removed again after the block."""
-        folder = f"{parent}/_draft-{uuid.uuid4().hex}"
-        self._system.mkdirs(self._path(folder))
+        folder = self._make_folder(parent, "_draft")
         try:
             yield folder
         finally:
             self._system.delete(self._path(folder), True)
 
+    @contextmanager
+    def new_folder(self, parent: str, prefix: str) -> Iterator[str]:
+        """A new empty folder, which is removed again if the block fails."""
+        folder = self._make_folder(parent, prefix)
+        try:
+            yield folder
+        except BaseException:
+            self._system.delete(self._path(folder), True)
+            raise
+
     def folder_until_exit(self, parent: str) -> str:
         """A new folder that is removed when the application ends."""
-        folder = f"{parent}/partpulse-scratch-{uuid.uuid4().hex}"
-        self._system.mkdirs(self._path(folder))
+        folder = self._make_folder(parent, "partpulse-scratch")
         self._system.deleteOnExit(self._path(folder))
         return folder
 
@@ -72,15 +87,19 @@ class Files:
 
         This reads one footer, where inferring the schema would list the table and start a job.
         """
-        root = self._system.makeQualified(self._path(table))
-        files = self._system.listFiles(root, True)
+        root, files = self.uri(table), self._system.listFiles(self._path(table), True)
         while files.hasNext():
             path = files.next().getPath()
-            steps = path.toString().removeprefix(root.toString()).split("/")
+            steps = path.toString().removeprefix(root).split("/")
             if not any(_is_hidden(step) for step in steps):
                 return self._footer_columns(path) | {s.split("=")[0] for s in steps if "=" in s}
         return None
 
+    def _make_folder(self, parent: str, prefix: str) -> str:
+        folder = f"{parent}/{prefix}-{secrets.token_hex(8)}"
+        self._system.mkdirs(self._path(folder))
+        return folder
+
     def _footer_columns(self, path: object) -> set[str]:
         reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
         file = reader.open(self._config, path)

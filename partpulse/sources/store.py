@@ -6,14 +6,15 @@ write new folders instead, and then publish a small index that says which folder
     <root>/<dataset>/revision=<id>/[<column>=<value>/]part-...
     <root>/_index/<number>.json
 
-No output is ever deleted. ``Store.unused_paths`` lists what a retention job may remove. A folder
-takes one writer at a time.
+Published output is never deleted. ``Store.unused_paths`` lists what a retention job may remove. A
+folder takes one writer at a time.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Collection, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from copy import deepcopy
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -28,6 +29,8 @@ from partpulse.sources.formats import read_options, write_options
 from partpulse.sources.schemas import conform, ddl
 from partpulse.sources.scratch import materialize_with, scratch_scope, shared_folder
 
+_log = logging.getLogger(__name__)
+
 # A partition that has been appended to this often is rewritten as one folder.
 MAX_APPENDS = 32
 
@@ -107,18 +110,19 @@ class Store:
     def revise(self, **notes: Any) -> Iterator["Revision"]:
         """Publish all writes of the block and the ``notes`` together, if the block completes.
 
-        Intermediate results that are made in the block do not outlast it.
+        A block that fails takes its writes back. Intermediate results never outlast the block.
         """
         index = deepcopy(self._index)
         index["number"] += 1
         index["notes"].update(notes)
-        with scratch_scope(self.spark):
-            yield Revision(self, index)
+        with scratch_scope(self.spark), ExitStack() as new_folders:
+            yield Revision(self, index, new_folders)
         with self.files.draft_folder(f"{self.root}/_index") as draft:
             name = f"{index['number']:012d}.json"
             self.files.write_text(f"{draft}/{name}", json.dumps(index, indent=1))
             self.files.publish(f"{draft}/{name}", f"{self.root}/_index/{name}")
         self._index = index
+        _log.info("published revision %d of %s", index["number"], self.root)
 
     def unused_paths(self) -> list[str]:
         """Replaced or unfinished folders, then old indexes. Ask only while no job is writing."""
@@ -139,11 +143,11 @@ class Store:
 class Revision:
     """Writes that are not yet published, at most one per dataset."""
 
-    def __init__(self, store: Store, index: dict[str, Any]) -> None:
+    def __init__(self, store: Store, index: dict[str, Any], new_folders: ExitStack) -> None:
         self.store = store
         self.notes = index["notes"]
         self._index = index
-        self._name = f"revision={index['number']:06d}-{uuid.uuid4().hex[:8]}"
+        self._new_folders = new_folders
 
     def replace(
         self, dataset: Dataset, rows: DataFrame, partitions: Collection | None = None
@@ -191,17 +195,20 @@ class Revision:
             self.replace(dataset, merge(self.store.read(dataset, partitions), changes), partitions)
 
     def _write(self, dataset: Dataset, rows: DataFrame) -> dict[str, str]:
-        folder = f"{dataset.name}/{self._name}"
-        path = f"{self.store.root}/{folder}"
+        root, files = self.store.root, self.store.files
+        name = f"revision={self._index['number']:06d}"
+        path = self._new_folders.enter_context(files.new_folder(f"{root}/{dataset.name}", name))
+        folder = path.removeprefix(f"{root}/")
         rows = conform(rows, dataset.columns)
         if dataset.partition_by and dataset.regroup:
             rows = rows.hint("rebalance", dataset.partition_by)
         rows.write.save(
             path,
             format=dataset.file_format,
+            mode="append",
             partitionBy=dataset.partition_by,
             **write_options(dataset.file_format),
         )
         if not dataset.partition_by:
             return {"": folder}
-        return {key: f"{folder}/{key}" for key in self.store.files.names(path)}
+        return {key: f"{folder}/{key}" for key in files.names(path)}

@@ -125,8 +125,8 @@ def test_period_tables_follow_the_hours_and_count_nothing_twice(spark, awkward_d
     agent_period_tables(spark, awkward_dir, output_dir, earlier, cutoffs=())
     with stopped_at(Files, "publish"):
         agent_period_tables(spark, awkward_dir, output_dir, cutoffs=())
-    for _ in range(2):
-        tables = agent_period_tables(spark, awkward_dir, output_dir, cutoffs=())
+    for since in (earlier.run_time, None):
+        tables = agent_period_tables(spark, awkward_dir, output_dir, cutoffs=(), since=since)
         assert_matches_statement(tables, "agent_period_tables", awkward_dir)
     with pytest.raises(ValueError, match="already holds activity"):
         agent_period_tables(spark, awkward_dir, output_dir, earlier)

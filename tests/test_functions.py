@@ -1,3 +1,4 @@
+import random
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from fractions import Fraction
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from partpulse import Settings
 from partpulse.functions import ratios, text, times
 from partpulse.functions.calendar import BusinessCalendar, Span, whole_months
-from tests.support import collect, half_away
+from tests.support import collect, frame, half_away
 
 
 def evaluate(spark, values, *expressions):
@@ -64,6 +65,20 @@ def test_rounded_ratio_equals_exact_arithmetic(spark, pairs):
     assert found == [(half_away(Fraction(a, b)),) for a, b in pairs]
 
 
+def test_pct_change_is_exact_at_and_beside_every_kind_of_tie(spark):
+    dice = random.Random(0)
+    pairs = []
+    for _ in range(5_000):
+        unit = dice.randint(1, 10 ** dice.randint(0, 9)) * dice.choice([1, 1, -1])
+        tie = unit * (20_001 + 2 * dice.randint(-10_000, 10 ** dice.randint(0, 7)))
+        pairs += [(tie + cents, 20_000 * unit) for cents in (-1, 0, 1)]
+        pairs.append((dice.randint(0, 99_999), dice.randint(1, 99_999)))
+    amounts = [(Decimal(f"{a}e-2"), Decimal(f"{b}e-2")) for a, b in pairs]
+    rows = frame(spark, amounts, a=ratios.MONEY, b=ratios.MONEY)
+    found = [repr(pct) for (pct,) in rows.select(ratios.pct_change("a", "b")).collect()]
+    assert found == [repr(float(half_away(Fraction(100 * (a - b), b)))) for a, b in pairs]
+
+
 def test_percent_text(spark):
     values = "(12.5D, 0), (-0.001D, 0), (12345678.9D, 0), (3.13D, 0), (NULL, 0)"
     assert evaluate(spark, values, text.pct_text("a"), text.pct_text("a", fixed=False)) == [

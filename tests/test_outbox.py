@@ -1,7 +1,6 @@
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from partpulse.jobs.reports import report_outbox
 from partpulse.operators.digest import Section, mail_bodies
@@ -46,7 +45,7 @@ def test_an_unknown_report_is_refused(spark, awkward_dir):
 
 def test_a_long_table_says_how_many_rows_it_leaves_out(spark):
     lines = spark.range(5, 0, -1).selectExpr("id AS row_no", "concat('[', id, ']') AS html")
-    lines = lines.withColumns({"audience": F.lit("US"), "section_no": F.lit(2)})
+    lines = lines.selectExpr("*", "'US' AS audience", "'News' AS subject", "2 AS section_no")
     sections = [Section("Empty", ["A"]), Section("Long", ["B > C"])]
     (mail,) = mail_bodies(lines, "Hello", sections, max_rows=2).collect()
     assert mail.report_rows == 5

@@ -98,7 +98,7 @@ def test_replacing_partitions_keeps_the_others_and_may_empty_some(spark, output_
     assert reopened.unused_paths() == [*replaced, f"{store.root}/_index/000000000001.json"]
 
 
-def test_an_unfinished_revision_is_invisible_and_deletes_nothing(spark, output_dir):
+def test_a_failed_revision_leaves_everything_as_it_was(spark, output_dir):
     store = Store(spark, output_dir, "table")
     write(store, [(1, 10)], step=1)
     before = data_files(output_dir)
@@ -107,7 +107,7 @@ def test_an_unfinished_revision_is_invisible_and_deletes_nothing(spark, output_d
         raise Stop
     for view in (store, Store(spark, output_dir, "table")):
         assert (collect(view.read(NUMBERS)), view.notes) == ([(1, 10)], {"step": 1})
-    assert before < data_files(output_dir)
+    assert data_files(output_dir) == before
 
 
 def test_the_slower_of_two_writers_fails_instead_of_undoing_the_other(spark, output_dir):
