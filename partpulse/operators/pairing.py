@@ -1,6 +1,6 @@
 """Matching the products of two snapshots and measuring what changed."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -39,6 +39,9 @@ STOCK_FLIPS = {
 
 _DESCRIPTION = ("id", "manufacturer_id", "mpn", "ptype_id", "ptype_group_id", "today_vendor_id")
 
+# A step that filters product rows or adds columns to them, such as the storefront's.
+Scope = Callable[[DataFrame], DataFrame]
+
 
 class Rates(NamedTuple):
     """The shipping rates of one zone that go with each of two product snapshots."""
@@ -75,12 +78,14 @@ def distinct_pairs(
     rates: Rates | None = None,
     by: Sequence[str] = (),
     carry: Sequence[str] = (),
+    scope: Scope | None = None,
 ) -> DataFrame:
     """The distinct rows of ``pair_rows``, with ``copies`` saying how often each occurs there.
 
     Equal rows are merged on each side before the join. A million copies of a product make one
     pair, and the result needs no de-duplication. To make several comparisons at once, tell them
     apart with columns ``by`` that all inputs have, or ``carry`` that only ``previous`` has.
+    ``scope`` is applied to the merged current side, so that the pairs need no further join.
     """
     key = [*key, *by]
     crowded = crowded_keys(current, key)
@@ -89,9 +94,11 @@ def distinct_pairs(
         previous = with_distinct_shipping(previous, rates.previous, by)
     left = _current_side(current, measures, key, _copies(current))
     right = _side(previous, "previous", measures, [*key, *carry, _copies(previous)])
-    sides = _merge_copies(left, "_current"), _merge_copies(right, "_previous")
+    left, right = _merge_copies(left, "_current"), _merge_copies(right, "_previous")
+    if scope:
+        left = scope(left)
     copies = F.expr("CAST(_current AS decimal(19,0)) * _previous")
-    pairs = salted_join(*sides, key, crowded, spread_by="id").withColumn("copies", copies)
+    pairs = salted_join(left, right, key, crowded, spread_by="id").withColumn("copies", copies)
     return with_changes(pairs.drop("_current", "_previous"), measures)
 
 

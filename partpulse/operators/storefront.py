@@ -28,6 +28,19 @@ class StorefrontLinks:
         listed = self._listings().join(shown.select("listing_id").distinct(), "listing_id")
         return common_keys(listed, self.product_source, PART)
 
+    def mark(self, rows: DataFrame, storefront: str) -> DataFrame:
+        """Add ``on_storefront``: whether the storefront shows the row's part."""
+        marked = rows.join(_shown(self.parts(storefront)), PART, "left")
+        return marked.withColumn("on_storefront", F.isnotnull("on_storefront"))
+
+    def keep(self, rows: DataFrame, storefront: str) -> DataFrame:
+        """Only the rows that ``mark`` would mark as shown."""
+        return _shown(rows.join(self.parts(storefront), PART, "left_semi"))
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Each row once per ``storefront`` that shows its part, marked as shown."""
+        return _shown(rows.join(self.parts_by_storefront(), PART))
+
     def parts_by_storefront(self) -> DataFrame:
         """The distinct parts of every storefront."""
         fitments = self._fitments().join(self._storefront_vehicles(), "vehicle_id")
@@ -80,7 +93,5 @@ class StorefrontLinks:
         return shown.selectExpr("catalog_vehicle_id AS vehicle_id", "storefront").distinct()
 
 
-def mark_storefront(rows: DataFrame, parts: DataFrame) -> DataFrame:
-    """Add ``on_storefront``: whether the row's part is among one storefront's ``parts``."""
-    marked = rows.join(parts.withColumn("on_storefront", F.lit(True)), PART, "left")
-    return marked.withColumn("on_storefront", F.isnotnull("on_storefront"))
+def _shown(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("on_storefront", F.lit(True))

@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ from partpulse.operators.entities import (
     with_names,
 )
 from partpulse.operators.ordering import number_rows
-from partpulse.operators.storefront import mark_storefront
+from partpulse.operators.pairing import Scope
 from partpulse.plans.revenue import recent_revenue
 from partpulse.session import run_together
 from partpulse.settings import Settings
@@ -46,6 +46,10 @@ PART_COLUMNS = (
 )
 
 
+def storefront_only(tables: Tables, settings: Settings) -> Scope:
+    return partial(tables.storefront_links.keep, storefront=settings.storefront)
+
+
 class Alert(ABC):
     """The reports of one comparison, for some kinds of entity.
 
@@ -72,7 +76,7 @@ class Alert(ABC):
         """How many best sellers the reports tag."""
 
     @abstractmethod
-    def compare(self) -> DataFrame:
+    def compare(self, scope: Scope) -> DataFrame:
         """The distinct product pairs of the two snapshots."""
 
     @abstractmethod
@@ -101,13 +105,20 @@ class Alert(ABC):
 
     @cached_property
     def pairs(self) -> DataFrame:
-        parts = self.tables.storefront_links.parts(self.settings.storefront)
-        return self._shared(mark_storefront(self.compare(), parts))
+        marked = partial(self.tables.storefront_links.mark, storefront=self.settings.storefront)
+        return self._shared(self.compare(marked))
 
     @cached_property
     def totals(self) -> DataFrame:
         return self._shared(self.add_up(self.pairs))
 
+    @property
+    def storefront_totals(self) -> DataFrame:
+        """Totals for a summary. Unless they are shared, parts off the storefront are not paired."""
+        if self._reuse:
+            return self.totals
+        return self.add_up(self.compare(storefront_only(self.tables, self.settings)))
+
     @cached_property
     def best_sellers(self) -> DataFrame:
         revenue = recent_revenue(self.tables, self.settings, self.entities)

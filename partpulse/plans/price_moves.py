@@ -21,6 +21,7 @@ from partpulse.operators.outliers import clipped_means
 from partpulse.operators.pairing import (
     COST_AND_PRICE,
     PRODUCT_MEASURES,
+    Scope,
     change_columns,
     distinct_pairs,
     pair_rows,
@@ -34,9 +35,9 @@ from partpulse.settings import DEFAULTS, Settings
 from partpulse.sources.tables import Tables
 
 
-def price_pairs(tables: Tables, versions: VersionPair) -> DataFrame:
+def price_pairs(tables: Tables, versions: VersionPair, scope: Scope | None = None) -> DataFrame:
     """The distinct pairs of the products on sale in two versions."""
-    return distinct_pairs(*_on_sale(tables, versions), PRODUCT_MEASURES)
+    return distinct_pairs(*_on_sale(tables, versions), PRODUCT_MEASURES, scope=scope)
 
 
 def price_changes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -21,7 +21,7 @@ from partpulse.operators.pairing import (
     with_marks,
 )
 from partpulse.operators.snapshots import for_sale, zone_rates
-from partpulse.operators.storefront import mark_storefront
+from partpulse.plans.alert import storefront_only
 from partpulse.plans.commits import LOADS, loads_of
 from partpulse.settings import DEFAULTS, Settings
 from partpulse.sources.schemas import SCHEMAS
@@ -97,9 +97,9 @@ def price_alert_on_commit(
     def evaluate(tables: Tables, due: Comparisons) -> DataFrame:
         products = tables["product_versions"]
         current, previous = (due.snapshots(products, role) for role in _PRODUCT_VERSIONS)
-        pairs = distinct_pairs(*map(for_sale, (current, previous)), PRODUCT_MEASURES, by=_BY_MERGE)
-        shown = _on_storefront(pairs, tables, settings)
-        totals = alerts.increase_totals(shown, BRAND_AND_VENDOR, settings.rise_pct, _BY_MERGE)
+        on_sale, shown = map(for_sale, (current, previous)), storefront_only(tables, settings)
+        pairs = distinct_pairs(*on_sale, PRODUCT_MEASURES, by=_BY_MERGE, scope=shown)
+        totals = alerts.increase_totals(pairs, BRAND_AND_VENDOR, settings.rise_pct, _BY_MERGE)
         measured = alerts.against_vendor_catalogs(totals, current, _BY_MERGE)
         return alerts.widespread_increases(measured, settings.share_pct)
 
@@ -121,9 +121,9 @@ def catalog_alert_on_commit(
         shipping = zone_rates(tables["shipping_versions"], settings.shipping_zone)
         snapshots = (due.snapshots(products, role) for role in _PRODUCT_VERSIONS)
         rates = Rates(*(due.snapshots(shipping, role) for role in _SHIPPING_VERSIONS))
-        pairs = distinct_pairs(*snapshots, ALL_MEASURES, rates=rates, by=_BY_MERGE)
-        shown = _on_storefront(with_marks(pairs, ALL_MEASURES), tables, settings)
-        totals = alerts.change_totals(shown, BRAND_AND_VENDOR, _BY_MERGE)
+        shown = storefront_only(tables, settings)
+        pairs = distinct_pairs(*snapshots, ALL_MEASURES, rates=rates, by=_BY_MERGE, scope=shown)
+        totals = alerts.change_totals(with_marks(pairs, ALL_MEASURES), BRAND_AND_VENDOR, _BY_MERGE)
         return alerts.widespread_changes(totals, settings.share_pct)
 
     store = Store(spark, output_dir, "catalog_alert_on_commit")
@@ -143,11 +143,6 @@ def _catalog_choices(commits: DataFrame) -> DataFrame:
     return known.where("source_table = 'product'").select(*_PRODUCT_VERSIONS, "rates.*").dropna()
 
 
-def _on_storefront(pairs: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
-    parts = tables.storefront_links.parts(settings.storefront)
-    return mark_storefront(pairs, parts).where("on_storefront")
-
-
 def _follow_commits(
     store: Store,
     data_dir: str,
