@@ -89,9 +89,10 @@ class Files:
         """
         root, files = self.uri(table), self._system.listFiles(self._path(table), True)
         while files.hasNext():
-            path = files.next().getPath()
+            file = files.next()
+            path = file.getPath()
             steps = path.toString().removeprefix(root).split("/")
-            if not any(_is_hidden(step) for step in steps):
+            if file.getLen() and not any(_is_hidden(step) for step in steps):
                 return self._footer_columns(path) | {s.split("=")[0] for s in steps if "=" in s}
         return None
 

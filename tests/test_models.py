@@ -7,7 +7,7 @@ from statistics import fmean
 import pandas as pd
 import pytest
 
-from partpulse.functions.calendar import WEEK
+from partpulse.functions.calendar import HOUR, WEEK
 from partpulse.models.conversion import expected_conversion_model
 from partpulse.models.stockout import stockout_risk_model
 from partpulse.models.volume import hourly_interactions_forecast
@@ -98,6 +98,19 @@ def test_forecast_is_better_than_the_mean_of_four_earlier_weeks(spark, data):
     assert not large or sum(errors) <= sum(yardstick)
 
 
+def test_forecast_follows_a_trend_and_not_a_single_incident(spark, tmp_path):
+    start = datetime(2026, 3, 10, 4, tzinfo=UTC)
+    volumes = {hour: 1_000 + 20 * (hour // 168) for hour in range(-6 * 168, 0)} | {-200: 10**6}
+    activity = [
+        {"activity_id": hour, "ts": start + hour * HOUR, "sales_region": "US", "interactions": n}
+        for hour, n in volumes.items()
+    ]
+    rows = hourly_interactions_forecast(spark, write_tables(tmp_path, {"agent_activity": activity}))
+    for row in rows.collect():
+        assert row.forecast == pytest.approx(1_000 if row.sales_region == "US" else 0, rel=0.2)
+    assert rows.where("forecast BETWEEN 990 AND 1010").count() >= 160
+
+
 def empty_later_stock(row):
     later = row["version_no"] > 12 and row["total_quantity"] is not None
     return {**row, "total_quantity": 0} if later else row
