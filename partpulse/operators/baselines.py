@@ -28,6 +28,8 @@ class ShortHistoryError(ValueError):
 
 
 class VersionPair(NamedTuple):
+    """The two version numbers of a comparison."""
+
     current: int
     baseline: int
 

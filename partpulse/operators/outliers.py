@@ -89,7 +89,8 @@ def _clipper(
     def clip(row: dict) -> tuple:
         count, total, squares = row["count"], int(row["total"]), int(row["squares"])
         ends = sorted((int(value["x"]), value["n"]) for value in row["ends"])
-        gap = ends[values_per_end - 1 :][:2] if len(ends) < row["distinct_values"] else None
+        # Values that Spark kept back lie between the innermost value of either end.
+        innermost = ends[values_per_end - 1 :][:2] if len(ends) < row["distinct_values"] else []
         low, high, removals, settled = ends[0][0], ends[-1][0], 0, True
         while count > 1 and settled:
             # A value x stays if |count * x - total| is at most this.
@@ -102,12 +103,13 @@ def _clipper(
             for x, n in outside:
                 count, total, squares = count - n, total - n * x, squares - n * x * x
             removals += 1
-            settled = gap is None or all(low <= x <= high for x, _ in gap)
+            settled = all(low <= x <= high for x, _ in innermost)
         return row["key"], row["count"], row["total"], count, total, removals, low, high, settled
 
     def clip_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            results = [dict(zip(schema.names, clip(row))) for row in batch.to_pylist()]
+            rows = (row.as_py() for row in batch.to_struct_array())
+            results = [dict(zip(schema.names, clip(row))) for row in rows]
             yield pa.RecordBatch.from_pylist(results, schema)
 
     schema = to_arrow_schema(StructType.fromDDL(_PASS))

@@ -17,6 +17,8 @@ PART = ["mpn", "manufacturer_id"]
 
 @dataclass(frozen=True)
 class StorefrontLinks:
+    """The four link tables, in the order of the chain."""
+
     product_source: DataFrame
     mpn_product: DataFrame
     product_vehicle: DataFrame
