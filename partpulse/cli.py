@@ -60,7 +60,7 @@ def _run(spark: SparkSession, query: Query, options: dict[str, Any]) -> None:
         with store.revise() as revision:
             revision.replace_all({"result": lambda: result}, file_format=options["format"])
         print(*store.paths(store.dataset("result")))
-    else:
+    if options["show"] or not options["output_dir"]:
         result.show()
 
 
@@ -93,6 +93,7 @@ def _add_options(command: argparse.ArgumentParser, query: Query) -> None:
     command.add_argument(
         "--run-time", type=_instant, default=datetime.now(UTC), help="ISO 8601 (default: now)"
     )
+    command.add_argument("--show", action="store_true", help="also print the first result rows")
     if not writes:
         command.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet")
     for name, purpose in _INSTANTS.items():

@@ -7,6 +7,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from partpulse.functions.positions import number_at, position_among
 from partpulse.operators.history import each_version, runs, with_neighbours
 from partpulse.operators.snapshots import stored_versions
 from partpulse.plans.commits import loads_of
@@ -62,8 +63,7 @@ def fit_risk(examples: DataFrame) -> Column:
 
 def _examples(levels: DataFrame, loads: Sequence[int]) -> DataFrame:
     """Each product that is in stock at one of the ``loads`` and counted at the next of them."""
-    following = F.lit(list(loads)).cast("array<bigint>")
-    next_load = F.get(following, F.array_position(following, F.col("version_no")).cast("int"))
+    next_load = number_at(loads, position_among(loads, "version_no") + 1)
     ran_out = F.when(next_load == F.col("to_version"), F.col("after.total_quantity") == 0)
     return (
         each_version(levels.where("total_quantity > 0"), loads[:-1])

@@ -7,9 +7,10 @@ into runs. Windows over a product then see a few runs instead of every version a
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from partpulse.functions.positions import number_array, number_at, position_among
 from partpulse.functions.ratios import pct_change
 from partpulse.operators.pairing import (
     COST_AND_PRICE,
@@ -35,7 +36,7 @@ def runs(products: DataFrame, versions: Sequence[int], columns: Sequence[str]) -
     its versions, and every block of set bits is a run.
     """
     masks = (
-        products.withColumn("_position", _position(versions))
+        products.withColumn("_position", position_among(versions, "version_no"))
         .where("_position >= 0")
         .groupBy("id", *columns, F.expr(f"_position - _position % {_MASK_BITS} AS _offset"))
         .agg(F.expr(f"bit_or(shiftleft(1L, _position % {_MASK_BITS})) AS _mask"))
@@ -44,10 +45,10 @@ def runs(products: DataFrame, versions: Sequence[int], columns: Sequence[str]) -
     starts = masks.withColumn("_bit", bits).where("bit_get(_mask & ~(_mask << 1), _bit) = 1")
     # Adding a block's lowest bit carries through the block and flips the bit above it as well.
     length = "bit_count(_mask ^ (_mask + shiftleft(1L, _bit))) - 1"
-    found = starts.selectExpr(
+    found = starts.select(
         "id",
-        f"get({_array(versions)}, _offset + _bit) AS from_version",
-        f"get({_array(versions)}, _offset + _bit + {length}) AS to_version",
+        number_at(versions, F.expr("_offset + _bit")).alias("from_version"),
+        number_at(versions, F.expr(f"_offset + _bit + {length}")).alias("to_version"),
         *columns,
     )
     return found if len(versions) <= _MASK_BITS else join_runs(found, columns)
@@ -66,7 +67,7 @@ def join_runs(pieces: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def each_version(product_runs: DataFrame, versions: Sequence[int]) -> DataFrame:
     """Each run once per ``version_no`` among ``versions`` that lies in it."""
-    return product_runs.selectExpr("*", f"explode({_array(versions)}) AS version_no").where(
+    return product_runs.withColumn("version_no", F.explode(number_array(versions))).where(
         "version_no >= from_version AND (to_version IS NULL OR version_no < to_version)"
     )
 
@@ -112,8 +113,9 @@ def change_feed(products: DataFrame, versions: Sequence[int], columns: Sequence[
         ) AS (version_no, now, before)""",
     )
     changed = ", ".join(f"if(now.{c} <=> before.{c}, NULL, '{c}')" for c in columns)
+    previous_version = number_at(versions, position_among(versions, "version_no") - 1)
     return (
-        events.withColumn("previous_version", _version_at(versions, _position(versions) - 1))
+        events.withColumn("previous_version", previous_version)
         .where("previous_version IS NOT NULL")
         .selectExpr(
             "version_no",
@@ -136,7 +138,7 @@ def reversals(products: DataFrame, versions: Sequence[int], jump_pct: float) ->
     """Cost and price jumps beyond ``jump_pct`` either way that the next version takes back."""
     amounts = list(_AMOUNTS.values())
     bordered = with_neighbours(runs(products, versions, [*_OWNERS, *amounts]), amounts)
-    length = _position(versions, "to_version") - _position(versions, "from_version")
+    length = position_among(versions, "to_version") - position_among(versions, "from_version")
     undone = ", ".join(
         f"'{metric}', if(before.{column} = after.{column}, after.{column}, NULL), {column}"
         for metric, column in _AMOUNTS.items()
@@ -162,12 +164,12 @@ def stockout_spells(products: DataFrame, versions: Sequence[int]) -> DataFrame:
         on_sale.where("total_quantity = 0")
         .select("id", "version_no", *_OWNERS)
         .distinct()
-        .withColumn("position", _position(versions))
+        .withColumn("position", position_among(versions, "version_no"))
         .withColumn("spell", F.col("position") - F.row_number().over(_timeline("version_no")))
         .groupBy("id", "spell")
         .agg(
             F.min("version_no").alias("from_version"),
-            _version_at(versions, F.max("position") + 1).alias("to_version"),
+            number_at(versions, F.max("position") + 1).alias("to_version"),
             *(F.min_by(owner, "version_no").alias(owner) for owner in _OWNERS),
             F.count("*").alias("version_count"),
         )
@@ -198,16 +200,3 @@ def stock_steps(levels: DataFrame) -> DataFrame:
 
 def _timeline(version: str) -> WindowSpec:
     return Window.partitionBy("id").orderBy(version)
-
-
-def _array(versions: Sequence[int]) -> str:
-    return f"CAST(array({', '.join(map(str, versions))}) AS array<bigint>)"
-
-
-def _position(versions: Sequence[int], column: str = "version_no") -> Column:
-    """Where the column's version stands among the versions, from 0; -1 if it is not among them."""
-    return F.expr(f"int(array_position({_array(versions)}, {column})) - 1")
-
-
-def _version_at(versions: Sequence[int], position: Column) -> Column:
-    return F.get(F.expr(_array(versions)), position)

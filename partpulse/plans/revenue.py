@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from partpulse.functions.positions import position_among
 from partpulse.functions.ratios import (
     MONEY_TOTAL,
     average_order_value,
@@ -30,7 +31,7 @@ from partpulse.operators.sales import (
 )
 from partpulse.operators.snapshots import for_sale
 from partpulse.settings import DEFAULTS, Settings
-from partpulse.sources.scratch import materialize
+from partpulse.sources.scratch import materialize_with
 from partpulse.sources.tables import Tables
 
 
@@ -61,10 +62,9 @@ def daily_top_brands(
     The lines are read once into daily sums, and each sum is sent to the report dates it counts for.
     """
     dated = sales(Tables(spark, data_dir)["revenue_lines"]).where("order_date IS NOT NULL")
-    daily = materialize(revenue_by_name(dated, [BRAND], ["order_date"]))
-    # This window has one row per calendar day, however many lines there are.
-    day_no = F.row_number().over(Window.orderBy("report_date"))
-    dates = daily.selectExpr("order_date AS report_date").distinct().withColumn("day_no", day_no)
+    daily, report_days = materialize_with(
+        revenue_by_name(dated, [BRAND], ["order_date"]), F.collect_set(F.unix_date("order_date"))
+    )
     counted_on = F.sequence("order_date", F.date_add("order_date", settings.sales_days))
     trailing = (
         daily.withColumn("report_date", F.explode(counted_on))
@@ -73,10 +73,13 @@ def daily_top_brands(
     )
     order = [F.desc_nulls_last("gross_revenue"), F.asc_nulls_last("brand")]
     lists = top_n(trailing, settings.price_alert_top, order, ["report_date"], "revenue_rank")
+    day_no = position_among(sorted(report_days), "unix_date(report_date)")
     last_listed = F.lag("day_no").over(Window.partitionBy("brand").orderBy("day_no"))
     entered = ~last_listed.eqNullSafe(F.col("day_no") - 1)
-    return lists.join(dates, "report_date").select(
-        "report_date", "revenue_rank", "brand", "gross_revenue", entered.alias("entered")
+    return (
+        lists.withColumn("day_no", day_no)
+        .where("day_no >= 0")
+        .select("report_date", "revenue_rank", "brand", "gross_revenue", entered.alias("entered"))
     )
 
 
