@@ -10,8 +10,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from partpulse.operators.joins import per_key
-
 ENTITY_KEY = ["entity_kind", "entity_id"]
 
 
@@ -76,8 +74,14 @@ def catalog_sizes(
 def last_promotions(
     products: DataFrame, promotions: DataFrame, entities: Sequence[Entity]
 ) -> DataFrame:
-    """``last_end_ts``: the latest end among the promotions of each entity's products."""
+    """``last_end_ts``: the latest end among the promotions of each entity's products.
+
+    Products meet their promotions in an aggregate by id, which merges the copies of both before
+    the shuffle.
+    """
+    owners = [entity.id_column for entity in entities]
     ends = promotions.selectExpr("product_id AS id", "end_date")
-    latest = per_key(ends, ["id"], F.max("end_date").alias("end_date"))
-    known = by_entity(products.join(latest, "id", "left"), entities).where("entity_id IS NOT NULL")
+    both = products.select("id", *owners).unionByName(ends, allowMissingColumns=True)
+    latest = both.groupBy("id").agg(*(F.max(name).alias(name) for name in (*owners, "end_date")))
+    known = by_entity(latest, entities).where("entity_id IS NOT NULL")
     return known.groupBy(*ENTITY_KEY).agg(F.max("end_date").alias("last_end_ts"))
