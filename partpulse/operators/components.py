@@ -27,7 +27,7 @@ def shared_key_edges(members: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def connected_groups(ids: DataFrame, edges: DataFrame) -> DataFrame:
     """Each of the distinct ``ids`` with ``group_id``, its group's lowest, and ``group_size``."""
-    stars = _contract(edges)
+    stars = contract(edges)
     followers = per_key(stars, ["low"], F.count("*").alias("followers"))
     members = stars.selectExpr("high AS id", "low").join(followers, "low")
     linked = members.unionByName(followers.withColumn("id", F.col("low")))
@@ -36,7 +36,7 @@ def connected_groups(ids: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
-def _contract(edges: DataFrame) -> DataFrame:
+def contract(edges: DataFrame) -> DataFrame:
     """Rewire the edges until each leads from an id straight to the lowest id of its group."""
     edges, steps, quiet_steps = materialize(edges), cycle((_small_star, _large_star)), 0
     while quiet_steps < 2:

@@ -44,11 +44,11 @@ class Files:
         finally:
             stream.close()
 
-    def write_text(self, path: str, text: str) -> None:
+    def write(self, path: str, content: bytes) -> None:
         """Create a file. Fails if there is one."""
         stream = self._system.create(self._path(path), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

@@ -42,19 +42,24 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(token)
 
 
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """An unused path for something that need not outlive the scope or the application."""
+    folder = _scope_folder.get()
+    if folder is None:
+        parent = shared_folder(spark)
+        folder = Files(spark, parent).folder_until_exit(parent)
+    return f"{folder}/{name}-{uuid.uuid4().hex}"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a Parquet table without lineage.
 
     Unlike a cache or a row checkpoint, the table lets each reader prune columns and push filters,
     and it tells the planner its true size.
     """
-    spark, folder = rows.sparkSession, _scope_folder.get()
-    if folder is None:
-        parent = shared_folder(spark)
-        folder = Files(spark, parent).folder_until_exit(parent)
-    path = f"{folder}/rows-{uuid.uuid4().hex}"
+    path = scratch_path(rows.sparkSession, "rows")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize_with(rows: DataFrame, metric: Column) -> tuple[DataFrame, Any]:

@@ -119,7 +119,7 @@ class Store:
             yield Revision(self, index, new_folders)
         with self.files.draft_folder(f"{self.root}/_index") as draft:
             name = f"{index['number']:012d}.json"
-            self.files.write_text(f"{draft}/{name}", json.dumps(index, indent=1))
+            self.files.write(f"{draft}/{name}", json.dumps(index, indent=1).encode())
             self.files.publish(f"{draft}/{name}", f"{self.root}/_index/{name}")
         self._index = index
         _log.info("published revision %d of %s", index["number"], self.root)
