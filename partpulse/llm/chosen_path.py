@@ -18,7 +18,7 @@ from partpulse.llm.words import Shingles, mix
 # How many one-byte minwise tokens a sketch has.
 SKETCH_TOKENS = 128
 
-# The part of the tolerated loss that may be spent on dismissing pairs by their sketches.
+# The part of the tolerated loss that may be spent on each test of how many tokens agree.
 _SCREENING_SHARE = 0.001
 
 
@@ -50,8 +50,12 @@ class Forest:
     @cached_property
     def min_agreement(self) -> int:
         """In how many tokens two sketches must agree for their full sets to be compared."""
-        tolerated = _SCREENING_SHARE * (1 - self.recall)
-        return int(np.cumsum(self._agreement_odds).searchsorted(tolerated, "right"))
+        return self._fewest_agreeing(SKETCH_TOKENS)[0]
+
+    @cached_property
+    def min_shared_nodes(self) -> int:
+        """In how many first-level nodes a set must have company to go on."""
+        return self._fewest_agreeing(self.trees * self.fan_out(1))[0]
 
     @cached_property
     def trees(self) -> int:
@@ -65,8 +69,8 @@ class Forest:
             # The first level has tokens of its own. All later ones draw from the same sketch.
             same = agreement / SKETCH_TOKENS if step > 1 else self.threshold_pct / 100
             parted = (1 - same + same * parted) ** self.fan_out(step)
-        missed = np.where(agreement < self.min_agreement, 1, parted**trees)
-        return float(self._agreement_odds @ missed)
+        dismissed = (self._fewest_agreeing(n)[1] for n in (SKETCH_TOKENS, trees * self.fan_out(1)))
+        return float(self._agreement_odds(SKETCH_TOKENS) @ parted**trees + sum(dismissed))
 
     def embed(self, sets: Shingles) -> tuple[np.ndarray, np.ndarray]:
         """Per set, the ids of its first-level nodes and its sketch. Empty sets get zeros."""
@@ -79,8 +83,13 @@ class Forest:
         tokens = mix(minima)
         return tokens[:, :first_level].astype(np.int64), tokens[:, first_level:].astype(np.uint8)
 
-    @cached_property
-    def _agreement_odds(self) -> np.ndarray:
-        """The binomial distribution of the tokens in which a pair at the threshold agrees."""
-        n, p = SKETCH_TOKENS, self.threshold_pct / 100
+    def _fewest_agreeing(self, tokens: int) -> tuple[int, float]:
+        """How many of the tokens nearly every link agrees in, and the chance of fewer."""
+        odds = self._agreement_odds(tokens)
+        fewest = int(odds.cumsum().searchsorted(_SCREENING_SHARE * (1 - self.recall), "right"))
+        return fewest, odds[:fewest].sum()
+
+    def _agreement_odds(self, n: int) -> np.ndarray:
+        """The chance that a pair at the threshold agrees in 0, 1, ... of ``n`` tokens."""
+        p = self.threshold_pct / 100
         return np.array([math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n + 1)])

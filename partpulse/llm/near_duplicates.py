@@ -1,7 +1,8 @@
 """Groups of near-duplicate documents, found with a chosen-path similarity join.
 
 1. Each document is reduced to minwise tokens of its shingles. Of equal sets, one goes on.
-2. The tokens lead documents down independent trees until their nodes are small.
+2. The tokens lead documents down independent trees until their nodes are small. A document that is
+   alone in most of its first nodes stops there, so a common line or footer crowds no node.
 3. All pairs of a small node are compared by their sketches. Documents that may be linked form a
    batch, and batches that many trees agree on are merged, so a text is sent to few tasks.
 4. Within a batch, links are decided on the full sets, and then joined into groups.
@@ -21,6 +22,7 @@ from partpulse.llm.chosen_path import SKETCH_TOKENS, Forest
 from partpulse.llm.linking import EDGES, Buckets, connect_tiles, spanning_edges, unite, with_group
 from partpulse.llm.words import word_shingles
 from partpulse.operators.components import contract
+from partpulse.operators.joins import per_key
 from partpulse.sources.scratch import materialize
 
 NODE_SHINGLES = 1 << 18
@@ -63,8 +65,9 @@ def near_duplicate_groups(
     members = rows.where(takes_part)
     firsts = materialize(members.groupBy("set_key").agg(F.min("id").alias("id")))
     weight = F.least(F.col("n_shingles") + _DOCUMENT_WEIGHT, F.lit(node_shingles // 4))
-    sets = members.join(firsts, ["id", "set_key"], "left_semi").distinct()
-    sets = materialize(sets.select("id", "nodes", "sketch", weight.alias("weight")))
+    going_on = _accompanied(members.join(firsts, ["id", "set_key"], "left_semi"), forest)
+    sets = members.select("id", "nodes", "sketch", weight.alias("weight"))
+    sets = materialize(sets.join(going_on, "id", "left_semi").distinct())
 
     groups = _connect(sets, texts, forest, shingle_words, node_shingles)
     by_set = with_group(firsts, "id", groups, "component_id").drop("id")
@@ -91,6 +94,14 @@ def drop_near_duplicates(
     return kept.dropDuplicates([id_column, text_column])
 
 
+def _accompanied(sets: DataFrame, forest: Forest) -> DataFrame:
+    """The ids of the sets that have company in enough first-level nodes to have a link."""
+    members = sets.select("id", "nodes").distinct().selectExpr("id", "explode(nodes) AS node")
+    shared = per_key(members, ["node"], F.count("*").alias("n")).where("n > 1")
+    counts = members.join(shared, "node", "left_semi").groupBy("id").count()
+    return counts.where(F.col("count") >= forest.min_shared_nodes).select("id")
+
+
 def _connect(
     sets: DataFrame, texts: DataFrame, forest: Forest, shingle_words: int, node_shingles: int
 ) -> DataFrame:
