@@ -20,15 +20,17 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from partpulse.llm.batches import bounds_of, byte_strings, flat_bytes, ranges, with_computed
 from partpulse.llm.chunks import ID_TYPE, SPLIT_PATTERN, ChunkEncoder
 
 Tokens = tuple[bytes, ...]
 
-_PIECES = regex.compile(SPLIT_PATTERN)
+# This engine has the same Unicode version as the readers of rank files, and so the same letters.
+_PIECES = Split(Regex(SPLIT_PATTERN), "isolated")
 _REMEMBERED = 1 << 16
 _SHORT_BYTES = 32
 _DECODING_FAN_IN = 256
@@ -83,7 +85,7 @@ class TreeEncoder:
         ranks, packed = self._ranks, []
         for chunk in chunks:
             tokens: list[bytes] = []
-            for piece in map(str.encode, _PIECES.findall(chunk)):
+            for piece in (match.encode() for match, _ in _PIECES.pre_tokenize_str(chunk)):
                 tokens += (piece,) if piece in ranks else self.reduce(piece)
             packed.append(struct.pack(f"<{len(tokens)}I", *map(ranks.get, tokens)))
         return packed
