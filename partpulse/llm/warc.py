@@ -48,8 +48,8 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d"
 _BLANK_LINE = b"\r\n\r\n"
 _COMPRESSION_LEVEL = 3
-# Records that lie within one stretch of this size are read by one task.
-_READ_BYTES = 4 << 20
+# How many compressed bytes one task reads.
+_READ_BYTES = 16 << 20
 
 
 def write_archive(
@@ -121,8 +121,10 @@ class Archive:
         )
 
     def _records(self, captures: DataFrame) -> DataFrame:
-        places = captures.select("file", "offset", "length")
-        stretches = places.repartition("file", F.expr(f"offset DIV {_READ_BYTES}"))
+        """The tasks are sized by the bytes to be read, of which Spark knows nothing."""
+        wanted = captures.select("file", "offset", "length")
+        places, total = materialize_with(wanted, F.sum("length"))
+        stretches = places.repartitionByRange((total or 0) // _READ_BYTES + 1, "file", "offset")
         task = partial(_read_records, ArchiveFolder(f"{self._uri}/records"))
         return map_slices(stretches.sortWithinPartitions("file", "offset"), RECORD, task)
 
