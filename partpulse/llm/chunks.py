@@ -50,7 +50,9 @@ class ChunkEncoder:
     def _look_up(self, chunks: list[bytes]) -> list[bytes]:
         packed = list(map(self._known.get, chunks))
         if len(self._known) > _CACHED_CHUNKS:
-            self._known = {chunk: ids for chunk, ids in zip(chunks, packed) if ids is not None}
+            # Frequent chunks turn up early, so it is the latest ones that make room.
+            for _ in range(len(self._known) - _CACHED_CHUNKS * 3 // 4):
+                self._known.popitem()
         new = [place for place, ids in enumerate(packed) if ids is None]
         encoded = self._encode_chunks([chunks[place].decode(errors="replace") for place in new])
         for place, ids in zip(new, encoded, strict=True):

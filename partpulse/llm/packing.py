@@ -78,10 +78,10 @@ def cut_pieces(
     document of more than ``max_tokens`` is cut, and only its first piece can then be shorter. The
     tokenizer file has to describe a byte-level one. Special tokens in a text are ordinary text.
     """
-    encoder = ChunkEncoder(partial(_tokenize, _byte_level_definition(tokenizer_path)))
+    definition = _byte_level_definition(tokenizer_path)
 
     def kernel(texts: pa.Array) -> tuple[pa.Array]:
-        ids, bounds = encoder(texts)
+        ids, bounds = _worker_encoder(definition)(texts)
         ids, sizes = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
         counts = -(-sizes // max_tokens)
         numbers = ranges(0, counts)
@@ -176,14 +176,15 @@ def _byte_level_definition(path: Path | str) -> str:
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(definition: str) -> Tokenizer:
+def _worker_encoder(definition: str) -> ChunkEncoder:
+    """What it has learned about chunks serves all tasks of a worker."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
-    return tokenizer
+    return ChunkEncoder(partial(_tokenize, tokenizer))
 
 
-def _tokenize(definition: str, chunks: list[str]) -> list[bytes]:
-    packed, tokenizer = [], _tokenizer(definition)
+def _tokenize(tokenizer: Tokenizer, chunks: list[str]) -> list[bytes]:
+    packed = []
     for start in range(0, len(chunks), _CHUNKS_PER_CALL):
         some = chunks[start : start + _CHUNKS_PER_CALL]
         encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
