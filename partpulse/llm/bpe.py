@@ -20,6 +20,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
@@ -50,10 +51,10 @@ def encode(
     Each match of ``SPLIT_PATTERN`` is encoded on its own. There are no special tokens, and a null
     text has no ids, like an empty one.
     """
-    encoder = ChunkEncoder(TreeEncoder(ranks).encode_chunks)
+    shared = documents.sparkSession.sparkContext.broadcast(TreeEncoder(ranks))
 
     def kernel(texts: pa.Array) -> tuple:
-        ids, bounds = encoder(texts)
+        ids, bounds = _worker_encoder(shared)(texts)
         return byte_strings(ids, bounds), np.diff(bounds)
 
     return with_computed(documents, {"ids": "binary", "n_tokens": "bigint"}, kernel, text_column)
@@ -85,7 +86,7 @@ class TreeEncoder:
         ranks, packed = self._ranks, []
         for chunk in chunks:
             tokens: list[bytes] = []
-            for piece in (match.encode() for match, _ in _PIECES.pre_tokenize_str(chunk)):
+            for piece in _matches(chunk):
                 tokens += (piece,) if piece in ranks else self.reduce(piece)
             packed.append(struct.pack(f"<{len(tokens)}I", *map(ranks.get, tokens)))
         return packed
@@ -146,6 +147,18 @@ class TreeEncoder:
         return lru_cache(_REMEMBERED)(self._merge)
 
 
+def _matches(chunk: str) -> list[bytes]:
+    if chunk.isascii() and chunk.removeprefix(" ").isalpha():
+        return [chunk.encode()]
+    return [match.encode() for match, _ in _PIECES.pre_tokenize_str(chunk)]
+
+
+@lru_cache(maxsize=1)
+def _worker_encoder(shared: Broadcast[TreeEncoder]) -> ChunkEncoder:
+    """What it has learned about chunks serves all tasks of a worker."""
+    return ChunkEncoder(shared.value.encode_chunks)
+
+
 def _concatenate(nodes: pa.Array, bounds: np.ndarray) -> pa.Array:
     """Join neighbouring nodes level by level, until one is left between each two bounds."""
     nothing = pa.scalar(b"", pa.large_binary())
