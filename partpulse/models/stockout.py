@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from partpulse.functions.positions import number_at, position_among
 from partpulse.operators.history import each_version, runs, with_neighbours
+from partpulse.operators.periods import grid
 from partpulse.operators.snapshots import stored_versions
 from partpulse.plans.commits import loads_of
-from partpulse.sources.scratch import materialize, materialize_with
+from partpulse.sources.scratch import materialize
 from partpulse.sources.tables import Tables
 
 # What is known about a product at a load. Stock is binned on a logarithmic scale, so the features
@@ -22,8 +23,9 @@ _FEATURES = {
     "is_selling": "if(version_no = from_version AND total_quantity < before.total_quantity, 1, 0)",
 }
 
-# With fewer examples of either outcome than this, a fit would be mostly noise.
-_MIN_EXAMPLES = 10
+# Every combination of features counts as this many more examples of either outcome. So few or
+# one-sided examples give a cautious fit, while many are not affected.
+_PRIOR_COUNT = 0.01
 
 
 def stockout_risk_model(spark: SparkSession, data_dir: str, scored_loads: int = 5) -> DataFrame:
@@ -48,13 +50,13 @@ def fit_risk(examples: DataFrame) -> Column:
     Examples with equal features are counted first and fitted with weights. That gives the same
     model, while the solver's passes read the counts instead of the examples.
     """
-    counts = examples.groupBy(*_FEATURES, F.col("ran_out").cast("double").alias("label")).count()
-    outcomes = F.expr("struct(coalesce(sum(count * label), 0), coalesce(sum(count), 0))")
-    counts, (ran_out, total) = materialize_with(counts, outcomes)
-    if min(ran_out, total - ran_out) < _MIN_EXAMPLES:
-        return F.lit((ran_out + 1) / (total + 2))
+    nothing_known = grid(examples.sparkSession, **dict.fromkeys(_FEATURES, [0.0]))
+    padded = examples.unionByName(nothing_known, allowMissingColumns=True)
+    weights = ", ".join(f"count_if(ran_out = {label}) + {_PRIOR_COUNT}D" for label in (False, True))
+    outcomes = padded.groupBy(*_FEATURES).agg(F.expr(f"array({weights}) AS outcomes"))
+    counts = outcomes.select(*_FEATURES, F.posexplode("outcomes").alias("label", "count"))
     # In one fixed order, the few hundred counts give the same coefficients on every run.
-    ordered = counts.coalesce(1).sortWithinPartitions(*counts.columns)
+    ordered = materialize(counts).coalesce(1).sortWithinPartitions(*counts.columns)
     vectors = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(ordered)
     model = LogisticRegression(weightCol="count", regParam=1e-4).fit(vectors)
     terms = (F.col(name) * float(weight) for name, weight in zip(_FEATURES, model.coefficients))

@@ -20,6 +20,8 @@ from partpulse.operators.ordering import top_n
 from partpulse.sources.scratch import materialize, materialize_with
 
 _WHOLE = "decimal(38,0)"
+# A square can overflow a decimal, so values are squared in two digits of this base.
+_BASE = 10**11
 _PASS = f"""
     key bigint, first_count bigint, first_total {_WHOLE}, last_count bigint, last_total {_WHOLE},
     removals int, low {_WHOLE}, high {_WHOLE}, settled boolean"""
@@ -64,11 +66,12 @@ def clipped_means(
 
 
 def _moments_and_ends(histogram: DataFrame, values_per_end: int) -> DataFrame:
-    moments = histogram.groupBy("key").agg(
+    digits = f"CAST(x DIV {_BASE} AS {_WHOLE}) AS a", f"CAST(x % {_BASE} AS {_WHOLE}) AS b"
+    moments = histogram.selectExpr("*", *digits).groupBy("key").agg(
         F.expr("count(*) AS distinct_values"),
         F.expr("sum(n) AS count"),
         F.expr("sum(x * n) AS total"),
-        F.expr("sum(x * x * n) AS squares"),
+        F.expr("array(sum(b * b * n), 2 * sum(a * b * n), sum(a * a * n)) AS squares"),
     )
     lowest, highest = (
         top_n(histogram, values_per_end, [order], ["key"], "place") for order in ("x", F.desc("x"))
@@ -80,14 +83,15 @@ def _moments_and_ends(histogram: DataFrame, values_per_end: int) -> DataFrame:
 def _clipper(
     deviations: int, values_per_end: int
 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The repetition for one key at a time, in Python integers, which stay exact at any size.
+    """The repetition for one key at a time, in integers that stay exact at any size.
 
     The functions are nested so that they travel with the task, and executors need not have this
     package installed.
     """
 
     def clip(row: dict) -> tuple:
-        count, total, squares = row["count"], int(row["total"]), int(row["squares"])
+        count, total = row["count"], int(row["total"])
+        squares = sum(int(part) * _BASE**power for power, part in enumerate(row["squares"]))
         ends = sorted((int(value["x"]), value["n"]) for value in row["ends"])
         # Values that Spark kept back lie between the innermost value of either end.
         innermost = ends[values_per_end - 1 :][:2] if len(ends) < row["distinct_values"] else []

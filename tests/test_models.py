@@ -9,7 +9,7 @@ import pytest
 
 from partpulse.functions.calendar import HOUR, WEEK
 from partpulse.models.conversion import expected_conversion_model
-from partpulse.models.stockout import stockout_risk_model
+from partpulse.models.stockout import fit_risk, stockout_risk_model
 from partpulse.models.volume import hourly_interactions_forecast
 from tests.awkward_tables import awkward_tables
 from tests.support import collect, query_duckdb, write_tables
@@ -98,6 +98,21 @@ def test_forecast_is_better_than_the_mean_of_four_earlier_weeks(spark, data):
     assert not large or sum(errors) <= sum(yardstick)
 
 
+def test_forecast_learns_from_activity_of_any_age(spark, tmp_path):
+    a_year_ago = datetime(2025, 3, 11, 4, tzinfo=UTC)
+    activity = [{"activity_id": 1, "ts": a_year_ago, "sales_region": "US", "interactions": 8}]
+    rows = hourly_interactions_forecast(spark, write_tables(tmp_path, {"agent_activity": activity}))
+    assert [row.forecast for row in rows.where("forecast > 0").collect()] == pytest.approx([8])
+
+
+@pytest.mark.parametrize("examples", [0, 1, 3])
+def test_risk_is_fitted_from_however_few_examples(spark, examples):
+    features = ("double(id % 2) AS scarcity", "scarcity AS root_scarcity", "0 AS is_selling")
+    risk = fit_risk(spark.range(2 * examples).selectExpr(*features, "id % 2 = 1 AS ran_out"))
+    (plenty,), (scarce,) = spark.range(2).selectExpr(*features).select(risk).collect()
+    assert plenty < 0.5 < scarce if examples else plenty == scarce == 0.5
+
+
 def test_forecast_follows_a_trend_and_not_a_single_incident(spark, tmp_path):
     start = datetime(2026, 3, 10, 4, tzinfo=UTC)
     volumes = {hour: 1_000 + 20 * (hour // 168) for hour in range(-6 * 168, 0)} | {-200: 10**6}
