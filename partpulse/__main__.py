@@ -1,4 +1,4 @@
-"""``python -m partpulse``, and the script to hand to spark-submit."""
+"""The command line as a module, and as the script to hand to spark-submit."""
 
 from partpulse.cli import main
 

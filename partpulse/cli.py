@@ -15,6 +15,7 @@ from partpulse.operators.baselines import ShortHistoryError
 from partpulse.registry import QUERIES, Query
 from partpulse.session import build_session
 from partpulse.settings import Settings
+from partpulse.sources.exports import Export
 from partpulse.sources.store import Store
 from partpulse.sources.tables import MissingColumnError
 from partpulse.streaming.runner import Pace
@@ -56,10 +57,9 @@ def _run(spark: SparkSession, query: Query, options: dict[str, Any]) -> None:
         print(f"{query.__name__} is up to date in {options['output_dir']}")
     elif options["output_dir"]:
         name = f"{query.__name__}/run_id={settings.calendar.run_id}"
-        store = Store(spark, options["output_dir"], name)
-        with store.revise() as revision:
-            revision.replace_all({"result": lambda: result}, file_format=options["format"])
-        print(*store.paths(store.dataset("result")))
+        export = Export(spark, options["output_dir"], name)
+        export.write({"result": lambda: result}, options["format"])
+        print(f"{options['output_dir']}/{name}/result")
     if options["show"] or not options["output_dir"]:
         result.show()
 
@@ -103,9 +103,12 @@ def _add_options(command: argparse.ArgumentParser, query: Query) -> None:
     if "cutoffs" in parameters:
         purpose = "arrival times at which to split the merge into steps"
         command.add_argument("--cutoffs", type=_instant, nargs="+", default=(), help=purpose)
-    if "from_hourly_sums" in parameters:
-        purpose = "keep hourly sums in the output folder and read only new activity files"
-        command.add_argument("--from-hourly-sums", action="store_true", help=purpose)
+    if "run_times" in parameters:
+        purpose = "several runs to make in turn (default: the one at the run time)"
+        command.add_argument("--run-times", type=_instant, nargs="+", default=(), help=purpose)
+    if "sql" in parameters:
+        purpose = "a query over the views (default: who is in either alert)"
+        command.add_argument("--sql", default=parameters["sql"].default, help=purpose)
     if "reports" in parameters:
         known = parameters["reports"].default
         command.add_argument("--reports", nargs="+", choices=known, default=known)
@@ -121,6 +124,10 @@ def _add_settings(command: argparse.ArgumentParser) -> None:
     for field in fields(Settings):
         if field.type in (str, int, float):
             group.add_argument(_flag(field.name), type=field.type, help=f"default: {field.default}")
+        elif field.type is bool:
+            switch = argparse.BooleanOptionalAction
+            group.add_argument(_flag(field.name), action=switch, help=f"default: {field.default}")
+    group.add_argument("--sales-through", type=date.fromisoformat, metavar="YYYY-MM-DD")
     group.add_argument("--regions", nargs="+", help=f"default: {' '.join(Settings.regions)}")
     group.add_argument("--custom-months", type=_month, nargs=2, metavar="YYYY-MM")
 

@@ -33,6 +33,7 @@ class BusinessCalendar:
 
     run_time: datetime
     zone: str
+    include_today: bool = False
 
     @property
     def local_time(self) -> datetime:
@@ -55,15 +56,15 @@ class BusinessCalendar:
     def on_the_hour(self) -> "BusinessCalendar":
         """The calendar of the last full hour."""
         hour = self.local_time.replace(minute=0, second=0, microsecond=0)
-        return BusinessCalendar(hour.astimezone(UTC), self.zone)
+        return BusinessCalendar(hour.astimezone(UTC), self.zone, self.include_today)
 
     def midnight(self, day: date) -> datetime:
         return datetime.combine(day, time(), ZoneInfo(self.zone))
 
-    def report_periods(self, include_today: bool = False) -> dict[str, Span]:
-        """Today up to the last full hour, and the month and year through yesterday."""
+    def report_periods(self) -> dict[str, Span]:
+        """Today up to the last full hour, and the month and year through yesterday or today."""
         hour, midnight = self.on_the_hour().local_time, self.midnight(self.today)
-        end = hour if include_today else midnight
+        end = hour if self.include_today else midnight
         return {
             "day": Span(midnight, hour),
             "month": Span(self.midnight(self.today.replace(day=1)), end),

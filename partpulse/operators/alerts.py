@@ -1,7 +1,7 @@
 """From product pairs to the brands and vendors that need attention.
 
-The pairs are those of ``pairing.distinct_pairs`` with an ``on_storefront`` column. One aggregation
-gives an entity's totals; summaries and means are then filters and arithmetic on that small result.
+The pairs are those of ``pairing.distinct_pairs``, with ``products`` and ``on_storefront``. One
+aggregation gives an entity's totals; summaries and means are filters and arithmetic on those.
 """
 
 from collections.abc import Mapping, Sequence
@@ -108,7 +108,7 @@ def _entity_totals(
     figures = [
         "bool_or(on_storefront) AS on_storefront",
         "count(DISTINCT if(on_storefront, mpn, NULL)) AS matched_mpn",
-        *(f"count_if(on_storefront AND {wanted}) AS {name}" for name, wanted in counts.items()),
+        *(f"sum(if(on_storefront AND {c}, products, 0)) AS {name}" for name, c in counts.items()),
         "sum(copies) AS pair_count",
         *(f"coalesce(sum({change}), 0) AS {m}_pct_sum" for m, change in weighted.items()),
     ]

@@ -48,37 +48,29 @@ def html_row(cells: Sequence[Cell]) -> Column:
     return F.format_string(f"<tr>{'<td>%s</td>' * len(cells)}</tr>", *map(_html_content, cells))
 
 
-def fold_rows(lines: DataFrame, keys: Sequence[str], max_rows: int | None = None) -> DataFrame:
-    """Per key, ``row_count`` and ``html_rows``: the lines' ``html`` joined in ``row_no`` order.
-
-    Lines beyond ``max_rows`` are counted but not joined.
-    """
-    shown = "true" if max_rows is None else f"row_no <= {max_rows}"
-    ordered = f"sort_array(collect_list(struct(row_no, html)) FILTER (WHERE {shown}))"
+def fold_rows(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, ``row_count`` and ``html_rows``: the lines' ``html`` joined in ``row_no`` order."""
+    ordered = "sort_array(collect_list(struct(row_no, html)))"
     return lines.groupBy(*keys).agg(
         F.expr("count(*) AS row_count"), F.expr(f"array_join({ordered}.html, '') AS html_rows")
     )
 
 
-def mail_bodies(
-    lines: DataFrame, intro: str, sections: Sequence[Section], max_rows: int
-) -> DataFrame:
+def mail_bodies(lines: DataFrame, intro: str, sections: Sequence[Section]) -> DataFrame:
     """Per ``audience`` and ``subject`` with lines, ``report_rows`` and an HTML ``body``.
 
-    A line has a ``section_no`` from 1, a ``row_no`` and its ``html``. Every section gets a table,
-    which shows its first ``max_rows`` lines and says how many more there are. That keeps a mail
-    deliverable, and bounds what the task that assembles it has to hold.
+    A line has a ``section_no`` from 1, a ``row_no`` and its ``html``. Every section gets a table
+    with all of its lines.
     """
-    content = "struct(section_no, struct(row_count, html_rows))"
     mails = (
-        fold_rows(lines, ["audience", "subject", "section_no"], max_rows)
+        fold_rows(lines, ["audience", "subject", "section_no"])
         .groupBy("audience", "subject")
         .agg(
             F.expr("sum(row_count) AS report_rows"),
-            F.expr(f"map_from_entries(collect_list({content})) AS tables"),
+            F.expr("map_from_entries(collect_list(struct(section_no, html_rows))) AS tables"),
         )
     )
-    tables = (_html_table(section, number, max_rows) for number, section in enumerate(sections, 1))
+    tables = (_html_table(section, number) for number, section in enumerate(sections, 1))
     opening = F.lit(f"{_PAGE_START}<p>{html.escape(intro)}</p>")
     body = F.concat(opening, *tables, F.lit(_PAGE_END))
     return mails.select("audience", "subject", "report_rows", body.alias("body"))
@@ -92,14 +84,11 @@ def _html_content(cell: Cell) -> Column:
     return F.nvl2(cell.colour, coloured, text)
 
 
-def _html_table(section: Section, number: int, max_rows: int) -> Column:
+def _html_table(section: Section, number: int) -> Column:
     headings = "".join(f"<th>{html.escape(heading)}</th>" for heading in section.headings)
-    content = f"try_element_at(tables, {number})"
-    left_out = f"({content}.row_count - {max_rows})"
     return F.concat_ws(
         "",
         F.lit(f"<h3>{html.escape(section.title)}</h3><table><tr>{headings}</tr>"),
-        F.expr(f"{content}.html_rows"),
+        F.expr(f"try_element_at(tables, {number})"),
         F.lit("</table>"),
-        F.expr(f"if({left_out} > 0, '<p>' || {left_out} || ' more rows are not shown.</p>', NULL)"),
     )

@@ -1,16 +1,16 @@
 """Join helpers for hot keys and for keys in which null is a value."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PAIRS_PER_TASK = 1_000_000
+# Hot keys are cut into pieces of about this many result rows, and the pieces dealt to the tasks.
+PAIRS_PER_PIECE = 100_000
 
-# Bounds on what is broadcast and on how often a row is repeated. Keys beyond them are still
-# joined in full, only in fewer pieces.
-_MAX_SALTED_KEYS = 10_000
-_MAX_SALTS = 1_024
+# Crowded keys are looked up by their hash in this many slots, which bounds what is broadcast. Any
+# other key of such a slot is split as well, to no harm.
+_SLOTS = 1 << 16
 
 
 def per_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -34,32 +34,61 @@ def common_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     return per_key(both.dropna(), keys, common).where("is_common").select(*keys)
 
 
-def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys whose rows would make too many pairs for one task, and into how many to split each.
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    refine: Callable[[DataFrame], DataFrame] | None = None,
+    weights: tuple[str, str] = ("1", "1"),
+) -> DataFrame:
+    """An inner join of distinct rows, in which each key with many pairs is cut into a grid.
 
     Spark finds skew by input size. It misses a key with a hundred thousand rows on both sides,
-    which is a few megabytes that turn into ten billion pairs.
+    which is a few megabytes that turn into ten billion pairs. ``refine`` may filter or extend the
+    left side after the keys are sized. ``weights`` say how many rows a row of each side stands for.
     """
-    sizes = rows.dropna(subset=keys).groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
-    salts = f"int(least(ceil(pow(count, 2) / {PAIRS_PER_TASK}), {_MAX_SALTS})) AS _salts"
-    crowded = sizes.selectExpr("_key_hash", salts).where("_salts > 1")
-    return F.broadcast(crowded.orderBy(F.desc("_salts"), "_key_hash").limit(_MAX_SALTED_KEYS))
+    has_key = " AND ".join(f"{key} IS NOT NULL" for key in keys)
+    left, right = left.where(has_key), right.where(has_key)
+    grids = F.broadcast(_crowded_slots(left, right, keys, weights))
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        sized = rows.join(grids, F.xxhash64(*keys).bitwiseAND(_SLOTS - 1) == F.col("_slot"), "left")
+        salted = sized.selectExpr(
+            *rows.columns,
+            f"if({own}s > 1, pmod(xxhash64({', '.join(rows.columns)}), {own}s), 0) AS {own}",
+            f"explode(sequence(0, coalesce({other}s, 1) - 1)) AS {other}",
+        )
+        return _spread(salted, *keys, "_row", "_column")
 
+    # Spark's size estimate ignores the repeats, so it must not choose a broadcast by it.
+    columns = dealt(right, "_column", "_row").hint("merge")
+    rows = dealt(refine(left) if refine else left, "_row", "_column")
+    return rows.join(columns, [*keys, "_row", "_column"]).drop("_row", "_column")
 
-def salted_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], crowded: DataFrame, spread_by: str
-) -> DataFrame:
-    """An inner join that deals out the left rows of ``crowded`` keys and repeats the right ones."""
-    is_crowded = F.xxhash64(*keys) == F.col("_key_hash")
 
-    def salted(rows: DataFrame, salt: str) -> DataFrame:
-        marked = rows.join(crowded, is_crowded, "left")
-        return marked.selectExpr("* EXCEPT (_key_hash, _salts)", f"{salt} AS _salt")
+def count_copies(rows: DataFrame) -> DataFrame:
+    """Each distinct row once, with its number of ``copies``. Rows may come with a number."""
+    copies = F.sum("copies") if "copies" in rows.columns else F.count("*")
+    return rows.groupBy(*rows.drop("copies").columns).agg(copies.alias("copies"))
 
-    dealt = salted(left, f"pmod(hash({spread_by}), coalesce(_salts, 1))")
-    repeated = salted(right, "explode(sequence(0, coalesce(_salts, 1) - 1))")
-    # Spark's size estimate ignores the repeats, so it must not choose a broadcast by it.
-    return dealt.join(repeated.hint("merge"), [*keys, "_salt"]).drop("_salt")
+
+def split_copies(rows: DataFrame, most: int) -> DataFrame:
+    """Cut each row into rows of at most so many ``copies``, told apart by ``first_copy``."""
+    firsts = F.expr(f"explode(sequence(0L, bigint(copies) - 1, {most}L))")
+    remaining = F.expr(f"least(bigint(copies) - first_copy, {most})")
+    return rows.withColumn("first_copy", firsts).withColumn("copies", remaining)
+
+
+def repeat_copies(rows: DataFrame) -> DataFrame:
+    """Each row ``copies`` times, made by the task that has it."""
+    numbers = F.expr("explode(sequence(1L, bigint(copies)))")
+    return rows.withColumn("_copy", numbers).drop("copies", "first_copy", "_copy")
+
+
+def expand_copies(rows: DataFrame) -> DataFrame:
+    """Each row ``copies`` times. Many copies of one row are made by many tasks."""
+    pieces = split_copies(rows, PAIRS_PER_PIECE)
+    return repeat_copies(_spread(pieces, *pieces.columns))
 
 
 def join_null_safe(
@@ -69,3 +98,33 @@ def join_null_safe(
     renamed = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def _crowded_slots(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], weights: tuple[str, str]
+) -> DataFrame:
+    """Per ``_slot`` with a key of too many pairs, the ``_rows`` and ``_columns`` of its grid."""
+
+    def keyed(rows: DataFrame, side: int) -> DataFrame:
+        weight = F.expr(weights[side]).cast("double")
+        return rows.select(F.xxhash64(*keys), F.lit(side), weight, F.hash(*rows.columns))
+
+    # Naming the hash of all columns keeps Spark from pruning any. So the sides have the same plan
+    # here as in the join, and are computed once for both.
+    both = keyed(left, 0).union(keyed(right, 1)).toDF("key", "side", "weight", "row_hash")
+    size = "greatest(count(if(side = {0}, row_hash, NULL)) + sum(if(side = {0}, weight - 1, 0)), 1)"
+    height, width = (F.expr(size.format(side)) for side in (0, 1))
+    sizes = both.groupBy("key").agg(height.alias("height"), width.alias("width"))
+    grids = sizes.where(f"height * width > {PAIRS_PER_PIECE}").selectExpr(
+        f"key & {_SLOTS - 1} AS _slot",
+        f"ceil(height * width / {PAIRS_PER_PIECE}) AS pieces",
+        "least(ceil(sqrt(pieces * height / width)), pieces) AS rows",
+    )
+    return grids.groupBy("_slot").agg(
+        F.expr("max(rows) AS _rows"), F.expr("max(ceil(pieces / rows)) AS _columns")
+    )
+
+
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """A shuffle whose partitions Spark leaves apart, small as they are until rows multiply."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -1,15 +1,10 @@
-"""Ranks and row numbers that never send a large group to one task."""
+"""Top lists and the row numbers of reports."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from partpulse.operators.joins import join_null_safe
-from partpulse.sources.scratch import materialize, materialize_with
-
-ROWS_PER_TASK = 500_000
-
 
 def top_n(
     rows: DataFrame, n: int, order: Sequence[Column | str], within: Sequence[str], rank: str
@@ -23,28 +18,12 @@ def top_n(
 
 
 def number_rows(
-    rows: DataFrame,
-    order: Sequence[Column | str],
-    within: Sequence[str] = (),
-    rows_per_task: int = ROWS_PER_TASK,
+    rows: DataFrame, order: Sequence[Column | str], within: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``row_no``, counting from 1 in the given order within each group.
 
-    The rows are counted first. Up to ``rows_per_task`` of them take a plain window. More are cut
-    into sorted slices that are numbered in parallel and shifted by the size of the slices before.
+    One task sorts a group, so this is for the lines of one report table: one per brand, vendor,
+    team or agent.
     """
-    rows, count = materialize_with(rows, F.count("*"))
-    if count <= rows_per_task:
-        position = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
-        return rows.withColumn("row_no", position.cast("bigint"))
-
-    # Range boundaries come from a sample, so the slices are stored before they are read twice.
-    ranges = rows.repartitionByRange(count // rows_per_task + 1, *within, *order)
-    sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
-    piece = [*within, "_slice"]
-    through = F.sum("count").over(Window.partitionBy(*within).orderBy("_slice"))
-    sizes = sliced.groupBy(*piece).count()
-    offsets = sizes.select(*piece, (through - F.col("count")).alias("_offset"))
-    position = F.row_number().over(Window.partitionBy(*piece).orderBy(*order))
-    numbered = join_null_safe(sliced.withColumn("_position", position), offsets, piece)
-    return numbered.select(*rows.columns, (F.col("_offset") + F.col("_position")).alias("row_no"))
+    position = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
+    return rows.withColumn("row_no", position.cast("bigint"))

@@ -3,17 +3,18 @@
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partpulse.functions.ratios import pct_change
-from partpulse.operators.joins import common_keys, crowded_keys, salted_join
-from partpulse.operators.snapshots import (
-    for_sale,
-    is_for_sale,
-    with_distinct_shipping,
-    with_shipping,
+from partpulse.operators.joins import (
+    common_keys,
+    count_copies,
+    repeat_copies,
+    salted_join,
+    split_copies,
 )
+from partpulse.operators.snapshots import for_sale, is_for_sale, with_distinct_shipping
 
 # An offer is the same if part and vendors are, whatever its product id. The most selective column
 # stands first, because Spark's sorts compare a prefix of that one before they touch whole rows.
@@ -39,6 +40,9 @@ STOCK_FLIPS = {
 
 _DESCRIPTION = ("id", "manufacturer_id", "mpn", "ptype_id", "ptype_group_id", "today_vendor_id")
 
+# Where every copy is wanted as a row, so many of them go through the join as one.
+_COPIES_PER_ROW = 16
+
 # A step that filters product rows or adds columns to them, such as the storefront's.
 Scope = Callable[[DataFrame], DataFrame]
 
@@ -63,11 +67,11 @@ def pair_rows(
     rates: Rates | None = None,
 ) -> DataFrame:
     """One row per current and previous row with the same key, so repeats multiply."""
-    crowded = crowded_keys(current, key)
-    if rates:
-        current, previous = map(with_shipping, (current, previous), rates)
-    left, right = _current_side(current, measures, key), _side(previous, "previous", measures, key)
-    return with_changes(salted_join(left, right, key, crowded, spread_by="id"), measures)
+    merged = _merged_sides(current, previous, measures, key, rates)
+    left, right = (split_copies(side, _COPIES_PER_ROW) for side in merged)
+    right = right.withColumnsRenamed({"copies": "_previous", "first_copy": "_first"})
+    pairs = salted_join(left, right, key, weights=("copies", "_previous")).drop("_first")
+    return with_changes(repeat_copies(_multiply_copies(pairs)), measures)
 
 
 def distinct_pairs(
@@ -79,6 +83,7 @@ def distinct_pairs(
     by: Sequence[str] = (),
     carry: Sequence[str] = (),
     scope: Scope | None = None,
+    per_product: bool = True,
 ) -> DataFrame:
     """The distinct rows of ``pair_rows``, with ``copies`` saying how often each occurs there.
 
@@ -86,20 +91,16 @@ def distinct_pairs(
     pair, and the result needs no de-duplication. To make several comparisons at once, tell them
     apart with columns ``by`` that all inputs have, or ``carry`` that only ``previous`` has.
     ``scope`` is applied to the merged current side, so that the pairs need no further join.
+
+    Counts and means need no ids. Without ``per_product``, the current products of a key that agree
+    in all but their id make one row, and ``products`` says how many they are.
     """
-    key = [*key, *by]
-    crowded = crowded_keys(current, key)
-    if rates:
-        current = with_distinct_shipping(current, rates.current, by)
-        previous = with_distinct_shipping(previous, rates.previous, by)
-    left = _current_side(current, measures, key, _copies(current))
-    right = _side(previous, "previous", measures, [*key, *carry, _copies(previous)])
-    left, right = _merge_copies(left, "_current"), _merge_copies(right, "_previous")
-    if scope:
-        left = scope(left)
-    copies = F.expr("CAST(_current AS decimal(19,0)) * _previous")
-    pairs = salted_join(left, right, key, crowded, spread_by="id").withColumn("copies", copies)
-    return with_changes(pairs.drop("_current", "_previous"), measures)
+    left, right = _merged_sides(current, previous, measures, key, rates, by, carry)
+    if not per_product:
+        alike = left.groupBy(*left.drop("id", "copies").columns)
+        left = alike.agg(F.sum("copies").alias("copies"), F.count("*").alias("products"))
+    pairs = salted_join(left, right.withColumnRenamed("copies", "_previous"), [*key, *by], scope)
+    return with_changes(_multiply_copies(pairs), measures)
 
 
 def with_changes(pairs: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -155,20 +156,39 @@ def unpaired(current: DataFrame, previous: DataFrame) -> DataFrame:
     )
 
 
-def _side(rows: DataFrame, side: str, measures: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    return rows.selectExpr(*keep, *(f"{MEASURE_COLUMNS[m]} AS {side}_{m}" for m in measures))
+def _merged_sides(
+    current: DataFrame,
+    previous: DataFrame,
+    measures: Sequence[str],
+    key: Sequence[str],
+    rates: Rates | None,
+    by: Sequence[str] = (),
+    carry: Sequence[str] = (),
+) -> tuple[DataFrame, DataFrame]:
+    """What a pair takes from either snapshot, as distinct rows with their ``copies``."""
+    key = [*key, *by]
+    own = [MEASURE_COLUMNS[m] for m in measures if not rates or m in PRODUCT_MEASURES]
+    described = list(dict.fromkeys([*key, *_DESCRIPTION]))
+    current = current.select(*described, *own, _copies(current))
+    previous = previous.select(*dict.fromkeys([*key, "id", *carry]), *own, _copies(previous))
+    if rates:
+        current = with_distinct_shipping(current, rates.current, by)
+        previous = with_distinct_shipping(previous, rates.previous, by)
+    else:
+        current = count_copies(current)
+    left = _side(current, "current", measures, described)
+    return left, count_copies(_side(previous, "previous", measures, [*key, *carry]))
 
 
-def _current_side(
-    rows: DataFrame, measures: Sequence[str], key: Sequence[str], *more: str
-) -> DataFrame:
-    return _side(rows, "current", measures, list(dict.fromkeys([*key, *_DESCRIPTION, *more])))
+def _multiply_copies(pairs: DataFrame) -> DataFrame:
+    copies = F.expr("CAST(copies AS decimal(19,0)) * _previous")
+    return pairs.withColumn("copies", copies).drop("_previous")
 
 
-def _copies(rows: DataFrame) -> str:
-    return "copies" if "copies" in rows.columns else "1 AS copies"
+def _side(rows: DataFrame, side: str, measures: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    amounts = (f"{MEASURE_COLUMNS[m]} AS {side}_{m}" for m in measures)
+    return rows.selectExpr(*keep, *amounts, "copies")
 
 
-def _merge_copies(rows: DataFrame, count: str) -> DataFrame:
-    values = (name for name in rows.columns if name != "copies")
-    return rows.groupBy(*values).agg(F.sum("copies").alias(count))
+def _copies(rows: DataFrame) -> Column:
+    return F.col("copies") if "copies" in rows.columns else F.lit(1).alias("copies")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partpulse.functions.ratios import zero_if_null
-from partpulse.operators.joins import join_null_safe
+from partpulse.operators.joins import count_copies, expand_copies
 
 # Every stored version is a full copy of its table, so real retention is far below this.
 MAX_STORED_VERSIONS = 10_000
@@ -45,35 +45,19 @@ def zone_rates(shipping: DataFrame, zone: int) -> DataFrame:
 
 
 def with_shipping(products: DataFrame, rates: DataFrame) -> DataFrame:
-    """One row per product row and rate of today's vendor. A missing rate or amount is 0.
-
-    Spark can split a hot key on only one side of an outer join. So offers without a rate are given
-    an empty one, and the join is an inner one that can be split on both sides.
-    """
-    rates = rates.dropna(subset=_RATE_KEY)
-    keys = products.selectExpr(*_RATE_KEY, "false AS rated").union(
-        rates.selectExpr(*_RATE_KEY, "true")
-    )
-    unrated = keys.groupBy(*_RATE_KEY).agg(F.bool_or("rated").alias("rated")).where("NOT rated")
-    padded = rates.unionByName(unrated.drop("rated"), allowMissingColumns=True)
-    return _with_zero_rates(join_null_safe(products, padded, _RATE_KEY))
+    """One row per product row and rate of today's vendor. A missing rate or amount is 0."""
+    return expand_copies(with_distinct_shipping(products, rates))
 
 
 def with_distinct_shipping(
     products: DataFrame, rates: DataFrame, by: Sequence[str] = ()
 ) -> DataFrame:
-    """``with_shipping`` in which repeated rows are counted in ``copies`` instead of multiplied.
-
-    Rows of one version with the same id are copies, so grouping products by the join key is
-    enough, and the join reuses that shuffle.
-    """
+    """``with_shipping`` in which repeated rows are counted in ``copies`` instead of multiplied."""
     key = [*by, *_RATE_KEY]
-    attributes = (F.first(name).alias(name) for name in products.columns if name not in key)
-    products = products.groupBy(*key).agg(F.count("*").alias("copies"), *attributes)
-    rates = rates.groupBy(*key, *_RATE_AMOUNTS).agg(F.count("*").alias("_rate_copies"))
-    copies = F.expr("copies * coalesce(_rate_copies, 1)")
-    joined = products.join(rates, key, "left").withColumn("copies", copies).drop("_rate_copies")
-    return _with_zero_rates(joined)
+    rates = count_copies(_with_zero_rates(rates.select(*key, *_RATE_AMOUNTS)))
+    joined = count_copies(products).join(rates.withColumnRenamed("copies", "_rates"), key, "left")
+    counted = joined.withColumn("copies", F.expr("copies * coalesce(_rates, 1)")).drop("_rates")
+    return _with_zero_rates(counted)
 
 
 def _with_zero_rates(offers: DataFrame) -> DataFrame:

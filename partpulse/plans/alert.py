@@ -53,8 +53,8 @@ def storefront_only(tables: Tables, settings: Settings) -> Scope:
 class Alert(ABC):
     """The reports of one comparison, for some kinds of entity.
 
-    With ``reuse``, the pairs, totals and best sellers are stored when first needed, so that several
-    reports cost one comparison. Without it they stay part of the plan of the one report asked for.
+    With ``reuse``, the pairs are stored when first needed, so that several reports cost one
+    comparison. Without it they stay part of the plan of the one report asked for.
     """
 
     def __init__(
@@ -75,6 +75,11 @@ class Alert(ABC):
     def top_size(self) -> int:
         """How many best sellers the reports tag."""
 
+    @property
+    @abstractmethod
+    def order_type(self) -> str:
+        """The order lines that make a best seller."""
+
     @abstractmethod
     def compare(self, scope: Scope) -> DataFrame:
         """The distinct product pairs of the two snapshots."""
@@ -87,6 +92,10 @@ class Alert(ABC):
     def summary(self) -> DataFrame:
         """The alerted entities, described and with their figures."""
 
+    @abstractmethod
+    def is_listed(self) -> Column:
+        """Which pairs the details show."""
+
     @abstractmethod
     def detail(self, entity: Entity) -> DataFrame:
         """The parts behind the alert, in report order."""
@@ -105,12 +114,16 @@ class Alert(ABC):
 
     @cached_property
     def pairs(self) -> DataFrame:
+        """Only listed pairs keep their amounts. The rest are a part, its changes and a count."""
         marked = partial(self.tables.storefront_links.mark, storefront=self.settings.storefront)
-        return self._shared(self.compare(marked))
+        pairs = self.compare(marked).withColumn("is_listed", self.is_listed())
+        shown = [c for c in pairs.columns if c.startswith(("current_", "previous_", "ptype_id"))]
+        slim = pairs.withColumns({name: F.expr(f"if(is_listed, {name}, NULL)") for name in shown})
+        return materialize(slim.drop("original_vendor_id")) if self._reuse else slim
 
     @cached_property
     def totals(self) -> DataFrame:
-        return self._shared(self.add_up(self.pairs))
+        return self.add_up(self.pairs)
 
     @property
     def storefront_totals(self) -> DataFrame:
@@ -121,13 +134,13 @@ class Alert(ABC):
 
     @cached_property
     def best_sellers(self) -> DataFrame:
-        revenue = recent_revenue(self.tables, self.settings, self.entities)
-        best = sales.best_sellers(revenue, self.tables["catalog_names"], self.top_size)
-        return self._shared(best)
+        revenue = recent_revenue(self.tables, self.settings, self.entities, self.order_type)
+        return sales.best_sellers(revenue, self.tables["catalog_names"], self.top_size)
 
     def prepare(self) -> None:
-        """Compute what the reports share, before they are asked for from several threads."""
-        run_together(self.tables.spark, lambda: self.totals, lambda: self.best_sellers)
+        """Store what several reports share, before they are asked for from several threads."""
+        steps = (lambda: materialize(self.totals), lambda: materialize(self.best_sellers))
+        self.totals, self.best_sellers = run_together(self.tables.spark, *steps)
 
     def labels(self, entity: Entity) -> list[str]:
         """The columns that open a summary row."""
@@ -171,12 +184,10 @@ class Alert(ABC):
         section_no = F.array_position(F.lit(kinds), F.col("entity_kind")).cast("int")
         return summary.withColumns({"section_no": section_no, "html": html_row(layout)}), sections
 
-    def list_parts(
-        self, entity: Entity, cohort: DataFrame, wanted: Column, figures: Sequence[str]
-    ) -> DataFrame:
-        """The distinct wanted pairs of the cohort, on the storefront or not, in report order."""
+    def list_parts(self, entity: Entity, cohort: DataFrame, figures: Sequence[str]) -> DataFrame:
+        """The distinct listed pairs of the cohort, on the storefront or not, in report order."""
         ids = ("manufacturer_id", "mpn", "ptype_id", "ptype_group_id", "today_vendor_id")
-        moved = self.pairs.where(wanted).select(*ids, *figures).distinct()
+        moved = self.pairs.where("is_listed").select(*ids, *figures).distinct()
         parts = in_cohort(moved, cohort, entity)
         named = with_names(parts, self.tables["catalog_names"], BRAND, CATEGORY, VENDOR)
         best = of_entity(self.best_sellers, entity)
@@ -193,6 +204,3 @@ class Alert(ABC):
         rows = of_entity(self.numbered(self.described(means)), entity)
         listed = rows.select("row_no", entity.id_column, self.top_flag, entity.name_column, *texts)
         return listed.orderBy("row_no")
-
-    def _shared(self, rows: DataFrame) -> DataFrame:
-        return materialize(rows) if self._reuse else rows

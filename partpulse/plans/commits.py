@@ -31,14 +31,17 @@ def lookback_baseline(
 ) -> DataFrame:
     """Each table's newest merge, and the merge of about a day earlier to compare it with."""
     merges = newest(commits_of(Tables(spark, data_dir)["table_commits"], MERGE))
-    choices = baselines.lookback_choices(merges, [settings.lookback_hours])
+    choices = lookback_choices(merges, settings)
     return choices.where("recency = 1").selectExpr("source_table", *_CHOICE)
 
 
-def debounced_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+def debounced_baseline(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each table's newest load and the one before it, skipping a repeat within the hour."""
     loads = newest(commits_of(Tables(spark, data_dir)["table_commits"], MERGE, REPLACE))
-    return baselines.debounced_choices(loads).where("recency = 1").selectExpr(*HISTORY, *_CHOICE)
+    choices = baselines.debounced_choices(loads, settings.debounce_seconds)
+    return choices.where("recency = 1").selectExpr(*HISTORY, *_CHOICE)
 
 
 def loads_of(commits: DataFrame, *tables: str) -> DataFrame:
@@ -46,14 +49,28 @@ def loads_of(commits: DataFrame, *tables: str) -> DataFrame:
     return commits.where(" OR ".join(loads))
 
 
+def lookback_choices(loads: DataFrame, settings: Settings, *hours: int) -> DataFrame:
+    """Each load's baseline under the settings, for the given lookbacks or else the set one."""
+    return baselines.lookback_choices(
+        loads,
+        hours or [settings.lookback_hours],
+        settings.settle_seconds,
+        allow_self=settings.allow_self_baseline,
+    )
+
+
 def lookback_versions(tables: Tables, settings: Settings) -> VersionPair:
     """The product versions that the price alert compares."""
-    loads = newest(loads_of(tables["table_commits"], "product"))
-    choices = baselines.lookback_choices(loads, [settings.lookback_hours])
-    return baselines.current_pairs(choices, "product")[0]
+    loads = _latest_loads(tables, "product")
+    return baselines.current_pairs(lookback_choices(loads, settings), "product")[0]
 
 
-def debounced_versions(tables: Tables, *names: str) -> list[VersionPair]:
+def debounced_versions(tables: Tables, settings: Settings, *names: str) -> list[VersionPair]:
     """The versions of the product or shipping table, or both, that the catalogue alert compares."""
-    loads = newest(loads_of(tables["table_commits"], *names))
-    return baselines.current_pairs(baselines.debounced_choices(loads), *names)
+    choices = baselines.debounced_choices(_latest_loads(tables, *names), settings.debounce_seconds)
+    return baselines.current_pairs(choices, *names)
+
+
+def _latest_loads(tables: Tables, *names: str) -> DataFrame:
+    """A commit log does not grow with its table, so one task reads it and saves a shuffle."""
+    return newest(loads_of(tables["table_commits"], *names).coalesce(1))

@@ -35,9 +35,12 @@ from partpulse.settings import DEFAULTS, Settings
 from partpulse.sources.tables import Tables
 
 
-def price_pairs(tables: Tables, versions: VersionPair, scope: Scope | None = None) -> DataFrame:
+def price_pairs(
+    tables: Tables, versions: VersionPair, scope: Scope | None = None, per_product: bool = False
+) -> DataFrame:
     """The distinct pairs of the products on sale in two versions."""
-    return distinct_pairs(*_on_sale(tables, versions), PRODUCT_MEASURES, scope=scope)
+    sides = _on_sale(tables, versions)
+    return distinct_pairs(*sides, PRODUCT_MEASURES, scope=scope, per_product=per_product)
 
 
 def price_changes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -70,7 +73,8 @@ def change_size_distribution(
     tables = Tables(spark, data_dir)
     pairs = price_pairs(tables, lookback_versions(tables, settings))
     metrics = [F.col(f"{measure}_pct").alias(measure) for measure in COST_AND_PRICE]
-    moves = by_entity(pairs, BRAND_AND_VENDOR).unpivot(ENTITY_KEY, metrics, "metric", "pct")
+    owned = by_entity(pairs, BRAND_AND_VENDOR)
+    moves = owned.unpivot([*ENTITY_KEY, "products"], metrics, "metric", "pct")
     pct, large = F.col("pct"), settings.rise_pct
     bands = {
         "large_falls": pct < -large,
@@ -80,7 +84,7 @@ def change_size_distribution(
         "large_rises": pct > large,
     }
     counts = moves.groupBy(*ENTITY_KEY, "metric").agg(
-        *(F.count_if(inside).alias(band) for band, inside in bands.items())
+        *(F.sum(F.col("products") * c.cast("int")).alias(band) for band, c in bands.items())
     )
     named = with_entity_name(counts, tables["catalog_names"])
     return named.select(*ENTITY_KEY, "entity_name", "metric", *bands)
@@ -91,7 +95,7 @@ def absorbed_cost_increases(
 ) -> DataFrame:
     """Parts whose cost rose by more than 5% while the price did not, with the margin lost."""
     tables = Tables(spark, data_dir)
-    pairs = price_pairs(tables, lookback_versions(tables, settings))
+    pairs = price_pairs(tables, lookback_versions(tables, settings), per_product=True)
     absorbed = pairs.where((F.col("cost_pct") > settings.rise_pct) & (F.col("price_pct") <= 0))
     figures = ["current_quantity", *change_columns(*COST_AND_PRICE)]
     parts = absorbed.select("id", "manufacturer_id", "mpn", "today_vendor_id", *figures).distinct()
@@ -127,7 +131,8 @@ def increases_after_promotion(
     ended = tables["promotions"].where(ran_out).selectExpr("product_id AS id")
     promoted = per_key(ended, ["id"]).withColumn("promoted", F.lit(True))
 
-    rises = price_pairs(tables, versions).where(F.col("price_pct") > settings.rise_pct)
+    pairs = price_pairs(tables, versions, per_product=True)
+    rises = pairs.where(F.col("price_pct") > settings.rise_pct)
     brands = (
         rises.join(promoted, "id", "left")
         .groupBy("manufacturer_id")

@@ -35,9 +35,13 @@ from partpulse.sources.scratch import materialize_with
 from partpulse.sources.tables import Tables
 
 
-def recent_revenue(tables: Tables, settings: Settings, entities: Sequence[Entity]) -> DataFrame:
-    """The revenue per name that best-seller lists rank by. Lines dated after the run count too."""
-    return revenue_by_name(sales(tables["revenue_lines"], since=settings.sales_since), entities)
+def recent_revenue(
+    tables: Tables, settings: Settings, entities: Sequence[Entity], order_type: str | None = None
+) -> DataFrame:
+    """The revenue per name that best-seller lists rank by."""
+    order_type = settings.catalog_alert_order_type if order_type is None else order_type
+    lines = sales(tables["revenue_lines"], settings.sales_since, settings.sales_through, order_type)
+    return revenue_by_name(lines, entities)
 
 
 def top_brands(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

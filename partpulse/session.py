@@ -21,8 +21,6 @@ _CONFIG = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # One alert generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every column takes longer than building the column.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -19,15 +19,20 @@ class Settings:
         storefront: The storefront whose parts the alert summaries count.
         shipping_zone: The zone whose rates the catalogue alert compares.
         lookback_hours: How far back the price alert looks for its baseline.
+        settle_seconds: A load that is followed this soon gives way to its follower as baseline.
+        allow_self_baseline: Whether that follower may be the newest load itself.
+        debounce_seconds: The catalogue alert skips a load that is repeated this soon.
         rise_pct: The cost or price change, in percent, that counts as large.
         share_pct: The share of a brand's or vendor's parts, in percent, that raises an alert.
         price_alert_top: How many best sellers the price alert tags.
         catalog_alert_top: How many best sellers the catalogue alert tags.
         sales_days: How many days before the run date the best-seller lists reach back.
+        sales_through: The last order date that they count. By default there is none.
+        price_alert_order_type: The order type by which the price alert ranks best sellers.
+        catalog_alert_order_type: The same for the catalogue alert and the top-100 lists.
         custom_months: Any day of the first and of the last month of the custom range.
         regions: The sales regions that get a contact-centre report.
-        mail_rows: The most rows of one table that a mail shows. The mail counts the others, and
-            all rows are stored with the run.
+        include_today: Whether month and year run to the last full hour, not through yesterday.
         sheet_format: How the mailed reports store their sheets, ``parquet`` or ``csv``.
     """
 
@@ -36,14 +41,20 @@ class Settings:
     storefront: str = "cars.example"
     shipping_zone: int = 1
     lookback_hours: int = 24
+    settle_seconds: int = 900
+    allow_self_baseline: bool = True
+    debounce_seconds: int = 3_600
     rise_pct: float = 5.0
     share_pct: float = 5.0
     price_alert_top: int = 20
     catalog_alert_top: int = 100
     sales_days: int = 30
+    sales_through: date | None = None
+    price_alert_order_type: str = "Sale"
+    catalog_alert_order_type: str = "Sale"
     custom_months: tuple[date, date] = (date(2025, 11, 1), date(2026, 1, 1))
     regions: tuple[str, ...] = ("US", "EU", "UA")
-    mail_rows: int = 5_000
+    include_today: bool = False
     sheet_format: str = "parquet"
 
     def __post_init__(self) -> None:
@@ -52,7 +63,7 @@ class Settings:
 
     @property
     def calendar(self) -> BusinessCalendar:
-        return BusinessCalendar(self.run_time, self.zone)
+        return BusinessCalendar(self.run_time, self.zone, self.include_today)
 
     @property
     def sales_since(self) -> date:

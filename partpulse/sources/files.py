@@ -4,7 +4,7 @@ Nothing can be removed through this module except the folders that it has just m
 """
 
 import secrets
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -18,6 +18,7 @@ class Files:
         self._config = spark.sparkContext._jsc.hadoopConfiguration()
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(self._config)
+        self._made: set[str] = set()
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
@@ -70,6 +71,7 @@ class Files:
         except BaseException:
             self._system.delete(self._path(folder), True)
             raise
+        self._made.add(folder)
 
     def folder_until_exit(self, parent: str) -> str:
         """A new folder that is removed when the application ends."""
@@ -78,38 +80,38 @@ class Files:
         return folder
 
     def publish(self, draft: str, path: str) -> None:
-        """Give a finished file its final name, which must be free."""
+        """Give a finished file or folder its final name, which must be free."""
+        self._system.mkdirs(self._path(path).getParent())
         if self.exists(path) or not self._system.rename(self._path(draft), self._path(path)):
             raise FileExistsError(f"cannot publish {path}; has another run written it?")
 
-    def parquet_columns(self, table: str) -> set[str] | None:
-        """The columns of a table's first file and its partition folders; None without files.
+    def set_aside(self, path: str, parent: str) -> None:
+        """Free a path, and keep what it held in a new folder under ``parent``."""
+        self.publish(path, f"{parent}/{self._path(path).getName()}-{secrets.token_hex(8)}")
 
-        This reads one footer, where inferring the schema would list the table and start a job.
-        """
-        root, files = self.uri(table), self._system.listFiles(self._path(table), True)
-        while files.hasNext():
-            file = files.next()
-            path = file.getPath()
-            steps = path.toString().removeprefix(root).split("/")
-            if file.getLen() and not any(_is_hidden(step) for step in steps):
-                return self._footer_columns(path) | {s.split("=")[0] for s in steps if "=" in s}
-        return None
-
-    def _make_folder(self, parent: str, prefix: str) -> str:
-        folder = f"{parent}/{prefix}-{secrets.token_hex(8)}"
-        self._system.mkdirs(self._path(folder))
-        return folder
+    def retire(self, keep: Collection[str]) -> None:
+        """Remove the folders that ``new_folder`` made on this object, except those to ``keep``."""
+        for folder in self._made - set(keep):
+            self._system.delete(self._path(folder), True)
+            self._made.remove(folder)
 
-    def _footer_columns(self, path: object) -> set[str]:
+    def parquet_columns(self, path: str) -> list[str] | None:
+        """The columns in a file's footer; None for a file of no bytes, which Spark skips."""
+        if not self._system.getFileStatus(self._path(path)).getLen():
+            return None
         reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-        file = reader.open(self._config, path)
+        file = reader.open(self._config, self._path(path))
         try:
             schema = file.getFileMetaData().getSchema()
-            return {schema.getFieldName(i) for i in range(schema.getFieldCount())}
+            return [schema.getFieldName(i) for i in range(schema.getFieldCount())]
         finally:
             file.close()
 
+    def _make_folder(self, parent: str, prefix: str) -> str:
+        folder = f"{parent}/{prefix}-{secrets.token_hex(8)}"
+        self._system.mkdirs(self._path(folder))
+        return folder
+
 
 def _is_hidden(name: str) -> bool:
     return name.startswith(("_", "."))

@@ -23,11 +23,11 @@ def shared_folder(spark: SparkSession) -> str:
     if configured := spark.conf.get("spark.checkpoint.dir", None):
         return configured.rstrip("/")
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        if context.master.split("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="partpulse-"))
-    return context.getCheckpointDir()
+    if chosen := context.getCheckpointDir():
+        return chosen
+    if context.master.split("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    return tempfile.gettempdir()
 
 
 @contextmanager

@@ -1,4 +1,4 @@
-"""Output folders in which a write shows either completely or not at all.
+"""Tables that jobs and streams update, where a write shows either completely or not at all.
 
 Overwriting a Parquet folder deletes before it writes, so a stop in between loses data. Jobs here
 write new folders instead, and then publish a small index that says which folders are current::
@@ -6,28 +6,24 @@ write new folders instead, and then publish a small index that says which folder
     <root>/<dataset>/revision=<id>/[<column>=<value>/]part-...
     <root>/_index/<number>.json
 
-Published output is never deleted. ``Store.unused_paths`` lists what a retention job may remove. A
-folder takes one writer at a time.
+A run removes the folders that it wrote itself, one revision after it replaced them. It leaves those
+of earlier runs, which ``Store.unused_paths`` lists. A folder takes one writer at a time.
 """
 
 import json
 import logging
-import uuid
-from collections.abc import Callable, Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator
 from contextlib import ExitStack, contextmanager
 from copy import deepcopy
 from dataclasses import asdict, dataclass
-from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partpulse.session import run_together
 from partpulse.sources.files import Files
-from partpulse.sources.formats import read_options, write_options
 from partpulse.sources.schemas import conform, ddl
-from partpulse.sources.scratch import materialize_with, scratch_scope, shared_folder
+from partpulse.sources.scratch import materialize_with, scratch_path, scratch_scope
 
 _log = logging.getLogger(__name__)
 
@@ -36,10 +32,10 @@ MAX_APPENDS = 32
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
-    """The given folder, or for a trial run a new one in the session's shared scratch folder."""
+    """The given folder, or for a trial run a new one that lasts as long as the application."""
     if output_dir:
         return str(output_dir).rstrip("/")
-    return f"{shared_folder(spark)}/partpulse-output-{uuid.uuid4().hex}"
+    return scratch_path(spark, "output")
 
 
 @dataclass(frozen=True)
@@ -56,7 +52,6 @@ class Dataset:
     columns: dict[str, str]
     partition_by: str | None = None
     regroup: bool = True
-    file_format: str = "parquet"
 
     def partition_folder(self, value: object) -> str:
         return f"{self.partition_by}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
@@ -98,13 +93,9 @@ class Store:
         if not paths:
             nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in dataset.columns.items())
             return self.spark.range(1).selectExpr(*nulls).limit(0)
-        return self.spark.read.load(
-            paths,
-            format=dataset.file_format,
-            schema=ddl(dataset.columns),
-            basePath=f"{self.root}/{dataset.name}",
-            **read_options(dataset.file_format),
-        ).selectExpr(*(f"`{name}`" for name in dataset.columns))
+        reader = self.spark.read.schema(ddl(dataset.columns))
+        rows = reader.option("basePath", f"{self.root}/{dataset.name}").parquet(*paths)
+        return rows.select(*dataset.columns)
 
     @contextmanager
     def revise(self, **notes: Any) -> Iterator["Revision"]:
@@ -121,12 +112,15 @@ class Store:
             name = f"{index['number']:012d}.json"
             self.files.write(f"{draft}/{name}", json.dumps(index, indent=1).encode())
             self.files.publish(f"{draft}/{name}", f"{self.root}/_index/{name}")
-        self._index = index
+        # Readers of the revision before may still be at work.
+        in_use, self._index = self._current_paths(), index
+        in_use |= self._current_paths()
+        self.files.retire(keep=in_use | {path.rpartition("/")[0] for path in in_use})
         _log.info("published revision %d of %s", index["number"], self.root)
 
     def unused_paths(self) -> list[str]:
         """Replaced or unfinished folders, then old indexes. Ask only while no job is writing."""
-        current = {p for name in self._index["datasets"] for p in self.paths(self.dataset(name))}
+        current = self._current_paths()
         partly_current = {path.rpartition("/")[0] for path in current}
         unused = []
         for dataset in self.files.names(self.root):
@@ -139,6 +133,9 @@ class Store:
         indexes = [f"{self.root}/_index/{name}" for name in self.files.names(f"{self.root}/_index")]
         return [path for path in unused if path not in current] + indexes[:-1]
 
+    def _current_paths(self) -> set[str]:
+        return {p for name in self._index["datasets"] for p in self.paths(self.dataset(name))}
+
 
 class Revision:
     """Writes that are not yet published, at most one per dataset."""
@@ -166,15 +163,6 @@ class Revision:
         self._index["folders"][dataset.name] = folders
         self._index["datasets"][dataset.name] = asdict(dataset)
 
-    def replace_all(self, datasets: Mapping[str, Callable[[], DataFrame]], **options: Any) -> None:
-        """Compute and write whole datasets side by side. They are declared by their own columns."""
-
-        def write(name: str) -> None:
-            rows = datasets[name]()
-            self.replace(Dataset(name, dict(rows.dtypes), **options), rows)
-
-        run_together(self.store.spark, *(partial(write, name) for name in datasets))
-
     def append(self, dataset: Dataset, rows: DataFrame, partitions: Collection) -> None:
         """Add ``rows``, which fall into the given partitions."""
         crowded = [p for p in partitions if len(self.store.paths(dataset, [p])) >= MAX_APPENDS]
@@ -202,13 +190,7 @@ class Revision:
         rows = conform(rows, dataset.columns)
         if dataset.partition_by and dataset.regroup:
             rows = rows.hint("rebalance", dataset.partition_by)
-        rows.write.save(
-            path,
-            format=dataset.file_format,
-            mode="append",
-            partitionBy=dataset.partition_by,
-            **write_options(dataset.file_format),
-        )
+        rows.write.parquet(path, mode="append", partitionBy=dataset.partition_by)
         if not dataset.partition_by:
             return {"": folder}
         return {key: f"{folder}/{key}" for key in files.names(path)}

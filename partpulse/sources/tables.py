@@ -4,6 +4,7 @@
 be ``catalog:<database>``, for tables in the session's catalog in whatever format they have.
 """
 
+import re
 from collections.abc import Iterable
 from functools import cached_property
 
@@ -13,16 +14,21 @@ from pyspark.sql.streaming import DataStreamReader
 from partpulse.operators.snapshots import at_version, stored_versions
 from partpulse.operators.storefront import StorefrontLinks
 from partpulse.sources.files import Files
+from partpulse.sources.footers import find_gap
 from partpulse.sources.schemas import SCHEMAS, conform, ddl
 
 LINKS = ("product_source", "mpn_product", "product_vehicle", "catalog_domain")
 
 _CATALOG = "catalog:"
+_VERSION_FOLDER = re.compile(r"/version_no=(-?\d+)/")
 
 
 class MissingColumnError(ValueError):
     """An input table lacks a declared column, which Spark would silently read as null."""
 
+    def __init__(self, source: str, columns: Iterable[str]) -> None:
+        super().__init__(f"{source} lacks the columns {', '.join(sorted(columns))}")
+
 
 class Tables:
     """Reads the input tables with their declared schemas.
@@ -34,18 +40,30 @@ class Tables:
         self.spark = spark
         self._location = str(data_dir).rstrip("/")
         self._opened: dict[str, DataFrame] = {}
+        self._checked_files: set[str] = set()
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = self._open(name, self.spark.read)
+            self._opened[name] = self.checked(name)
         return self._opened[name]
 
+    def checked(self, name: str) -> DataFrame:
+        """The table as it is now. Each of its files that is new must have the declared columns."""
+        rows = self._open(name, self.spark.read)
+        if not self._location.startswith(_CATALOG):
+            new = sorted(set(rows.inputFiles()) - self._checked_files)
+            if gap := find_gap(self.spark, new, set(SCHEMAS[name])):
+                raise MissingColumnError(f"the file {gap[0]} of {name}.parquet", gap[1])
+            self._checked_files.update(new)
+        return rows
+
     def require(self, *names: str) -> list[DataFrame]:
         """Open several tables, so that a fault in any of them shows before work begins."""
         return [self[name] for name in names]
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that appear in it."""
+        self.checked(name)
         reader = self.spark.readStream
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -58,7 +76,12 @@ class Tables:
 
     @cached_property
     def product_version_numbers(self) -> list[int]:
-        return stored_versions(self["product_versions"])
+        """Ascending. A table that is partitioned by version need not be read for them."""
+        products = self["product_versions"]
+        folders = [_VERSION_FOLDER.search(file) for file in products.inputFiles()]
+        if folders and all(folders):
+            return sorted({int(folder[1]) for folder in folders})
+        return stored_versions(products)
 
     @property
     def live_catalog(self) -> DataFrame:
@@ -73,20 +96,14 @@ class Tables:
         if self._location.startswith(_CATALOG):
             table = f"{self._location.removeprefix(_CATALOG)}.{name}"
             rows = reader.table(table)
-            _check_columns(name, table, rows.columns)
+            if missing := SCHEMAS[name].keys() - {column.lower() for column in rows.columns}:
+                raise MissingColumnError(table, missing)
             return conform(rows, SCHEMAS[name])
 
         path, files = f"{self._location}/{name}.parquet", Files(self.spark, self._location)
         if not files.exists(path):
             raise FileNotFoundError(f"input table {name} is not at {path}")
-        if found := files.parquet_columns(path):
-            _check_columns(name, path, found)
         if isinstance(reader, DataStreamReader) and not files.is_folder(path):
             # The file source takes a folder or a pattern, but not the plain name of one file.
             path = f"{self._location}/{{{name}}}.parquet"
         return reader.schema(ddl(SCHEMAS[name])).parquet(path)
-
-
-def _check_columns(name: str, source: str, found: Iterable[str]) -> None:
-    if missing := SCHEMAS[name].keys() - {column.lower() for column in found}:
-        raise MissingColumnError(f"{source} lacks the columns {', '.join(sorted(missing))}")

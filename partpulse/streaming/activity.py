@@ -4,8 +4,8 @@ The tables have a folder per week. Late records reach back several days, so a ba
 most days of a week anyway, and daily folders would only add small files.
 """
 
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Callable
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,15 +13,13 @@ from pyspark.sql import functions as F
 
 from partpulse.functions.calendar import HOUR
 from partpulse.functions.times import hour_floor
-from partpulse.jobs.activity_ledger import count_once, with_business_day
+from partpulse.jobs.activity_ledger import count_once
 from partpulse.operators import kpis
-from partpulse.operators.joins import join_null_safe
 from partpulse.operators.kpis import AGENT, FIGURES, REPORT, SUMS, TEAM
 from partpulse.operators.periods import in_periods
 from partpulse.settings import DEFAULTS, Settings
 from partpulse.sources.schemas import columns_of
 from partpulse.sources.store import Dataset, Revision, Store, output_folder
-from partpulse.sources.tables import Tables
 from partpulse.streaming.runner import CATCH_UP, Pace, run_into
 
 AGENT_HOURS = Dataset(
@@ -61,38 +59,21 @@ def hourly_agent_kpis_stream(
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep each agent's hourly sums current, correcting past hours when late records arrive."""
-
-    def apply(revision: Revision, batch: DataFrame) -> None:
-        count_once(revision, batch, settings.zone, AGENT, partial(_add_to_hours, revision))
-
-    store = Store(spark, output_dir, _HOURLY_SUMS)
-    run_into(store, _feed(spark, data_dir, pace), apply, pace)
-    return _read_hours(store)
+    return _follow_hours(Store(spark, output_dir, _HOURLY_SUMS), data_dir, settings, pace)
 
 
 def team_leaderboards_from_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The day, month and year leaderboards, from the stored hourly sums instead of the records."""
-    teams = kpis.rank_teams(stored_period_sums(TEAM, spark, data_dir, output_dir, settings))
-    return teams.select(*dict.fromkeys([*REPORT, "row_no", *TEAM, *FIGURES]))
-
-
-def stored_period_sums(
-    keys: Sequence[str],
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None,
-    settings: Settings,
-) -> DataFrame:
-    """Let the hourly sums catch up with the feed, and add them up per report period and key."""
     if settings.calendar.local_time.utcoffset() % HOUR:
         raise ValueError(f"UTC hours do not add up to the periods of {settings.zone}")
     output_dir = output_folder(spark, output_dir)
     hourly_agent_kpis_stream(spark, data_dir, output_dir, settings)
     hours = Store(spark, output_dir, _HOURLY_SUMS).read(AGENT_HOURS)
     periods = in_periods(hours, "hour_start", settings.calendar.report_periods())
-    return kpis.sum_by(periods, "period_name", *keys)
+    teams = kpis.rank_teams(kpis.sum_by(periods, "period_name", *TEAM))
+    return teams.select(*dict.fromkeys([*REPORT, "row_no", *TEAM, *FIGURES]))
 
 
 def on_time_agent_kpis_stream(
@@ -101,35 +82,20 @@ def on_time_agent_kpis_stream(
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
     pace: Pace = CATCH_UP,
-    lateness: str = "2 hours",
+    lateness: timedelta = 2 * HOUR,
 ) -> DataFrame:
-    """Keep hourly sums in which an hour is final once the feed is ``lateness`` past it.
+    """Keep hourly sums of the records that were received within ``lateness`` of their time.
 
-    Use this where published figures must stop changing. Repeats and open hours live in stream
-    state that the watermark bounds. Records that come too late are left out here;
-    ``late_activity_audit`` shows them and ``hourly_agent_kpis_stream`` counts them.
+    Use this where published figures must stop changing: an hour is final once the arrivals are that
+    far past it. Each record is judged by its own two times, so neither batch boundaries nor other
+    records matter. ``hourly_agent_kpis_stream`` also counts the late ones.
     """
-    hours = (
-        _feed(spark, data_dir, pace)
-        .where("ts IS NOT NULL")
-        .withWatermark("ts", lateness)
-        .dropDuplicates(["activity_id", "ts"])
-        .groupBy(F.window("ts", "1 hour"), *AGENT)
-        .agg(F.count("*").alias("activity_count"), *kpis.sums())
-        .withColumn("hour_start", F.col("window.start"))
-        .drop("window")
-    )
-
-    def overwrite(stored: DataFrame, updated: DataFrame) -> DataFrame:
-        return join_null_safe(stored, updated, _AGENT_HOUR, "left_anti").unionByName(updated)
 
-    def apply(revision: Revision, batch: DataFrame) -> None:
-        updated = with_business_day(batch, "hour_start", settings.zone)
-        revision.upsert(AGENT_HOURS, updated, overwrite)
+    def on_time(records: DataFrame) -> DataFrame:
+        return records.where(F.col("received_ts") <= F.col("ts") + lateness)
 
     store = Store(spark, output_dir, "on_time_agent_kpis")
-    run_into(store, hours, apply, pace)
-    return _read_hours(store)
+    return _follow_hours(store, data_dir, settings, pace, on_time)
 
 
 def daily_leaderboard_stream(
@@ -145,16 +111,23 @@ def daily_leaderboard_stream(
         count_once(revision, batch, settings.zone, TEAM, partial(_add_to_leaderboards, revision))
 
     store = Store(spark, output_dir, "daily_leaderboards")
-    run_into(store, _feed(spark, data_dir, pace), apply, pace)
+    run_into(store, data_dir, "agent_activity", apply, pace)
     return store.read(LEADERBOARDS).drop("week")
 
 
-def _feed(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
-    return Tables(spark, data_dir).stream("agent_activity", pace.files_per_batch)
+def _follow_hours(
+    store: Store,
+    data_dir: str,
+    settings: Settings,
+    pace: Pace,
+    select: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """Sums of only nulls are stored as null, because the period reports show them as missing."""
 
+    def apply(revision: Revision, batch: DataFrame) -> None:
+        count_once(revision, batch, settings.zone, AGENT, partial(_add_to_hours, revision))
 
-def _read_hours(store: Store) -> DataFrame:
-    """Sums of only nulls are stored as null, because the period reports show them as missing."""
+    run_into(store, data_dir, "agent_activity", apply, pace, select)
     return kpis.zero_filled(store.read(AGENT_HOURS)).drop("week", "business_day")
 
 

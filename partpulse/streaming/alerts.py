@@ -7,6 +7,7 @@ evaluated in one plan, with the merge as part of every join and grouping key.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from partpulse.operators.pairing import (
 )
 from partpulse.operators.snapshots import for_sale, zone_rates
 from partpulse.plans.alert import storefront_only
-from partpulse.plans.commits import LOADS, loads_of
+from partpulse.plans.commits import LOADS, loads_of, lookback_choices
 from partpulse.settings import DEFAULTS, Settings
 from partpulse.sources.schemas import SCHEMAS
 from partpulse.sources.scratch import materialize, materialize_with
@@ -34,6 +35,7 @@ _PRODUCT_VERSIONS = {"version_no": "bigint", "baseline_version": "bigint"}
 _SHIPPING_VERSIONS = {"shipping_version": "bigint", "shipping_baseline": "bigint"}
 _ENTITY = {"entity_kind": "string", "entity_id": "bigint"}
 _BY_MERGE = ["version_no"]
+_pairs_per_merge = partial(distinct_pairs, by=_BY_MERGE, per_product=False)
 
 SEEN_COMMITS = Dataset("commits", SCHEMAS["table_commits"])
 PRICE_ALERTS = Dataset(
@@ -91,14 +93,14 @@ def price_alert_on_commit(
     """
 
     def choose(commits: DataFrame) -> DataFrame:
-        merges = baselines.lookback_choices(loads_of(commits, "product"), [settings.lookback_hours])
+        merges = lookback_choices(loads_of(commits, "product"), settings)
         return merges.select(*_PRODUCT_VERSIONS).dropna()
 
     def evaluate(tables: Tables, due: Comparisons) -> DataFrame:
         products = tables["product_versions"]
         current, previous = (due.snapshots(products, role) for role in _PRODUCT_VERSIONS)
         on_sale, shown = map(for_sale, (current, previous)), storefront_only(tables, settings)
-        pairs = distinct_pairs(*on_sale, PRODUCT_MEASURES, by=_BY_MERGE, scope=shown)
+        pairs = _pairs_per_merge(*on_sale, PRODUCT_MEASURES, scope=shown)
         totals = alerts.increase_totals(pairs, BRAND_AND_VENDOR, settings.rise_pct, _BY_MERGE)
         measured = alerts.against_vendor_catalogs(totals, current, _BY_MERGE)
         return alerts.widespread_increases(measured, settings.share_pct)
@@ -122,18 +124,20 @@ def catalog_alert_on_commit(
         snapshots = (due.snapshots(products, role) for role in _PRODUCT_VERSIONS)
         rates = Rates(*(due.snapshots(shipping, role) for role in _SHIPPING_VERSIONS))
         shown = storefront_only(tables, settings)
-        pairs = distinct_pairs(*snapshots, ALL_MEASURES, rates=rates, by=_BY_MERGE, scope=shown)
+        pairs = _pairs_per_merge(*snapshots, ALL_MEASURES, rates=rates, scope=shown)
         totals = alerts.change_totals(with_marks(pairs, ALL_MEASURES), BRAND_AND_VENDOR, _BY_MERGE)
         return alerts.widespread_changes(totals, settings.share_pct)
 
     store = Store(spark, output_dir, "catalog_alert_on_commit")
-    return _follow_commits(store, data_dir, CATALOG_ALERTS, _catalog_choices, evaluate, pace)
+    choose = partial(_catalog_choices, settings.debounce_seconds)
+    return _follow_commits(store, data_dir, CATALOG_ALERTS, choose, evaluate, pace)
 
 
-def _catalog_choices(commits: DataFrame) -> DataFrame:
+def _catalog_choices(debounce_seconds: int, commits: DataFrame) -> DataFrame:
     """Each merge's own baseline, and the shipping versions as they stood at its commit time."""
     merges, rate_loads = (
-        baselines.debounced_choices(loads_of(commits, table)) for table in ("product", "shipping")
+        baselines.debounced_choices(loads_of(commits, table), debounce_seconds)
+        for table in ("product", "shipping")
     )
     rates = F.expr("struct(version_no AS shipping_version, baseline_version AS shipping_baseline)")
     both = rate_loads.withColumn("rates", rates).unionByName(merges, allowMissingColumns=True)
@@ -155,13 +159,15 @@ def _follow_commits(
         before = store.read(SEEN_COMMITS)
         after = materialize(before.unionByName(batch).distinct())
         revision.replace(SEEN_COMMITS, after)
-        changed = choose(after).subtract(choose(before))
+        # The tables are listed anew, to see the versions that these commits announce.
+        tables = Tables(store.spark, data_dir)
+        is_stored = F.col("version_no").isin(tables.product_version_numbers)
+        changed = choose(after).subtract(choose(before)).where(is_stored)
         due = Comparisons(*materialize_with(changed, F.collect_list(F.struct(*changed.columns))))
         if due.rows:
-            # The tables are listed anew, to see the versions that these commits announce.
-            raised = evaluate(Tables(store.spark, data_dir), due).join(due.frame, "version_no")
+            raised = evaluate(tables, due).join(due.frame, "version_no")
             revision.replace(dataset, raised, [row.version_no for row in due.rows])
 
-    log = Tables(store.spark, data_dir).stream("table_commits", pace.files_per_batch)
-    run_into(store, log.where(F.col("source_table").isin(*LOADS)), apply, pace)
+    is_compared = F.col("source_table").isin(*LOADS)
+    run_into(store, data_dir, "table_commits", apply, pace, lambda log: log.where(is_compared))
     return store.read(dataset)

@@ -9,7 +9,6 @@ from partpulse.session import run_together
 from partpulse.sources.schemas import PRODUCT_ATTRIBUTES, columns_of
 from partpulse.sources.scratch import materialize
 from partpulse.sources.store import Dataset, Revision, Store
-from partpulse.sources.tables import Tables
 from partpulse.streaming.runner import CATCH_UP, Pace, run_into
 
 _OWNERS = columns_of("product_versions", "manufacturer_id", "mpn", "today_vendor_id")
@@ -22,9 +21,7 @@ CATALOG = Dataset(
         "first_version": "bigint",
         "last_version": "bigint",
         **columns_of("product_versions", *PRODUCT_ATTRIBUTES),
-        "bucket": "int",
     },
-    partition_by="bucket",
 )
 LEVELS = Dataset("stock_levels", _LEVEL, partition_by="version_no", regroup=False)
 LATEST_LEVELS = Dataset("latest_stock_levels", _LEVEL)
@@ -44,31 +41,23 @@ FLIPS = Dataset(
 
 
 def live_catalog_upsert_stream(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    pace: Pace = CATCH_UP,
-    buckets: int = 16,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep one table with the latest known state of every product ever seen.
 
-    The highest version wins whenever it arrives. The table is split into ``buckets`` by id, fixed
-    when it is created, and a batch rewrites those it touches. ``is_deleted`` is derived on
-    reading, because a product is deleted by being absent from a version.
+    The highest version wins whenever it arrives. A version holds nearly every product, so a batch
+    is merged with the whole table, in one aggregation. ``is_deleted`` is derived on reading,
+    because a product is deleted by being absent from a version.
     """
     store = Store(spark, output_dir, "live_catalog")
 
     def apply(revision: Revision, batch: DataFrame) -> None:
         arrivals = batch.selectExpr(
-            "id",
-            "version_no AS first_version",
-            "version_no AS last_version",
-            *PRODUCT_ATTRIBUTES,
-            f"int(pmod(xxhash64(id), {revision.notes.setdefault('buckets', buckets)})) AS bucket",
+            "id", "version_no AS first_version", "version_no AS last_version", *PRODUCT_ATTRIBUTES
         )
-        revision.upsert(CATALOG, _newest(arrivals), lambda old, new: _newest(old.unionByName(new)))
+        revision.replace(CATALOG, _newest(store.read(CATALOG).unionByName(arrivals)))
 
-    run_into(store, _versions(spark, data_dir, pace), apply, pace)
+    run_into(store, data_dir, "product_versions", apply, pace)
     catalog = store.read(CATALOG)
     deleted = F.col("last_version") < catalog.agg(F.max("last_version")).scalar()
     return catalog.select(
@@ -82,19 +71,15 @@ def stock_flips_stream(
     """Store an event whenever a product on sale runs out of stock or comes back.
 
     Versions that arrive in order are compared with each product's latest level alone. All levels
-    are kept as well, so that a late version can be fitted in and the flips after it corrected.
+    are kept as well, so that the products of a late row can have their flips corrected.
     """
     store = Store(spark, output_dir, "stock_flips")
-    run_into(store, _versions(spark, data_dir, pace), _record_flips, pace)
+    run_into(store, data_dir, "product_versions", _record_flips, pace)
     return store.read(FLIPS)
 
 
-def _versions(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
-    return Tables(spark, data_dir).stream("product_versions", pace.files_per_batch)
-
-
 def _newest(products: DataFrame) -> DataFrame:
-    state = F.struct("last_version", *PRODUCT_ATTRIBUTES, "bucket")
+    state = F.struct("last_version", *PRODUCT_ATTRIBUTES)
     merged = products.groupBy("id").agg(
         F.min("first_version").alias("first_version"),
         F.max_by(state, "last_version").alias("state"),
@@ -113,15 +98,21 @@ def _record_flips(revision: Revision, batch: DataFrame) -> None:
 
     quantity = F.when(is_for_sale(), F.col("total_quantity"))
     arrivals = batch.withColumn("current_quantity", quantity).select(*LEVELS.columns)
-    levels = store.read(LATEST_LEVELS if in_order else LEVELS).union(arrivals)
-    steps = materialize(stock_steps(levels).where("flip IS NOT NULL OR is_latest"))
-    flips = steps.where(F.isnotnull("flip") & F.col("version_no").isin(affected))
+    flips, latest = store.read(FLIPS, affected), store.read(LATEST_LEVELS)
     if in_order:
         # A version may arrive in pieces, and the flips of its earlier pieces still hold.
-        flips = flips.select(*FLIPS.columns).union(store.read(FLIPS, affected)).distinct()
+        history, latest = latest, latest.limit(0)
+    else:
+        ids = materialize(arrivals.select("id").distinct())
+        history = store.read(LEVELS).join(ids, "id", "left_semi")
+        flips, latest = (rows.join(ids, "id", "left_anti") for rows in (flips, latest))
+    steps = materialize(stock_steps(history.union(arrivals)).where("flip IS NOT NULL OR is_latest"))
+    found = steps.where(F.isnotnull("flip") & F.col("version_no").isin(affected))
+    flips = flips.union(found.select(*FLIPS.columns)).distinct()
+    latest = latest.union(steps.where("is_latest").select(*LATEST_LEVELS.columns))
     run_together(
         store.spark,
         lambda: revision.replace(FLIPS, flips, affected),
-        lambda: revision.replace(LATEST_LEVELS, steps.where("is_latest")),
+        lambda: revision.replace(LATEST_LEVELS, latest),
         lambda: revision.append(LEVELS, arrivals, versions),
     )

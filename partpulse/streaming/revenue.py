@@ -1,5 +1,7 @@
 """Daily sales that follow the order lines."""
 
+from urllib.parse import quote_plus
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,16 +27,24 @@ DAILY_REVENUE = Dataset(
 
 
 def daily_revenue_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    order_type: str = "Sale",
 ) -> DataFrame:
     """Keep sales per day and brand or vendor name current, so rankings need not reread the lines.
 
     A batch is summed and added to the weeks it touches. The table is the only state, so a line may
-    be any amount late.
+    be any amount late. Each order type has a table of its own.
     """
-    store = Store(spark, output_dir, "daily_revenue")
-    lines = sales(Tables(spark, data_dir).stream("revenue_lines", pace.files_per_batch))
-    run_into(store, lines.where("order_date IS NOT NULL"), _apply, pace)
+
+    def dated_sales(lines: DataFrame) -> DataFrame:
+        return sales(lines, order_type=order_type).where("order_date IS NOT NULL")
+
+    name = "daily_revenue" if order_type == "Sale" else f"daily_revenue_{quote_plus(order_type)}"
+    store = Store(spark, output_dir, name)
+    run_into(store, data_dir, "revenue_lines", _apply, pace, dated_sales)
     return store.read(DAILY_REVENUE).drop("week")
 
 
@@ -42,8 +52,11 @@ def best_sellers_from_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The top brands and top vendors, from the stored daily sales instead of the order lines."""
-    days = daily_revenue_stream(spark, data_dir, output_dir)
+    order_type = settings.catalog_alert_order_type
+    days = daily_revenue_stream(spark, data_dir, output_dir, order_type=order_type)
     recent = days.where(F.col("order_date") >= settings.sales_since)
+    if settings.sales_through:
+        recent = recent.where(F.col("order_date") <= settings.sales_through)
     revenue = recent.groupBy(*NAME_KEY).agg(money_sum("gross_revenue").alias("gross_revenue"))
     names = Tables(spark, data_dir)["catalog_names"]
     best = best_sellers(revenue, names, settings.catalog_alert_top)
