@@ -1,6 +1,7 @@
 """Writing small input tables, and comparing Spark results with DuckDB's."""
 
 import itertools
+import re
 import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -28,6 +29,7 @@ ARROW_TYPES = {
     "decimal(18,2)": pa.decimal128(18, 2),
     "array<string>": pa.list_(pa.string()),
 }
+_SPARK_TYPES = {"varchar": "string", "integer": "int", "varchar[]": "array<string>"}
 
 
 class Stop(Exception):
@@ -49,15 +51,23 @@ def write_tables(folder: Path, tables: Mapping[str, Sequence[dict]]) -> str:
     return str(folder)
 
 
-def query_duckdb(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
-    """The column names and rows of a query over an input folder."""
+def query_duckdb(data_dir: str, sql: str) -> tuple[dict[str, str], list[tuple]]:
+    """The columns with their types as Spark names them, and the rows of a query."""
     with duckdb.connect() as database:
         for table in SCHEMAS:
             path = Path(data_dir) / f"{table}.parquet"
             files = path / "**" / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
         result = database.sql(sql)
-        return list(result.columns), result.fetchall()
+        types = (str(kind).lower() for kind in result.types)
+        columns = {name: _SPARK_TYPES.get(kind, kind) for name, kind in zip(result.columns, types)}
+        return columns, result.fetchall()
+
+
+def reworded(sql: str, replacements: Mapping[str, str]) -> str:
+    """A statement with other constants."""
+    assert all(old in sql for old in replacements)
+    return re.sub("|".join(map(re.escape, replacements)), lambda old: replacements[old[0]], sql)
 
 
 def bag(rows: Iterable[Sequence]) -> Counter:
@@ -75,7 +85,7 @@ def collect(rows: DataFrame) -> list[tuple]:
 
 def assert_matches_statement(result: DataFrame, name: str, data_dir: str) -> None:
     columns, rows = query_duckdb(data_dir, statement(name))
-    assert result.columns == columns, f"{result.columns} instead of {columns}"
+    assert result.dtypes == list(columns.items()), set(result.dtypes) ^ set(columns.items())
     found, expected = bag(collect(result)), bag(rows)
     extra, missing = list(found - expected), list(expected - found)
     assert found == expected, f"{name} has {extra[:3]} and lacks {missing[:3]}"

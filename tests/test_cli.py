@@ -26,10 +26,18 @@ def test_a_report_is_written_with_the_given_settings(capsys, sample_dir, output_
     assert ranks == ["1", "2", "3"]
 
     main(["top_brands", "--input", sample_dir, "--output", output_dir, *settings])
+    assert capsys.readouterr().out == first
+    assert len(list(Path(first.strip()).glob("*.csv"))) == 1
+
+
+def test_a_later_run_leaves_its_replaced_tables_to_be_listed(capsys, sample_dir, output_dir):
+    job = ["period_tables_report_job", "--input", sample_dir, "--output", output_dir]
+    for hour in ("17", "18"):
+        assert main([*job, "--run-time", f"2026-03-17T{hour}:00", "--include-today"]) == 0
+    assert len(list(Path(output_dir, "outbox").glob("*.json"))) == 2
     capsys.readouterr()
-    run = f"{output_dir}/top_brands/run_id=20260317T183000Z"
-    main(["unused-paths", run])
-    assert capsys.readouterr().out == f"{first}{run}/_index/000000000001.json\n"
+    main(["unused-paths", f"{output_dir}/period_tables_report_job/period_tables"])
+    assert "agent_periods/revision=000001" in capsys.readouterr().out
 
 
 def test_a_job_takes_its_first_and_last_hour(sample_dir, output_dir):

@@ -1,19 +1,38 @@
 import re
 from datetime import timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from partpulse import Settings
-from partpulse.functions.calendar import HOUR
+from partpulse.functions.calendar import DAY, HOUR
 from partpulse.jobs.catch_up import RUN_TOTALS, contact_center_catch_up
-from partpulse.jobs.contact_center import contact_center_job, read_team_extract, team_extracts
+from partpulse.jobs.contact_center import (
+    EXAMPLE_RUNS,
+    contact_center_job,
+    period_tables_report_job,
+    read_team_extract,
+    team_extracts,
+)
 from partpulse.jobs.period_tables import agent_period_tables
 from partpulse.operators.kpis import for_team
 from partpulse.sources.files import Files
 from partpulse.sources.outbox import Outbox
 from partpulse.sources.store import Store
+from partpulse.statements import statement
 from tests.awkward_tables import NOW
-from tests.support import assert_matches_statement, collect, data_files, stopped_at, write_tables
+from tests.support import (
+    add_file,
+    assert_matches_statement,
+    bag,
+    collect,
+    data_files,
+    query_duckdb,
+    reworded,
+    stopped_at,
+    write_tables,
+)
 
 
 def contact(id_, team, orders, interactions):
@@ -81,12 +100,62 @@ def test_a_rerun_in_the_same_hour_leaves_one_message_per_region(spark, hourly_ru
     ]
 
 
-def test_the_report_is_the_same_from_hourly_sums_and_through_csv(spark, awkward_dir):
-    settings = Settings(sheet_format="csv")
-    lines = contact_center_job(spark, awkward_dir, settings=settings, from_hourly_sums=True)
+def test_the_report_is_the_same_through_csv(spark, awkward_dir):
+    lines = contact_center_job(spark, awkward_dir, settings=Settings(sheet_format="csv"))
     assert_matches_statement(lines, "contact_center_job", awkward_dir)
 
 
+def test_a_section_of_six_thousand_lines_arrives_whole(spark, tmp_path, output_dir):
+    data = write_activity(tmp_path / "input", *(contact(id_, 7, 1, 2) for id_ in range(6_000)))
+    contact_center_job(spark, data, output_dir, Settings(regions=("US",)))
+    agents = Outbox(spark, output_dir).read().first().message.body.content.split("<table>")[2]
+    assert agents.count("<tr><td>") == 6_001 and "<td>Total</td>" in agents
+
+
+def test_a_run_after_midnight_reads_no_earlier_file_again(spark, tmp_path, output_dir):
+    data = write_activity(tmp_path / "input", contact(1, 7, 1, 2))
+    contact_center_job(spark, data, output_dir)
+    (merged,) = Path(data, "agent_activity.parquet").iterdir()
+    pq.write_table(pq.read_table(merged)[:0], merged)
+    add_file(data, "agent_activity", [contact(2, 7, 2, 2), contact(3, 7, 4, 4) | {"ts": NOW + DAY}])
+    for days, expected in ((1, [0, 3, 3]), (2, [0, 7, 7])):
+        lines = contact_center_job(spark, data, output_dir, Settings(run_time=NOW + days * DAY))
+        totals = lines.where("audience = 'US' AND row_level = 'total'").orderBy("section_no")
+        assert [row.order_count for row in totals.collect()] == expected
+
+
+def report_as_of(data_dir, run):
+    """The report's statement for the periods of another run, and the records received by then."""
+    ranges = Settings(run_time=run).calendar.report_periods()
+    sql = statement("contact_center_job")
+    constants = {
+        re.search(rf"\('{name}', '2026[^)]*\)", sql)[0]: f"('{name}', '{span.start}', '{span.end}')"
+        for name, span in ranges.items()
+    }
+    constants["FROM agent_activity"] = f"FROM agent_activity WHERE received_ts <= '{run}'"
+    constants["03-17-2026 14:00:00"] = Settings(run_time=run).calendar.stamp
+    _, rows = query_duckdb(data_dir, reworded(sql, constants))
+    return [(run.replace(tzinfo=None), *row) for row in rows]
+
+
+def test_rolled_tables_report_what_each_run_could_see(spark, sample_dir):
+    expected = [row for run in EXAMPLE_RUNS for row in report_as_of(sample_dir, run)]
+    assert bag(collect(period_tables_report_job(spark, sample_dir))) == bag(expected)
+
+
+def test_skipped_stopped_and_repeated_runs_change_no_report(spark, awkward_dir, output_dir):
+    def report(*runs):
+        return period_tables_report_job(spark, awkward_dir, output_dir, run_times=runs)
+
+    runs = [NOW - 20 * DAY, NOW - DAY, NOW - HOUR, NOW]
+    report(runs[0], runs[1])
+    with stopped_at(Files, "publish", call=2):
+        report(runs[3])
+    expected = [row for run in runs for row in report_as_of(awkward_dir, run)]
+    assert bag(collect(report(*runs))) == bag(expected)
+    assert Outbox(spark, output_dir).read().count() == 4 * 3
+
+
 def test_extracts_keep_teams_apart_and_a_rerun_replaces_them(spark, tmp_path, output_dir):
     before = write_activity(tmp_path / "a", contact(1, 7, 1, 1), contact(2, 8, 1, 1))
     team_extracts(spark, before, output_dir)

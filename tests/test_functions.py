@@ -1,4 +1,5 @@
 import random
+from dataclasses import replace
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from fractions import Fraction
@@ -128,7 +129,8 @@ def test_the_month_is_empty_on_its_first_day_unless_today_is_included():
     calendar = BusinessCalendar(datetime(2026, 3, 1, 12, 10, tzinfo=UTC), "Etc/GMT+4")
     month = calendar.report_periods()["month"]
     assert month.start == month.end
-    assert calendar.report_periods(include_today=True)["month"] == calendar.report_periods()["day"]
+    with_today = replace(calendar, include_today=True)
+    assert with_today.report_periods()["month"] == calendar.report_periods()["day"]
 
 
 def test_whole_months_reach_over_the_end_of_a_year():

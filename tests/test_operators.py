@@ -16,7 +16,15 @@ from partpulse.operators.history import runs
 from partpulse.operators.matching import near_matches
 from partpulse.operators.ordering import number_rows
 from partpulse.operators.outliers import clipped_means
-from partpulse.operators.pairing import ALL_MEASURES, Rates, distinct_pairs, pair_rows
+from partpulse.operators.pairing import (
+    ALL_MEASURES,
+    MEASURE_COLUMNS,
+    PAIRING_KEY,
+    Rates,
+    distinct_pairs,
+    pair_rows,
+    with_changes,
+)
 from partpulse.operators.snapshots import at_version, zone_rates
 from partpulse.sources.tables import Tables
 from tests.support import bag, collect, frame, half_away
@@ -27,23 +35,29 @@ def test_merged_and_salted_pairs_are_exactly_the_plain_ones(spark, awkward_dir,
     products, rates = tables["product_versions"], zone_rates(tables["shipping_versions"], 1)
     sides = at_version(products, 18), at_version(products, 12)
     side_rates = Rates(at_version(rates, 5), at_version(rates, 3))
-    plain = pair_rows(*sides, ALL_MEASURES, rates=side_rates)
-    monkeypatch.setattr(joins, "PAIRS_PER_TASK", 1)
-    assert bag(pair_rows(*sides, ALL_MEASURES, rates=side_rates).collect()) == bag(plain.collect())
+    current, previous = (
+        rows.join(own_rates, ["id", "today_vendor_id"], "left")
+        .fillna(0, ["shipping_cost", "shipping_price"])
+        .withColumnsRenamed({column: f"{side}_{m}" for m, column in MEASURE_COLUMNS.items()})
+        for side, rows, own_rates in zip(("current", "previous"), sides, side_rates)
+    )
+    previous = previous.select(*PAIRING_KEY, *(f"previous_{m}" for m in ALL_MEASURES))
+    monkeypatch.setattr(joins, "PAIRS_PER_PIECE", 2)
+    found = pair_rows(*sides, ALL_MEASURES, rates=side_rates)
+    plain = with_changes(current.join(previous, [*PAIRING_KEY]), ALL_MEASURES).select(found.columns)
+    assert bag(found.collect()) == bag(plain.collect())
     counted = distinct_pairs(*sides, ALL_MEASURES, rates=side_rates)
     expected = [(*row, copies) for row, copies in bag(plain.collect()).items()]
     assert bag(counted.select(*plain.columns, "copies").collect()) == bag(expected)
     assert max(row[-1] for row in expected) > 4
 
 
-@pytest.mark.parametrize("within", [(), ("team",)])
-def test_numbering_in_slices_equals_one_window(spark, within):
-    rows = spark.range(600).selectExpr(
-        "id", "nullif(least(id % 7, 3), 0) AS team", "nullif(pmod(hash(id), 20), 0) AS score"
-    )
-    order = [F.desc("score"), "id"]
-    sliced = number_rows(rows, order, within, rows_per_task=50)
-    assert bag(sliced.collect()) == bag(number_rows(rows, order, within).collect())
+@pytest.mark.parametrize(("within", "numbers"), [((), [3, 1, 4, 2]), (("team",), [2, 1, 2, 1])])
+def test_rows_are_numbered_in_order_and_null_is_a_group(spark, within, numbers):
+    rows = [(1, 7, 5), (2, 7, 9), (3, None, None), (4, None, 9)]
+    scores = frame(spark, rows, id="int", team="int", score="int")
+    numbered = number_rows(scores, [F.desc("score"), "id"], within).orderBy("id")
+    assert [row.row_no for row in numbered.collect()] == numbers
 
 
 @pytest.mark.parametrize("version_count", [0, 1, 62, 63, 130])

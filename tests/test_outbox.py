@@ -43,11 +43,11 @@ def test_an_unknown_report_is_refused(spark, awkward_dir):
         report_outbox(spark, awkward_dir, reports=["weather"])
 
 
-def test_a_long_table_says_how_many_rows_it_leaves_out(spark):
+def test_a_table_shows_its_rows_in_order_and_an_empty_one_its_headings(spark):
     lines = spark.range(5, 0, -1).selectExpr("id AS row_no", "concat('[', id, ']') AS html")
     lines = lines.selectExpr("*", "'US' AS audience", "'News' AS subject", "2 AS section_no")
     sections = [Section("Empty", ["A"]), Section("Long", ["B > C"])]
-    (mail,) = mail_bodies(lines, "Hello", sections, max_rows=2).collect()
+    (mail,) = mail_bodies(lines, "Hello", sections).collect()
     assert mail.report_rows == 5
     assert "<h3>Empty</h3><table><tr><th>A</th></tr></table><h3>Long</h3>" in mail.body
-    assert "<th>B &gt; C</th></tr>[1][2]</table><p>3 more rows" in mail.body
+    assert "<th>B &gt; C</th></tr>[1][2][3][4][5]</table>" in mail.body

@@ -7,13 +7,22 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from partpulse.operators.joins import crowded_keys, per_key, salted_join
-from partpulse.operators.pairing import PRODUCT_MEASURES, distinct_pairs
+from partpulse.operators.joins import per_key, salted_join
+from partpulse.operators.pairing import (
+    ALL_MEASURES,
+    PRODUCT_MEASURES,
+    Rates,
+    distinct_pairs,
+    pair_rows,
+)
 from partpulse.operators.storefront import StorefrontLinks
+from partpulse.plans.catalog import for_sale_snapshot_as_of
+from partpulse.plans.catalog_alert import CatalogAlert, category_change_summary, inventory_changes
 from partpulse.plans.contact_center import team_day_vs_last_week
 from partpulse.plans.price_alert import brand_increase_summary
 from partpulse.plans.price_moves import price_changes
 from partpulse.plans.revenue import daily_top_brands, top_brands
+from partpulse.settings import DEFAULTS
 from partpulse.sources.tables import Tables
 from tests.support import collect
 
@@ -30,6 +39,19 @@ def plan_of(capsys, configure):
     return explain
 
 
+@pytest.fixture
+def final_plan_of(plan_of, configure):
+    # Branches that turn out empty have run too, and so must stay in view.
+    rule = "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation"
+    configure({"spark.sql.adaptive.optimizer.excludedRules": rule})
+
+    def run_and_explain(rows):
+        rows.collect()
+        return plan_of(rows).partition("== Initial Plan ==")[0]
+
+    return run_and_explain
+
+
 @pytest.fixture
 def everything_is_large(configure):
     configure(
@@ -47,25 +69,44 @@ def scans(plan, table):
     return [line for line in plan.splitlines() if "FileScan" in line and f"/{table}." in line]
 
 
-def test_a_comparison_opens_only_its_two_versions(spark, sample_dir, tmp_path, plan_of):
+def test_a_comparison_opens_only_its_two_versions(spark, sample_dir, tmp_path, final_plan_of):
     products = Tables(spark, sample_dir)["product_versions"]
     products.write.partitionBy("version_no").parquet(str(tmp_path / "product_versions.parquet"))
     for table in ("table_commits.parquet", "catalog_names.parquet"):
         (tmp_path / table).symlink_to(Path(sample_dir, table))
-    found = scans(plan_of(price_changes(spark, str(tmp_path))), "product_versions")
+    found = scans(final_plan_of(price_changes(spark, str(tmp_path))), "product_versions")
     opened = {re.search(r"PartitionFilters: [^\]]*version_no#\d+L = (\d+)", s)[1] for s in found}
     assert len(opened) == 2
     assert sum("today_price" in scan for scan in found) == 2
     assert not any("original_price" in scan for scan in found)
 
 
-def test_a_summary_is_one_plan_of_equi_joins_without_python(spark, sample_dir, plan_of):
+def test_a_summary_is_one_plan_of_equi_joins_within_the_jvm(spark, sample_dir, plan_of):
     plan = plan_of(brand_increase_summary(spark, sample_dir))
-    assert not re.search("Cartesian|NestedLoop|Python|InArrow|InPandas", plan)
+    assert not re.search("Cartesian|NestedLoop|BatchEval|ArrowEval|InArrow|InPandas", plan)
     assert len(scans(plan, "product_vehicle")) == 1
     assert all("EqualTo(version_no," in scan for scan in scans(plan, "product_versions"))
 
 
+@pytest.mark.usefixtures("everything_is_large")
+@pytest.mark.parametrize(
+    ("query", "snapshots"),
+    [(for_sale_snapshot_as_of, 1), (inventory_changes, 2), (category_change_summary, 2)],
+)
+def test_each_snapshot_is_scanned_once_and_merged_without_sorting(
+    spark, sample_dir, final_plan_of, query, snapshots
+):
+    plan = final_plan_of(query(spark, sample_dir))
+    assert [len(scans(plan, f"{t}_versions")) for t in ("product", "shipping")] == [snapshots] * 2
+    assert "SortAggregate" not in plan
+
+
+def test_unchanged_pairs_are_stored_without_their_amounts(spark, sample_dir):
+    pairs = CatalogAlert(spark, sample_dir, DEFAULTS, reuse=True).pairs
+    amounts = dict(pairs.groupBy("is_listed").agg(F.count("current_price")).collect())
+    assert amounts[False] == 0 < amounts[True]
+
+
 def test_date_and_time_ranges_reach_the_scan(spark, sample_dir, plan_of):
     (sales,) = scans(plan_of(top_brands(spark, sample_dir)), "revenue_lines")
     assert "GreaterThanOrEqual(order_date,2026-02-15)" in sales and "vendor" not in sales
@@ -104,14 +145,52 @@ def test_a_vehicle_that_everything_fits_is_split(spark, plan_of):
     assert "skew=true" in plan_of(parts)
 
 
-def test_a_small_key_with_very_many_pairs_is_spread_over_the_tasks(spark, configure):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+def assert_spread(pairs, expected_count):
+    per_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == expected_count
+    assert max(per_task) < expected_count / 4
+
+
+def one_key(spark, rows, id_="id", price="id + 1"):
+    """Products that all have the same pairing key."""
+    ids = ("manufacturer_id", "ptype_id", "ptype_group_id", "today_vendor_id", "original_vendor_id")
+    same = (f"id DIV {rows} AS {name}" for name in (*ids, "mpn", "total_quantity", "today_cost"))
+    return spark.range(rows).selectExpr(*same, f"{price} AS today_price", f"{id_} AS id")
+
+
+def test_a_small_key_with_very_many_pairs_is_spread_over_the_tasks(spark):
     left = spark.range(24_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
     right = left.withColumnRenamed("id", "other")
-    pairs = salted_join(left, right, ["key"], crowded_keys(left, ["key"]), spread_by="id")
-    per_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(per_task) == 8_000**2 + 16_000
-    assert max(per_task) < sum(per_task) / 4
+    assert_spread(salted_join(left, right, ["key"]), 8_000**2 + 16_000)
+
+
+def test_the_pairs_of_one_products_copies_are_spread(spark):
+    copies = one_key(spark, 3_000, id_="0", price="5")
+    assert_spread(pair_rows(copies, copies, PRODUCT_MEASURES), 3_000**2)
+
+
+@pytest.mark.parametrize("pair", [pair_rows, distinct_pairs])
+def test_the_pairs_of_one_products_rates_are_spread(spark, pair):
+    product = one_key(spark, 1)
+    rates = spark.range(3_000).selectExpr(
+        "id AS shipping_cost", "id AS shipping_price", "id DIV 3000 AS today_vendor_id"
+    )
+    rates = rates.withColumn("id", F.col("today_vendor_id"))
+    assert_spread(pair(product, product, ALL_MEASURES, rates=Rates(rates, rates)), 3_000**2)
+
+
+@pytest.mark.parametrize(("current", "previous"), [(1_000, 20_000), (40, 400_000)])
+def test_the_pairs_of_unequal_sides_are_spread_and_each_made_once(spark, current, previous):
+    pairs = distinct_pairs(one_key(spark, current), one_key(spark, previous), PRODUCT_MEASURES)
+    assert_spread(pairs, current * previous)
+    checksum = sum(range(current + 1)) * sum(range(previous + 1))
+    assert collect(pairs.selectExpr("sum(current_price * previous_price)")) == [(checksum,)]
+
+
+def test_summaries_pair_the_distinct_amounts_of_a_key_instead_of_its_offers(spark):
+    offers = one_key(spark, 300_000, price="id % 3")
+    pairs = distinct_pairs(offers, offers, PRODUCT_MEASURES, per_product=False)
+    assert collect(pairs.select("products", "copies")) == [(100_000, 10**10)] * 9
 
 
 def test_a_million_copies_of_a_product_make_one_pair(spark):

@@ -1,4 +1,3 @@
-from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -6,15 +5,20 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from partpulse.jobs.alerts import catalog_alert_job, price_alert_job
+from partpulse.jobs.archive import snapshot_archive_load
 from partpulse.jobs.contact_center import contact_center_job
 from partpulse.session import run_together
 from partpulse.sources import store as store_module
+from partpulse.sources.footers import FILES_PER_TASK
 from partpulse.sources.scratch import materialize, scratch_scope, shared_folder
 from partpulse.sources.store import Dataset, Store
 from partpulse.sources.tables import MissingColumnError, Tables
 from partpulse.streaming.revenue import daily_revenue_stream
+from partpulse.streaming.runner import Pace, run_into
 from tests.support import (
     Stop,
+    add_file,
     assert_matches_statement,
     bag,
     collect,
@@ -31,15 +35,49 @@ def write(store, rows, partitions=None, **notes):
         revision.replace(NUMBERS, frame(store.spark, rows, **NUMBERS.columns), partitions)
 
 
-def test_a_missing_column_stops_a_job_before_it_writes(spark, tmp_path, output_dir):
+def add_file_without(data, table, column):
+    """A file that is listed after all others."""
+    folder = Path(data, f"{table}.parquet")
+    complete = pq.read_table(next(folder.iterdir()))
+    pq.write_table(complete.drop_columns([column]), folder / "the last.parquet")
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "column", "other_files"),
+    [
+        (price_alert_job, "product_versions", "today_price", 2),
+        (catalog_alert_job, "shipping_versions", "shipping_cost", 3 * FILES_PER_TASK),
+        (contact_center_job, "agent_activity", "team_no", 2),
+        (snapshot_archive_load, "shipping_versions", "vendor_id", 2),
+    ],
+)
+def test_a_column_missing_in_any_file_stops_a_job_before_it_writes(
+    spark, tmp_path, output_dir, job, table, column, other_files
+):
     data = write_tables(tmp_path / "input", {})
-    (file,) = Path(data, "agent_activity.parquet").iterdir()
-    pq.write_table(pq.read_table(file).drop_columns(["team_no"]), file)
-    with pytest.raises(MissingColumnError, match="agent_activity.parquet lacks .* team_no"):
-        contact_center_job(spark, data, output_dir)
+    for _ in range(other_files):
+        add_file(data, table, [])
+    assert Tables(spark, data)[table].isEmpty()
+    add_file_without(data, table, column)
+    with pytest.raises(MissingColumnError, match=f"last.* {table}.parquet lacks .* {column}"):
+        job(spark, data, output_dir)
     assert not data_files(output_dir)
 
 
+def test_a_running_stream_stops_at_a_later_file_without_a_column(spark, tmp_path, output_dir):
+    data, batches = write_tables(tmp_path / "input", {"revenue_lines": [{}]}), []
+
+    def apply(_revision, batch):
+        assert not batches
+        batches.append(batch.count())
+        add_file_without(data, "revenue_lines", "brand")
+
+    with pytest.raises(Exception, match="lacks the columns brand"):
+        store = Store(spark, output_dir, "lines")
+        run_into(store, data, "revenue_lines", apply, Pace(interval="1 second"))
+    assert batches == [1]
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="promotions"):
         Tables(spark, str(tmp_path))["promotions"]
@@ -126,17 +164,3 @@ def test_appends_are_folded_before_they_pile_up(spark, output_dir, monkeypatch):
             revision.append(NUMBERS, frame(spark, [(1, value)], **NUMBERS.columns), [1])
     assert sorted(collect(store.read(NUMBERS))) == [(1, 0), (1, 1), (1, 2)]
     assert len(store.paths(NUMBERS)) == 1
-
-
-def test_csv_keeps_every_value(spark, output_dir):
-    # Deliberately troublesome text, made up for the test.
-    texts = [None, "", " ", " a ", "a,b", '"', '""', "a\\", '\\"', "a\nb", "a\r\nb", "\r", "#x"]
-    texts += ["null", "\\N", "\t", "a\x00b", "部品 🔧", "x" * 50_000]
-    rows = [(text, Decimal("1234567890123456.70") if text else None, text) for text in texts]
-    sheet = frame(spark, rows, first="string", amount="decimal(18,2)", last="string")
-    store = Store(spark, output_dir, "workbook")
-    sheets = {"A sheet": lambda: sheet, "Empty": lambda: sheet.limit(0)}
-    with store.revise() as revision:
-        revision.replace_all(sheets, file_format="csv")
-    assert bag(store.read(store.dataset("A sheet")).collect()) == bag(rows)
-    assert store.read(store.dataset("Empty")).isEmpty()

@@ -1,14 +1,16 @@
 import random
+from pathlib import Path
 
 import pytest
 
 from partpulse.functions.calendar import HOUR
+from partpulse.operators.history import stock_steps
 from partpulse.registry import QUERIES
 from partpulse.sources.files import Files
 from partpulse.sources.store import Store
 from partpulse.streaming.activity import on_time_agent_kpis_stream
 from partpulse.streaming.alerts import PRICE_ALERTS, price_alert_on_commit
-from partpulse.streaming.products import stock_flips_stream
+from partpulse.streaming.products import live_catalog_upsert_stream, stock_flips_stream
 from partpulse.streaming.revenue import DAILY_REVENUE, daily_revenue_stream
 from partpulse.streaming.runner import Pace
 from tests.awkward_tables import NOW, awkward_tables
@@ -106,17 +108,55 @@ def test_a_stream_refuses_to_go_on_without_its_checkpoint(spark, awkward_dir, ou
         daily_revenue_stream(spark, awkward_dir, output_dir)
 
 
-def test_on_time_sums_equal_all_sums_when_everything_comes_in_one_batch(spark, awkward_dir):
-    hours = on_time_agent_kpis_stream(spark, awkward_dir)
-    assert_matches_statement(hours, "hourly_agent_kpis_stream", awkward_dir)
-
-
-def test_on_time_sums_close_an_hour_once_the_feed_is_past_it(spark, tmp_path, output_dir):
+@pytest.mark.parametrize("files_per_batch", [None, 1])
+def test_on_time_sums_leave_out_late_records_and_no_others(spark, tmp_path, files_per_batch):
     def contact(id_, hours_ago):
         return {"activity_id": id_, "ts": NOW - hours_ago * HOUR, "received_ts": NOW}
 
-    data = write_tables(tmp_path / "input", {"agent_activity": [contact(1, 9), contact(2, 0)]})
-    on_time_agent_kpis_stream(spark, data, output_dir)
-    add_file(data, "agent_activity", [contact(2, 0), contact(3, 0), contact(4, 1), contact(5, 9)])
-    hours = on_time_agent_kpis_stream(spark, data, output_dir).orderBy("hour_start")
-    assert collect(hours.select("activity_count")) == [(1,), (1,), (2,)]
+    data = write_tables(tmp_path, {"agent_activity": [contact(1, -6), contact(2, 0)]})
+    add_file(data, "agent_activity", [contact(2, 0), contact(3, 0), contact(4, 2), contact(5, 2.1)])
+    hours = on_time_agent_kpis_stream(spark, data, pace=Pace(files_per_batch))
+    counts = dict(collect(hours.select("hour_start", "activity_count")))
+    now = NOW.replace(tzinfo=None)
+    assert counts == {now - 2 * HOUR: 1, now: 2, now + 6 * HOUR: 1}
+
+
+@pytest.mark.parametrize(
+    ("name", "feed"),
+    [
+        ("team_leaderboards_from_stream", "agent_activity"),
+        ("best_sellers_from_stream", "revenue_lines"),
+    ],
+)
+def test_rankings_from_stored_sums_take_in_later_files(spark, tmp_path, output_dir, name, feed):
+    tables = awkward_tables(seed=4)
+    data = write_tables(tmp_path / "input", tables | {feed: []})
+    for half in (tables[feed][::2], tables[feed][1::2]):
+        add_file(data, feed, half)
+        assert_matches_statement(QUERIES[name](spark, data, output_dir), name, data)
+
+
+def test_a_late_row_recomputes_only_its_own_product(spark, tmp_path, output_dir, monkeypatch):
+    def level(id_, version, stock):
+        return {"id": id_, "version_no": version, "total_quantity": stock, "forsale": "yes"}
+
+    def recorded_steps(levels):
+        recomputed.update(row.id for row in levels.collect())
+        return stock_steps(levels)
+
+    levels = [level(1, 1, 5), level(1, 3, 5), level(2, 1, 5), level(2, 3, 0)]
+    data, recomputed = write_tables(tmp_path / "input", {"product_versions": levels}), set()
+    stock_flips_stream(spark, data, output_dir)
+    add_file(data, "product_versions", [level(1, 2, 0)])
+    monkeypatch.setattr("partpulse.streaming.products.stock_steps", recorded_steps)
+    flips = stock_flips_stream(spark, data, output_dir).select("id", "version_no", "flip")
+    expected = [(1, 2, "out_of_stock"), (1, 3, "in_stock"), (2, 3, "out_of_stock")]
+    assert sorted(collect(flips)) == expected and recomputed == {1}
+
+
+def test_ten_batches_leave_two_copies_of_the_catalogue(spark, tmp_path, output_dir):
+    for version in range(10):
+        add_file(tmp_path, "product_versions", [{"id": 1, "version_no": version}])
+    catalog = live_catalog_upsert_stream(spark, str(tmp_path), output_dir, Pace(files_per_batch=1))
+    assert collect(catalog.select("first_version", "last_version")) == [(0, 9)]
+    assert len(list(Path(output_dir, "live_catalog", "products").iterdir())) == 2
