@@ -23,6 +23,8 @@ EDGES = {"high": "bigint", "low": "bigint"}
 # In how many of its crowded buckets an item takes part in the first pass. Blocks drawn this many
 # times over overlap enough to connect a family of any size.
 _FIRST_PASS_BUCKETS = 3
+_DENSE_SHARE = 1 / 3
+_MEMBER = ("id", "weight", "label")
 
 # A step that moves the members of crowded buckets into finer ones.
 Split = Callable[[DataFrame], DataFrame]
@@ -57,18 +59,24 @@ class Buckets:
     def remaining_tiles(self, groups: DataFrame, splits: Iterable[Split] = ()) -> DataFrame:
         """Tiles with every pair of a crowded bucket that the edges ``groups`` do not connect.
 
-        While a bucket has more than one block of members outside its largest group, it goes
-        through the next of the ``splits``. When those run out, it is tiled as it is.
+        A bucket in which one group has a large share is dense, and no split would part its members.
+        Any other goes through the next of the ``splits`` while it has more than a block of members
+        outside its largest group. When the splits run out, it is tiled as it is.
         """
         members = with_group(self.crowded.drop("load"), "id", groups, "label")
-        is_wide, finished = F.col("loose_load") > self._capacity, []
+        is_dense = F.expr(f"core_load >= {_DENSE_SHARE} * (core_load + loose_load)")
+        is_wide, finished = (F.col("loose_load") > self._capacity) & ~is_dense, []
         for split in [*splits, None]:
             weighed, any_wide = materialize_with(_unconnected(members), F.bool_or(is_wide))
             if not (split and any_wide):
                 break
             finished.append(weighed.where(~is_wide))
-            members = split(weighed.where(is_wide)).select("bucket", "id", "weight", "label")
-        return self._pair_blocks(reduce(DataFrame.unionByName, finished, weighed))
+            members = split(weighed.where(is_wide)).select("bucket", *_MEMBER)
+        weighed = reduce(DataFrame.unionByName, finished, weighed)
+        # A family fills many buckets with much the same members, so these are compared only once.
+        dense = weighed.where(is_dense).selectExpr("xxhash64(anchor) AS bucket", *_MEMBER)
+        united = _unconnected(dense.distinct())
+        return self._pair_blocks(weighed.where(~is_dense).unionByName(united))
 
     def _pair_blocks(self, members: DataFrame) -> DataFrame:
         """A tile for each two blocks of a bucket, unless both are of its largest group."""
@@ -125,10 +133,15 @@ def spanning_edges(ids: np.ndarray, roots: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def _unconnected(members: DataFrame) -> DataFrame:
-    """The members of buckets with several groups. ``core`` is the label of the heaviest group."""
-    groups = members.groupBy("bucket", "label").agg(F.sum("weight").alias("load"))
+    """The members of buckets with several groups.
+
+    ``core`` is the label of a bucket's heaviest group, and ``anchor`` that group's lowest id there.
+    """
+    loads = F.sum("weight").alias("load"), F.min("id").alias("id")
+    groups = members.groupBy("bucket", "label").agg(*loads)
     figures = (
-        "max(struct(load, label)).label AS core",
+        "max(struct(load, label, id)).label AS core",
+        "max(struct(load, label, id)).id AS anchor",
         "max(load) AS core_load",
         "sum(load) - max(load) AS loose_load",
     )
