@@ -25,11 +25,14 @@ from pyspark.sql import DataFrame
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
-from partpulse.llm.batches import bounds_of, byte_strings, flat_bytes, ranges, with_computed
+from partpulse.llm.batches import Kernel, bounds_of, byte_strings, flat_bytes, ranges, with_computed
 from partpulse.llm.chunks import ID_TYPE, SPLIT_PATTERN, ChunkEncoder
 
 Tokens = tuple[bytes, ...]
 
+_ENCODED = {"ids": "binary", "n_tokens": "bigint"}
+_DECODED = {"decoded": "binary"}
+
 # This engine has the same Unicode version as the readers of rank files, and so the same letters.
 _PIECES = Split(Regex(SPLIT_PATTERN), "isolated")
 _REMEMBERED = 1 << 16
@@ -51,26 +54,25 @@ def encode(
     Each match of ``SPLIT_PATTERN`` is encoded on its own. There are no special tokens, and a null
     text has no ids, like an empty one.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(TreeEncoder(ranks))
-
-    def kernel(texts: pa.Array) -> tuple:
-        ids, bounds = _worker_encoder(shared)(texts)
-        return byte_strings(ids, bounds), np.diff(bounds)
-
-    return with_computed(documents, {"ids": "binary", "n_tokens": "bigint"}, kernel, text_column)
+    return with_computed(documents, _ENCODED, _encoding_kernel(documents, ranks), text_column)
 
 
 def decode(rows: DataFrame, ranks: Mapping[bytes, int], ids_column: str = "ids") -> DataFrame:
     """Add ``decoded``, the bytes of the packed ids: empty for null, null if an id is unknown."""
-    by_id = {rank: token for token, rank in ranks.items()}
-    tokens = pa.array(map(by_id.get, range(max(by_id) + 2)), pa.large_binary())
+    return with_computed(rows, _DECODED, _decoding_kernel(ranks), ids_column)
 
-    def kernel(packed: pa.Array) -> tuple[pa.Array]:
-        data, bounds = flat_bytes(packed)
-        leaves = tokens.take(np.minimum(data.view(ID_TYPE), len(tokens) - 1))
-        return (_concatenate(leaves, bounds // ID_TYPE.itemsize),)
 
-    return with_computed(rows, {"decoded": "binary"}, kernel, ids_column)
+def encode_and_decode(
+    documents: DataFrame, ranks: Mapping[bytes, int], text_column: str = "text"
+) -> DataFrame:
+    """``encode`` and then ``decode``, with one worker per task instead of two."""
+    encoding, decoding = _encoding_kernel(documents, ranks), _decoding_kernel(ranks)
+
+    def kernel(texts: pa.Array) -> tuple:
+        ids, counts = encoding(texts)
+        return ids, counts, *decoding(ids)
+
+    return with_computed(documents, _ENCODED | _DECODED, kernel, text_column)
 
 
 class TreeEncoder:
@@ -147,6 +149,28 @@ class TreeEncoder:
         return lru_cache(_REMEMBERED)(self._merge)
 
 
+def _encoding_kernel(documents: DataFrame, ranks: Mapping[bytes, int]) -> Kernel:
+    shared = documents.sparkSession.sparkContext.broadcast(TreeEncoder(ranks))
+
+    def kernel(texts: pa.Array) -> tuple:
+        ids, bounds = _worker_encoder(shared)(texts)
+        return byte_strings(ids, bounds), np.diff(bounds)
+
+    return kernel
+
+
+def _decoding_kernel(ranks: Mapping[bytes, int]) -> Kernel:
+    by_id = {rank: token for token, rank in ranks.items()}
+    tokens = pa.array(map(by_id.get, range(max(by_id) + 2)), pa.large_binary())
+
+    def kernel(packed: pa.Array) -> tuple[pa.Array]:
+        data, bounds = flat_bytes(packed)
+        leaves = tokens.take(np.minimum(data.view(ID_TYPE), len(tokens) - 1))
+        return (_concatenate(leaves, bounds // ID_TYPE.itemsize),)
+
+    return kernel
+
+
 def _matches(chunk: str) -> list[bytes]:
     if chunk.isascii() and chunk.removeprefix(" ").isalpha():
         return [chunk.encode()]

@@ -56,8 +56,7 @@ def archived_pages(spark: SparkSession, data_dir: str, archive_dir: str | None =
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again, with a digest of the ids and of the bytes."""
     ranks = bpe.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), ranks)
-    return bpe.decode(encoded, ranks).selectExpr(
+    return bpe.encode_and_decode(read_table(spark, data_dir, "documents"), ranks).selectExpr(
         "doc_id", "n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
     )
 
