@@ -8,21 +8,29 @@ where it stands: inside or outside the article that a page marks, or on a page w
 
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
-from functools import cache
+from dataclasses import dataclass, field, replace
+from functools import cache, partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from partpulse.llm.batches import map_slices, with_computed
+from partpulse.llm.batches import in_columns, map_slices, with_computed
 from partpulse.llm.markup import ARTICLE, HEADINGS, MAIN, PROSE, Token, tokenize
 from partpulse.llm.sampling import sample
+from partpulse.sources.scratch import materialize
 
 INSIDE, OUTSIDE, UNMARKED = "inside", "outside", "unmarked"
 
 # What a tag that is never part of an article costs, in words that always are.
 _TAG_COST = 3.25
+# Tags that belong to running text cost less, so that a headline or a short last line is kept.
+_TEXT_TAGS = frozenset({"inline", *HEADINGS, *PROSE})
+_TEXT_TAG_COST = 0.1
+# The costs that are tried for container tags, which are all that parts an article from comments.
+_CONTAINER_COSTS = (_TAG_COST, 5.0, 8.0, 13.0, 21.0, 34.0)
+# A higher one has to get this share of the words more right than a lower one.
+_WORTHWHILE_GAIN = 0.001
 # A mark is believed if it covers the headline or this share of a page's plain words.
 _MARKED_SHARE = 0.25
 
@@ -38,7 +46,7 @@ _UNMARKED_PRIORS = {
     "some loose words": 0.5,
     "many loose words": 0.9,
     "a": 0.8,
-    **dict.fromkeys(["inline", *HEADINGS, *PROSE], 0.95),
+    **dict.fromkeys(_TEXT_TAGS, 0.95),
 }
 
 
@@ -47,13 +55,18 @@ class Weights:
     """Per zone and kind of token, how many of them were content, and how many were seen."""
 
     counts: Mapping[tuple[str, str], tuple[int, int]] = field(default_factory=dict)
+    container_cost: float = 8.0
 
     def score(self, zone: str, kind: str) -> float:
         """A word gains its chance of being content. A tag costs by its chance of not being so."""
-        prior = _MARKED_PRIORS.get(zone) or _UNMARKED_PRIORS.get(kind.lstrip("/"), _OTHER_TAG_PRIOR)
+        name = kind.lstrip("/")
+        prior = _MARKED_PRIORS.get(zone) or _UNMARKED_PRIORS.get(name, _OTHER_TAG_PRIOR)
         content, seen = self.counts.get((zone, kind), (0, 0))
         chance = (content + _PRIOR_TOKENS * prior) / (seen + _PRIOR_TOKENS)
-        return chance if kind.endswith("words") else _TAG_COST * (chance - 1)
+        if kind.endswith("words"):
+            return chance
+        cost = _TEXT_TAG_COST if name in _TEXT_TAGS else _TAG_COST
+        return (chance - 1) * (self.container_cost if name == "div" else cost)
 
 
 def fit_weights(
@@ -62,13 +75,22 @@ def fit_weights(
     """Learn from the labelled ones among a sample of at most ``max_pages`` pages.
 
     A page is labelled if its main text stands in an ``article`` or ``main`` element, put there by
-    its publisher or by an annotator. Without any such page, the weights are the prior ones.
+    its publisher or by an annotator. Tokens are counted first. The cost of containers is then set
+    so that the scan best finds these articles without their marks. If no page is labelled, the
+    weights are the prior ones.
     """
     chosen = sample(pages.select(id_column, html_column), max_pages, id_column)
+    sources = materialize(chosen.repartition(id_column).select(F.col(html_column).cast("binary")))
     columns = {"zone": "string", "kind": "string", "content": "bigint", "seen": "bigint"}
-    counts = map_slices(chosen.select(F.col(html_column).cast("binary")), columns, _count_tokens)
-    totals = counts.groupBy("zone", "kind").sum("content", "seen").collect()
-    return Weights({(zone, kind): (content, seen) for zone, kind, content, seen in totals})
+    totals = map_slices(sources, columns, _count_tokens).groupBy("zone", "kind").sum().collect()
+    weights = Weights({(zone, kind): (content, seen) for zone, kind, content, seen in totals})
+    if not totals:
+        return weights
+    columns = {"cost": "double", "wrong": "bigint", "words": "bigint"}
+    trials = map_slices(sources, columns, partial(_try_costs, weights)).groupBy("cost")
+    errors = dict(trials.agg(F.sum("wrong") / F.sum("words")).collect())
+    good = (cost for cost in errors if errors[cost] <= min(errors.values()) + _WORTHWHILE_GAIN)
+    return replace(weights, container_cost=min(good))
 
 
 def extract_text(pages: DataFrame, weights: Weights, html_column: str = "html") -> DataFrame:
@@ -117,17 +139,36 @@ def best_region(scores: Iterable[float]) -> tuple[int, int]:
 def _count_tokens(parts: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
     """A labelled page counts twice: as it is, and as if it declared nothing about its parts."""
     content, seen = Counter(), Counter()
+    for page in _labelled(parts):
+        for zone, token, is_content in page:
+            for view in (UNMARKED,) if token.context.is_furniture else (UNMARKED, zone):
+                seen[view, _kind(token)] += 1
+                content[view, _kind(token)] += is_content
+    return in_columns((*key, content[key], seen[key]) for key in seen)
+
+
+def _try_costs(weights: Weights, parts: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+    """Per container cost, how many words the scan puts on the wrong side, and of how many."""
+    scores = [cache(replace(weights, container_cost=cost).score) for cost in _CONTAINER_COSTS]
+    wrong, words = [0] * len(scores), 0
+    for page in _labelled(parts):
+        kinds = [(_kind(token), token.words or 1) for _, token, _ in page]
+        words += sum(token.words for _, token, _ in page)
+        for trial, score in enumerate(scores):
+            region = range(*best_region(score(UNMARKED, kind) * n for kind, n in kinds))
+            misplaced = (t for i, (_, t, content) in enumerate(page) if (i in region) != content)
+            wrong[trial] += sum(token.words for token in misplaced)
+    yield list(_CONTAINER_COSTS), wrong, [words] * len(scores)
+
+
+def _labelled(parts: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[str, Token, bool]]]:
+    """Per labelled page, its tokens with their zone and whether they are content."""
     for page in (page for part in parts for page in _decoded(part[0])):
         tokens = [token for token in tokenize(page) if token.tag or token.words]
-        for zone, token in zip(_zones(tokens), tokens):
-            if zone == UNMARKED:
-                break
-            is_furniture = token.context.is_furniture
-            for view in (UNMARKED,) if is_furniture else (UNMARKED, zone):
-                seen[view, _kind(token)] += 1
-                content[view, _kind(token)] += zone == INSIDE and not is_furniture
-    if seen:
-        yield [list(column) for column in zip(*((*key, content[key], seen[key]) for key in seen))]
+        zones = _zones(tokens)
+        if INSIDE in zones:
+            labels = (z == INSIDE and not t.context.is_furniture for z, t in zip(zones, tokens))
+            yield list(zip(zones, tokens, labels))
 
 
 def _without_furniture(tokens: list[Token]) -> list[Token]:

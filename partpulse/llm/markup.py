@@ -46,6 +46,7 @@ _FURNITURE_WORDS = frozenset(
     " sponsor sponsored subscribe widget".split()
 )
 _HEADER_WORDS = frozenset("head header masthead topbar".split())
+_ARTICLE_WORDS = frozenset("article content entry post story".split())
 # Classes that describe a state of the page or an article's subject, not the element's purpose.
 _MODIFIER_PREFIXES = ("category-", "has-", "no-", "tag-", "with-")
 
@@ -154,7 +155,8 @@ def _enter(outer: Context, name: str, attributes: str) -> Context:
     words = {part.lower() for label in purposes for part in _NAME_PARTS.findall(label)}
     is_article = name == "article" or role == "article" or values.get("itemprop") == "articleBody"
     mark = max(outer.mark, ARTICLE * is_article, MAIN * ("main" in (name, role)))
-    is_site_header = not mark and (name == "header" or not words.isdisjoint(_HEADER_WORDS))
+    is_header = name == "header" or not words.isdisjoint(_HEADER_WORDS)
+    is_site_header = is_header and not mark and words.isdisjoint(_ARTICLE_WORDS)
     is_hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
     is_furniture = name in _FURNITURE_ELEMENTS or role in _FURNITURE_ROLES
     return Context(

@@ -77,6 +77,14 @@ def test_weights_from_labelled_pages_carry_over_to_unmarked_ones(spark):
     assert main_text(unmarked, weights) == text != main_text(unmarked)
 
 
+def test_the_cost_of_containers_is_learned_so_that_unnamed_comments_stay_out(spark):
+    comments = f"<div><p>{ASIDE}</p></div>" * 5
+    labelled = [(i, f'<article>{STORY}</article><div id="comments">{comments}') for i in range(50)]
+    weights = fit_weights(frame(spark, labelled, page_id="bigint", html="string"))
+    unmarked = f"<div>{STORY}</div><div>{comments}</div>"
+    assert main_text(unmarked, weights) == STORY_TEXT != main_text(unmarked)
+
+
 def test_odd_rows(spark):
     long = " ".join([FIRST] * 5_000)
     cases = [(1, None, ""), (2, "", ""), (None, "<p></p>", ""), (4, "Plain", "Plain")] * 2
