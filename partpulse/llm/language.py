@@ -58,7 +58,8 @@ _SMOOTHING = 0.01
 _WORD_EVIDENCE = 6.0
 _NO_CANDIDATE = -1_000.0
 # The bytes of text in a slice, times the number of languages.
-_SLICE_CELLS = 12 << 20
+_SLICE_CELLS = 8 << 20
+_WORDS_AT_ONCE = 8_192
 
 _RESULT = {
     "lang_pred": "string",
@@ -77,9 +78,12 @@ class LanguageModel:
 
     def score_words(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Each word's score per language, of which the best is 0, and its number of letters."""
-        spelling = _spell(words)
+        scores, letters = zip(*map(self._score_spelling, _spellings(words)))
+        return np.concatenate(scores), np.concatenate(letters)
+
+    def _score_spelling(self, spelling: "_Spelling") -> tuple[np.ndarray, np.ndarray]:
         sums = [
-            np.bincount(spelling.owners, scores[spelling.grams], len(words))
+            np.bincount(spelling.owners, scores[spelling.grams], len(spelling.letters))
             for scores in self.gram_scores
         ]
         # A letter is part of n-grams of each length, so their sum overstates the evidence.
@@ -225,10 +229,12 @@ def _count_features(parts: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
     for part in parts:
         for label in part["label"].unique().to_pylist():
             words = split_words(*flat_bytes(part["text"].filter(pc.equal(part["label"], label))))
-            spelling, uses = _spell(words.distinct), np.bincount(words.codes)
-            scripts, lettered = _GRAM_BUCKETS + spelling.scripts, spelling.letters > 0
-            counts[label] += np.bincount(spelling.grams, uses[spelling.owners], _FEATURES)
-            counts[label] += np.bincount(scripts, uses * lettered, _FEATURES)
+            all_uses = np.bincount(words.codes)
+            for spelling in _spellings(words.distinct):
+                uses, all_uses = np.split(all_uses, [len(spelling.letters)])
+                scripts, lettered = _GRAM_BUCKETS + spelling.scripts, spelling.letters > 0
+                counts[label] += np.bincount(spelling.grams, uses[spelling.owners], _FEATURES)
+                counts[label] += np.bincount(scripts, uses * lettered, _FEATURES)
     for label, totals in counts.items():
         features = np.flatnonzero(totals)
         yield [label] * len(features), features, totals[features].astype(np.int64)
@@ -243,6 +249,12 @@ class _Spelling(NamedTuple):
     owners: np.ndarray
 
 
+def _spellings(words: Sequence[bytes]) -> Iterator[_Spelling]:
+    """Some words at a time, since their n-grams take a hundred times the memory of their text."""
+    starts = range(0, max(len(words), 1), _WORDS_AT_ONCE)
+    return (_spell(words[start : start + _WORDS_AT_ONCE]) for start in starts)
+
+
 def _spell(words: Sequence[bytes]) -> _Spelling:
     """Words are read in lower case, with a space at either end and without digits and signs."""
     kinds, scripts_by_code = _character_tables()
