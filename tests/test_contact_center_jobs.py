@@ -105,6 +105,14 @@ def test_the_report_is_the_same_through_csv(spark, awkward_dir):
     assert_matches_statement(lines, "contact_center_job", awkward_dir)
 
 
+def test_month_and_year_may_include_today_and_then_say_so(spark, hourly_run, output_dir):
+    lines = contact_center_job(spark, hourly_run[0], output_dir, Settings(include_today=True))
+    totals = lines.where("audience = 'US' AND row_level = 'total'")
+    assert [row.order_count for row in totals.collect()] == [2, 2, 2]
+    body = Outbox(spark, output_dir).read().first().message.body.content
+    assert "Year Through Today" in body and "Yesterday" not in body
+
+
 def test_a_section_of_six_thousand_lines_arrives_whole(spark, tmp_path, output_dir):
     data = write_activity(tmp_path / "input", *(contact(id_, 7, 1, 2) for id_ in range(6_000)))
     contact_center_job(spark, data, output_dir, Settings(regions=("US",)))
