@@ -3,7 +3,7 @@
 Words score positive and tags negative, so the best contiguous region is rich in text and poor in
 markup. See Pasternack and Roth, "Extracting Article Text from the Web with Maximum Subsequence
 Segmentation" (2009). How much a token weighs is learned from labelled pages, by its kind and by
-where it stands: inside or outside the article that a page marks, or on a page without such a mark.
+the zone that it stands in, such as the article that a page marks or the section of its headline.
 """
 
 from collections import Counter
@@ -16,27 +16,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partpulse.llm.batches import in_columns, map_slices, with_computed
-from partpulse.llm.markup import ARTICLE, HEADINGS, MAIN, PROSE, Token, tokenize
+from partpulse.llm.markup import HEADINGS, PROSE, Token, tokenize
 from partpulse.llm.sampling import sample
+from partpulse.llm.zones import (
+    BEYOND,
+    INSIDE,
+    OUTSIDE,
+    SECTION,
+    TEXT_TAGS,
+    marked_zones,
+    page_zones,
+    unmarked_zones,
+)
 from partpulse.sources.scratch import materialize
 
-INSIDE, OUTSIDE, UNMARKED = "inside", "outside", "unmarked"
-
 # What a tag that is never part of an article costs, in words that always are.
 _TAG_COST = 3.25
 # Tags that belong to running text cost less, so that a headline or a short last line is kept.
-_TEXT_TAGS = frozenset({"inline", *HEADINGS, *PROSE})
 _TEXT_TAG_COST = 0.1
 # The costs that are tried for container tags, which are all that parts an article from comments.
 _CONTAINER_COSTS = (_TAG_COST, 5.0, 8.0, 13.0, 21.0, 34.0)
 # A higher one has to get this share of the words more right than a lower one.
 _WORTHWHILE_GAIN = 0.001
-# A mark is believed if it covers the headline or this share of a page's plain words.
-_MARKED_SHARE = 0.25
+# Fewer words than this may occur in a known main text by chance.
+_TELLING_WORDS = 3
 
 # How often tokens are content before any page is seen, and how many tokens that belief is worth.
 _PRIOR_TOKENS = 20
-_MARKED_PRIORS = {INSIDE: 0.999, OUTSIDE: 0.001}
+_ZONE_PRIORS = {INSIDE: 0.999, OUTSIDE: 0.001, BEYOND: 0.1}
 _OTHER_TAG_PRIOR = 0.2
 _UNMARKED_PRIORS = {
     "link words": 0.1,
@@ -46,8 +53,11 @@ _UNMARKED_PRIORS = {
     "some loose words": 0.5,
     "many loose words": 0.9,
     "a": 0.8,
-    **dict.fromkeys(_TEXT_TAGS, 0.95),
+    **dict.fromkeys(TEXT_TAGS, 0.95),
 }
+# In the headline's section, lists and tables are content too, unless they consist of links.
+_SECTION_PRIOR = 0.95
+_SECTION_PRIORS = {"link words": 0.1, "a": 0.8, "div": _OTHER_TAG_PRIOR}
 
 
 @dataclass(frozen=True)
@@ -60,27 +70,32 @@ class Weights:
     def score(self, zone: str, kind: str) -> float:
         """A word gains its chance of being content. A tag costs by its chance of not being so."""
         name = kind.lstrip("/")
-        prior = _MARKED_PRIORS.get(zone) or _UNMARKED_PRIORS.get(name, _OTHER_TAG_PRIOR)
         content, seen = self.counts.get((zone, kind), (0, 0))
-        chance = (content + _PRIOR_TOKENS * prior) / (seen + _PRIOR_TOKENS)
+        chance = (content + _PRIOR_TOKENS * _prior(zone, name)) / (seen + _PRIOR_TOKENS)
         if kind.endswith("words"):
             return chance
-        cost = _TEXT_TAG_COST if name in _TEXT_TAGS else _TAG_COST
+        cost = _TEXT_TAG_COST if name in TEXT_TAGS else _TAG_COST
         return (chance - 1) * (self.container_cost if name == "div" else cost)
 
 
 def fit_weights(
-    pages: DataFrame, max_pages: int = 2_000, id_column: str = "page_id", html_column: str = "html"
+    pages: DataFrame,
+    max_pages: int = 2_000,
+    id_column: str = "page_id",
+    html_column: str = "html",
+    text_column: str | None = None,
 ) -> Weights:
     """Learn from the labelled ones among a sample of at most ``max_pages`` pages.
 
-    A page is labelled if its main text stands in an ``article`` or ``main`` element, put there by
-    its publisher or by an annotator. Tokens are counted first. The cost of containers is then set
-    so that the scan best finds these articles without their marks. If no page is labelled, the
-    weights are the prior ones.
+    A page is labelled if ``text_column`` holds its main text, or else if that stands in an
+    ``article`` or ``main`` element. Tokens are counted first. The cost of containers is then set
+    so that the scan best finds these texts without any marks. If no page is labelled, the weights
+    are the prior ones.
     """
-    chosen = sample(pages.select(id_column, html_column), max_pages, id_column)
-    sources = materialize(chosen.repartition(id_column).select(F.col(html_column).cast("binary")))
+    known = F.col(text_column) if text_column else F.lit(None)
+    named = pages.select(id_column, F.col(html_column).cast("binary"), known.cast("binary"))
+    chosen = sample(named.toDF("id", "html", "text"), max_pages, "id")
+    sources = materialize(chosen.repartition("id").drop("id"))
     columns = {"zone": "string", "kind": "string", "content": "bigint", "seen": "bigint"}
     totals = map_slices(sources, columns, _count_tokens).groupBy("zone", "kind").sum().collect()
     weights = Weights({(zone, kind): (content, seen) for zone, kind, content, seen in totals})
@@ -112,7 +127,7 @@ def main_texts(pages: Iterable[str], weights: Weights) -> Iterator[str]:
     score = cache(weights.score)
     for page in pages:
         tokens = _without_furniture(tokenize(page))
-        zones = _zones(tokens)
+        zones = page_zones(tokens)
         start, end = best_region(
             score(zone, _kind(token)) * (1 if token.tag else token.words)
             for zone, token in zip(zones, tokens)
@@ -136,14 +151,21 @@ def best_region(scores: Iterable[float]) -> tuple[int, int]:
     return region
 
 
+def _prior(zone: str, name: str) -> float:
+    if zone == SECTION:
+        return _SECTION_PRIORS.get(name, _SECTION_PRIOR)
+    return _ZONE_PRIORS.get(zone) or _UNMARKED_PRIORS.get(name, _OTHER_TAG_PRIOR)
+
+
 def _count_tokens(parts: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
     """A labelled page counts twice: as it is, and as if it declared nothing about its parts."""
     content, seen = Counter(), Counter()
-    for page in _labelled(parts):
-        for zone, token, is_content in page:
-            for view in (UNMARKED,) if token.context.is_furniture else (UNMARKED, zone):
-                seen[view, _kind(token)] += 1
-                content[view, _kind(token)] += is_content
+    for tokens, labels in _labelled(parts):
+        declared = zip(marked_zones(tokens) or (), tokens, labels)
+        views = [view for view in declared if not view[1].context.is_furniture]
+        for zone, token, is_content in (*views, *zip(unmarked_zones(tokens), tokens, labels)):
+            seen[zone, _kind(token)] += 1
+            content[zone, _kind(token)] += is_content
     return in_columns((*key, content[key], seen[key]) for key in seen)
 
 
@@ -151,24 +173,38 @@ def _try_costs(weights: Weights, parts: Iterator[pa.RecordBatch]) -> Iterator[Se
     """Per container cost, how many words the scan puts on the wrong side, and of how many."""
     scores = [cache(replace(weights, container_cost=cost).score) for cost in _CONTAINER_COSTS]
     wrong, words = [0] * len(scores), 0
-    for page in _labelled(parts):
-        kinds = [(_kind(token), token.words or 1) for _, token, _ in page]
-        words += sum(token.words for _, token, _ in page)
+    for tokens, labels in _labelled(parts):
+        kinds = [(zone, _kind(t), t.words or 1) for zone, t in zip(unmarked_zones(tokens), tokens)]
+        words += sum(token.words for token in tokens)
         for trial, score in enumerate(scores):
-            region = range(*best_region(score(UNMARKED, kind) * n for kind, n in kinds))
-            misplaced = (t for i, (_, t, content) in enumerate(page) if (i in region) != content)
+            region = range(*best_region(score(zone, kind) * n for zone, kind, n in kinds))
+            misplaced = (token for i, token in enumerate(tokens) if (i in region) != labels[i])
             wrong[trial] += sum(token.words for token in misplaced)
     yield list(_CONTAINER_COSTS), wrong, [words] * len(scores)
 
 
-def _labelled(parts: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[str, Token, bool]]]:
-    """Per labelled page, its tokens with their zone and whether they are content."""
-    for page in (page for part in parts for page in _decoded(part[0])):
-        tokens = [token for token in tokenize(page) if token.tag or token.words]
-        zones = _zones(tokens)
-        if INSIDE in zones:
-            labels = (z == INSIDE and not t.context.is_furniture for z, t in zip(zones, tokens))
-            yield list(zip(zones, tokens, labels))
+def _labelled(parts: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[Token], list[bool]]]:
+    """Per labelled page, its tokens and whether they are content."""
+    for part in parts:
+        for page, text in zip(_decoded(part["html"]), _decoded(part["text"])):
+            tokens = [token for token in tokenize(page) if token.tag or token.words]
+            labels = _aligned(tokens, text) if text else _marked(tokens)
+            if any(labels):
+                yield tokens, labels
+
+
+def _marked(tokens: list[Token]) -> list[bool]:
+    zones = marked_zones(tokens) or ()
+    return [zone == INSIDE and not t.context.is_furniture for zone, t in zip(zones, tokens)]
+
+
+def _aligned(tokens: list[Token], text: str) -> list[bool]:
+    """The tokens that occur in ``text``, from the first to the last that is long enough to tell."""
+    known = "".join(text.split())
+    occurs = ["".join(token.text.split()) in known for token in tokens]
+    telling = [i for i, token in enumerate(tokens) if occurs[i] and token.words >= _TELLING_WORDS]
+    span = range(telling[0], telling[-1] + 1) if telling else ()
+    return [found and place in span for place, found in enumerate(occurs)]
 
 
 def _without_furniture(tokens: list[Token]) -> list[Token]:
@@ -178,20 +214,10 @@ def _without_furniture(tokens: list[Token]) -> list[Token]:
         if not token.context.is_furniture:
             kept.append(token)
         elif token.ends_block and kept and not kept[-1].ends_block:
-            kept.append(Token("br", " ", 0, kept[-1].context))
+            kept.append(kept[-1]._replace(tag="br", text=" ", words=0))
     return kept
 
 
-def _zones(tokens: list[Token]) -> list[str]:
-    plain = [t for t in tokens if t.words and not (t.context.in_link or t.context.is_furniture)]
-    enough = _MARKED_SHARE * sum(token.words for token in plain)
-    for mark in (ARTICLE, MAIN):
-        marked = [token for token in plain if token.context.mark >= mark]
-        if sum(t.words for t in marked) > enough or any(t.context.block == "h1" for t in marked):
-            return [INSIDE if token.context.mark >= mark else OUTSIDE for token in tokens]
-    return [UNMARKED] * len(tokens)
-
-
 def _kind(token: Token) -> str:
     if token.tag:
         return token.tag

@@ -7,6 +7,7 @@ may stop anywhere. The time taken is linear in a page's length.
 import re
 from collections import Counter
 from html import unescape
+from itertools import count
 from typing import NamedTuple
 
 _MARKUP = re.compile(
@@ -21,6 +22,9 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Scripts that are written without spaces: Thai, Lao, Myanmar, Khmer, kana and Han.
+_UNSPACED = re.compile(r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]+")
+_UNSPACED_WORD_LENGTH = 2
 
 # Elements by their role in the layout. Any other element flows within a line.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -45,6 +49,7 @@ _FURNITURE_WORDS = frozenset(
     " notice pager pagination popup promo related replies reply share sharing side sidebar social"
     " sponsor sponsored subscribe widget".split()
 )
+_MENU_WORDS = frozenset("menu nav navbar navigation".split())
 _HEADER_WORDS = frozenset("head header masthead topbar".split())
 _ARTICLE_WORDS = frozenset("article content entry post story".split())
 # Classes that describe a state of the page or an article's subject, not the element's purpose.
@@ -55,26 +60,33 @@ MAIN, ARTICLE = 1, 2
 
 
 class Context(NamedTuple):
-    """What the open elements say about a place in a page."""
+    """What the open elements say about a place in a page. Its articles are numbered from 1."""
 
     block: str = "div"
     in_link: bool = False
     mark: int = 0
+    article: int = 0
     furniture: bool = False
     suspect: bool = False
+    in_form: bool = False
+    in_menu: bool = False
 
     @property
     def is_furniture(self) -> bool:
-        return self.furniture or self.suspect
+        return self.furniture or self.suspect or self.in_form
 
 
 class Token(NamedTuple):
-    """A tag of the kind ``tag``, or else a run of text. Tags that end a block read as a space."""
+    """A tag of the kind ``tag``, or else a run of text. Tags that end a block read as a space.
+
+    ``depth`` is the number of elements that are open after it.
+    """
 
     tag: str
     text: str
     words: int
     context: Context
+    depth: int
 
     @property
     def ends_block(self) -> bool:
@@ -88,7 +100,7 @@ def tokenize(html: str) -> list[Token]:
     def add_text(raw: str) -> None:
         if raw:
             text = _decode(raw)
-            tokens.append(Token("", text, len(text.split()), elements.context))
+            tokens.append(Token("", text, _count_words(text), elements.context, elements.depth))
 
     for match in _MARKUP.finditer(html):
         add_text(html[position : match.start()])
@@ -99,7 +111,8 @@ def tokenize(html: str) -> list[Token]:
             if mark_before != elements.context.mark:
                 # The tags that enclose an article are not part of it.
                 context = context._replace(mark=min(mark_before, elements.context.mark))
-            tokens.append(Token(end + _kind(name), " " * (name in _BLOCKS), 0, context))
+            gap = " " * (name in _BLOCKS)
+            tokens.append(Token(end + _kind(name), gap, 0, context, elements.depth))
     add_text(html[position:])
     return tokens
 
@@ -108,6 +121,11 @@ class _OpenElements:
     def __init__(self) -> None:
         self._stack = [("", Context())]
         self._counts: Counter[str] = Counter()
+        self._articles = count(1)
+
+    @property
+    def depth(self) -> int:
+        return len(self._stack) - 1
 
     @property
     def context(self) -> Context:
@@ -120,8 +138,14 @@ class _OpenElements:
         if name == "a" or (name in _ITEMS and name == self.context.block):
             self.close(name)
         if name in ("main", "h1") and not self.context.furniture:
-            self._clear_suspicion()
+            self._take_as_frame("suspect")
+            self._take_as_frame("in_form")
         context = _enter(self.context, name, attributes)
+        if context.in_form and (name == "article" or context.in_menu):
+            self._take_as_frame("in_form")
+            context = context._replace(in_form=False)
+        if name == "article":
+            context = context._replace(article=next(self._articles))
         if name not in _VOID and not attributes.endswith("/"):
             self._stack.append((name, context))
             self._counts[name] += 1
@@ -137,11 +161,11 @@ class _OpenElements:
                 break
         return context
 
-    def _clear_suspicion(self) -> None:
-        """A form or an oddly named element around the headline is the page's frame."""
-        depth = len(self._stack) - 1
-        while (entry := self._stack[depth])[1].suspect:
-            self._stack[depth] = entry[0], entry[1]._replace(suspect=False)
+    def _take_as_frame(self, doubt: str) -> None:
+        """A form around a menu, or an oddly named element around the headline, frames the page."""
+        depth = self.depth
+        while getattr((entry := self._stack[depth])[1], doubt):
+            self._stack[depth] = entry[0], entry[1]._replace(**{doubt: False})
             depth -= 1
 
 
@@ -163,8 +187,11 @@ def _enter(outer: Context, name: str, attributes: str) -> Context:
         block=name if name in _BLOCKS else outer.block,
         in_link=outer.in_link or name == "a",
         mark=mark,
+        article=outer.article,
         furniture=outer.furniture or is_furniture or is_site_header or is_hidden,
-        suspect=outer.suspect or name == "form" or not words.isdisjoint(_FURNITURE_WORDS),
+        suspect=outer.suspect or not words.isdisjoint(_FURNITURE_WORDS),
+        in_form=outer.in_form or name == "form",
+        in_menu=outer.in_menu or name == "nav" or not words.isdisjoint(_MENU_WORDS),
     )
 
 
@@ -175,6 +202,11 @@ def _kind(name: str) -> str:
     return name if name in _BLOCKS or name == "a" else "inline"
 
 
+def _count_words(text: str) -> int:
+    unspaced = 0 if text.isascii() else sum(map(len, _UNSPACED.findall(text)))
+    return len(text.split()) + unspaced // _UNSPACED_WORD_LENGTH
+
+
 def _decode(raw: str) -> str:
     """Numbers too long to be converted are beyond Unicode anyway, and read as U+FFFD."""
     if "&" not in raw:

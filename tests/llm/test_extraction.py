@@ -7,15 +7,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from partpulse.llm.extraction import (
-    UNMARKED,
-    Weights,
-    best_region,
-    extract_text,
-    fit_weights,
-    main_texts,
-)
+from partpulse.llm.extraction import Weights, best_region, extract_text, fit_weights, main_texts
 from partpulse.llm.queries import page_texts, read_table
+from partpulse.llm.zones import UNMARKED
+from tests.llm import layouts
 from tests.llm.texts import prose
 from tests.support import bag, frame
 
@@ -79,10 +74,37 @@ def test_weights_from_labelled_pages_carry_over_to_unmarked_ones(spark):
 
 def test_the_cost_of_containers_is_learned_so_that_unnamed_comments_stay_out(spark):
     comments = f"<div><p>{ASIDE}</p></div>" * 5
-    labelled = [(i, f'<article>{STORY}</article><div id="comments">{comments}') for i in range(50)]
+    body = f"<p>{FIRST}</p><p>{SECOND}</p>"
+    labelled = [(i, f'<article>{body}</article><div id="comments">{comments}') for i in range(50)]
     weights = fit_weights(frame(spark, labelled, page_id="bigint", html="string"))
-    unmarked = f"<div>{STORY}</div><div>{comments}</div>"
-    assert main_text(unmarked, weights) == STORY_TEXT != main_text(unmarked)
+    assert main_text(f"<div>{STORY}</div><div>{comments}</div>", weights) == STORY_TEXT
+    # Without a headline, only that cost parts the comments from the text.
+    unmarked = f"<div>{body}</div><div>{comments}</div>"
+    assert main_text(unmarked, weights) == f"{FIRST} {SECOND}" != main_text(unmarked)
+
+
+@pytest.mark.parametrize("text_column", [None, "truth"])
+def test_held_out_pages_of_every_layout(spark, text_column):
+    made = (layouts.page(layout, seed) for layout in layouts.LAYOUTS for seed in range(30))
+    rows = [(number, *page) for number, page in enumerate(made)]
+    pages = frame(spark, rows, page_id="bigint", html="string", truth="string")
+    weights = fit_weights(pages, text_column=text_column)
+    for layout in layouts.LAYOUTS:
+        held_out = [layouts.page(layout, seed) for seed in range(100, 200)]
+        assert sum(main_text(page, weights) == text for page, text in held_out) >= 90, layout
+
+
+def test_known_texts_label_pages_without_marks(spark):
+    rows = [(seed, *layouts.page("anonymous", seed)) for seed in range(10)]
+    pages = frame(spark, rows, page_id="bigint", html="string", truth="string")
+    assert fit_weights(pages, text_column="truth").counts and not fit_weights(pages).counts
+
+
+def test_text_without_spaces_outweighs_its_tags():
+    paragraphs = ["これは本文です" * 20, "次の段落も本文です" * 20]
+    body = "".join(f"<div><p>{paragraph}</p></div>" for paragraph in paragraphs)
+    page = f"<div>{body}</div>{LINKS}<div><p>All rights are reserved</p></div>"
+    assert main_text(page) == " ".join(paragraphs)
 
 
 def test_odd_rows(spark):
