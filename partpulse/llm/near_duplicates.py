@@ -23,7 +23,7 @@ from partpulse.llm.linking import EDGES, Buckets, connect_tiles, spanning_edges,
 from partpulse.llm.words import word_shingles
 from partpulse.operators.components import contract
 from partpulse.operators.joins import per_key
-from partpulse.sources.scratch import materialize
+from partpulse.sources.scratch import materialize, materialize_with
 
 NODE_SHINGLES = 1 << 18
 
@@ -87,11 +87,21 @@ def drop_near_duplicates(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """The document with the lowest id of each of the ``near_duplicate_groups``, once."""
+    """The document with the lowest id of each of the ``near_duplicate_groups``, once.
+
+    Rows that repeat an id, or have none, are kept once for each different text. Only their texts
+    are shuffled for that, and by text, so that no id can crowd a task.
+    """
     groups = near_duplicate_groups(documents, forest, shingle_words, id_column, text_column)
-    dropped = materialize(groups.where("NOT kept").select(id_column))
-    kept = documents.join(dropped, documents[id_column] == dropped[id_column], "left_anti")
-    return kept.dropDuplicates([id_column, text_column])
+    by_id = groups.groupBy(F.col(id_column).alias("id"))
+    fates = by_id.agg(F.bool_and("kept").alias("kept"), F.count("*").alias("rows"))
+    special, any_repeated = materialize_with(fates.where("NOT kept OR rows > 1"), F.bool_or("kept"))
+    same_id = documents[id_column].eqNullSafe(special["id"])
+    single = documents.join(special, same_id, "left_anti")
+    if not any_repeated:
+        return single
+    repeated = documents.join(special.where("kept"), same_id, "left_semi")
+    return single.union(repeated.dropDuplicates([id_column, text_column]))
 
 
 def _accompanied(sets: DataFrame, forest: Forest) -> DataFrame:

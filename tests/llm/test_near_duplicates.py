@@ -103,6 +103,15 @@ def test_repeated_rows_missing_ids_and_clashing_columns(spark):
     assert bag(kept.select("doc_id").collect()) == bag([(7,), (None,), (3,), (4,)])
 
 
+def test_texts_are_grouped_only_where_an_id_repeats(spark):
+    unique = drop_near_duplicates(documents(spark, ["a b", "c d", "a b"]))
+    assert "Aggregate" not in unique._jdf.queryExecution().executedPlan().toString()
+    assert bag(unique.collect()) == bag([(0, "a b"), (1, "c d")])
+    rows = [(None, "a"), (None, "b"), (1, "c"), (1, "d")]
+    repeated = frame(spark, [*rows * 2, (2, "e")], doc_id="bigint", text="string")
+    assert bag(drop_near_duplicates(repeated).collect()) == bag([*rows, (2, "e")])
+
+
 def test_no_documents(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 
