@@ -1,14 +1,16 @@
 """Approximate nearest neighbours by cosine, over a sharded multi-index of binary codes.
 
 The rows are dealt into shards by id, so a vector that is repeated a billion times crowds none of
-them. Each block of queries visits each shard. There the search radius grows until a vector nearer
-than those found would very likely have a code within it, and every code within it is reranked.
+them. Each block of queries meets each shard. There the search radius grows until a vector nearer
+than those found would very likely have a code within it, and every code within it is reranked. One
+visit takes a block through several shards, so that what it found in one narrows the next search.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import groupby, pairwise
 from statistics import NormalDist
 
 import numpy as np
@@ -17,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from partpulse.llm.batches import as_matrix, map_groups, matrix_rows, run_bounds, with_computed
+from partpulse.llm.batches import as_matrix, map_slices, matrix_rows, run_bounds, with_computed
 from partpulse.llm.multi_index import (
     SUBSTRING,
     SUBSTRING_BITS,
@@ -29,10 +31,13 @@ from partpulse.llm.sampling import sample
 from partpulse.operators.ordering import top_n
 from partpulse.sources.scratch import materialize_with
 
-# How many vector components a shard or a block of queries holds, and a reranking step at most.
+# How many vector components a shard holds, and a reranking step at most.
 SHARD_VALUES = 1 << 21
 _RERANKED_VALUES = 1 << 19
 _QUERIES_AT_ONCE = 32
+# A visit holds one of its shards at a time, and a block of queries as large as a few of them.
+_MAX_SHARDS_PER_VISIT = 16
+_MAX_BLOCK_SHARDS = 4
 
 _MATCHES = {"query_id": "bigint", "vec_id": "bigint", "score": "double"}
 
@@ -62,21 +67,27 @@ class VectorIndex:
         """
         asked, count = _encode(_usable(queries, id_column, vector_column), self.rotation)
         rows_each = max(shard_values // max(len(self.rotation), 64), 1)
-        shards, blocks = (max(math.ceil(n / rows_each), 1) for n in (self.count, count))
-
-        def deal(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-            return rows.selectExpr(
-                "*",
-                f"{own == 'block'} AS is_query",
-                f"pmod(xxhash64(id), {n_own}) AS {own}",
-                f"explode(sequence(0L, {n_other - 1}L)) AS {other}",
-            )
-
-        indexed = deal(self.rows, "shard", shards, "block", blocks)
-        both = indexed.unionByName(deal(asked, "block", blocks, "shard", shards))
-        visits = both.selectExpr(f"block * {shards} + shard AS visit", "* EXCEPT (block, shard)")
-        kernel = partial(_visit, k, NormalDist().inv_cdf(recall))
-        found = map_groups(visits, _MATCHES, kernel, "visit", "is_query", "id")
+        shards = max(math.ceil(self.count / rows_each), 1)
+        turns = min(math.isqrt(shards), _MAX_SHARDS_PER_VISIT)
+        tours = math.ceil(shards / turns)
+        blocks = max(math.ceil(count / (rows_each * min(turns, _MAX_BLOCK_SHARDS))), 1)
+        indexed = self.rows.selectExpr(
+            "*",
+            f"explode(sequence(0L, {blocks - 1}L)) AS block",
+            f"pmod(xxhash64(id), {tours}) AS tour",
+            f"1 + pmod(hash(id), {turns}) AS turn",
+        )
+        visitors = asked.selectExpr(
+            "*",
+            f"pmod(xxhash64(id), {blocks}) AS block",
+            f"explode(sequence(0L, {tours - 1}L)) AS tour",
+            "0 AS turn",
+        )
+        visits = indexed.union(visitors).selectExpr(
+            f"block * {tours} + tour AS visit", "* EXCEPT (block, tour)"
+        )
+        arranged = visits.repartition("visit").sortWithinPartitions("visit", "turn")
+        found = map_slices(arranged, _MATCHES, partial(_visit, k, NormalDist().inv_cdf(recall)))
         ranked = top_n(found, k, [F.desc("score"), "vec_id"], ["query_id"], "rank")
         return ranked.select("query_id", "rank", "vec_id", "score")
 
@@ -133,45 +144,70 @@ class _Vectors:
         self.matrix, self.norms = _scaled(rows["vector"])
 
 
-def _visit(k: int, margin: float, visits: pa.RecordBatch) -> list[np.ndarray]:
-    matches = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    for start, end in pairwise(run_bounds(visits["visit"].to_numpy())):
-        first_query = start + visits["is_query"][start:end].false_count
-        if start < first_query < end:
-            shard = _Vectors(visits[start:first_query])
-            index = MultiIndex(shard.codes)
-            for first in range(first_query, end, _QUERIES_AT_ONCE):
-                queries = _Vectors(visits[first : min(first + _QUERIES_AT_ONCE, end)])
-                matches.append(_nearest(queries, shard, index, k, margin))
-    return [np.concatenate(column) for column in zip(*matches)]
-
-
-def _nearest(queries: _Vectors, shard: _Vectors, index: MultiIndex, k: int, margin: float) -> tuple:
-    """Each query's best ``k`` rows of a shard whose ids ascend."""
-    bits = shard.codes.shape[1] * SUBSTRING_BITS
-    seen = queries.ids[:, None] == shard.ids
-    reach = np.full(len(queries.ids), float(bits))
-    best = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
-    for radius in range(bits + 1):
-        searching = np.flatnonzero(reach >= radius)
-        if not len(searching):
-            break
-        asking, rows = index.probe(queries.codes[searching], radius)
-        new = ~seen[searching[asking], rows]
-        asking, rows = searching[asking[new]], rows[new]
-        seen[asking, rows] = True
-        within = index.distances(queries.codes, asking, rows) <= reach[asking]
-        asking, rows = asking[within], rows[within]
-        scored = asking, rows, _cosines(queries, asking, shard, rows)
-        asking, rows, scores = map(np.concatenate, zip(best, scored))
-        order = np.lexsort((rows, -scores, asking))
+class _Search:
+    """A few queries with their best ``k`` rows so far, and the radius that could better those."""
+
+    def __init__(self, queries: _Vectors, k: int, margin: float) -> None:
+        self._queries, self._k, self._margin = queries, k, margin
+        self._bits = queries.codes.shape[1] * SUBSTRING_BITS
+        self._reach = np.full(len(queries.ids), float(self._bits))
+        self._best = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+
+    @property
+    def matches(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return self._queries.ids[self._best[0]], *self._best[1:]
+
+    def probe(self, shard: _Vectors, index: MultiIndex) -> None:
+        queries = self._queries
+        seen = queries.ids[:, None] == shard.ids
+        for radius in range(self._bits + 1):
+            searching = np.flatnonzero(self._reach >= radius)
+            if not len(searching):
+                break
+            asking, rows = index.probe(queries.codes[searching], radius)
+            new = ~seen[searching[asking], rows]
+            asking, rows = searching[asking[new]], rows[new]
+            seen[asking, rows] = True
+            within = index.distances(queries.codes, asking, rows) <= self._reach[asking]
+            asking, rows = asking[within], rows[within]
+            if len(rows):
+                self._keep_best(asking, shard.ids[rows], _cosines(queries, asking, shard, rows))
+
+    def _keep_best(self, *scored: np.ndarray) -> None:
+        asking, ids, scores = map(np.concatenate, zip(self._best, scored))
+        order = np.lexsort((ids, -scores, asking))
         ranks = np.arange(len(order)) - asking[order].searchsorted(asking[order])
-        kept, last = order[ranks < k], order[ranks == k - 1]
-        best = asking[kept], rows[kept], scores[kept]
+        kept, last = order[ranks < self._k], order[ranks == self._k - 1]
+        self._best = asking[kept], ids[kept], scores[kept]
         # Each bit differs with a chance of the angle over pi, so the distance is binomial.
         chance = np.arccos(np.clip(scores[last], -1, 1)) / np.pi
-        reach[asking[last]] = bits * chance + margin * np.sqrt(bits * chance * (1 - chance)) + 1
-    return queries.ids[best[0]], shard.ids[best[1]], best[2]
+        spread = np.sqrt(self._bits * chance * (1 - chance))
+        self._reach[asking[last]] = self._bits * chance + self._margin * spread + 1
+
+
+def _visit(k: int, margin: float, parts: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """The matches of each visit, whose queries come at turn 0 and whose shards follow."""
+    for _, turns in groupby(_turns(parts), lambda rows: rows["visit"][0]):
+        searches = []
+        for rows in turns:
+            if rows["turn"][0].as_py() == 0:
+                starts = range(0, len(rows), _QUERIES_AT_ONCE)
+                some = (_Vectors(rows.slice(start, _QUERIES_AT_ONCE)) for start in starts)
+                searches = [_Search(queries, k, margin) for queries in some]
+            elif searches:
+                shard = _Vectors(rows)
+                index = MultiIndex(shard.codes)
+                for search in searches:
+                    search.probe(shard, index)
+        yield from (search.matches for search in searches)
+
+
+def _turns(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def keys(rows: pa.RecordBatch) -> np.ndarray:
+        return rows["visit"].to_numpy() * (_MAX_SHARDS_PER_VISIT + 1) + rows["turn"].to_numpy()
+
+    pieces = (part[start:end] for part in parts for start, end in pairwise(run_bounds(keys(part))))
+    return (pa.concat_batches(list(same)) for _, same in groupby(pieces, lambda p: keys(p[:1])[0]))
 
 
 def _cosines(

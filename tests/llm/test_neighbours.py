@@ -62,6 +62,14 @@ def test_recall_over_several_shards_and_blocks(spark, dimensions, spread):
     assert index.count == 1_500 and recall(rows.collect(), matrix, range(0, 1_500, 3)) >= 0.95
 
 
+def test_ties_across_the_shards_of_a_visit_go_to_the_lowest_ids(spark):
+    vectors = table(spark, range(200), [[1.0, 2.0]] * 200)
+    found = build_index(vectors).search(vectors, shard_values=8 * 64).drop("score")
+    lowest = {query: [i for i in range(6) if i != query][:5] for query in range(200)}
+    expected = [(q, rank, i) for q, ids in lowest.items() for rank, i in enumerate(ids, 1)]
+    assert sorted(map(tuple, found.collect())) == expected
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_lower_id(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0] * 3]
     usable = [[1.0, 0.0]] * 8 + [[1e300, 0.0], [-1.0, 0.0]]
