@@ -96,11 +96,12 @@ def drop_near_duplicates(
     by_id = groups.groupBy(F.col(id_column).alias("id"))
     fates = by_id.agg(F.bool_and("kept").alias("kept"), F.count("*").alias("rows"))
     special, any_repeated = materialize_with(fates.where("NOT kept OR rows > 1"), F.bool_or("kept"))
-    same_id = documents[id_column].eqNullSafe(special["id"])
-    single = documents.join(special, same_id, "left_anti")
+    same_id = documents[id_column] == special["id"]
     if not any_repeated:
-        return single
+        return documents.join(special, same_id, "left_anti")
+    single = documents.where(F.isnotnull(id_column)).join(special, same_id, "left_anti")
     repeated = documents.join(special.where("kept"), same_id, "left_semi")
+    repeated = repeated.union(documents.where(F.isnull(id_column)))
     return single.union(repeated.dropDuplicates([id_column, text_column]))
 
 
