@@ -60,6 +60,7 @@ _NO_CANDIDATE = -1_000.0
 # The bytes of text in a slice, times the number of languages.
 _SLICE_CELLS = 8 << 20
 _WORDS_AT_ONCE = 8_192
+_STRETCH_WORDS = 512
 
 _RESULT = {
     "lang_pred": "string",
@@ -161,23 +162,13 @@ def keep_identified(
 
 
 def viterbi(
-    scores: np.ndarray, bounds: np.ndarray, penalty: float
+    scores: np.ndarray, bounds: np.ndarray, penalty: float, stretch: int = _STRETCH_WORDS
 ) -> tuple[np.ndarray, np.ndarray]:
     """The first word and the label of each span, in the best labelling of each text's words.
 
-    All texts advance by one word at a time, so that a step is one array operation.
+    The number of words in a ``stretch`` decides only how many array steps that takes.
     """
-    lengths = np.diff(bounds)
-    longest_first = np.argsort(-lengths)
-    firsts, shortfall = bounds[longest_first], -lengths[longest_first]
-    # How far the best path to a word and label lies behind the best path to that word.
-    behind, state = np.empty_like(scores), np.zeros((len(lengths), scores.shape[1]), scores.dtype)
-    for step, going in enumerate(shortfall.searchsorted(-np.arange(lengths.max())).tolist()):
-        words = firsts[:going] + step
-        state = np.maximum(state[:going], -penalty) + scores.take(words, axis=0)
-        state -= state.max(axis=1, keepdims=True)
-        behind[words] = state
-
+    behind, lengths = _path_lags(scores, bounds, penalty, stretch), np.diff(bounds)
     opens = np.roll(behind < -penalty, 1, axis=0)
     firsts, ends = bounds[:-1][lengths > 0], bounds[1:][lengths > 0]
     opens[firsts] = True
@@ -192,6 +183,41 @@ def viterbi(
     return np.sort(starts), labels[np.argsort(starts)]
 
 
+def _path_lags(scores: np.ndarray, bounds: np.ndarray, penalty: float, stretch: int) -> np.ndarray:
+    """How far the best path to each word and label lies behind the best path to that word.
+
+    The words are cut into stretches that advance together, each as if it opened a text. A stretch
+    is then run again from the true end of the one before, until it meets its first values. That
+    is exact, and mostly takes a few words. See Maleki, Musuvathi and Mytkowicz, "Parallelizing
+    Dynamic Programming Through Rank Convergence" (2014).
+    """
+
+    def advance(before: np.ndarray, words: np.ndarray) -> np.ndarray:
+        totals = np.maximum(before, -penalty) + scores.take(words, axis=0)
+        return totals - totals.max(axis=1, keepdims=True)
+
+    def next_stretch(words: np.ndarray) -> np.ndarray:
+        return (words // stretch + 1) * stretch
+
+    opens_text = np.zeros(len(scores) + 1, bool)
+    opens_text[bounds] = True
+    behind, state = np.empty_like(scores), np.zeros_like(scores[::stretch])
+    for step in range(min(stretch, len(scores))):
+        words = np.arange(step, len(scores), stretch)
+        state = state[: len(words)]
+        state[opens_text[words]] = 0
+        behind[words] = state = advance(state, words)
+
+    words, ends = next_stretch(bounds[:-1]), bounds[1:]
+    while (going := words < ends).any():
+        words, ends = words[going], ends[going]
+        state = advance(behind[words - 1], words)
+        met = (state == behind[words]).all(axis=1)
+        behind[words] = state
+        words = np.where(met, next_stretch(words), words + 1)
+    return behind
+
+
 def _identify(model: LanguageModel, penalty: float, texts: pa.Array) -> tuple:
     data, text_bounds = flat_bytes(texts)
     words = split_words(data, text_bounds)

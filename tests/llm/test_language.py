@@ -42,17 +42,34 @@ def total(scores, labels, penalty):
 @given(
     st.lists(st.lists(st.tuples(*[st.integers(-6, 0)] * 3), max_size=5), min_size=1, max_size=4),
     st.integers(0, 6),
+    st.integers(1, 8),
 )
-def test_viterbi_finds_the_best_of_all_labellings(texts, penalty):
+def test_viterbi_finds_the_best_of_all_labellings(texts, penalty, stretch):
     scores = np.array(sum(texts, []), np.float32).reshape(-1, 3)
     bounds = bounds_of([len(text) for text in texts])
-    starts, labels = viterbi(scores, bounds, penalty)
+    starts, labels = viterbi(scores, bounds, penalty, stretch)
     per_word = np.repeat(labels, np.diff([*starts, len(scores)]))
     for text, found in zip(texts, np.split(per_word, bounds[1:-1])):
         best = max(total(text, each, penalty) for each in product(range(3), repeat=len(text)))
         assert total(text, found, penalty) == best
 
 
+@pytest.mark.parametrize("stretch", [1, 7, 512])
+def test_stretches_do_not_change_the_spans_of_long_texts(stretch):
+    bounds = bounds_of([0, 1_500, 1, 547, 0, 2_000])
+    scores = np.random.default_rng(0).uniform(-6, 0, (bounds[-1], 4)).astype(np.float32)
+    word_by_word = viterbi(scores, bounds, 10, stretch=len(scores))
+    assert len(word_by_word[0]) > 50
+    assert np.array_equal(viterbi(scores, bounds, 10, stretch), word_by_word)
+
+
+def test_an_early_lead_is_carried_through_stretches_of_tied_words():
+    scores = np.zeros((100, 2), np.float32)
+    scores[0, 0] = -1
+    starts, labels = viterbi(scores, bounds_of([90, 10]), 10, stretch=8)
+    assert (starts.tolist(), labels.tolist()) == ([0, 90], [1, 0])
+
+
 def test_spans_of_a_mixed_text_are_counted_in_code_points(spark, model):
     parts = [f"😀 {passage('east', 10)} 42 ", f"{passage('back', 60)}\n", passage("front", 15)]
     _, row = identify(spark, model, ["é", "".join(parts)])
