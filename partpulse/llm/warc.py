@@ -50,6 +50,7 @@ _BLANK_LINE = b"\r\n\r\n"
 _COMPRESSION_LEVEL = 3
 # How many compressed bytes one task reads.
 _READ_BYTES = 16 << 20
+_PLACE = ("file", "offset", "length")
 
 
 def write_archive(
@@ -94,20 +95,24 @@ class Archive:
         prefixes = F.explode(F.lit([f"{site})", f"{site},", f"{site}:"])).alias("prefix")
         return self._locate(self._spark.range(1).select(prefixes))
 
-    def read(self, captures: DataFrame) -> DataFrame:
+    def read(self, captures: DataFrame, task_bytes: int = _READ_BYTES) -> DataFrame:
         """The ``RECORD`` of each capture. A revisit has the payload of the response it refers to.
 
-        A payload that does not match its digest is an error.
+        No payload is shuffled. A revisit is joined with the place of its response and read from
+        there, so the revisits of one page are spread over tasks like any other records, at about
+        ``task_bytes`` each. A payload that does not match its digest is an error.
         """
         captures = materialize(captures)
-        revisits = self._records(captures.where(F.col("record_type") == REVISIT))
-        revisits = materialize(revisits.drop("payload"))
-        wanted = _prefixes(revisits, F.col("refers_to_url"), F.col("refers_to_record"))
-        originals = self._records(self._locate(wanted).dropDuplicates(["record_id"]))
-        payloads = originals.selectExpr("record_id AS refers_to_record", "payload")
-        responses = self._records(captures.where(F.col("record_type") == RESPONSE))
-        # Spark sizes the payloads by their short index lines, and must not broadcast them for that.
-        return responses.unionByName(revisits.join(payloads.hint("merge"), "refers_to_record"))
+        responses, revisits = (
+            captures.where(F.col("record_type") == kind).select(*_PLACE)
+            for kind in (RESPONSE, REVISIT)
+        )
+        heads = materialize(self._records(revisits, task_bytes).drop("payload"))
+        wanted = _prefixes(heads, F.col("refers_to_url"), F.col("refers_to_record"))
+        originals = self._locate(wanted).withColumnRenamed("record_id", "refers_to_record")
+        places = per_key(originals, ["refers_to_record"], F.min(F.struct(*_PLACE)).alias("place"))
+        revisited = heads.join(places, "refers_to_record").select("place.*", *heads.columns)
+        return self._records(responses, task_bytes).union(self._records(revisited, task_bytes))
 
     def _locate(self, prefixes: DataFrame) -> DataFrame:
         fields = self._index.search(prefixes).select(F.split("line", " ").alias("fields"))
@@ -120,11 +125,12 @@ class Archive:
             "bigint(fields[5]) AS length",
         )
 
-    def _records(self, captures: DataFrame) -> DataFrame:
+    def _records(self, places: DataFrame, task_bytes: int) -> DataFrame:
         """The tasks are sized by the bytes to be read, of which Spark knows nothing."""
-        wanted = captures.select("file", "offset", "length")
-        places, total = materialize_with(wanted, F.sum("length"))
-        stretches = places.repartitionByRange((total or 0) // _READ_BYTES + 1, "file", "offset")
+        numbered = places.withColumn("row", F.monotonically_increasing_id())
+        stored, total = materialize_with(numbered, F.sum("length"))
+        tasks = (total or 0) // task_bytes + 1
+        stretches = stored.repartitionByRange(tasks, "file", "offset", "row").drop("row")
         task = partial(_read_records, ArchiveFolder(f"{self._uri}/records"))
         return map_slices(stretches.sortWithinPartitions("file", "offset"), RECORD, task)
 
@@ -176,10 +182,16 @@ def _write_records(
 
 
 def _read_records(folder: ArchiveFolder, parts: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-    for name, places in groupby(row_tuples(parts), itemgetter(0)):
+    """The record at each place. Where a revisit's fields follow the place, they get its payload."""
+
+    def records(file: pa.NativeFile, rows: Iterator[tuple]) -> Iterator[tuple]:
+        for (offset, length), same_place in groupby(rows, itemgetter(1, 2)):
+            *fields, payload = _parse_record(gzip.decompress(file.read_at(length, offset)))
+            yield from ((*(row[len(_PLACE) :] or fields), payload) for row in same_place)
+
+    for name, rows in groupby(row_tuples(parts), itemgetter(0)):
         with folder.open(name) as file:
-            members = (file.read_at(length, offset) for _, offset, length in places)
-            yield from in_columns(_parse_record(gzip.decompress(member)) for member in members)
+            yield from in_columns(records(file, rows))
 
 
 def _format_record(

@@ -2,6 +2,7 @@ import base64
 import gzip
 import hashlib
 import random
+from collections import Counter
 from datetime import UTC, datetime
 
 import pytest
@@ -101,6 +102,18 @@ def test_small_payloads_are_no_revisits_and_files_of_lost_tasks_are_not_read(spa
     assert sorted(row.record_type for row in captures.collect()) == ["response"] * 3 + ["revisit"]
 
 
+def test_the_revisits_of_one_page_are_spread_over_tasks(spark, tmp_path):
+    rows = [(i, f"http://shop.example/{i}", "gone" if i < 400 else f"{i % 7}") for i in range(450)]
+    archive = write_archive(pages(spark, rows), str(tmp_path), NOON)
+    records = archive.read(archive.site_captures("shop.example"), task_bytes=20_000)
+    found = records.withColumn("task", F.spark_partition_id()).collect()
+    firsts = {html: i for i, _, html in reversed(rows)}
+    assert bag((r.page_id, r.url, r.payload.decode(), r.refers_to) for r in found) == bag(
+        (i, url, html, None if firsts[html] == i else firsts[html]) for i, url, html in rows
+    )
+    assert max(Counter(r.task for r in found if r.refers_to == 0).values()) <= 100
+
+
 def test_no_pages(spark, tmp_path):
     archive = write_archive(pages(spark, []), str(tmp_path), NOON)
     assert archive.read(archive.captures(pages(spark, PAGES))).collect() == []
