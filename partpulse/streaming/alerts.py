@@ -2,22 +2,28 @@
 
 The stream keeps the commits it has seen. A merge is due when the versions it should compare are
 new, or differ from before because an older commit came late. All due merges of a batch are
-evaluated in one plan, with the merge as part of every join and grouping key.
+evaluated together. Neighbouring merges form a block, in which each has a lane, so that a product or
+a rate that several of them compare is shuffled and joined once for all of them.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from partpulse.functions.positions import number_at, position_among
 from partpulse.operators import alerts, baselines
 from partpulse.operators.entities import BRAND_AND_VENDOR
+from partpulse.operators.joins import in_bounded_partitions
+from partpulse.operators.lanes import in_some_lane
 from partpulse.operators.pairing import (
     ALL_MEASURES,
     PRODUCT_MEASURES,
     Rates,
+    Scope,
+    compared_columns,
     distinct_pairs,
     with_marks,
 )
@@ -31,11 +37,13 @@ from partpulse.sources.store import Dataset, Revision, Store
 from partpulse.sources.tables import Tables
 from partpulse.streaming.runner import CATCH_UP, Pace, run_into
 
+# Bounds the width of a folded row, and how many states of one product meet in the pairing join.
+MERGES_PER_BLOCK = 16
+
 _PRODUCT_VERSIONS = {"version_no": "bigint", "baseline_version": "bigint"}
 _SHIPPING_VERSIONS = {"shipping_version": "bigint", "shipping_baseline": "bigint"}
 _ENTITY = {"entity_kind": "string", "entity_id": "bigint"}
 _BY_MERGE = ["version_no"]
-_pairs_per_merge = partial(distinct_pairs, by=_BY_MERGE, per_product=False)
 
 SEEN_COMMITS = Dataset("commits", SCHEMAS["table_commits"])
 PRICE_ALERTS = Dataset(
@@ -71,6 +79,10 @@ class Comparisons:
     frame: DataFrame
     rows: Sequence[Row]
 
+    @property
+    def merges(self) -> list[int]:
+        return sorted(row.version_no for row in self.rows)
+
     def snapshots(self, table: DataFrame, role: str) -> DataFrame:
         """For each merge, the table at the version in column ``role``, under the merge's number."""
         needed = table.where(F.col("version_no").isin([row[role] for row in self.rows]))
@@ -78,6 +90,47 @@ class Comparisons:
         stored = needed.withColumnRenamed("version_no", "stored_version")
         return stored.join(merges, "stored_version").drop("stored_version")
 
+    def folded(
+        self, table: DataFrame, roles: Collection[str], scope: Scope | None = None
+    ) -> list[DataFrame]:
+        """The ``snapshots`` of each role, as the distinct rows of each ``block`` of merges.
+
+        Their ``copies`` have a lane per merge. One shuffle of the stored rows serves all roles.
+        ``scope`` may filter the distinct rows.
+        """
+        width = min(len(self.rows), MERGES_PER_BLOCK)
+        columns = table.drop("version_no").columns
+        versions = sorted({row[role] for row in self.rows for role in roles})
+        needed = in_bounded_partitions(table.where(F.col("version_no").isin(versions)), *columns)
+        used = needed.join(F.broadcast(self._uses(roles)), "version_no")
+
+        def copies(side: int, role: str) -> Column:
+            first = side * MERGES_PER_BLOCK
+            sums = (f"sum(bit_get(uses, {first + lane})) AS lane_{lane}" for lane in range(width))
+            return F.expr(f"struct({', '.join(sums)}) AS in_{role}")
+
+        counts = (copies(side, role) for side, role in enumerate(roles))
+        distinct = used.groupBy(*columns, "block").agg(*counts)
+        rows = materialize(scope(distinct) if scope else distinct)
+        sides = (rows.selectExpr(*columns, "block", f"in_{role} AS copies") for role in roles)
+        return [in_some_lane(side) for side in sides]
+
+    def by_merge(self, pairs: DataFrame) -> DataFrame:
+        """Put the merge's ``version_no`` in place of its ``block`` and ``lane``."""
+        merge = number_at(self.merges, F.expr(f"block * {MERGES_PER_BLOCK} + lane"))
+        return pairs.withColumn("version_no", merge).drop("block", "lane")
+
+    def _uses(self, roles: Collection[str]) -> DataFrame:
+        """Per stored version and block, a bit for each role and lane that ``uses`` the version."""
+        placed = self.frame.withColumn("place", position_among(self.merges, "version_no"))
+        sides = placed.selectExpr(
+            f"int(place DIV {MERGES_PER_BLOCK}) AS block",
+            f"place % {MERGES_PER_BLOCK} AS lane",
+            f"posexplode(array({', '.join(roles)})) AS (side, version_no)",
+        )
+        uses = F.expr(f"bit_or(shiftleft(1L, side * {MERGES_PER_BLOCK} + lane)) AS uses")
+        return sides.groupBy("version_no", "block").agg(uses)
+
 
 def price_alert_on_commit(
     spark: SparkSession,
@@ -97,10 +150,8 @@ def price_alert_on_commit(
         return merges.select(*_PRODUCT_VERSIONS).dropna()
 
     def evaluate(tables: Tables, due: Comparisons) -> DataFrame:
-        products = tables["product_versions"]
-        current, previous = (due.snapshots(products, role) for role in _PRODUCT_VERSIONS)
-        on_sale, shown = map(for_sale, (current, previous)), storefront_only(tables, settings)
-        pairs = _pairs_per_merge(*on_sale, PRODUCT_MEASURES, scope=shown)
+        current = due.snapshots(tables["product_versions"], "version_no")
+        pairs = _storefront_pairs(tables, settings, due, PRODUCT_MEASURES)
         totals = alerts.increase_totals(pairs, BRAND_AND_VENDOR, settings.rise_pct, _BY_MERGE)
         measured = alerts.against_vendor_catalogs(totals, current, _BY_MERGE)
         return alerts.widespread_increases(measured, settings.share_pct)
@@ -119,12 +170,9 @@ def catalog_alert_on_commit(
     """Raise the catalogue alert once for every product merge, with the rates known at the time."""
 
     def evaluate(tables: Tables, due: Comparisons) -> DataFrame:
-        products = for_sale(tables["product_versions"])
         shipping = zone_rates(tables["shipping_versions"], settings.shipping_zone)
-        snapshots = (due.snapshots(products, role) for role in _PRODUCT_VERSIONS)
-        rates = Rates(*(due.snapshots(shipping, role) for role in _SHIPPING_VERSIONS))
-        shown = storefront_only(tables, settings)
-        pairs = _pairs_per_merge(*snapshots, ALL_MEASURES, rates=rates, scope=shown)
+        rates = Rates(*due.folded(shipping, _SHIPPING_VERSIONS))
+        pairs = _storefront_pairs(tables, settings, due, ALL_MEASURES, rates)
         totals = alerts.change_totals(with_marks(pairs, ALL_MEASURES), BRAND_AND_VENDOR, _BY_MERGE)
         return alerts.widespread_changes(totals, settings.share_pct)
 
@@ -133,6 +181,23 @@ def catalog_alert_on_commit(
     return _follow_commits(store, data_dir, CATALOG_ALERTS, choose, evaluate, pace)
 
 
+def _storefront_pairs(
+    tables: Tables,
+    settings: Settings,
+    due: Comparisons,
+    measures: Sequence[str],
+    rates: Rates | None = None,
+) -> DataFrame:
+    """Each due merge's distinct pairs of products that are for sale and on the storefront.
+
+    Both rows of a pair are the same part, so the storefront can narrow both sides beforehand.
+    """
+    products = compared_columns(for_sale(tables["product_versions"]))
+    sides = due.folded(products, _PRODUCT_VERSIONS, storefront_only(tables, settings))
+    pairs = distinct_pairs(*sides, measures, rates=rates, by=["block"], per_product=False)
+    return due.by_merge(pairs).withColumn("on_storefront", F.lit(True))
+
+
 def _catalog_choices(debounce_seconds: int, commits: DataFrame) -> DataFrame:
     """Each merge's own baseline, and the shipping versions as they stood at its commit time."""
     merges, rate_loads = (
@@ -166,7 +231,7 @@ def _follow_commits(
         due = Comparisons(*materialize_with(changed, F.collect_list(F.struct(*changed.columns))))
         if due.rows:
             raised = evaluate(tables, due).join(due.frame, "version_no")
-            revision.replace(dataset, raised, [row.version_no for row in due.rows])
+            revision.replace(dataset, raised, due.merges)
 
     is_compared = F.col("source_table").isin(*LOADS)
     run_into(store, data_dir, "table_commits", apply, pace, lambda log: log.where(is_compared))

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from decimal import Decimal
 from fractions import Fraction
+from functools import partial
 from itertools import groupby, pairwise
 from statistics import mean, variance
 
@@ -21,12 +22,14 @@ from partpulse.operators.pairing import (
     MEASURE_COLUMNS,
     PAIRING_KEY,
     Rates,
+    compared_columns,
     distinct_pairs,
     pair_rows,
     with_changes,
 )
 from partpulse.operators.snapshots import at_version, zone_rates
 from partpulse.sources.tables import Tables
+from partpulse.streaming.alerts import Comparisons
 from tests.support import bag, collect, frame, half_away
 
 
@@ -52,6 +55,29 @@ def test_merged_and_salted_pairs_are_exactly_the_plain_ones(spark, awkward_dir,
     assert max(row[-1] for row in expected) > 4
 
 
+def test_each_lane_has_exactly_the_pairs_of_its_own_comparison(spark, awkward_dir, monkeypatch):
+    tables = Tables(spark, awkward_dir)
+    products = compared_columns(tables["product_versions"])
+    rates = zone_rates(tables["shipping_versions"], 1)
+    roles = ["version_no", "baseline", "rates", "old_rates"]
+    newest, *older = reversed(tables.product_version_numbers)
+    choices = [(newest, older[0], 5, 3), (older[0], older[1], 3, 3), (older[1], older[-1], 3, -1)]
+    merges = frame(spark, choices, **dict.fromkeys(roles, "bigint"))
+    due = Comparisons(merges, merges.collect())
+    pair = partial(distinct_pairs, measures=ALL_MEASURES, per_product=False)
+    apart = pair(
+        *(due.snapshots(products, role) for role in roles[:2]),
+        rates=Rates(*(due.snapshots(rates, role) for role in roles[2:])),
+        by=["version_no"],
+    )
+    monkeypatch.setattr(joins, "PAIRS_PER_PIECE", 2)
+    folded_rates = Rates(*due.folded(rates, roles[2:]))
+    together = pair(*due.folded(products, roles[:2]), rates=folded_rates, by=["block"])
+    expected = apart.collect()
+    assert bag(due.by_merge(together).select(apart.columns).collect()) == bag(expected)
+    assert max(row.copies for row in expected) > 1
+
+
 @pytest.mark.parametrize(("within", "numbers"), [((), [3, 1, 4, 2]), (("team",), [2, 1, 2, 1])])
 def test_rows_are_numbered_in_order_and_null_is_a_group(spark, within, numbers):
     rows = [(1, 7, 5), (2, 7, 9), (3, None, None), (4, None, 9)]

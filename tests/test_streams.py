@@ -1,10 +1,14 @@
 import random
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
 from partpulse.functions.calendar import HOUR
+from partpulse.operators import pairing
 from partpulse.operators.history import stock_steps
+from partpulse.operators.joins import salted_join
+from partpulse.plans.commits import LOADS
 from partpulse.registry import QUERIES
 from partpulse.sources.files import Files
 from partpulse.sources.store import Store
@@ -22,6 +26,7 @@ from tests.support import (
     stopped_at,
     write_tables,
 )
+from tests.tiny_catalog import offer, write_catalog
 
 FEEDS = {
     "hourly_agent_kpis_stream": "agent_activity",
@@ -73,6 +78,43 @@ def test_later_commits_leave_earlier_alerts_as_they_were_written(spark, tmp_path
     assert written and set(written) < set(current)
 
 
+def daily_loads(folder, days):
+    """Ten products, each with one rise and with a rate that is missing from every third load."""
+    commits = [
+        {"source_table": table, "version_no": day, "commit_op": load, "commit_ts": time}
+        for table, load in LOADS.items()
+        for day, time in enumerate(NOW - 24 * ago * HOUR for ago in reversed(range(days)))
+    ]
+    products, rates = [], []
+    for id_ in range(1, 11):
+        old, new = offer(id_, id_ % 2, "10", "12")
+        rate = {"product_id": id_, "vendor_id": new["today_vendor_id"], "shipping_zone_id": 1}
+        for day in range(days):
+            products.append((old if day < 2 * id_ else new) | {"version_no": day})
+            rates += [rate | {"version_no": day, "shipping_cost": Decimal(3)}] * ((day + id_) % 3)
+    return write_catalog(folder, products, table_commits=commits, shipping_versions=rates)
+
+
+@pytest.mark.parametrize(
+    ("name", "states"), [("price_alert_on_commit", 2), ("catalog_alert_on_commit", 4)]
+)
+def test_a_product_is_joined_once_per_state_and_block_instead_of_once_per_merge(
+    spark, tmp_path, monkeypatch, name, states
+):
+    sizes = []
+
+    def measured_join(left, right, *args):
+        sizes.extend([left.count(), right.count()])
+        return salted_join(left, right, *args)
+
+    monkeypatch.setattr(pairing, "salted_join", measured_join)
+    data, products, blocks = daily_loads(tmp_path, days=21), 10, 2
+    alerts = QUERIES[name](spark, data)
+    assert_matches_statement(alerts, name, data)
+    assert {row.version_no for row in alerts.collect()} >= set(range(2, 21, 2))
+    assert 0 < max(sizes) <= products * states * blocks
+
+
 def test_a_batch_that_was_published_just_before_a_stop_is_not_added_again(
     spark, tmp_path, output_dir, monkeypatch
 ):
