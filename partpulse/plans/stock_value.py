@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partpulse.functions.positions import number_at, position_among
+from partpulse.operators.joins import in_bounded_partitions
 from partpulse.sources.tables import Tables
 
 # From the opening value, the four changes lead exactly to the closing value.
@@ -27,8 +28,9 @@ def stock_value_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     versions = tables.product_version_numbers
     following = number_at(versions, position_among(versions, "version_no") + 1)
     valued = tables["product_versions"].dropna(subset=["total_quantity", "today_cost"])
+    by_product = in_bounded_partitions(valued, "id", "manufacturer_id")
     # A row closes its own version's comparison and opens that of the next.
-    sides = valued.select(
+    sides = by_product.select(
         "id",
         "manufacturer_id",
         F.greatest("total_quantity", F.lit(0)).alias("quantity"),

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from partpulse.operators import joins
 from partpulse.operators.joins import per_key, salted_join
 from partpulse.operators.pairing import (
     ALL_MEASURES,
@@ -22,9 +23,11 @@ from partpulse.plans.contact_center import team_day_vs_last_week
 from partpulse.plans.price_alert import brand_increase_summary
 from partpulse.plans.price_moves import price_changes
 from partpulse.plans.revenue import daily_top_brands, top_brands
+from partpulse.plans.stock_value import stock_value_bridge
 from partpulse.settings import DEFAULTS
 from partpulse.sources.tables import Tables
 from tests.support import collect
+from tests.tiny_catalog import offer, write_catalog
 
 
 @pytest.fixture
@@ -107,6 +110,20 @@ def test_unchanged_pairs_are_stored_without_their_amounts(spark, sample_dir):
     assert amounts[False] == 0 < amounts[True]
 
 
+@pytest.mark.parametrize(("products", "tasks"), [(100, 10), (300, 30)])
+def test_more_products_are_valued_by_more_tasks_instead_of_larger_ones(
+    spark, tmp_path, monkeypatch, final_plan_of, products, tasks
+):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 20)
+    data = write_catalog(tmp_path, *(offer(id_, 1, "10", "12") for id_ in range(products)))
+    bridge = stock_value_bridge(spark, data)
+    _, by_brand, by_product = final_plan_of(bridge).split("Exchange hashpartitioning")
+    assert re.match(r"\(version_no#\d+L, manufacturer_id#\d+L, \d+\)", by_brand)
+    assert re.match(rf"\(id#\d+L, manufacturer_id#\d+L, {tasks}\), REPARTITION_BY_NUM", by_product)
+    assert "Aggregate" not in by_product
+    assert collect(bridge) == [(2, 1, 1, 10 * products, 0, 0, 0, 2 * products, 12 * products)]
+
+
 def test_date_and_time_ranges_reach_the_scan(spark, sample_dir, plan_of):
     (sales,) = scans(plan_of(top_brands(spark, sample_dir)), "revenue_lines")
     assert "GreaterThanOrEqual(order_date,2026-02-15)" in sales and "vendor" not in sales
