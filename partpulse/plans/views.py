@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from partpulse.plans import catalog_alert, price_alert, price_moves, revenue
 from partpulse.session import run_together
 from partpulse.settings import DEFAULTS, Settings
+from partpulse.sources.scratch import materialize
 
 VIEWS = (
     price_moves.price_changes,
@@ -67,8 +68,24 @@ def alert_views_for_sql(
 
     Each of the ``VIEWS`` becomes a temporary view of its own name, in place of any earlier one, and
     stays in the session. The query may use ``:rise_pct`` for that setting.
+
+    What several views need is stored first: the storefront's parts, and each alert's sides, totals
+    and best sellers. Pairs are not stored, since those of a crowded key far outnumber its rows.
     """
-    results = run_together(spark, *(partial(view, spark, data_dir, settings) for view in VIEWS))
-    for view, rows in zip(VIEWS, results):
+    prices = price_alert.PriceAlert(spark, data_dir, settings)
+    catalog = catalog_alert.CatalogAlert(spark, data_dir, settings)
+    parts = materialize(prices.tables.storefront_links.parts(settings.storefront))
+    prices.prepare_summaries(parts)
+    catalog.prepare_summaries(parts)
+    prepared = {
+        price_moves.price_changes: [prices.shared],
+        catalog_alert.inventory_changes: [catalog.shared],
+        price_alert.brand_increase_summary: [prices],
+        price_alert.vendor_increase_summary: [prices],
+        catalog_alert.brand_change_summary: [catalog],
+        catalog_alert.vendor_change_summary: [catalog],
+    }
+    steps = (partial(view, spark, data_dir, settings, *prepared.get(view, [])) for view in VIEWS)
+    for view, rows in zip(VIEWS, run_together(spark, *steps)):
         rows.createOrReplaceTempView(view.__name__)
     return spark.sql(sql, {"rise_pct": settings.rise_pct})

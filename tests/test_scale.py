@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from partpulse.operators import joins
-from partpulse.operators.joins import per_key, salted_join
+from partpulse.operators.joins import count_copies_for_join, key_load, per_key, salted_join
 from partpulse.operators.pairing import (
     ALL_MEASURES,
     PRODUCT_MEASURES,
     Rates,
+    SharedSides,
     distinct_pairs,
     pair_rows,
 )
@@ -196,6 +197,22 @@ def test_the_pairs_of_one_products_rates_are_spread(spark, pair):
     assert_spread(pair(product, product, ALL_MEASURES, rates=Rates(rates, rates)), 3_000**2)
 
 
+def test_shared_sides_spread_a_crowded_key_in_every_pairing(spark):
+    offers, shared = one_key(spark, 3_000), SharedSides()
+    for pair in (distinct_pairs, pair_rows):
+        assert_spread(pair(offers, offers, PRODUCT_MEASURES, shared=shared), 3_000**2)
+
+
+def test_only_the_copies_of_a_hot_key_take_a_second_shuffle(spark, final_plan_of):
+    even = spark.range(1, 200).selectExpr("id % 100 AS key")
+    skewed = spark.range(60_000).selectExpr("if(id < 100, id, 7) AS key")
+    assert collect(even.where(key_load(skewed, ["key"]).is_hot)) == [(7,), (7,)]
+    left, right = count_copies_for_join([even, skewed], ["key"])
+    joined = left.join(right, "key")
+    assert final_plan_of(joined).count("Exchange hashpartitioning") == 3
+    assert {(0, 1, 1), (7, 2, 59_901), (8, 2, 1)} < set(collect(joined))
+
+
 @pytest.mark.parametrize(("current", "previous"), [(1_000, 20_000), (40, 400_000)])
 def test_the_pairs_of_unequal_sides_are_spread_and_each_made_once(spark, current, previous):
     pairs = distinct_pairs(one_key(spark, current), one_key(spark, previous), PRODUCT_MEASURES)
