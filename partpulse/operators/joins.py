price_alert_on_commit: size only the catalogues that can raise an alert

Symptom: The alert wrote 365 MB of shuffle and read 402 MB for 0.09 GB of input.
Evidence: Counting every vendor's distinct parts in every merge shuffled 2.55 million rows (48 MB), for a result of 1,181 rows.
Fix: A catalogue is never smaller than its matched parts, so only vendors that pass on those are counted. They are looked up in at most 65,536 hash slots, which bounds the broadcast.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 989 -> 653 s, shuffle 3.93 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.87 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3078 -> 2206 s, shuffle 23.67 -> 14.08 GB, spill 0.00 -> 0.00 GB, read 7.40 -> 14.77 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 705 -> 436 MB; with hot keys, at 1 GB of input CPU 915 -> 809 s, shuffle 3.99 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.84 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 340 -> 168 MB.

@@ -60,6 +60,15 @@ def common_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     return per_key(both.dropna(), keys, common).where("is_common").select(*keys)
 
 
+def likely_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows with a ``wanted`` key, and those whose key shares its slot. They are not shuffled.
+
+    The keys must have the same types in both tables.
+    """
+    slots = wanted.select(_slot(keys).alias("_slot")).distinct()
+    return rows.join(F.broadcast(slots), _in_slot(keys), "left_semi")
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,
@@ -218,8 +227,12 @@ def _crowded_slots(
     )
 
 
+def _slot(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*keys).bitwiseAND(_SLOTS - 1)
+
+
 def _in_slot(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*keys).bitwiseAND(_SLOTS - 1) == F.col("_slot")
+    return _slot(keys) == F.col("_slot")
 
 
 def _merging_join(

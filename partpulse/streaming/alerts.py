@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from partpulse.functions.positions import number_at, position_among
 from partpulse.operators import alerts, baselines
-from partpulse.operators.entities import BRAND_AND_VENDOR
-from partpulse.operators.joins import in_bounded_partitions
+from partpulse.operators.entities import BRAND_AND_VENDOR, VENDOR, of_entity
+from partpulse.operators.joins import in_bounded_partitions, likely_matches
 from partpulse.operators.lanes import in_some_lane
 from partpulse.operators.pairing import (
     ALL_MEASURES,
@@ -153,7 +153,13 @@ def price_alert_on_commit(
         current = due.snapshots(tables["product_versions"], "version_no")
         pairs = _storefront_pairs(tables, settings, due, PRODUCT_MEASURES)
         totals = alerts.increase_totals(pairs, BRAND_AND_VENDOR, settings.rise_pct, _BY_MERGE)
-        measured = alerts.against_vendor_catalogs(totals, current, _BY_MERGE)
+        # A catalogue holds at least the matched parts, so its size can only lower a vendor's share.
+        widespread = alerts.widespread_increases(totals, settings.share_pct)
+        figures = ("on_storefront", *alerts.INCREASE_FIGURES)
+        candidates = materialize(widespread.select(*_BY_MERGE, *_ENTITY, *figures))
+        vendors = of_entity(candidates, VENDOR)
+        catalogs = likely_matches(current, vendors, [*_BY_MERGE, VENDOR.id_column])
+        measured = alerts.against_vendor_catalogs(candidates, catalogs, _BY_MERGE)
         return alerts.widespread_increases(measured, settings.share_pct)
 
     store = Store(spark, output_dir, "price_alert_on_commit")

@@ -6,6 +6,7 @@ import pytest
 
 from partpulse.functions.calendar import HOUR
 from partpulse.operators import pairing
+from partpulse.operators.entities import catalog_sizes
 from partpulse.operators.history import stock_steps
 from partpulse.operators.joins import salted_join
 from partpulse.plans.commits import LOADS
@@ -115,6 +116,27 @@ def test_a_product_is_joined_once_per_state_and_block_instead_of_once_per_merge(
     assert 0 < max(sizes) <= products * states * blocks
 
 
+def test_only_vendors_with_enough_rises_have_their_whole_catalogue_counted(
+    spark, tmp_path, monkeypatch
+):
+    def recorded_sizes(catalog, *args):
+        counted.update(row.today_vendor_id for row in catalog.collect())
+        return catalog_sizes(catalog, *args)
+
+    def odd(id_, brand, **values):
+        return [row | values for row in offer(id_, brand, "10", "12")]
+
+    offers = [offer(1, 1, "10", "12") * 2, offer(2, 2, "10", "10"), offer(3, 3, "10", "12")]
+    offers += [odd(4, 1, forsale=None), odd(5, 1, mpn=None), odd(6, 1, today_vendor_id=None)]
+    offers += [odd(id_, 3, forsale="no") for id_ in range(10, 30)]
+    counted = set()
+    monkeypatch.setattr("partpulse.operators.alerts.catalog_sizes", recorded_sizes)
+    alerts = price_alert_on_commit(spark, write_catalog(tmp_path, *offers))
+    found = sorted(collect(alerts.select("entity_id", "total_mpn", "price_up_share")))
+    assert found == [(1, 1, 100.0), (3, 1, 100.0), (101, 2, 50.0)]
+    assert counted == {101, 103}
+
+
 def test_a_batch_that_was_published_just_before_a_stop_is_not_added_again(
     spark, tmp_path, output_dir, monkeypatch
 ):
