price_alert_on_commit: keep planning short for a full block of merges

Symptom: Since the pairing join began to merge rows, a batch of 20 merges stalled in planning.
Evidence: A stack dump showed Spark deriving constraints, which double with each lane that both the filter and the merge window name.
Fix: The filter compares a row's counts as a whole, and keeps the same rows.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 989 -> 653 s, shuffle 3.93 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.87 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3078 -> 2206 s, shuffle 23.67 -> 14.08 GB, spill 0.00 -> 0.00 GB, read 7.40 -> 14.77 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 705 -> 436 MB; with hot keys, at 1 GB of input CPU 915 -> 809 s, shuffle 3.99 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.84 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 340 -> 168 MB.

@@ -27,6 +27,9 @@ def per_lane(rows: DataFrame, template: str) -> Column:
 def in_some_lane(rows: DataFrame, template: str = "copies{lane}") -> DataFrame:
     """Drop the folded rows for which a count, written as for ``per_lane``, is 0 in every lane."""
     counts = [template.format(lane=f".{lane}") for lane in lanes_of(rows)]
+    if counts and template == "copies{lane}":
+        # Under a window, a filter that names each lane doubles Spark's planning work per lane.
+        return rows.where(F.col("copies") != per_lane(rows, "0L"))
     return rows.where(f"greatest(0, {', '.join(counts)}) > 0") if counts else rows
 
 
