price_alert_on_commit: fold products where the storefront filters them

Symptom: The alert still wrote and read 251 MB of shuffle for 0.09 GB of input.
Evidence: Products were shuffled by all columns to be folded (111 MB), and then again by part to meet the storefront (43 MB).
Fix: The fold shuffles by part, so the storefront join runs in the same partitions of about 250,000 rows. The scan that counts the rows also finds hot parts, which are still spread by all columns. The catalogue stream shares this step.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 989 -> 653 s, shuffle 3.93 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.87 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3078 -> 2206 s, shuffle 23.67 -> 14.08 GB, spill 0.00 -> 0.00 GB, read 7.40 -> 14.77 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 705 -> 436 MB; with hot keys, at 1 GB of input CPU 915 -> 809 s, shuffle 3.99 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.84 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 340 -> 168 MB.

@@ -33,10 +33,11 @@ UNWEIGHTED = ("1", "1")
 
 
 class KeyLoad(NamedTuple):
-    """A table's number of rows, and a condition that holds for its hot keys and few others."""
+    """A table's row count, a condition for its hot keys and few others, and their row count."""
 
     size: int
     is_hot: Column
+    hot_size: int
 
 
 def per_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -139,16 +140,17 @@ def key_load(rows: DataFrame, keys: Sequence[str]) -> KeyLoad:
     sizes = dict(rows.groupBy(bucket).count().collect())
     most = median(sizes.get(number, 0) for number in range(_BUCKETS)) + ROWS_PER_TASK / 10
     hot = [number for number, size in sizes.items() if size > most]
-    return KeyLoad(sum(sizes.values()), bucket.isin(hot))
+    return KeyLoad(sum(sizes.values()), bucket.isin(hot), sum(sizes[number] for number in hot))
 
 
-def in_bounded_partitions(rows: DataFrame, *keys: str) -> DataFrame:
+def in_bounded_partitions(rows: DataFrame, *keys: str, size: int | None = None) -> DataFrame:
     """Count the rows, and shuffle them by ``keys`` into as many partitions as their number needs.
 
     An aggregation by these and more keys then runs where the rows lie. Its hash table holds one
-    such partition, not a whole input split or a fixed share of the table.
+    such partition, not a whole input split or a fixed share of the table. A known ``size`` saves
+    the count.
     """
-    return _spread(rows, *keys, size=rows.count())
+    return _spread(rows, *keys, size=rows.count() if size is None else size)
 
 
 def count_copies(rows: DataFrame, counts: Counts | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from partpulse.functions.positions import number_at, position_among
 from partpulse.operators import alerts, baselines
 from partpulse.operators.entities import BRAND_AND_VENDOR, VENDOR, of_entity
-from partpulse.operators.joins import in_bounded_partitions, likely_matches
+from partpulse.operators.joins import in_bounded_partitions, key_load, likely_matches
 from partpulse.operators.lanes import in_some_lane
 from partpulse.operators.pairing import (
     ALL_MEASURES,
@@ -28,6 +28,7 @@ from partpulse.operators.pairing import (
     with_marks,
 )
 from partpulse.operators.snapshots import for_sale, zone_rates
+from partpulse.operators.storefront import PART
 from partpulse.plans.alert import storefront_only
 from partpulse.plans.commits import LOADS, loads_of, lookback_choices
 from partpulse.settings import DEFAULTS, Settings
@@ -96,22 +97,34 @@ class Comparisons:
         """The ``snapshots`` of each role, as the distinct rows of each ``block`` of merges.
 
         Their ``copies`` have a lane per merge. One shuffle of the stored rows serves all roles.
-        ``scope`` may filter the distinct rows.
+        ``scope`` may filter the distinct rows by their part. That shuffle serves it too, except
+        for hot parts, which are spread by all columns.
         """
         width = min(len(self.rows), MERGES_PER_BLOCK)
         columns = table.drop("version_no").columns
         versions = sorted({row[role] for row in self.rows for role in roles})
-        needed = in_bounded_partitions(table.where(F.col("version_no").isin(versions)), *columns)
-        used = needed.join(F.broadcast(self._uses(roles)), "version_no")
+        needed = table.where(F.col("version_no").isin(versions))
 
         def copies(side: int, role: str) -> Column:
             first = side * MERGES_PER_BLOCK
             sums = (f"sum(bit_get(uses, {first + lane})) AS lane_{lane}" for lane in range(width))
             return F.expr(f"struct({', '.join(sums)}) AS in_{role}")
 
-        counts = (copies(side, role) for side, role in enumerate(roles))
-        distinct = used.groupBy(*columns, "block").agg(*counts)
-        rows = materialize(scope(distinct) if scope else distinct)
+        def fold(stored: DataFrame, keys: Sequence[str], size: int | None = None) -> DataFrame:
+            spread = in_bounded_partitions(stored, *keys, size=size)
+            used = spread.join(F.broadcast(self._uses(roles)), "version_no")
+            counts = (copies(side, role) for side, role in enumerate(roles))
+            return used.groupBy(*columns, "block").agg(*counts)
+
+        if scope:
+            size, is_hot, hot_size = key_load(needed, PART)
+            distinct = scope(fold(needed.where(~is_hot), PART, size - hot_size))
+            if hot_size:
+                hot = scope(fold(needed.where(is_hot), columns, hot_size))
+                distinct = distinct.unionByName(hot)
+        else:
+            distinct = fold(needed, columns)
+        rows = materialize(distinct)
         sides = (rows.selectExpr(*columns, "block", f"in_{role} AS copies") for role in roles)
         return [in_some_lane(side) for side in sides]
 

@@ -16,6 +16,8 @@ from partpulse.operators.pairing import (
     distinct_pairs,
 )
 from partpulse.operators.snapshots import zone_rates
+from partpulse.plans.alert import storefront_only
+from partpulse.settings import DEFAULTS
 from partpulse.sources.tables import Tables
 from partpulse.streaming.alerts import Comparisons
 from tests.support import bag, collect, frame
@@ -79,6 +81,21 @@ def test_one_shuffle_per_side_merges_and_pairs_odd_rows(
     assert len(shuffles_of(together)) == shuffles
 
 
+@pytest.mark.parametrize("has_hot_part", [False, True])
+def test_folding_and_the_storefront_share_a_shuffle_unless_a_part_is_hot(
+    tables, products, due, shuffles_of, configure, monkeypatch, has_hot_part
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("partpulse.streaming.alerts.materialize", lambda rows: rows)
+    if has_hot_part:
+        monkeypatch.setattr(joins, "ROWS_PER_TASK", 200)
+    scope = storefront_only(tables, DEFAULTS)
+    (found,) = due.folded(products, ["version_no"], scope)
+    expected = scope(*due.folded(products, ["version_no"])).select(found.columns)
+    assert bag(found.collect()) == bag(expected.collect())
+    assert sum("today_price" in keys for keys in shuffles_of(found)) == has_hot_part
+
+
 def test_a_crowded_key_is_merged_first_and_its_pairs_are_spread(spark, monkeypatch):
     ids = ("manufacturer_id", "ptype_id", "ptype_group_id", "today_vendor_id", "original_vendor_id")
     same = (f"id DIV 30000 AS {name}" for name in (*ids, "mpn", "total_quantity", "today_cost"))
